@@ -1,0 +1,155 @@
+"""A private lake in which the stored deliveries of a data folder are played through the real jobs."""
+
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from quayside.datasets import BATCH, SOURCE_FILE, dataset_named
+from quayside.plans.ingest import IngestJob, RunReport, run_job
+from quayside.plans.load import Target
+from quayside.plans.run_all import lake_job
+from quayside.session import together
+from quayside.sinks import layout, writes
+from quayside.sinks.table import Change, Table
+from quayside.sources.deliveries import LOSSLESS_CSV, read_relayed, stream_relayed
+from quayside.sources.notices import NOTICE_SCHEMA, TriggerRule
+from quayside.sources.tables import read_table
+from quayside.storage import files, scratch
+from quayside.streaming.increments import drain
+
+# The shop's landing bucket.
+SHOP_TRIGGER = TriggerRule(bucket="example-shop-lake", prefix="raw/")
+
+# A relayed file is read by one task, so it is kept small.
+ROWS_PER_FILE = 100_000
+
+INCREMENTS = 3
+
+
+@dataclass(frozen=True)
+class Outbox:
+    """Files that wait in numbered parts under ``folder`` until they land in ``landing``."""
+
+    spark: SparkSession
+    folder: str
+    landing: str
+
+    def parts(self) -> list[int]:
+        """The numbers of the parts, ascending."""
+        return sorted(int(name.removeprefix("part=")) for name in files.child_names(self.spark, self.folder))
+
+    def path_of(self, part: int) -> str:
+        """The folder in which a part waits."""
+        return f"{self.folder}/part={part}"
+
+    def land(self, part: int) -> None:
+        """Move the files of a part, if there are any, into the landing folder."""
+        if part in self.parts():
+            for name in files.child_names(self.spark, self.path_of(part)):
+                files.move(self.spark, f"{self.path_of(part)}/{name}", f"{self.landing}/{part}-{name}")
+
+
+class Sandbox:
+    """A lake with ``raw``, ``processed``, ``rejected`` and ``archive`` folders that lasts as long as the application."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.root = scratch.new_folder(spark, "lake")
+        self._data_dir = data_dir
+
+    def raw(self, dataset_type: str) -> DataFrame:
+        """The stored deliveries of a dataset."""
+        return read_table(self.spark, self._data_dir, f"raw_{dataset_type}")
+
+    def job(self, dataset_type: str, **options: Any) -> IngestJob:
+        """The job that loads what ``deliver`` lays out."""
+        target_path = f"{self.root}/processed/{dataset_named(dataset_type).name}"
+        return lake_job(self.root, dataset_type, **{"target_path": target_path, "reader": read_relayed, **options})
+
+    def run(self, dataset_type: str, **options: Any) -> RunReport:
+        """Run the dataset's job."""
+        return run_job(self.spark, self.job(dataset_type, **options))
+
+    def target(self, dataset_type: str, **changes: Any) -> Target:
+        """The table and reject store of the dataset's job."""
+        return replace(self.job(dataset_type).target(self.spark), **changes)
+
+    def table(self, folder: str, partition_by: str | None = None, **options: Any) -> Table:
+        """The table in ``processed/<folder>``."""
+        return Table(self.spark, f"{self.root}/processed/{folder}", partition_by, **options)
+
+    def published(self, dataset_type: str) -> DataFrame:
+        """The dataset's table as it is now, without the time of loading."""
+        dataset = dataset_named(dataset_type)
+        return self.table(dataset.name).read().select(*dataset.published_names)
+
+    def seed(self, dataset_type: str) -> Table:
+        """Start the dataset's table as earlier runs left it in the data folder."""
+        dataset = dataset_named(dataset_type)
+        table = self.table(dataset.name, dataset.partition_by)
+        stored = read_table(self.spark, self._data_dir, f"lake_{dataset.name}")
+        table.commit(lambda base: writes.overwrite(table, base, stored))
+        return table
+
+    def seed_by_source_file(self, dataset_type: str) -> Table:
+        """Like ``seed`` for a partitioned table, but laid out as if every source file had been appended on its own."""
+        dataset = dataset_named(dataset_type)
+        table = self.table(dataset.name, dataset.partition_by)
+        stored = read_table(self.spark, self._data_dir, f"lake_{dataset.name}")
+        levels = layout.partition_columns(dataset.partition_by)
+        apart = stored.withColumn(layout.WRITE_ID, F.concat(F.lit("w"), F.md5(SOURCE_FILE)))
+        apart.hint("rebalance", *levels).write.partitionBy(*levels).parquet(table.data_path)
+        folders = [row[0] for row in apart.select(*levels).distinct().select(table.folder_of_row()).collect()]
+        table.commit(lambda base: Change("append", stored.schema, folders))
+        return table
+
+    def deliver(self, dataset_type: str) -> None:
+        """Lay the dataset's deliveries out as CSV files in its landing folder."""
+        _csv_writer(self.raw(dataset_type)).save(f"{self.root}/raw/{dataset_type}")
+
+    def seed_and_deliver(self, *dataset_types: str) -> None:
+        """``seed`` and ``deliver`` for each dataset."""
+        together(self.spark, *[partial(step, name) for name in dataset_types for step in (self.seed, self.deliver)])
+
+    def outbox(self, dataset_type: str, part: Column | None = None) -> Outbox:
+        """The dataset's deliveries as CSV files that can land part by part. By default a part is a batch."""
+        rows = self.raw(dataset_type).withColumn("part", F.col(BATCH) if part is None else part)
+        return self._outbox(dataset_type, _csv_writer(rows))
+
+    def stream(self, dataset_type: str) -> tuple[DataFrame, Outbox]:
+        """A stream of the dataset's deliveries, and the outbox that feeds it. Files arrive in no particular order."""
+        outbox = self.outbox(dataset_type, _increment_of("source_file"))
+        return stream_relayed(self.spark, outbox.landing, dataset_named(dataset_type)), outbox
+
+    def notice_stream(self) -> tuple[DataFrame, Outbox]:
+        """A stream of the storage notices, and the outbox that feeds it. Notices arrive in no particular order."""
+        notices = read_table(self.spark, self._data_dir, "landing_events").withColumn("part", _increment_of("event_id"))
+        outbox = self._outbox("notices", notices.write.format("parquet"))
+        return self.spark.readStream.schema(NOTICE_SCHEMA).parquet(outbox.landing), outbox
+
+    def play(self, job: Callable[[str], DataStreamWriter], *outboxes: Outbox) -> None:
+        """Land the increments one by one. After each, resume ``job`` from its checkpoint, drain it and stop it."""
+        writer = job(f"{self.root}/checkpoint")
+        for part in range(INCREMENTS):
+            for outbox in outboxes:
+                outbox.land(part)
+            drain(writer)
+
+    def _outbox(self, name: str, writer: DataFrameWriter) -> Outbox:
+        outbox = Outbox(self.spark, f"{self.root}/outbox/{name}", f"{self.root}/raw/{name}")
+        writer.partitionBy("part").save(outbox.folder)
+        files.make_folder(self.spark, outbox.landing)
+        return outbox
+
+
+def _csv_writer(deliveries: DataFrame) -> DataFrameWriter:
+    return deliveries.write.format("csv").options(**LOSSLESS_CSV, maxRecordsPerFile=ROWS_PER_FILE)
+
+
+def _increment_of(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(INCREMENTS))
