@@ -4,7 +4,7 @@ Throughout the library, *deliveries* are rows with a dataset's ``fields`` as unc
 ``source_file`` (the path of the row's file) and ``batch_no`` (the delivery that brought the file; higher is later).
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -100,14 +100,17 @@ class Dataset:
         """The schema of deliveries."""
         return self.file_schema.add("source_file", StringType()).add(BATCH, IntegerType())
 
-    def precedence(self) -> list[Column]:
-        """The order in which rows of one key compete: latest batch, latest time, then smallest values.
+    def precedence(self, settled: Collection[str] = ()) -> list[Column]:
+        """Ascending sort keys by which rows of one key compete: latest batch, latest time, then smallest values.
 
-        Every column takes part, so the winner does not depend on how the input is ordered or split.
+        Nulls come last. Every column takes part unless it is ``settled``, that is, known to be equal, so the winner does
+        not depend on how the input is ordered or split.
         """
-        latest = [F.desc_nulls_last(name) for name in (BATCH, self.event_time) if name]
-        settled = (self.key, self.event_time)
-        return latest + [F.asc_nulls_last(name) for name in self.published_names if name not in settled]
+        keys = {BATCH: F.bitwise_not(BATCH)}
+        if self.event_time:
+            keys[self.event_time] = F.bitwise_not(F.unix_micros(self.event_time))
+        names = [name for name in dict.fromkeys([*keys, *self.published_names]) if name not in (self.key, *settled)]
+        return [key for name in names for key in (F.isnull(name), keys.get(name, F.col(name)))]
 
 
 # The layouts of the shop's three exports.

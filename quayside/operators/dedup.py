@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.datasets import Dataset
-from quayside.operators.validation import valid_rows
+from quayside.datasets import BATCH, SOURCE_FILE, Dataset
+from quayside.operators.validation import DELIVERED, FAILED_RULES, is_valid, valid_rows
+
+COPIES = "copies"
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int, place: str) -> DataFrame:
@@ -24,6 +26,30 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return top_rows(rows, keys, order, 1, "_place").drop("_place")
 
 
+def condense(checked: DataFrame, dataset: Dataset, identity: Sequence[str]) -> DataFrame:
+    """Reduce flagged rows to the winner of each ``identity`` and the distinct rejects, each with its ``copies``.
+
+    This is all that a load needs from its deliveries, exact counters included, so they are scanned and shuffled once.
+    Hot keys collapse before the shuffle. Equal rejects collapse only within an input partition, which bounds the
+    copies that any one row stands for.
+    """
+    rejected = ~is_valid()
+    origin = F.struct(SOURCE_FILE, BATCH, F.spark_partition_id())
+    unranked = [name for name in (dataset.event_time, BATCH) if name and name not in identity]
+    return (
+        checked.withColumns({DELIVERED: F.when(rejected, F.col(DELIVERED)), "_origin": F.when(rejected, origin)})
+        .groupBy(*identity, FAILED_RULES, DELIVERED, "_origin")
+        .agg(F.min(F.struct(*dataset.precedence(identity), *unranked)).alias("_winner"), F.count("*").alias(COPIES))
+        .select("*", "_winner.*")
+        .select(*checked.columns, COPIES)
+    )
+
+
+def with_all_copies(condensed: DataFrame) -> DataFrame:
+    """Each condensed row as many times as it stands for."""
+    return condensed.withColumn(COPIES, F.explode(F.sequence(F.lit(1), COPIES))).drop(COPIES)
+
+
 def kept_rows(deliveries: DataFrame, dataset: Dataset) -> DataFrame:
     """The rows that a load of ``deliveries`` would store: the winner among each key's valid rows."""
     return keep_first(valid_rows(deliveries, dataset), [dataset.key], dataset.precedence())

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.datasets import BATCH, INGESTED_AT, SOURCE_FILE, Dataset
-from quayside.operators.dedup import keep_first
-from quayside.operators.validation import DELIVERED, Rules, check, is_valid, passed
-from quayside.session import cached, together
+from quayside.functions.aggregates import count_sum
+from quayside.operators.dedup import COPIES, condense, with_all_copies
+from quayside.operators.validation import Rules, check, is_valid
+from quayside.session import cached
 from quayside.sinks import writes
 from quayside.sinks.rejects import RejectStore
 from quayside.sinks.table import Change, LoadId, RegistrationError, Table, Version
@@ -88,8 +89,12 @@ def tolerated(step: str, warnings: list[str]) -> Iterator[None]:
     try:
         yield
     except Exception as error:
-        logger.warning("%s failed", step, exc_info=True)
-        warnings.append(f"{step} failed: {summary_of(error)}")
+        _report(step, error, warnings)
+
+
+def _report(step: str, error: Exception, warnings: list[str]) -> None:
+    logger.warning("%s failed", step, exc_info=error)
+    warnings.append(f"{step} failed: {summary_of(error)}")
 
 
 def summary_of(error: BaseException) -> str:
@@ -108,35 +113,25 @@ def load(deliveries: DataFrame, target: Target, load_id: LoadId | None = None) -
     if table.latest().holds(load_id):
         return LoadReport(None)
 
+    rejects_id = load_id or LoadId.unique()
+
     def store_rejects() -> None:
-        if target.rejects and rows_rejected:
+        if target.rejects and counts["rows_rejected"]:
             with tolerated("writing rejects", warnings):
-                target.rejects.add(checked, load_id or LoadId.unique())
-
-    # Only rejects need their delivered text, so the cache holds it for them alone.
-    slim = check(deliveries, target.dataset, target.rules).withColumn(DELIVERED, F.when(~is_valid(), F.col(DELIVERED)))
-    with cached(slim) as checked, cached(_rows_to_store(passed(checked), target)) as kept:
-        rows_read, rows_rejected = checked.agg(F.count("*"), F.count_if(~is_valid())).collect()[0]
-        rows_kept, _ = together(table.spark, kept.count, store_rejects)
-        counts = {
-            "rows_read": rows_read,
-            "rows_rejected": rows_rejected,
-            "rows_valid": rows_read - rows_rejected,
-            "rows_kept": rows_kept,
-            "duplicates_removed": rows_read - rows_rejected - rows_kept,
-        }
-        rows = target.refine(kept) if target.refine else kept
-
-        def plan(base: Version) -> Change:
-            change = _write(target, base, rows)
-            return replace(change, operation=target.mode.value, counts={**counts, **change.counts})
+                target.rejects.add(with_all_copies(condensed.filter(~is_valid())), rejects_id)
+
+    def plan(base: Version) -> Change:
+        change, _ = together(table.spark, lambda: _write(target, base, rows), store_rejects)
+        return replace(change, operation=target.mode.value, counts={**counts, **change.counts})
 
+    checked = check(deliveries, target.dataset, target.rules)
+    with cached(condense(checked, target.dataset, _identity(target))) as condensed:
+        counts, rows = _counters(condensed), _rows_to_store(condensed, target)
         try:
             version = table.commit(plan, load_id)
         except RegistrationError as error:
             version = error.version
-            with tolerated("registration", warnings):
-                raise
+            _report("registration", error, warnings)
     logger.info("loaded %s into %s: %s", target.dataset.name, table.path, counts)
     return LoadReport(version, warnings)
 
@@ -144,24 +139,36 @@ def load(deliveries: DataFrame, target: Target, load_id: LoadId | None = None) -
 def create_table(target: Target) -> None:
     """Create the target's table without rows, unless it exists."""
     nothing = target.table.spark.createDataFrame([], target.dataset.delivery_schema)
-    rows = _rows_to_store(passed(check(nothing, target.dataset, target.rules)), target)
-    writes.create_if_missing(target.table, (target.refine(rows) if target.refine else rows).schema)
+    writes.create_if_missing(target.table, _rows_to_store(check(nothing, target.dataset), target).schema)
 
 
 def _identity(target: Target) -> list[str]:
     return target.dataset.column_names if target.mode is Mode.APPEND_DISTINCT else [target.dataset.key]
 
 
-def _rows_to_store(valid: DataFrame, target: Target) -> DataFrame:
-    """One row per identity, stamped with a single time. The batch stays where later loads or readers need it."""
+def _counters(condensed: DataFrame) -> dict[str, int]:
+    valid, kept = count_sum(COPIES, where=is_valid()), F.count_if(is_valid())
+    totals = condensed.agg(
+        count_sum(COPIES).alias("rows_read"),
+        count_sum(COPIES, where=~is_valid()).alias("rows_rejected"),
+        valid.alias("rows_valid"),
+        kept.alias("rows_kept"),
+        (valid - kept).alias("duplicates_removed"),
+    )
+    return totals.collect()[0].asDict()
+
+
+def _rows_to_store(flagged: DataFrame, target: Target) -> DataFrame:
+    """The valid rows, stamped with a single time. The batch stays where later loads or readers need it."""
     dataset = target.dataset
-    return keep_first(valid, _identity(target), dataset.precedence()).select(
+    rows = flagged.filter(is_valid()).select(
         *[column.name for column in dataset.columns],
         F.lit(datetime.now(UTC)).alias(INGESTED_AT),
         SOURCE_FILE,
         *[column.name for column in dataset.added_columns],
         *([BATCH] if target.mode in (Mode.APPEND, Mode.MERGE_LATEST) else []),
     )
+    return target.refine(rows) if target.refine else rows
 
 
 def _write(target: Target, base: Version, rows: DataFrame) -> Change:

@@ -119,7 +119,7 @@ def restore_orders_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge orders in two runs, roll the second back from the table's history, and read the table by its name."""
     lake = Sandbox(spark, data_dir)
     _, outbox = together(spark, partial(lake.seed, "orders"), partial(lake.outbox, "orders", _early_or_late()))
-    table = lake.target("orders").table
+    table = lake.table("orders", name=ORDERS.table_name)
     outbox.land(EARLY)
     lake.run("orders")
     last_good = table.latest()

@@ -15,6 +15,7 @@ from quayside.plans.load import Target
 from quayside.plans.run_all import lake_job
 from quayside.session import together
 from quayside.sinks import layout, writes
+from quayside.sinks.rejects import RejectStore
 from quayside.sinks.table import Change, Table
 from quayside.sources.deliveries import LOSSLESS_CSV, read_relayed, stream_relayed
 from quayside.sources.notices import NOTICE_SCHEMA, TriggerRule
@@ -25,8 +26,7 @@ from quayside.streaming.increments import drain
 # The shop's landing bucket.
 SHOP_TRIGGER = TriggerRule(bucket="example-shop-lake", prefix="raw/")
 
-# A relayed file is read by one task, so it is kept small.
-ROWS_PER_FILE = 100_000
+MIN_ROWS_PER_FILE, MAX_ROWS_PER_FILE = 16_000, 2_000_000
 
 INCREMENTS = 3
 
@@ -76,8 +76,10 @@ class Sandbox:
         return run_job(self.spark, self.job(dataset_type, **options))
 
     def target(self, dataset_type: str, **changes: Any) -> Target:
-        """The table and reject store of the dataset's job."""
-        return replace(self.job(dataset_type).target(self.spark), **changes)
+        """The table and reject store of the dataset's job, but without a catalog name."""
+        dataset = dataset_named(dataset_type)
+        rejects = RejectStore(self.spark, self.job(dataset_type).rejected_path, dataset)
+        return replace(Target(dataset, self.table(dataset.name, dataset.partition_by), rejects), **changes)
 
     def table(self, folder: str, partition_by: str | None = None, **options: Any) -> Table:
         """The table in ``processed/<folder>``."""
@@ -148,7 +150,10 @@ class Sandbox:
 
 
 def _csv_writer(deliveries: DataFrame) -> DataFrameWriter:
-    return deliveries.write.format("csv").options(**LOSSLESS_CSV, maxRecordsPerFile=ROWS_PER_FILE)
+    """A relayed file is read by a single task, so files are cut to give every core a few."""
+    share = deliveries.count() // (3 * deliveries.sparkSession.sparkContext.defaultParallelism)
+    rows_per_file = min(max(share, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
+    return deliveries.write.format("csv").options(**LOSSLESS_CSV, maxRecordsPerFile=rows_per_file)
 
 
 def _increment_of(column: str) -> Column:

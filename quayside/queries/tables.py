@@ -28,7 +28,7 @@ def _merge_all(lake: Sandbox) -> list[Target]:
 
     def merge(name: str) -> Target:
         lake.seed(name)
-        target = lake.target(name)
+        target = lake.job(name).target(lake.spark)
         target.table.register()
         load(lake.raw(name), target)
         return target

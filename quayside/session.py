@@ -16,8 +16,11 @@ RUNTIME_SETTINGS = {
     # Listing a folder takes less time than starting a task for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-    # Cached batches live for a few stages only; encoding them costs more than it saves.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Stream state that is never expired belongs on disk and not on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Settings that must be in place before the session starts.
@@ -26,6 +29,9 @@ STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide hot keys from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Successive loads and stream increments repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

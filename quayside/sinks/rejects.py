@@ -31,7 +31,7 @@ class RejectStore:
         rejects = flagged.filter(~is_valid()).select(
             f"{DELIVERED}.*", SOURCE_FILE, reason.otherwise(F.col(FAILED_RULES)).alias(REASON), FAILED_RULES, BATCH
         )
-        writer = rejects.write.partitionBy(BATCH).options(**LOSSLESS_CSV)
+        writer = rejects.hint("rebalance", BATCH).write.partitionBy(BATCH).options(**LOSSLESS_CSV)
         files.write_once(self._spark, f"{self.path}/load_id={load}", writer.csv)
 
     def read(self) -> DataFrame:

@@ -108,20 +108,23 @@ class Table:
         self.data_path = f"{self.path}/data"
         self._audit = audit
         self._log = RecordLog(spark, f"{self.path}/versions")
+        self._last_seen = Version()
         latest = self.latest()
         self.partition_by = latest.partition_by if latest.number else partition_by
 
     def version(self, number: int) -> Version:
         """The version with this number."""
-        if number == 0:
-            return Version()
+        for known in (Version(), self._last_seen):
+            if known.number == number:
+                return known
         record = self._log.get(number)
         record.update(schema=StructType.fromJson(record["schema"]), folders=tuple(record["folders"]))
         return Version(number, **record)
 
     def latest(self) -> Version:
         """The last committed version."""
-        return self.version(self._log.last_number())
+        self._last_seen = latest = self.version(self._log.last_number())
+        return latest
 
     def history(self) -> DataFrame:
         """One row per version with its operation, time, number of folders and counters."""
@@ -190,6 +193,7 @@ class Table:
                 self._audit(self.read(version))
             record = {**vars(version), "schema": version.schema.jsonValue()}
             if self._log.put(record.pop("number"), record):
+                self._last_seen = version
                 self.register()
                 return version
             logger.info("version %d of %s was taken by another writer; trying again", version.number, self.path)

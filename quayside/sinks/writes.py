@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.operators.dedup import keep_first
-from quayside.operators.joins import skew_join, union_all
+from quayside.operators.joins import union_all
+from quayside.session import cached
 from quayside.sinks import layout
 from quayside.sinks.table import Change, LoadId, Table, Version
 
@@ -61,36 +62,45 @@ def on_days_of(rows: DataFrame, day: str) -> Column:
 def merge(table: Table, base: Version, rows: DataFrame, key: str, precedence: Sequence[Column] = ()) -> Change:
     """Upsert ``rows``, which hold each key once and should be cached, as they are read more than once.
 
-    A row replaces the stored rows with its key, under whichever day they are stored, or is inserted. With
+    A row replaces every stored row with its key, under whichever day that is stored, or is inserted. With
     ``precedence`` it replaces them only if it comes first in that order.
 
-    A first pass reads nothing but the key column to find the folders that hold a delivered key. Only those are
-    rewritten.
+    A first pass reads nothing but the key column to find the stored rows that are delivered again. Only their folders
+    are rewritten, and as corrections are usually few, the rest of those folders seldom needs a shuffle by key.
     """
     schema = widened(base.schema, rows.schema)
+    nothing_matched = {"rows_matched": 0, "rows_moved": 0}
+    if not base.folders:
+        return Change("merge", schema, table.write_files(rows), counts=nothing_matched)
+
     stored = table.scan(base.folders, schema)
-    matches = _matches_by_folder(table, stored, rows, key).collect() if base.folders else []
-    touched = [match.folder for match in matches]
-    if touched:
-        stored = stored.filter(table.folder_of_row().isin(touched)).drop(layout.WRITE_ID)
-        keys = rows.select(key)
+    with cached(_matches(table, stored, rows, key)) as matches:
+        by_folder = matches.rollup(table.folder_of_row().alias("folder")).agg(
+            F.count("*").alias("rows_matched"),
+            F.count_if("moves").alias("rows_moved"),
+            F.count_distinct(key).alias("keys_matched"),
+        )
+        folders = {row.folder: row for row in by_folder.collect()}
+        if not folders:
+            return Change("merge", schema, table.write_files(rows), counts=nothing_matched)
+        total = folders.pop(None)
+        touched = stored.filter(table.folder_of_row().isin(*folders)).drop(layout.WRITE_ID)
+        keys = matches.select(key)
         if precedence:
-            rows = keep_first(union_all([rows, stored.join(keys, key, "left_semi")]), [key], precedence)
-        rows = union_all([stored.join(keys, key, "left_anti"), rows])
-    counts = {name: sum(match[name] for match in matches) for name in ("rows_matched", "rows_moved")}
-    return Change("merge", schema, table.write_files(rows), touched, counts)
+            rows = keep_first(union_all([rows, touched.join(keys, key, "left_semi")]), [key], precedence)
+        if total.rows_matched > total.keys_matched:
+            # Appends have stored some key more than once. Each of its rows is replaced, none removed.
+            rows = rows.join(keys, key, "left")
+        written = table.write_files(union_all([touched.join(keys, key, "left_anti"), rows]))
+        return Change("merge", schema, written, list(folders), {name: total[name] for name in nothing_matched})
 
 
-def _matches_by_folder(table: Table, stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Per folder, the stored rows whose key is delivered, and those of them that are delivered for another day."""
+def _matches(table: Table, stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The key and folder of each stored row that is delivered again, and whether that ``moves`` it to another day."""
     day = F.col(table.partition_by) if table.partition_by else F.lit(0)
-    partition = layout.partition_columns(table.partition_by)
-    return (
-        skew_join(stored.select(key, *partition), rows.select(key, day.alias("_new_day")), key)
-        .groupBy(*partition)
-        .agg(F.count("*").alias("rows_matched"), F.count_if(~day.eqNullSafe(F.col("_new_day"))).alias("rows_moved"))
-        .select(table.folder_of_row().alias("folder"), "rows_matched", "rows_moved")
-    )
+    place = [key, *layout.partition_columns(table.partition_by)]
+    pairs = stored.select(*place).join(rows.select(key, day.alias("_new_day")), key)
+    return pairs.select(*place, (~day.eqNullSafe(F.col("_new_day"))).alias("moves"))
 
 
 def publish(table: Table, rows: DataFrame, load: LoadId | None = None) -> DataFrame:
