@@ -14,7 +14,7 @@ from quayside.storage.scratch import materialize
 
 
 def _baskets(items: DataFrame) -> DataFrame:
-    return materialize(items.select(F.col("order_id").alias("group"), F.col("product_id").alias("member")).dropna().distinct())
+    return materialize(items.select("order_id", "product_id").toDF("group", "member").dropna().distinct())
 
 
 def _basket_count(baskets: DataFrame) -> int:
@@ -72,7 +72,8 @@ def affinity_groups(items: DataFrame, min_baskets: int, min_share: Fraction) ->
         .select(F.col("node").alias("product_id"), F.coalesce("root", "node").alias("group_id"))
     )
     sizes = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
-    return skew_join(groups, sizes, "group_id", "left").fillna({"group_size": 1}).select("product_id", "group_id", "group_size")
+    sized = skew_join(groups, sizes, "group_id", "left").fillna({"group_size": 1})
+    return sized.select("product_id", "group_id", "group_size")
 
 
 def cart_rank(items: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -45,14 +45,18 @@ def user_summaries(orders: DataFrame, items: DataFrame, products: DataFrame, as_
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
-    """For the users who first bought in each week, how many bought in each week since, and for how much."""
-    # One row per user and week, so the calendar bounds both windows however many orders a user has.
-    weeks = orders.groupBy("user_id", week_start(F.col("order_date")).alias("week")).agg(F.sum("total_amount").alias("spent"))
+    """For the users who first bought in each week, how many bought in each week since, and for how much.
+
+    Orders are first reduced to one row per user and week, so the calendar bounds both windows.
+    """
+    by_age = Window.partitionBy("cohort_week").orderBy("weeks_since")
     activity = (
-        weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+        orders.groupBy("user_id", week_start(F.col("order_date")).alias("week"))
+        .agg(F.sum("total_amount").alias("spent"))
+        .withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
         .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_since"))
         .agg(F.count("*").alias("active_users"), money_sum("spent").alias("revenue"))
-        .withColumn("cohort_size", F.first("active_users").over(Window.partitionBy("cohort_week").orderBy("weeks_since")))
+        .withColumn("cohort_size", F.first("active_users").over(by_age))
     )
     retention = (F.col("active_users") / F.col("cohort_size")).alias("retention")
     return activity.select("cohort_week", "weeks_since", "active_users", "cohort_size", retention, "revenue")

@@ -98,7 +98,9 @@ def demand_rollup(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def top_products(items: DataFrame, products: DataFrame, count: int) -> DataFrame:
     """The ``count`` products of each department that are in the most orders."""
-    sold = items.groupBy("product_id").agg(F.count_distinct("order_id").alias("order_count"), F.count("*").alias("item_count"))
+    sold = items.groupBy("product_id").agg(
+        F.count_distinct("order_id").alias("order_count"), F.count("*").alias("item_count")
+    )
     best_first = [F.desc("order_count"), F.asc("product_id")]
     return top_rows(sold.join(products, "product_id"), ["department"], best_first, count, "place").select(
         "department", "place", "product_id", "product_name", "order_count", "item_count"

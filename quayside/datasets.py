@@ -103,8 +103,8 @@ class Dataset:
     def precedence(self, settled: Collection[str] = ()) -> list[Column]:
         """Ascending sort keys by which rows of one key compete: latest batch, latest time, then smallest values.
 
-        Nulls come last. Every column takes part unless it is ``settled``, that is, known to be equal, so the winner does
-        not depend on how the input is ordered or split.
+        Nulls come last. Every column takes part unless it is ``settled``, that is, known to be equal, so the winner
+        does not depend on how the input is ordered or split.
         """
         keys = {BATCH: F.bitwise_not(BATCH)}
         if self.event_time:
@@ -188,6 +188,7 @@ ORDERS_V2 = replace(
 
 # In the order in which a full run loads them.
 SHOP_DATASETS = (ORDERS, ORDER_ITEMS, PRODUCTS)
+SHOP_NAMES = tuple(dataset.name for dataset in SHOP_DATASETS)
 
 DATASET_TYPES = {"orders": ORDERS, "order_items": ORDER_ITEMS, "products": PRODUCTS, "orders_v2": ORDERS_V2}
 

@@ -52,6 +52,7 @@ def to_flag(value: Column) -> Column:
 
 
 def _utc_instant(value: Column) -> Column:
+    """A time without a zone, taken as UTC. A plain cast would take it in the session's zone."""
     since_epoch = value.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
     return F.timestamp_micros(F.call_function("div", since_epoch, F.expr("INTERVAL '0.000001' SECOND")))
 
@@ -80,5 +81,5 @@ def to_loose_day(value: Column) -> Column:
 
 
 def to_written_day(value: Column) -> Column:
-    """The day with which a time begins, whatever its offset says."""
-    return F.btrim(value, F.lit(ASCII_WHITESPACE)).try_cast("date")
+    """The day with which a ``to_loose_time`` is written, whatever its offset says."""
+    return F.when(to_loose_time(value).isNotNull(), F.btrim(value, F.lit(ASCII_WHITESPACE)).try_cast("date"))

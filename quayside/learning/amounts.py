@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.analytics.sales import with_department
 from quayside.operators.joins import skew_join
 from quayside.storage.scratch import materialize
 
@@ -39,7 +40,9 @@ def estimated_amounts(orders: DataFrame, items: DataFrame, products: DataFrame,
         .fillna({"value": 0.0})
         .withColumn("size", F.least("item_count", F.lit(LARGE_BASKET)))
     )
-    surcharges = valued.groupBy("size").agg(F.percentile_approx(F.col("known_amount") - F.col("value"), 0.5).alias("surcharge"))
+    excess = F.col("known_amount") - F.col("value")
+    # One row for each size up to LARGE_BASKET, so it is safe to broadcast.
+    surcharges = valued.groupBy("size").agg(F.percentile_approx(excess, 0.5).alias("surcharge"))
     estimate = F.greatest(F.col("value") + F.coalesce("surcharge", F.lit(0.0)), F.lit(0.0))
     return (
         valued.filter(F.isnull("known_amount"))
@@ -63,22 +66,24 @@ def _learned_prices(baskets: DataFrame, lines: DataFrame, products: DataFrame) -
     mean part as its next price.
     """
     per_item = F.try_divide("known_amount", "item_count")
-    typical = baskets.filter(per_item > 0).agg(F.percentile_approx(per_item, 0.5)).collect()[0][0] or 1.0
+    typical = baskets.filter(per_item > 0).agg(F.percentile_approx(per_item, 0.5)).first()[0] or 1.0
     plausible = baskets.filter(per_item.between(typical / IMPLAUSIBLE_FACTOR, typical * IMPLAUSIBLE_FACTOR))
-    catalogue = materialize(
-        lines.select("product_id").distinct().join(products, "product_id", "left").select("product_id", "department").fillna("")
-    )
+    catalogue = materialize(with_department(lines.select("product_id").distinct(), products).fillna(""))
     prices = catalogue.select("product_id", F.lit(typical).alias("price"))
     for _ in range(PRICING_PASSES):
-        priced = skew_join(lines, prices, "product_id")
-        corrections = _basket_values(priced).join(plausible, "order_id").select("order_id", (F.col("known_amount") / F.col("value")).alias("correction"))
-        parts = (
-            skew_join(priced, corrections, "order_id")
-            .groupBy("product_id")
-            .agg(F.sum(F.col("price") * F.col("correction")).alias("spent"), F.count("*").alias("units"))
-        )
-        sold = catalogue.join(parts, "product_id", "left")
+        sold = catalogue.join(_takings(skew_join(lines, prices, "product_id"), plausible), "product_id", "left")
         means = sold.groupBy("department").agg(_smoothed(F.sum("spent"), F.sum("units"), typical).alias("mean"))
         price = _smoothed(F.col("spent"), F.col("units"), F.col("mean"))
         prices = materialize(skew_join(sold, means, "department").select("product_id", price.alias("price")))
     return prices
+
+
+def _takings(priced_lines: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Per product, its ``units`` in ``baskets`` and the part of their known amounts that was ``spent`` on them."""
+    correction = (F.col("known_amount") / F.col("value")).alias("correction")
+    corrections = _basket_values(priced_lines).join(baskets, "order_id").select("order_id", correction)
+    return (
+        skew_join(priced_lines, corrections, "order_id")
+        .groupBy("product_id")
+        .agg(F.sum(F.col("price") * F.col("correction")).alias("spent"), F.count("*").alias("units"))
+    )

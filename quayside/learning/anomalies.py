@@ -47,7 +47,11 @@ def file_signals(deliveries: DataFrame, dataset: Dataset) -> DataFrame:
     return (
         check(deliveries, dataset)
         .groupBy(F.col(SOURCE_FILE).alias("source_file"))
-        .agg(F.count("*").alias("row_count"), share(~is_valid()).alias("reject_rate"), F.array(*signals).alias("signals"))
+        .agg(
+            F.count("*").alias("row_count"),
+            share(~is_valid()).alias("reject_rate"),
+            F.array(*signals).alias("signals"),
+        )
         .select(F.lit(dataset.name).alias("dataset"), "source_file", "row_count", "reject_rate", F.inline("signals"))
         .dropna(subset="value")
     )

@@ -25,11 +25,13 @@ def predicted_departments(products: DataFrame) -> DataFrame:
     labelled = named.dropna(subset="label").withColumnRenamed("label", "candidate")
     labelled_count = labelled.count()
     sizes = labelled.groupBy("candidate").agg(F.count("*").alias("size"))
-    model = skew_join(labelled.select("candidate", F.explode("words").alias("word")).groupBy("word", "candidate").count(), sizes, "candidate")
+    uses = labelled.withColumn("word", F.explode("words")).groupBy("word", "candidate").count()
+    model = skew_join(uses, sizes, "candidate")
 
     own = F.col("label").eqNullSafe(F.col("candidate")).cast("int")
     prior = (F.col("size") - own) / (labelled_count - F.isnotnull("label").cast("int"))
-    evidence = F.when(F.col("word") == _ANY_PRODUCT, F.log(prior)).otherwise(F.log1p((F.col("count") - own) / (prior * SMOOTHING)))
+    word_evidence = F.log1p((F.col("count") - own) / (prior * SMOOTHING))
+    evidence = F.when(F.col("word") == _ANY_PRODUCT, F.log(prior)).otherwise(word_evidence)
     scores = (
         skew_join(named.withColumn("word", F.explode("words")), model, "word")
         .filter(F.col("count") > own)

@@ -21,24 +21,7 @@ def demand_forecast(items: DataFrame, products: DataFrame, first_day: date, hist
     A forecast is the department's recent weekly level times the weekday's share of a week. Both are medians, so that a
     holiday or a sale does not carry over. Small departments lean on the weekday pattern of the whole shop.
     """
-    in_scope = F.col("order_date").between(first_day - timedelta(weeks=history_weeks), first_day + timedelta(days=6))
-    offset = F.col("offset")
-    days = materialize(
-        with_department(items.filter(in_scope), products)
-        .dropna(subset="department")
-        .groupBy("department", F.datediff("order_date", F.lit(first_day)).alias("offset"))
-        .count()
-        .groupBy("department")
-        .agg(F.map_from_entries(F.collect_list(F.struct(offset, "count"))).alias("counts"), F.min(offset).alias("since"))
-        .filter("since < 0")
-        .withColumn("offset", F.explode(F.sequence(F.lit(-7 * history_weeks), F.lit(6))))
-        .select(
-            "department",
-            F.floor(offset / 7).alias("week"),
-            F.pmod(offset, F.lit(7)).alias("weekday"),
-            F.coalesce(F.try_element_at("counts", offset), F.lit(0)).alias("actual"),
-        )
-    )
+    days = materialize(_daily_demand(items, products, first_day, history_weeks))
     past, demand = days.filter("week < 0"), F.col("actual")
     weekly = past.filter(F.col("week") >= -LEVEL_WEEKS).groupBy("department", "week").agg(F.sum(demand).alias("total"))
     levels = weekly.groupBy("department").agg(F.median("total").alias("level"))
@@ -60,3 +43,26 @@ def demand_forecast(items: DataFrame, products: DataFrame, first_day: date, hist
             (F.col("level") * share).alias("forecast"),
         )
     )
+
+
+def _daily_demand(items: DataFrame, products: DataFrame, first_day: date, history_weeks: int) -> DataFrame:
+    """For each department with a history, its ``actual`` items on every day. ``week`` 0 starts on ``first_day``."""
+    in_scope = F.col("order_date").between(first_day - timedelta(weeks=history_weeks), first_day + timedelta(days=6))
+    offset = F.col("offset")
+    count_by_offset = F.map_from_entries(F.collect_list(F.struct(offset, "count")))
+    return (
+        with_department(items.filter(in_scope), products)
+        .dropna(subset="department")
+        .groupBy("department", F.datediff("order_date", F.lit(first_day)).alias("offset"))
+        .count()
+        .groupBy("department")
+        .agg(count_by_offset.alias("counts"), F.min(offset).alias("since"))
+        .filter("since < 0")
+        .withColumn("offset", F.explode(F.sequence(F.lit(-7 * history_weeks), F.lit(6))))
+        .select(
+            "department",
+            F.floor(offset / 7).alias("week"),
+            F.pmod(offset, F.lit(7)).alias("weekday"),
+            F.coalesce(F.try_element_at("counts", offset), F.lit(0)).alias("actual"),
+        )
+    )

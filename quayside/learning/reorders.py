@@ -4,12 +4,12 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.calendar import DAY
 from quayside.operators.dedup import top_rows
-from quayside.operators.joins import skew_join, union_all
+from quayside.operators.joins import skew_join
 from quayside.storage.scratch import materialize
 
 # How many of a user's own purchases weigh as much as the taste of all users together.
@@ -27,6 +27,7 @@ def _features() -> dict[str, Column]:
     is_anonymous = F.isnull("first_bought")
     bought_before = ~is_anonymous & (F.col("first_bought") < time)
     looks_new = ~is_anonymous & ~bought_before
+    days_known = _days_between(F.col("first_seen"), time)
     signals = {
         "bought_before": bought_before,
         "is_anonymous": is_anonymous,
@@ -34,7 +35,7 @@ def _features() -> dict[str, Column]:
         "first_order_yet_bought": F.isnull("days_since_prior_order") & bought_before,
         "cart_depth": F.floor(F.log2(F.greatest("add_to_cart_order", F.lit(1)))),
         # The longer a user has been seen without a product, the less likely they bought it before the table begins.
-        "seen_without_it": F.when(looks_new, F.floor(F.log2(1 + _days_between(F.col("first_seen"), time)))).otherwise(0),
+        "seen_without_it": F.when(looks_new, F.floor(F.log2(1 + days_known))).otherwise(0),
     }
     return {name: signal.cast("double") for name, signal in signals.items()}
 
@@ -65,7 +66,8 @@ def _fitted_log_odds(training: DataFrame, features: list[str]) -> Column:
         return F.lit(0.0)
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(patterns)
     model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-4).fit(vectors)
-    return sum((F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray())), F.lit(model.intercept))
+    weights = model.coefficients.toArray().tolist()
+    return sum((F.col(name) * weight for name, weight in zip(features, weights)), F.lit(model.intercept))
 
 
 def recommendations(items: DataFrame, cutoff: datetime, count: int) -> DataFrame:
@@ -95,6 +97,6 @@ def recommendations(items: DataFrame, cutoff: datetime, count: int) -> DataFrame
         .select("user_id", F.inline("offers"))
         .groupBy("user_id", "product_id")
         .agg(F.max("score").alias("score"))
-        .select("user_id", F.row_number().over(Window.partitionBy("user_id").orderBy(*best_first)).alias("place"), "product_id", "score")
-        .filter(F.col("place") <= count)
+        .transform(top_rows, ["user_id"], best_first, count, "place")
+        .select("user_id", "place", "product_id", "score")
     )

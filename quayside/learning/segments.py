@@ -23,7 +23,8 @@ def user_segments(profiles: DataFrame, count: int) -> DataFrame:
     """Add a ``segment`` from 0 to ``count - 1`` by k-means over the standardised logarithms of ``MEASURES``."""
     users = materialize(profiles.select("user_id", *MEASURES))
     logs = {f"scaled_{name}": F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES}
-    size, *moments = users.agg(F.count("*"), *[F.struct(F.avg(log), F.stddev_pop(log)) for log in logs.values()]).collect()[0]
+    mean_and_spread = [F.struct(F.avg(log), F.stddev_pop(log)) for log in logs.values()]
+    size, *moments = users.agg(F.count("*"), *mean_and_spread).first()
     if not size:
         return users.withColumn("segment", F.lit(0))
     scaled = {

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.dedup import top_rows
 from quayside.operators.joins import skew_join, union_all
+from quayside.operators.sequences import large_groups
 from quayside.storage.scratch import materialize
 
 # No row ever holds more than about this many members of one group.
@@ -21,7 +22,7 @@ def frequent_pairs(memberships: DataFrame, min_count: int, block_size: int = BLO
     is not among the ``min_count - 1`` widest of either member, so those memberships are held back from pairing and only
     looked up for the pairs found elsewhere. A giant group thus costs lookups in place of its square, and still counts.
     """
-    wide = materialize(memberships.groupBy("group").agg(F.count("*").alias("size")).filter(F.col("size") > block_size))
+    wide = large_groups(memberships, "group", block_size)
     if wide.isEmpty():
         counts = _count_pairs(_pairs_within(_blocks(memberships, F.lit(0))))
         return counts.filter(F.col("shared") >= min_count)
@@ -40,7 +41,8 @@ def frequent_pairs(memberships: DataFrame, min_count: int, block_size: int = BLO
 
 
 def _blocks(memberships: DataFrame, block: Column) -> DataFrame:
-    return memberships.groupBy("group", block.alias("block")).agg(F.sort_array(F.collect_list("member")).alias("members"))
+    members = F.sort_array(F.collect_list("member"))
+    return memberships.groupBy("group", block.alias("block")).agg(members.alias("members"))
 
 
 def _after(members: str, position: str) -> Column:
@@ -57,9 +59,14 @@ def _pairs_across(blocks: DataFrame) -> DataFrame:
     """Pairs between two blocks of a group. The tiles of a group are dealt out over all tasks before they unfold."""
     others = blocks.select("group", F.col("block").alias("other_block"), F.col("members").alias("others"))
     tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = skew_join(blocks, others, "group").filter("block < other_block").repartition(tasks, "group", "block", "other_block")
-    pairs = tiles.select(F.explode("members").alias("one"), "others").select("one", F.explode("others").alias("other"))
-    return pairs.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+    return (
+        skew_join(blocks, others, "group")
+        .filter("block < other_block")
+        .repartition(tasks, "group", "block", "other_block")
+        .select(F.explode("members").alias("one"), "others")
+        .select("one", F.explode("others").alias("other"))
+        .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+    )
 
 
 def _count_pairs(pairs: DataFrame) -> DataFrame:
@@ -84,24 +91,26 @@ def frequent_sets(memberships: DataFrame, min_count: int) -> DataFrame:
     cut down to its frequent members; if ``min_count`` is a share of all groups, their number is at most the mean group
     size divided by that share, however large the group or the data.
     """
-
-    def frequent(rows: DataFrame, key: str) -> DataFrame:
-        return materialize(rows.groupBy(key).agg(F.count("*").alias("shared")).filter(F.col("shared") >= min_count))
-
-    singles = frequent(memberships, "member")
+    singles = _frequent(memberships, "member", min_count)
     levels = [singles.select(F.array("member").alias("members"), "shared")]
     groups = _blocks(skew_join(memberships, singles, "member", "left_semi"), F.lit(0))
-    occurrences = (
-        materialize(groups.select(F.col("members").alias("rest")).filter(F.size("rest") > 1))
-        .select("rest", F.posexplode("rest").alias("position", "member"))
-        .select(F.array("member").alias("members"), "rest", "position")
-    )
-    while not levels[-1].isEmpty():
-        grown = (
-            occurrences.select("members", _after("rest", "position").alias("rest"))
-            .select("members", "rest", F.posexplode("rest").alias("position", "member"))
-            .select(F.array_append("members", F.col("member")).alias("members"), "rest", "position")
-        )
-        levels.append(frequent(grown, "members"))
-        occurrences = grown.join(levels[-1], "members", "left_semi")
+    groups = materialize(groups.select(F.col("members").alias("rest")).filter(F.size("rest") > 1))
+    occurrences = _grown(groups.withColumns({"members": F.slice("rest", 1, 0), "position": F.lit(-1)}))
+    while not occurrences.isEmpty():
+        grown = _grown(occurrences)
+        levels.append(_frequent(grown, "members", min_count))
+        occurrences = materialize(grown.join(levels[-1], "members", "left_semi").filter("position + 1 < size(rest)"))
     return union_all(levels)
+
+
+def _frequent(rows: DataFrame, key: str, min_count: int) -> DataFrame:
+    return materialize(rows.groupBy(key).agg(F.count("*").alias("shared")).filter(F.col("shared") >= min_count))
+
+
+def _grown(occurrences: DataFrame) -> DataFrame:
+    """Each occurrence of a set, extended in turn by each member of its group's ``rest`` that follows ``position``."""
+    return (
+        occurrences.select("members", _after("rest", "position").alias("rest"))
+        .select("members", "rest", F.posexplode("rest").alias("position", "member"))
+        .select(F.array_append("members", F.col("member")).alias("members"), "rest", "position")
+    )

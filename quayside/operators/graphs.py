@@ -8,7 +8,7 @@ from quayside.storage.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of the undirected edges (``a``, ``b``) that is not the smallest of its component, that ``root``.
+    """The smallest node of each component of the edges (``a``, ``b``) as the ``root`` of every other ``node``.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014) until every component is a star. Long chains halve at each step and edges never multiply.
@@ -36,28 +36,33 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node has two roots, and no root has a root."""
     roles = edges.select("node", F.lit(1).alias("roots")).union(edges.select("root", F.lit(0)))
-    return roles.groupBy("node").agg(F.sum("roots").alias("roots"), F.count("*").alias("edges")).filter("roots > 0 AND edges > 1").isEmpty()
+    nodes = roles.groupBy("node").agg(F.sum("roots").alias("roots"), F.count("*").alias("edges"))
+    return nodes.filter("roots > 0 AND edges > 1").isEmpty()
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """The ``score`` of each ``node`` along weighted edges (``source``, ``target``, ``weight``), starting from equal shares.
+    """The ``score`` of each ``node`` along edges (``source``, ``target``, ``weight``), starting from equal shares.
 
     Scores always sum to 1, so whatever does not flow along an edge (the random jump and the scores of dead ends) is
     simply the remainder, shared equally. That remainder is observed while the flows are written.
     """
-    node_count = nodes.count()
+    node_count = max(nodes.count(), 1)
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
     share = (F.col("weight") / F.col("out_weight") * damping).alias("share")
     links = materialize(skew_join(edges, out_weights, "source").select(F.col("source").alias("node"), "target", share))
     inflows, remainder = nodes.select("node", F.lit(0.0).alias("inflow")), 1.0
-
-    def scored(rows: DataFrame) -> DataFrame:
-        score = F.coalesce("inflow", F.lit(0.0)) + remainder / max(node_count, 1)
-        return skew_join(rows, inflows, "node", "left").withColumn("score", score)
-
     for _ in range(iterations):
         flowed = Observation()
-        flows = scored(links).groupBy(F.col("target").alias("node")).agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
-        inflows = materialize(flows.observe(flowed, F.sum("inflow").alias("total")))
+        inflows = materialize(
+            _with_score(links, inflows, remainder / node_count)
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
+            .observe(flowed, F.sum("inflow").alias("total"))
+        )
         remainder = 1.0 - (flowed.get.get("total") or 0.0)
-    return scored(nodes).drop("inflow")
+    return _with_score(nodes, inflows, remainder / node_count)
+
+
+def _with_score(rows: DataFrame, inflows: DataFrame, equal_share: float) -> DataFrame:
+    score = F.coalesce("inflow", F.lit(0.0)) + equal_share
+    return skew_join(rows, inflows, "node", "left").withColumn("score", score).drop("inflow")

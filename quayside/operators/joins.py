@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.aggregates import count_sum
+
 
 def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution is always free to split the hot keys of ``left``.
@@ -23,3 +25,9 @@ def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how:
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, by column name. A column that a part lacks is null there."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+
+
+def add_up(parts: Iterable[DataFrame], *keys: str) -> DataFrame:
+    """Set the counts of several parts side by side per key, 0 where one has none: an outer join in one shuffle."""
+    rows = union_all(parts)
+    return rows.groupBy(*keys).agg(*[count_sum(name).alias(name) for name in rows.columns if name not in keys])

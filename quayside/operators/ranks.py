@@ -5,22 +5,29 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.operators.sequences import with_running_totals
+
 
 def percentiles(frequencies: DataFrame, group: str, value: str, count: str, wanted: Mapping[str, int]) -> DataFrame:
     """Per group, under each name in ``wanted``, its value number ``ceil(n * percent / 100)`` in ascending order.
 
-    ``frequencies`` has one row per group and distinct value, so a group's size there is the size of the value's range
-    (days of delay, cart positions) and not its number of rows.
+    ``frequencies`` says how often each integer ``value`` occurs in a group, so the rows themselves are never sorted.
     """
-    ascending = Window.partitionBy(group).orderBy(value)
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = frequencies.select(group, value, F.sum(count).over(ascending).alias("upto"), F.sum(count).over(whole).alias("n"))
-    reaches = {name: F.col("upto") * 100 >= F.col("n") * percent for name, percent in wanted.items()}
-    return ranked.groupBy(group).agg(*[F.min(F.when(hit, F.col(value))).alias(name) for name, hit in reaches.items()])
+    ranked = with_running_totals(frequencies, group, value, {"values": F.col(count)})
+    rank = F.col("values_before") + F.col(count)
+    firsts = [
+        F.min(F.when(rank * 100 >= F.col("values_total") * percent, F.col(value))).alias(name)
+        for name, percent in wanted.items()
+    ]
+    return ranked.groupBy(group).agg(*firsts)
 
 
 def trailing_days(daily: DataFrame, day: str, length: int) -> DataFrame:
     """For each day of ``daily``, its own row and those of the ``length - 1`` days before, with their ``days_ago``."""
-    spread = daily.withColumn("days_ago", F.explode(F.sequence(F.lit(0), F.lit(length - 1))))
-    shifted = spread.withColumn(day, F.date_add(day, "days_ago"))
-    return shifted.withColumn("_nearest", F.min("days_ago").over(Window.partitionBy(day))).filter("_nearest = 0").drop("_nearest")
+    return (
+        daily.withColumn("days_ago", F.explode(F.sequence(F.lit(0), F.lit(length - 1))))
+        .withColumn(day, F.date_add(day, "days_ago"))
+        .withColumn("_nearest", F.min("days_ago").over(Window.partitionBy(day)))
+        .filter("_nearest = 0")
+        .drop("_nearest")
+    )

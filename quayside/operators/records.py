@@ -13,7 +13,9 @@ from quayside.datasets import Dataset
 from quayside.functions import csv_text
 from quayside.functions.paths import is_delivery_of
 from quayside.operators.joins import skew_join, union_all
-from quayside.operators.sequences import CHUNK_LENGTH, with_totals_before
+from quayside.operators.sequences import CHUNK_LENGTH, with_running_totals
+
+_RECORD = ("source_file", "record_no")
 
 
 def lines_of(lines: DataFrame, dataset: Dataset) -> DataFrame:
@@ -50,11 +52,6 @@ def data_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
     )
 
 
-def _in_context(text: Column, starts_inside: Column, ends_inside: Column) -> Column:
-    """A line of a longer record, with the quotes added that make it a record of its own."""
-    return F.concat_ws("", F.when(starts_inside, csv_text.QUOTE), text, F.when(ends_inside, csv_text.QUOTE))
-
-
 def spanning_records(lines: DataFrame, chunk_length: int = CHUNK_LENGTH) -> DataFrame:
     """Like ``data_lines`` for files whose quoted fields may hold line breaks.
 
@@ -64,36 +61,37 @@ def spanning_records(lines: DataFrame, chunk_length: int = CHUNK_LENGTH) -> Data
     separate lines, each with null ``fields``.
     """
     text, is_odd = F.col("line_text"), F.col("is_odd")
-    counted = with_totals_before(
-        lines.withColumn("is_odd", csv_text.has_odd_quotes(text)),
-        "source_file",
-        "line_no",
-        {"lines_before": F.lit(1), "odd_before": is_odd.cast("int")},
-        chunk_length,
-    )
-    starts_inside = F.col("odd_before").bitwiseAND(1) == 1
-    spans = starts_inside | is_odd
-    record = ["source_file", "record_no"]
-    pieces = counted.filter(spans).withColumn("record_no", F.shiftright("odd_before", 1))
-    piece_is_sound = csv_text.is_well_quoted(_in_context(text, starts_inside, starts_inside != is_odd))
-    verdicts = pieces.groupBy(*record).agg((F.bool_and(piece_is_sound) & (F.count_if(is_odd) == 2)).alias("is_sound"))
-    judged = skew_join(pieces, verdicts, record)
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    assembled = (
-        judged.filter("is_sound")
-        .groupBy(*record)
-        .agg(
-            F.min("line_no").alias("line_no"),
-            F.min("lines_before").alias("lines_before"),
-            F.array_join(in_order["line_text"], "\n").alias("line_text"),
-        )
+    amounts = {"lines": F.lit(1), "odd": is_odd.cast("int")}
+    marked = lines.withColumn("is_odd", csv_text.has_odd_quotes(text))
+    counted = with_running_totals(marked, "source_file", "line_no", amounts, chunk_length).withColumns(
+        {"starts_inside": F.col("odd_before").bitwiseAND(1) == 1, "record_no": F.shiftright("odd_before", 1)}
     )
+    spans = F.col("starts_inside") | is_odd
+    pieces = _judged(counted.filter(spans))
     whole = (
-        union_all([counted.filter(~spans), assembled])
+        union_all([counted.filter(~spans), _assembled(pieces.filter("is_sound"))])
         .filter((F.col("lines_before") > 0) & ~csv_text.is_blank(text))
         .withColumn("fields", csv_text.split_fields(text))
     )
-    return union_all([whole, judged.filter(~F.col("is_sound"))]).select("source_file", "line_no", "line_text", "fields")
+    return union_all([whole, pieces.filter("NOT is_sound")]).select("source_file", "line_no", "line_text", "fields")
+
+
+def _judged(pieces: DataFrame) -> DataFrame:
+    """Add whether each line's record ``is_sound``: it is closed, and every line is well quoted where it stands."""
+    starts_inside, is_odd = F.col("starts_inside"), F.col("is_odd")
+    ends_inside = starts_inside != is_odd
+    alone = F.concat_ws("", F.when(starts_inside, csv_text.QUOTE), "line_text", F.when(ends_inside, csv_text.QUOTE))
+    is_sound = F.bool_and(csv_text.is_well_quoted(alone)) & (F.count_if(is_odd) == 2)
+    return skew_join(pieces, pieces.groupBy(*_RECORD).agg(is_sound.alias("is_sound")), _RECORD)
+
+
+def _assembled(pieces: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    return pieces.groupBy(*_RECORD).agg(
+        F.min("line_no").alias("line_no"),
+        F.min("lines_before").alias("lines_before"),
+        F.array_join(in_order["line_text"], "\n").alias("line_text"),
+    )
 
 
 def by_position(dataset: Dataset) -> list[Column]:
@@ -107,7 +105,9 @@ def header_layouts(lines: DataFrame, names: Mapping[str, str]) -> DataFrame:
     Positions count from 0. They are null if the name is missing or the header is broken.
     """
     found = F.transform(header_fields(), lambda field: csv_text.header_name(csv_text.unwrap(field)))
-    positions = [(F.nullifzero(F.array_position("found", name)) - 1).cast("int").alias(column) for column, name in names.items()]
+    positions = [
+        (F.nullifzero(F.array_position("found", name)) - 1).cast("int").alias(column) for column, name in names.items()
+    ]
     return headers(lines).withColumn("found", found).withColumn("position", F.struct(*positions)).drop("found")
 
 

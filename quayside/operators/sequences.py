@@ -1,61 +1,79 @@
-"""Running totals and neighbours within a group, without bringing the whole group into one task."""
+"""Running totals and neighbours within a group, without bringing a large group into one task."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quayside.operators.joins import skew_join
 from quayside.storage.scratch import materialize
 
+# The most rows of one group that a window is given.
 CHUNK_LENGTH = 65_536
 
 
+def large_groups(rows: DataFrame, group: str, limit: int) -> DataFrame:
+    """The groups with more than ``limit`` rows, each with its ``size``."""
+    return materialize(rows.groupBy(group).agg(F.count("*").alias("size")).filter(F.col("size") > limit))
+
+
 def _sum_before(name: str, window: WindowSpec) -> Column:
     return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(name)
 
 
-def with_totals_before(
+def with_running_totals(
     rows: DataFrame, group: str, position: str, amounts: Mapping[str, Column], chunk_length: int = CHUNK_LENGTH
 ) -> DataFrame:
-    """Add, under each name in ``amounts``, the sum of that amount over the group's earlier rows.
+    """Add each amount's sum over the group's earlier rows as ``<name>_before`` and over all as ``<name>_total``.
 
-    ``position`` is an integer that is unique within a group, and amounts are never null. Positions are cut into
-    chunks; a row's total is the running total within its chunk plus the totals of the earlier chunks.
+    ``position`` is an integer that seldom repeats within a group, and amounts are never null. Positions are cut into
+    chunks; a row's running total is the one within its chunk plus the totals of the earlier chunks.
     """
     chunked = rows.withColumns({"_chunk": F.floor(F.col(position) / chunk_length), **amounts})
-    over_chunks = Window.partitionBy(group).orderBy("_chunk")
+    whole_group = Window.partitionBy(group)
     carried = (
         chunked.groupBy(group, "_chunk")
         .agg(*[F.sum(name).alias(name) for name in amounts])
-        .select(group, "_chunk", F.struct(*[_sum_before(name, over_chunks).alias(name) for name in amounts]).alias("_in"))
+        .withColumns({f"{name}_before": _sum_before(name, whole_group.orderBy("_chunk")) for name in amounts})
+        .withColumns({f"{name}_total": F.sum(name).over(whole_group) for name in amounts})
+        .drop(*amounts)
     )
     in_chunk = Window.partitionBy(group, "_chunk").orderBy(position)
-    totals = {name: F.col("_in")[name] + _sum_before(name, in_chunk) for name in amounts}
-    return chunked.join(carried, [group, "_chunk"]).withColumns(totals).drop("_chunk", "_in")
+    running = {f"{name}_before": F.col(f"{name}_before") + _sum_before(name, in_chunk) for name in amounts}
+    return chunked.join(carried, [group, "_chunk"]).withColumns(running).drop("_chunk", *amounts)
 
 
-def with_previous(rows: DataFrame, group: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def with_previous(
+    rows: DataFrame, group: str, order: Sequence[str], columns: Sequence[str], chunk_length: int = CHUNK_LENGTH
+) -> DataFrame:
     """Add the struct ``previous``: the ``columns`` of the row before in the group, or null for its first row.
 
-    ``group`` is never null and ``order`` is unique within it. Rows are cut into ranges of equal size, so that a large
-    group spans many of them, and the last row of each range is handed to the next. Range bounds are estimated anew on
-    every evaluation, which is why the ranges are written down before they are used twice.
+    ``group`` is never null and ``order`` is unique within it. A group of up to ``chunk_length`` rows goes through a
+    plain window, and a larger one is spread over many tasks.
     """
-    ranged = materialize(rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id()))
     carried = F.struct(*columns)
-    # One row per range, so never more rows than there are shuffle partitions.
+    previous = F.lag(carried).over(Window.partitionBy(group).orderBy(*order))
+    large = large_groups(rows, group, chunk_length)
+    if large.isEmpty():
+        return rows.withColumn("previous", previous)
+    in_small, in_large = (skew_join(rows, large, group, how) for how in ("left_anti", "left_semi"))
+    return in_small.withColumn("previous", previous).unionByName(_previous_by_ranges(in_large, group, order, carried))
+
+
+def _previous_by_ranges(rows: DataFrame, group: str, order: Sequence[str], carried: Column) -> DataFrame:
+    """Cut the rows into ranges of equal size, and hand the last row of each range to the next.
+
+    Spark estimates the bounds anew on every evaluation, so the ranges are written down before they are used twice.
+    """
+    ranged = materialize(rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id()))
     handed_over = (
-        ranged.groupBy("_range")
-        .agg(F.max(F.struct(group, *order, carried.alias("carried"))).alias("last"))
-        .select(
-            F.lead("_range").over(Window.orderBy("_range")).alias("_range"),
-            F.col("last")[group].alias(group),
-            F.col("last.carried").alias("_handed_over"),
-        )
+        ranged.groupBy(group, "_range")
+        .agg(F.max_by(carried, F.struct(*order)).alias("_last"))
+        .withColumn("_last", F.lag("_last").over(Window.partitionBy(group).orderBy("_range")))
     )
-    in_range = F.lag(carried).over(Window.partitionBy("_range", group).orderBy(*order))
+    in_range = F.lag(carried).over(Window.partitionBy(group, "_range").orderBy(*order))
     return (
-        ranged.join(F.broadcast(handed_over), ["_range", group], "left")
-        .withColumn("previous", F.coalesce(in_range, "_handed_over"))
-        .drop("_range", "_handed_over")
+        ranged.join(handed_over, [group, "_range"])
+        .withColumn("previous", F.coalesce(in_range, "_last"))
+        .drop("_range", "_last")
     )

@@ -9,7 +9,7 @@ from quayside.operators.dedup import keep_first
 from quayside.operators.joins import union_all
 from quayside.operators.validation import valid_rows
 from quayside.sinks import writes
-from quayside.sinks.table import Change, LoadId, Table, Version
+from quayside.sinks.table import LoadId, Table, Version
 
 _PRODUCT_VALUES = [name for name in PRODUCTS.column_names if name != PRODUCTS.key]
 _CATALOGUE_FEED = "catalogue"
@@ -39,9 +39,18 @@ def order_change_log(stored: DataFrame, kept: DataFrame) -> DataFrame:
     )
 
 
+def batch_numbers(deliveries: DataFrame) -> list[int]:
+    """The batches that occur, oldest first. Each stands for a run, so they are few however many rows they hold."""
+    return sorted(batch for (batch,) in deliveries.select(BATCH).distinct().collect())
+
+
+def _last_batch(deliveries: DataFrame) -> int | None:
+    return deliveries.agg(F.max(BATCH)).first()[0]
+
+
 def newest_batch(deliveries: DataFrame) -> DataFrame:
     """The deliveries with the highest batch number. It is looked up first, so that the filter reaches the scan."""
-    return deliveries.filter(F.col(BATCH) == F.lit(deliveries.agg(F.max(BATCH)).collect()[0][0]))
+    return deliveries.filter(F.col(BATCH) == F.lit(_last_batch(deliveries)))
 
 
 def catalogue_diff(stored: DataFrame, refreshed: DataFrame, items: DataFrame) -> DataFrame:
@@ -87,13 +96,14 @@ def product_versions(states: DataFrame) -> DataFrame:
 def extend_product_history(history: Table, deliveries: DataFrame) -> None:
     """Add catalogue batches to the history of product versions. Batches up to the last one added are ignored."""
 
-    def plan(base: Version) -> Change:
+    def extended(base: Version) -> DataFrame:
         valid, known = valid_rows(deliveries, PRODUCTS), []
         if _CATALOGUE_FEED in base.progress:
             valid = valid.filter(F.col(BATCH) > base.progress[_CATALOGUE_FEED])
             known = [history.read(base).select(*PRODUCTS.column_names, F.col("from_batch").alias(BATCH))]
         states = keep_first(valid, [PRODUCTS.key, BATCH], PRODUCTS.precedence())
-        return writes.overwrite(history, base, product_versions(union_all([states, *known])))
+        return product_versions(union_all([states, *known]))
 
-    last_batch = deliveries.agg(F.max(BATCH)).collect()[0][0]
-    history.commit(plan, None if last_batch is None else LoadId(_CATALOGUE_FEED, last_batch))
+    last_batch = _last_batch(deliveries)
+    load_id = None if last_batch is None else LoadId(_CATALOGUE_FEED, last_batch)
+    history.commit(writes.rewrite(history, extended), load_id)

@@ -41,6 +41,6 @@ def load_sound_files(
     held_files = verdicts.filter("held").select("source_file")
     held_rows = skew_join(deliveries, held_files, "source_file", "left_semi")
     flagged = check(held_rows, target.dataset, {**target.rules, "held:source_file": F.lit(True)})
-    quarantine.add(flagged, load_id or LoadId.unique())
+    quarantine.add(flagged, load_id)
     load(skew_join(deliveries, held_files, "source_file", "left_anti"), target, load_id)
     return verdicts

@@ -4,13 +4,14 @@ import hashlib
 import logging
 import uuid
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
 from quayside.datasets import Dataset, dataset_named
 from quayside.operators.validation import Rules
-from quayside.plans.load import Mode, Target, load, tolerated
+from quayside.plans.load import LoadReport, Mode, Target, load, tolerated
 from quayside.sinks.archive import archive_files, default_archive
 from quayside.sinks.rejects import RejectStore
 from quayside.sinks.table import LoadId, Table
@@ -56,10 +57,11 @@ class IngestJob:
         return dataset_named(self.dataset_type)
 
     def target(self, spark: SparkSession) -> Target:
-        """The job's table, registered under the dataset's name, and its reject store."""
+        """The job's table and reject store."""
         dataset = self.dataset
-        table = Table(spark, self.target_path, dataset.partition_by, dataset.table_name)
-        return Target(dataset, table, RejectStore(spark, self.rejected_path, dataset), Mode(self.mode), self.rules)
+        table, rejects = open_table(spark, self.target_path, dataset), RejectStore(spark, self.rejected_path, dataset)
+        # Lost rejects can be rebuilt from the archive, so they are no reason to hold up the table.
+        return Target(dataset, table, rejects, Mode(self.mode), self.rules, rejects_may_fail=True)
 
 
 @dataclass(frozen=True)
@@ -70,6 +72,11 @@ class RunReport:
     warnings: list[str] = field(default_factory=list)
 
 
+def open_table(spark: SparkSession, path: str, dataset: Dataset) -> Table:
+    """The dataset's table at ``path``. Every commit to it shows under the dataset's catalog name."""
+    return Table(spark, path, dataset.partition_by, dataset.table_name)
+
+
 def run_job(spark: SparkSession, job: IngestJob) -> RunReport:
     """Run the ingestion job."""
     logger.info("%s: loading %s from %s", job.job_name, job.dataset_type, job.source_path)
@@ -91,35 +98,53 @@ def ingest(
         if output and f"{output}/".startswith(f"{landing}/"):
             raise ValueError(f"{output} must lie outside the source folder {landing}")
 
-    for load_id, paths in _assign_loads(target.table, landing, files.list_files(spark, source_path)).items():
-        if not target.table.latest().holds(load_id):
-            deliveries = reader(spark, [files.literal(path) for path in paths], target.dataset, load_id.number)
-            loaded = load(deliveries, target, load_id)
-            report.counts.update(loaded.counts)
-            report.warnings.extend(loaded.warnings)
+    for load_id, paths in _assign_loads(target.table, source_path).items():
+        loaded = _load_files(paths, reader, target, load_id)
+        report.counts.update(loaded.counts)
+        report.warnings.extend(loaded.warnings)
+        if loaded.version is None:
+            # The run that committed this load may have stopped before it moved the table's name.
+            with tolerated("registration", report.warnings):
+                target.table.register()
         if archive:
             with tolerated("archiving", report.warnings):
                 archive_files(spark, paths, landing, archive)
     return report
 
 
-def _assign_loads(table: Table, landing: str, waiting: list[FileInfo]) -> dict[LoadId, list[str]]:
+def _load_files(paths: Sequence[str], reader: Reader, target: Target, load_id: LoadId) -> LoadReport:
+    table = target.table
+    if table.latest().holds(load_id):
+        return LoadReport(None)
+    try:
+        deliveries = reader(table.spark, [files.literal(path) for path in paths], target.dataset, load_id.number)
+        return load(deliveries, target, load_id)
+    except Exception:
+        # An overlapping run may have finished the same load and archived its files while they were being read here.
+        if table.latest().holds(load_id):
+            return LoadReport(None)
+        raise
+
+
+def _assign_loads(table: Table, source_path: str) -> dict[LoadId, list[str]]:
     """Say which load each waiting file belongs to, oldest load first.
 
     The answer is written to a journal before any work starts. Files that the journal knows keep their load; the others
     form a new one. An entry names only the files that are still waiting, so it does not grow with the table's age.
     """
-    digest = hashlib.sha256(landing.encode()).hexdigest()[:16]
-    journal = RecordLog(table.spark, f"{table.path}/journal/{digest}")
+    spark = table.spark
+    digest = hashlib.sha256(files.qualified(spark, source_path).encode()).hexdigest()[:16]
+    journal = RecordLog(spark, f"{table.path}/journal/{digest}")
     while True:
         number = journal.last_number()
         entry = journal.get(number) if number else {"feed": uuid.uuid4().hex, "files": []}
         known = {FileInfo(*file): load_number for *file, load_number in entry["files"]}
-        assigned = {file: known.get(file, number + 1) for file in waiting}
+        # Listing after the journal is read means that an overlapping run sees all files of a load, never a part.
+        assigned = {file: known.get(file, number + 1) for file in files.list_files(spark, source_path)}
         entry["files"] = [[*file, load_number] for file, load_number in assigned.items()]
         if assigned.keys() <= known.keys() or journal.put(number + 1, entry):
             break
     loads: dict[LoadId, list[str]] = {}
-    for file, load_number in sorted(assigned.items(), key=lambda pair: pair[1]):
-        loads.setdefault(LoadId(entry["feed"], load_number), []).append(file.path)
+    for file in sorted(assigned, key=assigned.get):
+        loads.setdefault(LoadId(entry["feed"], assigned[file]), []).append(file.path)
     return loads

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from quayside.datasets import INGESTED_AT, SOURCE_FILE
 from quayside.functions.paths import bucket_of, file_name_of
+from quayside.operators.joins import add_up
+from quayside.plans.load import Target
 
 
 def with_lineage_columns(kept: DataFrame) -> DataFrame:
@@ -20,6 +22,13 @@ def with_lineage_columns(kept: DataFrame) -> DataFrame:
     )
 
 
-def rows_by_file(stored: DataFrame, name: str = "rows_stored") -> DataFrame:
-    """Per ``source_file``, the number of a table's rows that came from it."""
-    return stored.groupBy(F.col(SOURCE_FILE).alias("source_file")).agg(F.count("*").alias(name))
+def rows_by_file(rows: DataFrame, name: str) -> DataFrame:
+    """Per ``source_file``, under ``name``, the number of delivered, rejected or stored rows that came from it."""
+    origin = F.col(SOURCE_FILE if SOURCE_FILE in rows.columns else "source_file")
+    return rows.groupBy(origin.alias("source_file")).agg(F.count("*").alias(name))
+
+
+def file_fates(target: Target) -> DataFrame:
+    """Per ``source_file``, its ``rows_rejected`` in the target's reject store and its ``rows_stored`` in the table."""
+    fates = [rows_by_file(target.rejects.read(), "rows_rejected"), rows_by_file(target.table.read(), "rows_stored")]
+    return add_up(fates, "source_file")

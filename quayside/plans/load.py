@@ -5,10 +5,11 @@ Batch runs and streams both come through here. The deliveries are scanned once.
 
 import logging
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from enum import StrEnum
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from quayside.operators.validation import Rules, check, is_valid
 from quayside.session import cached, together
 from quayside.sinks import writes
 from quayside.sinks.rejects import RejectStore
-from quayside.sinks.table import Change, LoadId, RegistrationError, Table, Version
+from quayside.sinks.table import Change, LoadId, Plan, RegistrationError, Table, Version
 
 logger = logging.getLogger(__name__)
 
@@ -55,6 +56,7 @@ class Target:
         rejects: where rejected rows go; None only if they are stored already.
         rules: checks beyond the mandatory ones.
         refine: a last step on the kept rows, such as a filter or further columns.
+        rejects_may_fail: whether a failure to store the rejects is only reported, and the load goes on.
     """
 
     dataset: Dataset
@@ -63,6 +65,7 @@ class Target:
     mode: Mode = Mode.MERGE
     rules: Rules = field(default_factory=dict)
     refine: Callable[[DataFrame], DataFrame] | None = None
+    rejects_may_fail: bool = False
 
 
 @dataclass(frozen=True)
@@ -109,31 +112,35 @@ def load(deliveries: DataFrame, target: Target, load_id: LoadId | None = None) -
     Rejects are stored before the table is committed. With a ``load_id`` the load can be repeated after a stop at any
     point: neither its rejects nor its rows are written twice.
     """
-    table, warnings = target.table, []
-    if table.latest().holds(load_id):
+    if target.table.latest().holds(load_id):
         return LoadReport(None)
+    checked = check(deliveries, target.dataset, target.rules)
+    with cached(condense(checked, target.dataset, _identity(target))) as condensed:
+        report = _store(condensed, target, load_id)
+    logger.info("loaded %s into %s: %s", target.dataset.name, target.table.path, report.counts)
+    return report
+
 
-    rejects_id = load_id or LoadId.unique()
+def _store(condensed: DataFrame, target: Target, load_id: LoadId | None) -> LoadReport:
+    """Write the rejects and the table's files side by side, and commit when both are done."""
+    counts, warnings = _counters(condensed), []
+    write = _write_plan(target, _rows_to_store(condensed, target))
 
+    @cache
     def store_rejects() -> None:
         if target.rejects and counts["rows_rejected"]:
-            with tolerated("writing rejects", warnings):
-                target.rejects.add(with_all_copies(condensed.filter(~is_valid())), rejects_id)
+            with tolerated("writing rejects", warnings) if target.rejects_may_fail else nullcontext():
+                target.rejects.add(with_all_copies(condensed.filter(~is_valid())), load_id)
 
     def plan(base: Version) -> Change:
-        change, _ = together(table.spark, lambda: _write(target, base, rows), store_rejects)
+        change, _ = together(target.table.spark, partial(write, base), store_rejects)
         return replace(change, operation=target.mode.value, counts={**counts, **change.counts})
 
-    checked = check(deliveries, target.dataset, target.rules)
-    with cached(condense(checked, target.dataset, _identity(target))) as condensed:
-        counts, rows = _counters(condensed), _rows_to_store(condensed, target)
-        try:
-            version = table.commit(plan, load_id)
-        except RegistrationError as error:
-            version = error.version
-            _report("registration", error, warnings)
-    logger.info("loaded %s into %s: %s", target.dataset.name, table.path, counts)
-    return LoadReport(version, warnings)
+    try:
+        return LoadReport(target.table.commit(plan, load_id), warnings)
+    except RegistrationError as error:
+        _report("registration", error, warnings)
+        return LoadReport(error.version, warnings)
 
 
 def create_table(target: Target) -> None:
@@ -171,16 +178,16 @@ def _rows_to_store(flagged: DataFrame, target: Target) -> DataFrame:
     return target.refine(rows) if target.refine else rows
 
 
-def _write(target: Target, base: Version, rows: DataFrame) -> Change:
+def _write_plan(target: Target, rows: DataFrame) -> Plan:
     dataset, table = target.dataset, target.table
     match target.mode:
         case Mode.MERGE:
-            return writes.merge(table, base, rows, dataset.key)
+            return writes.merge(table, rows, dataset.key)
         case Mode.MERGE_LATEST:
-            return writes.merge(table, base, rows, dataset.key, dataset.precedence())
+            return writes.merge(table, rows, dataset.key, dataset.precedence())
         case Mode.APPEND:
-            return writes.append(table, base, rows)
+            return writes.append(table, rows)
         case Mode.APPEND_DISTINCT | Mode.INSERT_MISSING:
-            return writes.insert_missing(table, base, rows, _identity(target))
+            return writes.insert_missing(table, rows, _identity(target))
         case Mode.OVERWRITE:
-            return writes.overwrite(table, base, rows)
+            return writes.overwrite(table, rows)

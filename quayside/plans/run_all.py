@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.datasets import SHOP_DATASETS
+from quayside.datasets import SHOP_NAMES
 from quayside.plans.ingest import IngestJob, run_job
 from quayside.plans.load import summary_of
 from quayside.storage.log import Record, RecordLog
@@ -36,7 +36,7 @@ def lake_job(lake: str, dataset_type: str, **options: Any) -> IngestJob:
 
 def lake_jobs(lake: str, **options: Any) -> list[IngestJob]:
     """The ``lake_job`` of each of the shop's datasets."""
-    return [lake_job(lake, dataset.name, **options) for dataset in SHOP_DATASETS]
+    return [lake_job(lake, name, **options) for name in SHOP_NAMES]
 
 
 def run_all(spark: SparkSession, jobs: Sequence[IngestJob], outcomes_path: str) -> Record:

@@ -9,22 +9,24 @@ from pyspark.sql import functions as F
 from quayside.functions.aggregates import count_sum, money_sum
 from quayside.operators.joins import union_all
 from quayside.sinks import writes
-from quayside.sinks.table import Change, LoadId, Table, Version
+from quayside.sinks.table import Change, LoadId, Plan, Table, Version
 
 _SOURCE_FEED = "source"
 
 
-def follow(source: Table, follower: Table, plan: Callable[[Version, Version, Version], Change]) -> Version | None:
+def follow(source: Table, follower: Table, catch_up: Callable[[Version, Version], Plan]) -> Version | None:
     """Bring ``follower`` up to date with ``source``. Returns None if it is up to date already.
 
-    ``plan`` gets the follower's version, the version of the source that this reflects, and the source's latest. The
-    follower records how far it has got in the same commit as its rows, so a stop never loses or repeats a change.
+    ``catch_up`` gets the version of the source that the follower reflects, and the source's latest. The follower
+    records how far it has got in the same commit as its rows, so a stop never loses or repeats a change.
     """
-    current = source.latest()
-    return follower.commit(
-        lambda base: plan(base, source.version(base.progress.get(_SOURCE_FEED, 0)), current),
-        LoadId(_SOURCE_FEED, current.number),
-    )
+    latest = source.latest()
+
+    def plan(base: Version) -> Change:
+        reflected = source.version(base.progress.get(_SOURCE_FEED, 0))
+        return catch_up(reflected, latest)(base)
+
+    return follower.commit(plan, LoadId(_SOURCE_FEED, latest.number))
 
 
 def changes_between(table: Table, before: Version, after: Version) -> DataFrame:
@@ -65,21 +67,25 @@ class Summary:
         """The current totals of the groups that have rows."""
         return self.totals.read().filter(F.col(self.count) > 0).select(*self.groups, self.count, *self.amounts)
 
-    def _fold_in(self, base: Version, before: Version, after: Version) -> Change:
+    def _fold_in(self, before: Version, after: Version) -> Plan:
+        """Add each changed row to its group's totals and to their changes, and the earlier totals to the totals."""
         signed = {self.count: F.col("sign"), **{name: F.col("sign") * F.col(of) for name, of in self.amounts.items()}}
         movements = {f"{name}{suffix}": value for suffix in ("", "_change") for name, value in signed.items()}
         changes = changes_between(self.source, before, after).select(
             *[value.alias(name) for name, value in {**self.groups, **movements}.items()]
         )
-        earlier = [self.totals.read(base).select(*self.groups, *signed)] if base.number else []
-        counts = (self.count, f"{self.count}_change")
-        totals = (
-            union_all([changes, *earlier])
-            .groupBy(*self.groups)
-            .agg(*[(count_sum if name in counts else money_sum)(name).alias(name) for name in movements])
-            .filter((F.col(counts[0]) != 0) | (F.col(counts[1]) != 0))
-        )
-        return writes.overwrite(self.totals, base, totals)
+        count, count_change = counts = (self.count, f"{self.count}_change")
+
+        def totals(base: Version) -> DataFrame:
+            earlier = [self.totals.read(base).select(*self.groups, *signed)] if base.number else []
+            return (
+                union_all([changes, *earlier])
+                .groupBy(*self.groups)
+                .agg(*[(count_sum if name in counts else money_sum)(name).alias(name) for name in movements])
+                .filter((F.col(count) != 0) | (F.col(count_change) != 0))
+            )
+
+        return writes.rewrite(self.totals, totals)
 
 
 def revenue_summary(orders: Table, totals: Table, **groups: Column) -> Summary:

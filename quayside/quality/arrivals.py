@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.datasets import BATCH, SHOP_DATASETS, SOURCE_FILE
+from quayside.datasets import BATCH, SHOP_NAMES, SOURCE_FILE
 from quayside.functions.aggregates import count_sum
 from quayside.functions.calendar import utc_day
 from quayside.functions.conversions import spelled
 from quayside.operators.joins import union_all
 from quayside.operators.ranks import percentiles
 from quayside.sources.notices import TriggerRule, created_objects
+from quayside.storage.scratch import materialize
 
 
 def reconcile_notices(notices: DataFrame, delivered: Sequence[DataFrame], rule: TriggerRule) -> DataFrame:
@@ -25,9 +26,12 @@ def reconcile_notices(notices: DataFrame, delivered: Sequence[DataFrame], rule:
         .groupBy("source_file")
         .agg(F.count_distinct("event_id").alias("notices"), F.min("event_time").alias("first_announced"))
     )
-    sizes = union_all(rows.select("source_file") for rows in delivered).groupBy("source_file").agg(F.count("*").alias("row_count"))
-    folders = "|".join(re.escape(f"s3://{rule.bucket}/{rule.prefix}{dataset.name}/") for dataset in SHOP_DATASETS)
-    status = F.when(F.isnull("row_count"), "announced_only").when(F.isnull("notices"), "delivered_only").otherwise("matched")
+    origins = union_all(rows.select("source_file") for rows in delivered)
+    sizes = origins.groupBy("source_file").agg(F.count("*").alias("row_count"))
+    folders = "|".join(re.escape(f"s3://{rule.bucket}/{rule.prefix}{name}/") for name in SHOP_NAMES)
+    status = (
+        F.when(F.isnull("row_count"), "announced_only").when(F.isnull("notices"), "delivered_only").otherwise("matched")
+    )
     return (
         announcements.join(sizes, "source_file", "full")
         .filter(spelled(F.col("source_file"), rf"(?:{folders})[^/]*\.csv"))
@@ -39,7 +43,7 @@ def reconcile_notices(notices: DataFrame, delivered: Sequence[DataFrame], rule:
 def arrival_delays(valid_orders: DataFrame, notices: DataFrame) -> DataFrame:
     """Per order day, how many days after it the files with its rows landed: median, 95th percentile and worst."""
     landings = created_objects(notices).groupBy("source_file").agg(utc_day(F.min("event_time")).alias("landed_on"))
-    delayed = (
+    delayed = materialize(
         valid_orders.groupBy(F.col(SOURCE_FILE).alias("source_file"), "order_date", BATCH)
         .count()
         .join(landings, "source_file", "left")
@@ -52,4 +56,5 @@ def arrival_delays(valid_orders: DataFrame, notices: DataFrame) -> DataFrame:
         F.count_distinct(BATCH).alias("batches"),
     )
     wanted = {"median_delay": 50, "p95_delay": 95, "max_delay": 100}
-    return days.join(percentiles(delayed.dropna(subset="delay"), "order_date", "delay", "rows", wanted), "order_date", "left")
+    delays = percentiles(delayed.dropna(subset="delay"), "order_date", "delay", "rows", wanted)
+    return days.join(delays, "order_date", "left")

@@ -11,7 +11,7 @@ from quayside.functions.conversions import DECIMAL, INTEGER, ISO_CLOCK, ISO_DAY,
 from quayside.functions.paths import dataset_of
 from quayside.operators import records
 from quayside.operators.joins import skew_join
-from quayside.operators.sequences import with_totals_before
+from quayside.operators.sequences import with_running_totals
 
 # The types that inference tries, narrowest first. Each has a bit in the masks below.
 INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp", "boolean")
@@ -101,7 +101,8 @@ def inferred_schemas(lines: DataFrame) -> DataFrame:
         .groupBy("source_file", "index")
         .agg(F.bit_and(_fitting_types(F.col("value"))).alias("fits"), F.count("*").alias("value_count"))
     )
-    columns = records.headers(lines).select("source_file", F.posexplode(records.header_fields()).alias("index", "field"))
+    names = F.posexplode(records.header_fields()).alias("index", "field")
+    columns = records.headers(lines).select("source_file", names)
     narrowest = [F.when(F.col("fits").bitwiseAND(_mask(name)) != 0, name) for name in INFERRED_TYPES]
     return columns.join(evidence, ["source_file", "index"], "left").select(
         "source_file",
@@ -118,10 +119,14 @@ def resent_files(lines: DataFrame) -> DataFrame:
     A file's fingerprint adds up 180 bits of SHA-256 over each line and its rank. Sums can be taken in any order and in
     parts, so no file is ever put together, and files are never compared in pairs.
     """
-    ranked = with_totals_before(lines, "source_file", "line_no", {"rank": F.lit(1)})
-    digests = ranked.select("source_file", F.sha2(F.concat_ws(":", "rank", "line_text"), 256).alias("digest"))
-    sums = [F.sum(F.conv(F.substring("digest", start, 15), 16, 10).cast("bigint").cast("decimal(28,0)")) for start in (1, 16, 31)]
-    files = digests.groupBy("source_file").agg(F.concat_ws(":", *sums).alias("fingerprint"), F.count("*").alias("line_count"))
+    ranked = with_running_totals(lines, "source_file", "line_no", {"lines": F.lit(1)})
+    words = [F.conv(F.substring("digest", start, 15), 16, 10).cast("bigint") for start in (1, 16, 31)]
+    fingerprint = F.concat_ws(":", *[F.sum(word.cast("decimal(28,0)")) for word in words])
+    files = (
+        ranked.withColumn("digest", F.sha2(F.concat_ws(":", "lines_before", "line_text"), 256))
+        .groupBy("source_file")
+        .agg(fingerprint.alias("fingerprint"), F.count("*").alias("line_count"))
+    )
     content = ["fingerprint", "line_count"]
     equals = files.groupBy(*content).agg(F.min("source_file").alias("first_file"), F.count("*").alias("copies"))
     is_resend = F.col("source_file") != F.col("first_file")

@@ -19,7 +19,8 @@ def orphan_items(items: DataFrame, orders: DataFrame, products: DataFrame, rejec
     orphans = looked_up.filter("has_order IS NULL OR has_product IS NULL")
     order_status = F.when(F.col("has_order"), "found").when(F.col("was_rejected"), "rejected")
     product_status = F.when(F.col("has_product"), "found").when(F.isnull("product_id"), "missing")
-    return skew_join(orphans, marked(rejected_orders, "order_id", "was_rejected").distinct(), "order_id", "left").select(
+    rejected = marked(rejected_orders, "order_id", "was_rejected").distinct()
+    return skew_join(orphans, rejected, "order_id", "left").select(
         "order_item_id",
         "order_id",
         "product_id",
@@ -31,14 +32,18 @@ def orphan_items(items: DataFrame, orders: DataFrame, products: DataFrame, rejec
 
 def order_mismatches(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The orders whose cart is empty or not numbered 1 to n, or whose items name another buyer or time."""
-    position = F.col("add_to_cart_order")
-    is_complete = (F.count_distinct(position) == F.count("*")) & (F.min(position) == 1) & (F.max(position) == F.count("*"))
+    position, size = F.col("add_to_cart_order"), F.count("*")
+    is_complete = (F.count_distinct(position) == size) & (F.min(position) == 1) & (F.max(position) == size)
     carts = items.groupBy("order_id").agg(is_complete.alias("cart_complete"))
-    claims = items.groupBy("order_id", F.col("user_id").alias("item_user"), F.col("order_timestamp").alias("item_time")).count()
-    compared = skew_join(claims, orders, "order_id").groupBy("order_id").agg(
-        F.sum("count").alias("item_count"),
-        count_sum("count", where=F.col("item_user") != F.col("user_id")).alias("other_user_items"),
-        count_sum("count", where=F.col("item_time") != F.col("order_timestamp")).alias("other_time_items"),
+    claimed = [F.col("user_id").alias("item_user"), F.col("order_timestamp").alias("item_time")]
+    compared = (
+        skew_join(items.groupBy("order_id", *claimed).count(), orders, "order_id")
+        .groupBy("order_id")
+        .agg(
+            F.sum("count").alias("item_count"),
+            count_sum("count", where=F.col("item_user") != F.col("user_id")).alias("other_user_items"),
+            count_sum("count", where=F.col("item_time") != F.col("order_timestamp")).alias("other_time_items"),
+        )
     )
     return (
         orders.select("order_id")

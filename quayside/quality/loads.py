@@ -37,10 +37,12 @@ def batch_counters(deliveries: DataFrame, dataset: Dataset) -> DataFrame:
 def reject_reasons(deliveries: DataFrame, dataset: Dataset, stored: DataFrame | None = None) -> DataFrame:
     """Rejected rows by their failed rules. ``missing_keys`` are neither ``stored`` nor on any valid row."""
     key = F.col(dataset.key).alias("key")
-    rejects = materialize(check(deliveries, dataset).filter(~is_valid()).groupBy(FAILED_RULES, SOURCE_FILE, key).count())
-    missing = rejects.select(FAILED_RULES, "key").dropna().distinct()
+    rejected = check(deliveries, dataset).filter(~is_valid())
+    rejects = materialize(rejected.groupBy(FAILED_RULES, SOURCE_FILE, key).count())
+    sought = rejects.select(FAILED_RULES, "key").dropna()
     arrived = union_all(rows.select(key) for rows in (valid_rows(deliveries, dataset), stored) if rows is not None)
-    missing = missing.join(arrived.join(missing, "key", "left_semi").distinct(), "key", "left_anti")
+    found = skew_join(arrived, sought, "key", "left_semi").distinct()
+    missing = sought.distinct().join(found, "key", "left_anti")
     totals = rejects.groupBy(FAILED_RULES).agg(
         F.sum("count").alias("row_count"),
         F.count_distinct(SOURCE_FILE).alias("file_count"),
@@ -54,10 +56,10 @@ def key_conflicts(deliveries: DataFrame, dataset: Dataset) -> DataFrame:
     """Per batch and key with several valid rows, how many versions those hold and in which columns they differ."""
     compared = [name for name in dataset.column_names if name != dataset.key]
     key_field = next(column.field for column in dataset.columns if column.name == dataset.key)
-    # Most keys come once. Finding the others on two columns spares converting and shuffling whole rows for them.
+    # Most keys come once. Finding the others on two columns spares shuffling whole rows for them.
     repeated = deliveries.groupBy(BATCH, key_field).count().filter("count > 1")
-    rows = valid_rows(deliveries, dataset)
-    rows = skew_join(rows, repeated.select(BATCH, F.col(key_field).alias(dataset.key)), [BATCH, dataset.key], "left_semi")
+    repeated = repeated.withColumnRenamed(key_field, dataset.key)
+    rows = skew_join(valid_rows(deliveries, dataset), repeated, [BATCH, dataset.key], "left_semi")
     variants = rows.groupBy(BATCH, dataset.key, *compared, SOURCE_FILE).count()
     differs = {name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1) for name in compared}
     return (

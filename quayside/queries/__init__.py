@@ -3,12 +3,3 @@
 The data folder is only read. A query that writes does so in a ``Sandbox``. Where a result can be stated in SQL,
 ``sql/<query>.sql`` states it independently for DuckDB, and the tests compare the two.
 """
-
-from importlib.resources import files
-
-
-def expected_sql(query: str) -> str:
-    """DuckDB SQL for the result of ``query``, over views named after the data folder's tables."""
-    folder = files(__name__) / "sql"
-    shared, own = ((folder / f"{name}.sql").read_text(encoding="utf-8") for name in ("shared_steps", query))
-    return f"{shared}SELECT * FROM (\n{own})"

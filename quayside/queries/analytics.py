@@ -42,7 +42,8 @@ def product_reorder_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_order_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """One profile per user with recency, frequency, spend and favourite department."""
-    return customers.user_summaries(*read_tables(spark, data_dir, "lake_orders", "lake_order_items", "lake_products"), as_of)
+    orders, items, products = read_tables(spark, data_dir, "lake_orders", "lake_order_items", "lake_products")
+    return customers.user_summaries(orders, items, products, as_of)
 
 
 def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

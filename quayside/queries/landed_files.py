@@ -1,26 +1,22 @@
 """Reading, checking and loading untidy CSV files from their text."""
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.datasets import ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_DATASETS, SOURCE_FILE, Dataset
-from quayside.functions.aggregates import count_sum
+from quayside.datasets import ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_DATASETS, SHOP_NAMES, SOURCE_FILE, Dataset
 from quayside.functions.conversions import to_amount
-from quayside.functions.csv_text import is_blank
-from quayside.functions.paths import archived, dataset_of
 from quayside.operators import records
-from quayside.operators.joins import skew_join, union_all
+from quayside.operators.joins import add_up
 from quayside.operators.validation import valid_rows
-from quayside.plans.lineage import rows_by_file
+from quayside.plans.lineage import file_fates, rows_by_file
+from quayside.plans.load import create_table
 from quayside.quality import arrivals, files
 from quayside.queries.sandbox import SHOP_TRIGGER, Sandbox
+from quayside.queries.text_store import TextStore
 from quayside.session import together
 from quayside.sinks.writes import publish
-from quayside.sources.deliveries import as_deliveries
-from quayside.sources.lines import read_lines
 from quayside.sources.tables import read_table, read_tables
 from quayside.storage.scratch import materialize
 
@@ -44,13 +40,15 @@ def _sound_records(lake: Sandbox, parsed: DataFrame, dataset: Dataset) -> DataFr
     """Set the broken records aside in a table, and bind the others to the dataset's fields."""
     broken = parsed.filter(F.isnull("fields")).select("source_file", "line_no", "line_text")
     publish(lake.table(f"broken_{dataset.name}"), broken)
-    return parsed.filter(F.isnotnull("fields")).select(*records.by_position(dataset), F.col("source_file").alias(SOURCE_FILE))
+    sound = parsed.filter(F.isnotnull("fields"))
+    return sound.select(*records.by_position(dataset), F.col("source_file").alias(SOURCE_FILE))
 
 
 def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the landed order files by position, without validation. Lines with broken quoting are set aside."""
     parsed = records.data_lines(records.lines_of(_lines(spark, data_dir), ORDERS))
-    return _sound_records(Sandbox(spark, data_dir), parsed, ORDERS).withColumn("total_amount", to_amount(F.col("total_amount")))
+    orders = _sound_records(Sandbox(spark, data_dir), parsed, ORDERS)
+    return orders.withColumn("total_amount", to_amount(F.col("total_amount")))
 
 
 def read_quoted_product_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,51 +102,19 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_and_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the landed lines out as files, load the three datasets from them, and report each file's rows and fate."""
-    lake, lines = Sandbox(spark, data_dir), _lines(spark, data_dir)
-    origins = _lay_out(lines, f"{lake.root}/store/raw")
-
-    def read_under_original_names(spark: SparkSession, paths: Sequence[str], dataset: Dataset, batch_no: int) -> DataFrame:
-        landed = read_lines(spark, paths, in_parts=True).withColumn("file", _file_id(F.col("source_file")))
-        named = skew_join(landed.drop("source_file"), origins.select("file", "source_file"), "file")
-        return as_deliveries(records.data_lines(named), dataset, batch_no)
+    lake = Sandbox(spark, data_dir)
+    store = TextStore(_lines(spark, data_dir), f"{lake.root}/store")
 
     def load_folder(name: str) -> DataFrame:
-        lake.run(name, source_path=f"{lake.root}/store/raw/dataset={name}/*", reader=read_under_original_names)
+        lake.run(name, source_path=store.pattern(name), reader=store.read)
         target = lake.target(name)
-        rejected = target.rejects.read().select("source_file", F.lit(1).alias("rows_rejected"))
-        return union_all([rejected, rows_by_file(target.table.read())])
-
-    present = [row.dataset for row in origins.select("dataset").dropna().distinct().collect()]
-    fates = together(spark, *[partial(load_folder, name) for name in present])
-    nothing = origins.select("source_file", F.lit(0).alias("rows_rejected"), F.lit(0).alias("rows_stored"))
-    counts = union_all([nothing, *fates]).groupBy("source_file").agg(*[count_sum(name).alias(name) for name in nothing.columns[1:]])
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{lake.root}/store")
-    moved = listing.filter(F.col("path").contains("/store/archive/")).select(_file_id(F.col("path")).alias("file"), F.lit(True).alias("moved")).distinct()
-    final_path = F.when(F.col("moved"), archived(F.col("source_file"))).otherwise(F.col("source_file"))
-    return (
-        origins.join(counts, "source_file")
-        .join(moved, "file", "left")
-        .select("source_file", "dataset", "rows_read", "rows_rejected", "rows_stored", final_path.alias("final_path"))
+        create_table(target)
+        return file_fates(target)
+
+    fates = together(spark, *[partial(load_folder, name) for name in SHOP_NAMES])
+    read = [rows_by_file(deliveries, "rows_read") for deliveries in store.handed_out]
+    places = store.whereabouts()
+    counts = add_up([places.select("source_file", F.lit(0).alias("rows_read")), *read, *fates], "source_file")
+    return places.join(counts, "source_file").select(
+        "source_file", "dataset", "rows_read", "rows_rejected", "rows_stored", "final_path"
     )
-
-
-def _lay_out(lines: DataFrame, landing: str) -> DataFrame:
-    """Write each file's text to ``dataset=<name>/file=<id>/``, and return the files with their ids and data lines.
-
-    A long file is written in several parts by several tasks. A digest stands in for its name, which need not be a
-    valid or safe path here.
-    """
-    place = {
-        "dataset": dataset_of(F.col("source_file"), [dataset.name for dataset in SHOP_DATASETS]),
-        "file": F.sha2("source_file", 224),
-    }
-    in_order = lines.repartitionByRange("source_file", "line_no").withColumns(place).sortWithinPartitions(*place, "line_no")
-    in_order.select(*place, "line_text").write.partitionBy(*place).text(landing)
-    has_text = ~is_blank(F.col("line_text"))
-    data_lines = F.count_if(has_text) - F.min_by(has_text.cast("int"), "line_no")
-    rows_read = F.when(place["dataset"].isNotNull(), data_lines).otherwise(0)
-    return materialize(lines.groupBy("source_file").agg(rows_read.alias("rows_read")).withColumns(place))
-
-
-def _file_id(path: Column) -> Column:
-    return F.substring_index(F.substring_index(path, "/file=", -1), "/", 1)

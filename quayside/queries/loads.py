@@ -1,14 +1,12 @@
 """First loads, merges, appends and refreshes, each from delivered files to the published table."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.datasets import BATCH, ORDER_ITEMS, SHOP_DATASETS
+from quayside.datasets import BATCH, ORDER_ITEMS, SHOP_NAMES
 from quayside.functions.aggregates import money_sum
-from quayside.operators.joins import union_all
 from quayside.plans.changes import newest_batch
 from quayside.plans.lineage import with_lineage_columns
 from quayside.plans.load import Mode, load
@@ -17,8 +15,6 @@ from quayside.queries.sandbox import Sandbox
 from quayside.session import together
 from quayside.storage.log import RecordLog
 
-DATASET_NAMES = tuple(dataset.name for dataset in SHOP_DATASETS)
-
 _RUN_HISTORY_SCHEMA = (
     "batch_no int, rows_read bigint, rows_rejected bigint, duplicates_removed bigint, rows_inserted bigint, "
     "rows_updated bigint, rows_moved bigint, table_rows bigint, table_amount decimal(20,2)"
@@ -77,7 +73,7 @@ def merge_orders_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each batch of items in a run of its own. Appends do not depend on each other, so the runs overlap."""
     lake = Sandbox(spark, data_dir)
-    table, outbox = together(spark, partial(lake.seed, "order_items"), partial(lake.outbox, "order_items"))
+    table, outbox = lake.seed_and_hold("order_items")
 
     def append(batch: int) -> None:
         archive_path = f"{lake.root}/archive/order_items/{batch}"
@@ -108,29 +104,23 @@ def enrich_source_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def successive_order_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the orders job once per batch, and keep what each run did and the control totals that it left."""
     lake = Sandbox(spark, data_dir)
-    table, outbox = together(spark, partial(lake.seed, "orders"), partial(lake.outbox, "orders"))
+    table, outbox = lake.seed_and_hold("orders")
     history = RecordLog(spark, f"{lake.root}/history")
     for batch in outbox.parts():
         outbox.land(batch)
         counts = lake.run("orders").counts
         totals = table.read().agg(F.count("*").alias("table_rows"), money_sum("total_amount").alias("table_amount"))
-        outcome = {"rows_inserted": counts["rows_kept"] - counts["rows_matched"], "rows_updated": counts["rows_matched"]}
-        history.append({BATCH: batch, **counts, **outcome, **totals.collect()[0].asDict()})
+        updated = counts["rows_matched"]
+        outcome = {"rows_inserted": counts["rows_kept"] - updated, "rows_updated": updated}
+        history.append({BATCH: batch, **counts, **outcome, **totals.first().asDict()})
     return history.read(_RUN_HISTORY_SCHEMA).drop("number")
 
 
-def table_sizes(lake: Sandbox, names: Sequence[str] = DATASET_NAMES) -> DataFrame:
-    """The ``table_rows`` of each ``dataset`` as the lake is now."""
-    return union_all(
-        lake.table(name).read().agg(F.lit(name).alias("dataset"), F.count("*").alias("table_rows")) for name in names
-    )
-
-
 def run_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge orders, items and products in turn with the one ingestion job, and report each step's counters."""
     lake = Sandbox(spark, data_dir)
-    lake.seed_and_deliver(*DATASET_NAMES)
+    lake.seed_and_deliver(*SHOP_NAMES)
     outcomes = f"{lake.root}/outcomes"
-    run_all(spark, [lake.job(name) for name in DATASET_NAMES], outcomes)
-    steps = recorded_steps(spark, outcomes).join(table_sizes(lake), "dataset")
+    run_all(spark, [lake.job(name) for name in SHOP_NAMES], outcomes)
+    steps = recorded_steps(spark, outcomes).join(lake.table_sizes(), "dataset")
     return steps.select("step", "dataset", "status", *COUNTERS, "table_rows")

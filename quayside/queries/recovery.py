@@ -9,9 +9,8 @@ from threading import Barrier, BrokenBarrierError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.datasets import BATCH, ORDER_ITEMS, ORDERS, SOURCE_FILE, Dataset
-from quayside.functions.aggregates import count_sum
-from quayside.operators.joins import union_all
+from quayside.datasets import BATCH, ORDER_ITEMS, ORDERS, SHOP_NAMES, Dataset
+from quayside.operators.joins import add_up, union_all
 from quayside.plans.gate import load_sound_files
 from quayside.plans.ingest import ingest
 from quayside.plans.lineage import rows_by_file
@@ -19,7 +18,6 @@ from quayside.plans.load import Mode, load
 from quayside.plans.maintenance import restore
 from quayside.plans.repair import backfill, recover_rejects
 from quayside.plans.run_all import recorded_steps, run_all
-from quayside.queries.loads import DATASET_NAMES, table_sizes
 from quayside.queries.sandbox import Sandbox
 from quayside.session import together
 from quayside.sinks.rejects import RejectStore
@@ -42,20 +40,15 @@ def _early_or_late() -> Column:
 def run_all_stop_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempt the full run while the items' source cannot be reached, then again, and show the state after each."""
     lake = Sandbox(spark, data_dir)
-    lake.seed_and_deliver(*DATASET_NAMES)
-    orders, items, products = (lake.job(name) for name in DATASET_NAMES)
+    lake.seed_and_deliver(*SHOP_NAMES)
+    orders, items, products = (lake.job(name) for name in SHOP_NAMES)
     unreachable = replace(items, source_path=f"{lake.root}/not-mounted/order_items/*.csv")
-    outcomes, states = f"{lake.root}/outcomes", []
+    outcomes, sizes = f"{lake.root}/outcomes", []
     for jobs in ([orders, unreachable, products], [orders, items, products]):
         attempt = run_all(spark, jobs, outcomes)["attempt"]
-        rejects = [
-            lake.target(name).rejects.read().agg(F.lit(name).alias("dataset"), F.count("*").alias("rejected_rows"))
-            for name in DATASET_NAMES
-        ]
-        states.append(union_all([table_sizes(lake), *rejects]).withColumn("attempt", F.lit(attempt)))
-    counted = ("table_rows", "rejected_rows")
-    state = union_all(states).groupBy("attempt", "dataset").agg(*[count_sum(name).alias(name) for name in counted])
-    return recorded_steps(spark, outcomes).select("attempt", "dataset", "status").join(state, ["attempt", "dataset"])
+        sizes += [counts.withColumn("attempt", F.lit(attempt)) for counts in (lake.table_sizes(), lake.reject_sizes())]
+    steps = recorded_steps(spark, outcomes).select("attempt", "dataset", "status")
+    return steps.join(add_up(sizes, "attempt", "dataset"), ["attempt", "dataset"])
 
 
 def restart_interrupted_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,24 +61,21 @@ def restart_interrupted_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         raise RunStopped
 
     lake = Sandbox(spark, data_dir)
-    table, outbox = together(
-        spark, partial(lake.seed, "order_items"), partial(lake.outbox, "order_items", _early_or_late())
-    )
-    known_files = [lake.raw("order_items").select("source_file"), table.read().select(F.col(SOURCE_FILE).alias("source_file"))]
+    table, outbox = lake.seed_and_hold("order_items", _early_or_late())
+    known_files = [rows_by_file(rows, "rows").drop("rows") for rows in (lake.raw("order_items"), table.read())]
     outbox.land(EARLY)
     lake.run("order_items")
 
     outbox.land(LATE)
-    job = lake.job("order_items")
+    job, doomed = lake.job("order_items"), lake.target("order_items", table=lake.table("order_items", audit=stop))
     with suppress(RunStopped):
-        ingest(job.source_path, lake.target("order_items", table=lake.table("order_items", audit=stop)), job.reader)
+        ingest(job.source_path, doomed, job.reader)
     while_stopped = rows_by_file(table.read(), "rows_while_stopped")
 
     lake.run("order_items")
     after_restart = rows_by_file(table.read(), "rows_after_restart")
-    rejected = lake.target("order_items").rejects.read().select("source_file", F.lit(1).alias("rejected_rows"))
-    counts = [count_sum(name).alias(name) for name in ("rows_while_stopped", "rows_after_restart", "rejected_rows")]
-    return union_all([*known_files, while_stopped, after_restart, rejected]).groupBy("source_file").agg(*counts)
+    rejected = rows_by_file(lake.target("order_items").rejects.read(), "rejected_rows")
+    return add_up([*known_files, while_stopped, after_restart, rejected], "source_file")
 
 
 def overlapping_order_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +85,7 @@ def overlapping_order_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     keeps the row that has precedence, so whoever wins, the result is that of ``merge_orders``.
     """
     lake = Sandbox(spark, data_dir)
-    _, outbox = together(spark, partial(lake.seed, "orders"), partial(lake.outbox, "orders", _early_or_late()))
+    _, outbox = lake.seed_and_hold("orders", _early_or_late())
     both_written = Barrier(2)
 
     def wait_for_the_other(_: DataFrame) -> None:
@@ -118,7 +108,7 @@ def overlapping_order_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_orders_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge orders in two runs, roll the second back from the table's history, and read the table by its name."""
     lake = Sandbox(spark, data_dir)
-    _, outbox = together(spark, partial(lake.seed, "orders"), partial(lake.outbox, "orders", _early_or_late()))
+    _, outbox = lake.seed_and_hold("orders", _early_or_late())
     table = lake.table("orders", name=ORDERS.table_name)
     outbox.land(EARLY)
     lake.run("orders")
@@ -156,7 +146,8 @@ def hold_back_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
         target = lake.target(dataset.name)
         quarantine = RejectStore(spark, f"{lake.root}/quarantine/{dataset.name}", dataset)
         verdicts = load_sound_files(lake.raw(dataset.name), target, quarantine)
-        report = verdicts.join(rows_by_file(target.table.read()), "source_file", "left").fillna({"rows_stored": 0})
+        stored = rows_by_file(target.table.read(), "rows_stored")
+        report = verdicts.join(stored, "source_file", "left").fillna({"rows_stored": 0})
         return report.select(F.lit(dataset.name).alias("dataset"), "*")
 
     return union_all(together(spark, partial(gated_load, ORDERS), partial(gated_load, ORDER_ITEMS)))

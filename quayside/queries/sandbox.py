@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayside.datasets import BATCH, SOURCE_FILE, dataset_named
+from quayside.datasets import BATCH, SHOP_NAMES, SOURCE_FILE, dataset_named
+from quayside.operators.joins import union_all
 from quayside.plans.ingest import IngestJob, RunReport, run_job
 from quayside.plans.load import Target
 from quayside.plans.run_all import lake_job
@@ -28,6 +29,7 @@ SHOP_TRIGGER = TriggerRule(bucket="example-shop-lake", prefix="raw/")
 
 MIN_ROWS_PER_FILE, MAX_ROWS_PER_FILE = 16_000, 2_000_000
 
+# The number of parts in which a stream's input arrives.
 INCREMENTS = 3
 
 
@@ -55,7 +57,7 @@ class Outbox:
 
 
 class Sandbox:
-    """A lake with ``raw``, ``processed``, ``rejected`` and ``archive`` folders that lasts as long as the application."""
+    """A lake with ``raw``, ``processed``, ``rejected`` and ``archive`` folders that ends with the application."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -90,12 +92,20 @@ class Sandbox:
         dataset = dataset_named(dataset_type)
         return self.table(dataset.name).read().select(*dataset.published_names)
 
+    def table_sizes(self) -> DataFrame:
+        """The ``table_rows`` of each ``dataset`` as the lake is now."""
+        return union_all(_row_count(self.table(name).read(), name, "table_rows") for name in SHOP_NAMES)
+
+    def reject_sizes(self) -> DataFrame:
+        """The ``rejected_rows`` of each ``dataset`` as the lake is now."""
+        return union_all(_row_count(self.target(name).rejects.read(), name, "rejected_rows") for name in SHOP_NAMES)
+
     def seed(self, dataset_type: str) -> Table:
         """Start the dataset's table as earlier runs left it in the data folder."""
         dataset = dataset_named(dataset_type)
         table = self.table(dataset.name, dataset.partition_by)
         stored = read_table(self.spark, self._data_dir, f"lake_{dataset.name}")
-        table.commit(lambda base: writes.overwrite(table, base, stored))
+        table.commit(writes.overwrite(table, stored))
         return table
 
     def seed_by_source_file(self, dataset_type: str) -> Table:
@@ -123,6 +133,10 @@ class Sandbox:
         rows = self.raw(dataset_type).withColumn("part", F.col(BATCH) if part is None else part)
         return self._outbox(dataset_type, _csv_writer(rows))
 
+    def seed_and_hold(self, dataset_type: str, part: Column | None = None) -> tuple[Table, Outbox]:
+        """``seed`` the dataset's table and fill its ``outbox``."""
+        return tuple(together(self.spark, partial(self.seed, dataset_type), partial(self.outbox, dataset_type, part)))
+
     def stream(self, dataset_type: str) -> tuple[DataFrame, Outbox]:
         """A stream of the dataset's deliveries, and the outbox that feeds it. Files arrive in no particular order."""
         outbox = self.outbox(dataset_type, _increment_of("source_file"))
@@ -149,6 +163,10 @@ class Sandbox:
         return outbox
 
 
+def _row_count(rows: DataFrame, dataset_type: str, name: str) -> DataFrame:
+    return rows.agg(F.lit(dataset_type).alias("dataset"), F.count("*").alias(name))
+
+
 def _csv_writer(deliveries: DataFrame) -> DataFrameWriter:
     """A relayed file is read by a single task, so files are cut to give every core a few."""
     share = deliveries.count() // (3 * deliveries.sparkSession.sparkContext.defaultParallelism)

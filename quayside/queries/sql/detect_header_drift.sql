@@ -14,7 +14,8 @@ WITH compared AS (
     WHERE dataset IS NOT NULL
 )
 SELECT source_file, dataset,
-    CASE WHEN found = expected THEN 'same' WHEN list_sort(found) = list_sort(expected) THEN 'reordered' ELSE 'changed' END
+    CASE WHEN found = expected THEN 'same'
+        WHEN list_sort(found) = list_sort(expected) THEN 'reordered' ELSE 'changed' END
         AS status,
     coalesce(array_to_string(list_filter(expected, lambda n: NOT list_contains(found, n)), ','), '') AS missing_columns,
     coalesce(array_to_string(list_filter(found, lambda n: NOT list_contains(expected, n)), ','), '') AS extra_columns,

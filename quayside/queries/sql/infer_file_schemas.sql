@@ -1,6 +1,7 @@
 -- The first type that fits all values under each header field.
 WITH header_fields AS (
-    SELECT source_file, generate_subscripts(fields, 1)::INT AS column_no, unnest(fields) AS column_name FROM header_lines
+    SELECT source_file, generate_subscripts(fields, 1)::INT AS column_no, unnest(fields) AS column_name
+    FROM header_lines
 ),
 cells AS (SELECT source_file, generate_subscripts(fields, 1)::INT AS column_no, unnest(fields) AS v FROM data_lines)
 SELECT source_file, column_no, column_name,

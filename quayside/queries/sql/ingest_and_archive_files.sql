@@ -25,7 +25,8 @@ typed AS (
                 WHEN 1 THEN true WHEN 0 THEN false END
         END AS flag,
         key IS NOT NULL AND CASE dataset
-            WHEN 'orders' THEN f[3] IS NOT NULL AND instant IS NOT NULL AND f[4] = strftime(instant, '%Y-%m-%dT%H:%M:%S')
+            WHEN 'orders' THEN f[3] IS NOT NULL AND instant IS NOT NULL
+                AND f[4] = strftime(instant, '%Y-%m-%dT%H:%M:%S')
             WHEN 'order_items' THEN f[2] IS NOT NULL AND instant IS NOT NULL
             ELSE true
         END AS is_valid

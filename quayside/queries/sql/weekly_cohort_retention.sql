@@ -1,6 +1,7 @@
 -- Active users per first week and weeks since.
 WITH weekly AS (
-    SELECT *, date_trunc('week', order_date)::DATE AS order_week, min(order_week) OVER (PARTITION BY user_id) AS cohort_week
+    SELECT *, date_trunc('week', order_date)::DATE AS order_week,
+        min(order_week) OVER (PARTITION BY user_id) AS cohort_week
     FROM lake_orders
 ),
 cohorts AS (SELECT cohort_week, count(DISTINCT user_id) AS cohort_size FROM weekly GROUP BY ALL)

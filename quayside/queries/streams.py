@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import ORDER_ITEMS, SHOP_DATASETS, Dataset
-from quayside.functions.aggregates import count_sum
 from quayside.functions.calendar import utc_hour
-from quayside.operators.joins import skew_join, union_all
-from quayside.plans.lineage import rows_by_file
+from quayside.operators.joins import add_up, skew_join
+from quayside.plans.lineage import file_fates
 from quayside.plans.load import Mode
 from quayside.plans.summaries import revenue_summary
 from quayside.queries.sandbox import SHOP_TRIGGER, Sandbox
@@ -57,16 +56,8 @@ def ingest_on_file_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     notices, outbox = lake.notice_stream()
     targets, ledger = [lake.target(dataset.name) for dataset in SHOP_DATASETS], lake.table("loaded_files")
     lake.play(partial(load_on_arrival, notices, SHOP_TRIGGER, fetch, targets, ledger), outbox)
-    fates = [
-        rows.withColumn("dataset", F.lit(target.dataset.name))
-        for target in targets
-        for rows in (
-            target.rejects.read().select("source_file", F.lit(1).alias("rows_rejected")),
-            rows_by_file(target.table.read()),
-        )
-    ]
-    counts = [count_sum(name).alias(name) for name in ("rows_read", "rows_rejected", "rows_stored")]
-    return union_all([ledger.read(), *fates]).groupBy("dataset", "source_file").agg(*counts)
+    fates = [file_fates(target).withColumn("dataset", F.lit(target.dataset.name)) for target in targets]
+    return add_up([ledger.read(), *fates], "dataset", "source_file")
 
 
 def stream_landing_triggers(spark: SparkSession, data_dir: str) -> DataFrame:

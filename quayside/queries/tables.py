@@ -1,4 +1,4 @@
-"""The published tables: querying them by name, keeping them in shape, tracking their changes and cross-checking them."""
+"""The published tables: querying them by name, keeping them in shape, tracking changes and cross-checking them."""
 
 from datetime import date
 from functools import partial
@@ -7,18 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.analytics.sales import DEPARTMENT_SALES_SQL
-from quayside.datasets import BATCH, INGESTED_AT, ORDERS, PRODUCTS, SOURCE_FILE
+from quayside.datasets import BATCH, INGESTED_AT, ORDERS, PRODUCTS, SHOP_NAMES, SOURCE_FILE
 from quayside.operators.dedup import kept_rows
 from quayside.operators.joins import union_all
 from quayside.plans import changes, maintenance
 from quayside.plans.load import Target, load
 from quayside.plans.summaries import revenue_summary
 from quayside.quality import integrity
-from quayside.queries.loads import DATASET_NAMES
 from quayside.queries.sandbox import Sandbox
 from quayside.session import together
 from quayside.sinks.writes import publish
-from quayside.sources.tables import read_table, read_tables
+from quayside.sources.tables import read_tables
 
 REPORT_FIRST_DAY, REPORT_LAST_DAY = date(2024, 2, 1), date(2024, 2, 29)
 
@@ -33,7 +32,7 @@ def _merge_all(lake: Sandbox) -> list[Target]:
         load(lake.raw(name), target)
         return target
 
-    return together(lake.spark, *[partial(merge, name) for name in DATASET_NAMES])
+    return together(lake.spark, *[partial(merge, name) for name in SHOP_NAMES])
 
 
 def query_registered_tables(
@@ -116,10 +115,14 @@ def maintain_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = revenue_summary(lake.seed("orders"), lake.table("daily_revenue"), order_date=F.col("order_date"))
     deliveries, target = lake.raw("orders"), lake.target("orders")
     versions = {None: daily.refresh()}
-    for batch in sorted(row[BATCH] for row in deliveries.select(BATCH).distinct().collect()):
+    for batch in changes.batch_numbers(deliveries):
         load(deliveries.filter(F.col(BATCH) == batch), target)
         versions[batch] = daily.refresh()
-    steps = union_all(daily.totals.read(version).withColumn(BATCH, F.lit(batch).cast("int")) for batch, version in versions.items())
-    return steps.filter(F.isnotnull(BATCH) & F.expr("order_count_change != 0 OR revenue_change != 0")).select(
-        BATCH, "order_date", "order_count", "revenue", F.col("order_count_change").alias("count_change"), "revenue_change"
+    steps = union_all(
+        daily.totals.read(version).withColumn(BATCH, F.lit(batch).cast("int")) for batch, version in versions.items()
+    )
+    return (
+        steps.withColumnRenamed("order_count_change", "count_change")
+        .filter("batch_no IS NOT NULL AND (count_change != 0 OR revenue_change != 0)")
+        .select(BATCH, "order_date", "order_count", "revenue", "count_change", "revenue_change")
     )

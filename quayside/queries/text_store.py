@@ -1,0 +1,61 @@
+"""Stored lines of text laid out as real files, so that the ingestion job can list, read and archive them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quayside.datasets import SHOP_NAMES, Dataset
+from quayside.functions.paths import archived, dataset_of
+from quayside.operators import records
+from quayside.operators.joins import skew_join
+from quayside.sources.deliveries import as_deliveries
+from quayside.sources.lines import read_lines
+from quayside.storage import files
+from quayside.storage.scratch import materialize
+
+
+class TextStore:
+    """A folder that holds each file of ``lines`` under ``raw/dataset=<name>/file=<digest>/``.
+
+    A long file is written in several parts by several tasks. The digest stands in for its original path, which need
+    not be valid or safe here.
+
+    Attributes:
+        handed_out: the deliveries that ``read`` has returned. They stay readable after their files have moved.
+    """
+
+    def __init__(self, lines: DataFrame, root: str):
+        self._spark, self._root = lines.sparkSession, root
+        self.handed_out: list[DataFrame] = []
+        place = {"dataset": dataset_of(F.col("source_file"), SHOP_NAMES), "file": F.sha2("source_file", 224)}
+        self._origins = materialize(lines.select("source_file").distinct().withColumns(place))
+        in_ranges = lines.repartitionByRange("source_file", "line_no").withColumns(place)
+        in_order = in_ranges.sortWithinPartitions(*place, "line_no").select(*place, "line_text")
+        in_order.write.partitionBy(*place).text(f"{root}/raw")
+        for name in SHOP_NAMES:
+            files.make_folder(self._spark, f"{root}/raw/dataset={name}")
+
+    def pattern(self, name: str) -> str:
+        """The source path under which a job finds the files of a dataset."""
+        return f"{self._root}/raw/dataset={name}/*"
+
+    def read(self, spark: SparkSession, paths: Sequence[str], dataset: Dataset, batch_no: int) -> DataFrame:
+        """A ``Reader`` with strict quoting that gives each row the original path of its file."""
+        lines = read_lines(spark, paths, in_parts=True).withColumn("file", _digest_in(F.col("source_file")))
+        named = skew_join(lines.drop("source_file"), self._origins, "file")
+        deliveries = materialize(as_deliveries(records.data_lines(named), dataset, batch_no))
+        self.handed_out.append(deliveries)
+        return deliveries
+
+    def whereabouts(self) -> DataFrame:
+        """Each ``source_file`` with its ``dataset`` and its ``final_path``, judged by where it lies now."""
+        listing = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._root)
+        is_archived = F.col("path").rlike(r"/archive/dataset=[^/]*/file=[^/]*/[^/]*\z")
+        places = listing.groupBy(_digest_in(F.col("path")).alias("file")).agg(F.bool_and(is_archived).alias("moved"))
+        final_path = F.when(F.col("moved"), archived(F.col("source_file"))).otherwise(F.col("source_file"))
+        return self._origins.join(places, "file").select("source_file", "dataset", final_path.alias("final_path"))
+
+
+def _digest_in(path: Column) -> Column:
+    return F.substring_index(F.substring_index(path, "/file=", -1), "/", 1)

@@ -25,7 +25,6 @@ from quayside.quality import loads, values
 from quayside.queries.sandbox import Sandbox
 from quayside.session import together
 from quayside.sinks.rejects import REASON
-from quayside.sinks.table import LoadId
 from quayside.sinks.writes import publish
 from quayside.sources.tables import read_table
 
@@ -41,7 +40,7 @@ ORDER_RULES = {
 def _through_reject_store(lake: Sandbox, dataset: Dataset, flagged: DataFrame) -> DataFrame:
     """Store the rows that failed a rule and read them back."""
     rejects = lake.target(dataset.name).rejects
-    rejects.add(flagged, LoadId.unique())
+    rejects.add(flagged)
     return rejects.read()
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings that a running session accepts. They affect speed only, never results.
 RUNTIME_SETTINGS = {
+    # Splitting a hot key is worth a further shuffle, also in a plan that is about to be cached.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Parsing and writing many daily folders cost far more per byte than a scan, so small inputs should use all cores.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
@@ -35,6 +38,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+MAX_STEPS_AT_ONCE = 8
+
 
 def build_session(
     name: str = "quayside", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -54,9 +59,7 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at the same time and return their results once all have ended."""
-    if not steps:
-        return []
-    with ThreadPoolExecutor(min(len(steps), 8)) as pool:
+    with ThreadPoolExecutor(MAX_STEPS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
 

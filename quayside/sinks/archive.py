@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from itertools import count
 
 from pyspark.sql import SparkSession
@@ -21,13 +22,15 @@ def default_archive(landing: str) -> str | None:
 def archive_files(spark: SparkSession, paths: Sequence[str], landing: str, archive: str) -> None:
     """Move exactly the files at ``paths`` from under ``landing`` to the same place under ``archive``.
 
-    A name that was archived before gets a numbered suffix, so that no earlier delivery is lost.
+    Both folders must be on the same file system. A name that was archived before gets a numbered suffix, so that no
+    earlier delivery is lost.
     """
 
     def move(path: str) -> None:
         wanted = archive + path.removeprefix(landing)
-        names = (f"{wanted}.{copy}" if copy else wanted for copy in count())
-        files.move(spark, path, next(name for name in names if not files.exists(spark, name)))
+        for copy in count():
+            with suppress(FileExistsError):
+                return files.move(spark, path, f"{wanted}.{copy}" if copy else wanted)
 
     with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
         moves = [pool.submit(move, path) for path in paths]

@@ -39,9 +39,9 @@ def point_name(
         f"CREATE TABLE IF NOT EXISTS {external} ({schema.toDDL()}, {layout.WRITE_ID} string) USING parquet "
         f"PARTITIONED BY ({', '.join(map(_name, layout.partition_columns(partition_by)))}) LOCATION {_text(location)}"
     )
-    is_live = "false"
     if folders:
-        spark.sql(f"ALTER TABLE {external} ADD IF NOT EXISTS {' '.join(_partition(location, f) for f in folders)}")
-        is_live = f"{layout.folder_sql(partition_by)} IN ({', '.join(map(_text, folders))})"
+        partitions = " ".join(_partition(location, folder) for folder in folders)
+        spark.sql(f"ALTER TABLE {external} ADD IF NOT EXISTS {partitions}")
+    is_live = layout.in_folders_sql(partition_by, folders)
     statement = "ALTER VIEW" if spark.catalog.tableExists(view) else "CREATE OR REPLACE VIEW"
     spark.sql(f"{statement} {view} AS SELECT {', '.join(map(_name, schema.names))} FROM {external} WHERE {is_live}")

@@ -4,6 +4,7 @@ Every write goes to folders of its own and no folder changes afterwards. Both le
 """
 
 import uuid
+from collections.abc import Collection
 
 WRITE_ID = "write_id"
 
@@ -21,15 +22,20 @@ def partition_columns(partition_by: str | None) -> list[str]:
     return [WRITE_ID, partition_by] if partition_by else [WRITE_ID]
 
 
-def folder_sql(partition_by: str | None) -> str:
-    """A SQL expression for the folder of a row. It uses partition columns only, so filters on it prune folders."""
-    levels = [
-        f"'{name}=' || coalesce(cast(`{name}` AS string), '{NULL_PARTITION}')" for name in partition_columns(partition_by)
-    ]
-    return f"concat_ws('/', {', '.join(levels)})"
-
-
 def partition_values(folder: str) -> dict[str, str | None]:
     """The partition columns of a folder and their values as text."""
     pairs = (level.split("=") for level in folder.split("/"))
     return {name: None if value == NULL_PARTITION else value for name, value in pairs}
+
+
+def folder_sql(partition_by: str | None) -> str:
+    """A SQL expression for the folder of a row."""
+    level = "'{0}=' || coalesce(cast(`{0}` AS string), '{1}')"
+    levels = ", ".join(level.format(name, NULL_PARTITION) for name in partition_columns(partition_by))
+    return f"concat_ws('/', {levels})"
+
+
+def in_folders_sql(partition_by: str | None, folders: Collection[str]) -> str:
+    """A SQL condition for the rows in ``folders``. It uses partition columns only, so other folders are not read."""
+    listed = ", ".join(f"'{folder}'" for folder in folders)
+    return f"{folder_sql(partition_by)} IN ({listed})" if folders else "false"

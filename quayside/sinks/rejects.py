@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quayside.datasets import BATCH, SOURCE_FILE, Dataset
 from quayside.operators.validation import DELIVERED, FAILED_RULES, RULE_SEPARATOR, is_valid, mandatory_rules
@@ -24,7 +23,7 @@ class RejectStore:
         self._dataset = dataset
         self.path = files.qualified(spark, path)
 
-    def add(self, flagged: DataFrame, load: LoadId) -> None:
+    def add(self, flagged: DataFrame, load: LoadId | None = None) -> None:
         """Store the rows that failed a rule, unless the rejects of ``load`` are stored already."""
         mandatory = F.lit(list(mandatory_rules(self._dataset)))
         reason = F.when(F.arrays_overlap(F.split(FAILED_RULES, RULE_SEPARATOR), mandatory), MANDATORY_REASON)
@@ -32,11 +31,11 @@ class RejectStore:
             f"{DELIVERED}.*", SOURCE_FILE, reason.otherwise(F.col(FAILED_RULES)).alias(REASON), FAILED_RULES, BATCH
         )
         writer = rejects.hint("rebalance", BATCH).write.partitionBy(BATCH).options(**LOSSLESS_CSV)
-        files.write_once(self._spark, f"{self.path}/load_id={load}", writer.csv)
+        files.write_once(self._spark, f"{self.path}/load_id={load or LoadId.unique()}", writer.csv)
 
     def read(self) -> DataFrame:
         """All stored rejects as deliveries that can be loaded again, with their reason and failed rules."""
-        schema: StructType = self._dataset.file_schema
+        schema = self._dataset.file_schema
         for name in (SOURCE_FILE, REASON, FAILED_RULES, "load_id"):
             schema.add(name, "string")
         paths = [files.literal(self.path)] if files.exists(self._spark, self.path) else []

@@ -1,11 +1,10 @@
 """The ways in which rows can change a table.
 
-Each function writes new files for ``rows`` on top of the version ``base`` and returns the ``Change`` that
-``Table.commit`` then publishes.
+Each function returns a ``Plan`` for ``Table.commit``, as in ``table.commit(writes.append(table, rows))``.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,7 @@ from quayside.operators.dedup import keep_first
 from quayside.operators.joins import union_all
 from quayside.session import cached
 from quayside.sinks import layout
-from quayside.sinks.table import Change, LoadId, Table, Version
+from quayside.sinks.table import Change, Plan, Table, Version
 
 
 def widened(stored: StructType, incoming: StructType) -> StructType:
@@ -28,38 +27,41 @@ def widened(stored: StructType, incoming: StructType) -> StructType:
     return StructType([*stored, *(column for column in incoming if column.name not in stored.names)])
 
 
-def overwrite(table: Table, base: Version, rows: DataFrame) -> Change:
-    """Replace the table's rows and its schema."""
-    return Change("overwrite", rows.schema, table.write_files(rows), base.folders)
+def overwrite(table: Table, rows: DataFrame) -> Plan:
+    """Replace the table's rows and its schema. The files are written once, however often the commit is tried."""
+    written = cache(lambda: table.write_files(rows))
+    return lambda base: Change("overwrite", rows.schema, written(), base.folders)
 
 
-def append(table: Table, base: Version, rows: DataFrame) -> Change:
-    """Add the rows without reading or touching anything stored."""
-    return Change("append", widened(base.schema, rows.schema), table.write_files(rows))
+def rewrite(table: Table, derive: Callable[[Version], DataFrame]) -> Plan:
+    """Replace the table's rows by what ``derive`` makes of its latest version."""
+    return lambda base: overwrite(table, derive(base))(base)
 
 
-def insert_missing(table: Table, base: Version, rows: DataFrame, identity: Sequence[str]) -> Change:
+def append(table: Table, rows: DataFrame) -> Plan:
+    """Add the rows without reading anything stored. The files are written once, however often the commit is tried."""
+    written = cache(lambda: table.write_files(rows))
+    return lambda base: Change("append", widened(base.schema, rows.schema), written())
+
+
+def insert_missing(table: Table, rows: DataFrame, identity: Sequence[str]) -> Plan:
     """Add the rows whose ``identity`` columns match no stored row, null being equal to null.
 
     If the identity includes the partition column, only the days that ``rows`` mention are read.
     """
-    schema = widened(base.schema, rows.schema)
-    if base.folders:
-        stored = table.scan(base.folders, schema)
-        if table.partition_by in identity:
-            stored = stored.filter(on_days_of(rows, table.partition_by))
-        is_same = reduce(and_, [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in identity])
-        rows = rows.alias("new").join(stored.alias("stored"), is_same, "left_anti")
-    return Change("insert_missing", schema, table.write_files(rows))
+    is_same = reduce(and_, [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in identity])
 
+    def plan(base: Version) -> Change:
+        schema, missing = widened(base.schema, rows.schema), rows
+        if base.folders:
+            folders = table.folders_near(base, rows) if table.partition_by in identity else base.folders
+            missing = rows.alias("new").join(table.scan(folders, schema).alias("stored"), is_same, "left_anti")
+        return Change("insert_missing", schema, table.write_files(missing))
 
-def on_days_of(rows: DataFrame, day: str) -> Column:
-    """A partition filter for the days that occur in ``rows``; the calendar bounds their number."""
-    as_text = F.coalesce(F.col(day).cast("string"), F.lit(""))
-    return as_text.isin([row[0] for row in rows.select(as_text).distinct().collect()])
+    return plan
 
 
-def merge(table: Table, base: Version, rows: DataFrame, key: str, precedence: Sequence[Column] = ()) -> Change:
+def merge(table: Table, rows: DataFrame, key: str, precedence: Sequence[Column] = ()) -> Plan:
     """Upsert ``rows``, which hold each key once and should be cached, as they are read more than once.
 
     A row replaces every stored row with its key, under whichever day that is stored, or is inserted. With
@@ -68,34 +70,38 @@ def merge(table: Table, base: Version, rows: DataFrame, key: str, precedence: Se
     A first pass reads nothing but the key column to find the stored rows that are delivered again. Only their folders
     are rewritten, and as corrections are usually few, the rest of those folders seldom needs a shuffle by key.
     """
-    schema = widened(base.schema, rows.schema)
-    nothing_matched = {"rows_matched": 0, "rows_moved": 0}
-    if not base.folders:
-        return Change("merge", schema, table.write_files(rows), counts=nothing_matched)
-
-    stored = table.scan(base.folders, schema)
-    with cached(_matches(table, stored, rows, key)) as matches:
-        by_folder = matches.rollup(table.folder_of_row().alias("folder")).agg(
-            F.count("*").alias("rows_matched"),
-            F.count_if("moves").alias("rows_moved"),
-            F.count_distinct(key).alias("keys_matched"),
-        )
-        folders = {row.folder: row for row in by_folder.collect()}
-        if not folders:
-            return Change("merge", schema, table.write_files(rows), counts=nothing_matched)
-        total = folders.pop(None)
-        touched = stored.filter(table.folder_of_row().isin(*folders)).drop(layout.WRITE_ID)
-        keys = matches.select(key)
+
+    def plan(base: Version) -> Change:
+        schema = widened(base.schema, rows.schema)
+        if not base.folders:
+            return insert_all(schema)
+        stored = table.scan(base.folders, schema)
+        with cached(stored_matches(table, stored, rows, key)) as matches:
+            return replace_matches(schema, stored, matches)
+
+    def insert_all(schema: StructType) -> Change:
+        return Change("merge", schema, table.write_files(rows), counts={"rows_matched": 0, "rows_moved": 0})
+
+    def replace_matches(schema: StructType, stored: DataFrame, matches: DataFrame) -> Change:
+        by_folder = {row.folder: row for row in _count_by_folder(table, matches, key).collect()}
+        if not by_folder:
+            return insert_all(schema)
+        total = by_folder.pop(None)
+        touched = stored.filter(layout.in_folders_sql(table.partition_by, by_folder)).drop(layout.WRITE_ID)
+        keys, winners = matches.select(key), rows
         if precedence:
-            rows = keep_first(union_all([rows, touched.join(keys, key, "left_semi")]), [key], precedence)
+            winners = keep_first(union_all([rows, touched.join(keys, key, "left_semi")]), [key], precedence)
         if total.rows_matched > total.keys_matched:
             # Appends have stored some key more than once. Each of its rows is replaced, none removed.
-            rows = rows.join(keys, key, "left")
-        written = table.write_files(union_all([touched.join(keys, key, "left_anti"), rows]))
-        return Change("merge", schema, written, list(folders), {name: total[name] for name in nothing_matched})
+            winners = winners.join(keys, key, "left")
+        written = table.write_files(union_all([touched.join(keys, key, "left_anti"), winners]))
+        counts = {"rows_matched": total.rows_matched, "rows_moved": total.rows_moved}
+        return Change("merge", schema, written, list(by_folder), counts)
+
+    return plan
 
 
-def _matches(table: Table, stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+def stored_matches(table: Table, stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The key and folder of each stored row that is delivered again, and whether that ``moves`` it to another day."""
     day = F.col(table.partition_by) if table.partition_by else F.lit(0)
     place = [key, *layout.partition_columns(table.partition_by)]
@@ -103,9 +109,18 @@ def _matches(table: Table, stored: DataFrame, rows: DataFrame, key: str) -> Data
     return pairs.select(*place, (~day.eqNullSafe(F.col("_new_day"))).alias("moves"))
 
 
-def publish(table: Table, rows: DataFrame, load: LoadId | None = None) -> DataFrame:
+def _count_by_folder(table: Table, matches: DataFrame, key: str) -> DataFrame:
+    """One row per folder with a match, and the totals under a null folder."""
+    return matches.rollup(table.folder_of_row().alias("folder")).agg(
+        F.count("*").alias("rows_matched"),
+        F.count_if("moves").alias("rows_moved"),
+        F.count_distinct(key).alias("keys_matched"),
+    )
+
+
+def publish(table: Table, rows: DataFrame) -> DataFrame:
     """Commit ``rows`` as the table's whole content and return what was written."""
-    return table.read(table.commit(lambda base: overwrite(table, base, rows), load))
+    return table.read(table.commit(overwrite(table, rows)))
 
 
 def create_if_missing(table: Table, schema: StructType) -> None:

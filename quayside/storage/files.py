@@ -93,18 +93,12 @@ def list_files(spark: SparkSession, pattern: str) -> list[FileInfo]:
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Move a file or folder, to another file system if need be. Nothing is ever overwritten."""
-    source_system, source_path = _resolve(spark, source)
-    system, path = _resolve(spark, destination)
+    """Rename a file within its file system. Nothing is overwritten or deleted."""
+    system, source_path = _resolve(spark, source)
+    _, path = _resolve(spark, destination)
     if system.exists(path):
         raise FileExistsError(destination)
-    make_folder(spark, path.getParent().toString())
-    if source_system.getUri().equals(system.getUri()):
-        moved = system.rename(source_path, path)
-    else:
-        utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
-        moved = utilities.copy(source_system, source_path, system, path, True, False, system.getConf())
-    if not moved:
+    if not (system.mkdirs(path.getParent()) and system.rename(source_path, path)):
         raise OSError(f"cannot move {source} to {destination}")
 
 

@@ -4,8 +4,6 @@ Both must recognise a row however long ago it was first seen. That memory grows
 table laid out by day, of which an increment reads only its own days, and not in the executors' state stores.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,15 +14,15 @@ from quayside.operators.joins import skew_join, union_all
 from quayside.operators.validation import valid_rows
 from quayside.plans.summaries import Summary, follow
 from quayside.session import cached
-from quayside.sinks import layout, writes
-from quayside.sinks.table import Change, LoadId, Table, Version
+from quayside.sinks import writes
+from quayside.sinks.table import LoadId, Plan, Table, Version
 from quayside.streaming.increments import for_each_increment
 
 
 def _remember(seen: Table, rows: DataFrame, load_id: LoadId) -> None:
     """Add the distinct rows that ``seen`` does not hold yet."""
     with cached(rows.distinct()) as distinct:
-        seen.commit(lambda base: writes.insert_missing(seen, base, distinct, distinct.columns), load_id)
+        seen.commit(writes.insert_missing(seen, distinct, distinct.columns), load_id)
 
 
 def demand_summary(seen: Table, totals: Table) -> Summary:
@@ -53,7 +51,7 @@ def match_items_to_orders(
 ) -> DataStreamWriter:
     """Append to ``matches`` each pairing of an item with a row of its order at most ``max_seconds`` away, once.
 
-    Either side may come first by any distance. ``seen`` remembers the distinct rows of both and should be laid out by
+    Either side may come first by any distance. ``seen`` remembers the distinct rows of both and must be laid out by
     ``day``. A pair is written by the increment that brings the later of its two rows.
     """
     arriving = union_all(
@@ -63,14 +61,12 @@ def match_items_to_orders(
         ]
     ).withColumn("day", utc_day(F.col("order_timestamp")))
 
-    def new_matches(base: Version, before: Version, after: Version) -> Change:
-        came = set(after.folders) - set(before.folders)
-        new = seen.scan(came, after.schema)
-        old = seen.scan(before.folders, after.schema)
-        if seen.partition_by:
-            old = old.filter(F.unix_date("day").isin(_days_near(came, max_seconds // DAY + 1)))
+    def new_matches(before: Version, after: Version) -> Plan:
+        new = seen.scan(set(after.folders) - set(before.folders), after.schema)
+        nearby = seen.folders_near(before, new, reach=max_seconds // DAY + 1) if before.folders else []
+        old = seen.scan(nearby, after.schema)
         pairs = [_pairs(new, new.unionByName(old), max_seconds), _pairs(old, new, max_seconds)]
-        return writes.append(matches, base, union_all(pairs))
+        return writes.append(matches, union_all(pairs))
 
     def match_increment(rows: DataFrame, load_id: LoadId) -> None:
         _remember(seen, rows, load_id)
@@ -81,17 +77,15 @@ def match_items_to_orders(
     return for_each_increment(arriving, checkpoint, match_increment)
 
 
-def _days_near(folders: set[str], reach: int) -> list[int]:
-    """The days since the epoch that lie within ``reach`` of a folder's day."""
-    days = {(date.fromisoformat(layout.partition_values(folder)["day"]) - date(1970, 1, 1)).days for folder in folders}
-    return sorted({day + step for day in days for step in range(-reach, reach + 1)})
-
-
 def _pairs(item_side: DataFrame, order_side: DataFrame, max_seconds: int) -> DataFrame:
     """Join on the order and a period of time, so that the rows of one much-used order id do not all meet."""
     period = period_number(F.col("order_timestamp"), max_seconds)
     items = item_side.filter(F.isnotnull("order_item_id")).select(
-        "order_item_id", "order_id", "product_id", F.col("order_timestamp").alias("item_timestamp"), period.alias("period")
+        "order_item_id",
+        "order_id",
+        "product_id",
+        F.col("order_timestamp").alias("item_timestamp"),
+        period.alias("period"),
     )
     orders = order_side.filter(F.isnull("order_item_id")).select(
         "order_id", "user_id", "order_timestamp", F.explode(F.array(period - 1, period, period + 1)).alias("period")

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from quayside.operators.dedup import keep_first
 from quayside.operators.joins import union_all
 from quayside.sinks import writes
-from quayside.sinks.table import Change, LoadId, Table, Version
+from quayside.sinks.table import LoadId, Table, Version
 
 
 def for_each_increment(
@@ -35,11 +35,11 @@ def keep_totals(totals: DataFrame, keys: Sequence[str], table: Table, checkpoint
     writes.create_if_missing(table, totals.schema)
 
     def store(changed: DataFrame, load_id: LoadId) -> None:
-        def plan(base: Version) -> Change:
+        def updated(base: Version) -> DataFrame:
             both = union_all([changed.withColumn("_is_new", F.lit(True)), table.read(base)])
-            return writes.overwrite(table, base, keep_first(both, keys, [F.desc("_is_new")]).drop("_is_new"))
+            return keep_first(both, keys, [F.desc("_is_new")]).drop("_is_new")
 
-        if table.commit(plan, load_id) is None:
+        if table.commit(writes.rewrite(table, updated), load_id) is None:
             # Spark saves the aggregation's state only when the increment is computed, replayed or not.
             changed.write.format("noop").mode("append").save()
 

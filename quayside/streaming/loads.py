@@ -33,7 +33,7 @@ def load_stream(
 ) -> DataStreamWriter:
     """Load each increment of a stream of deliveries, then refresh the summaries that follow the table.
 
-    With ``Mode.MERGE_LATEST`` or ``Mode.APPEND_DISTINCT`` the result does not depend on how the stream is ordered or cut.
+    With ``Mode.MERGE_LATEST`` or ``Mode.APPEND_DISTINCT`` the rows do not depend on how the stream is ordered or cut.
     """
 
     def refresh() -> None:
@@ -69,7 +69,7 @@ def load_on_arrival(
             load(deliveries, target, load_id)
             dataset = F.lit(target.dataset.name).alias("dataset")
             entries.append(deliveries.groupBy(dataset, "source_file").agg(F.count("*").alias("rows_read")))
-        ledger.commit(lambda base: writes.append(ledger, base, union_all(entries)), load_id)
+        ledger.commit(writes.append(ledger, union_all(entries)), load_id)
 
     for target in targets:
         create_table(target)
