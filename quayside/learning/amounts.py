@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.analytics.sales import with_department
 from quayside.operators.joins import skew_join
+from quayside.operators.ranks import percentiles
 from quayside.storage.scratch import materialize
 
 PRICING_PASSES = 3
@@ -42,15 +43,22 @@ def estimated_amounts(orders: DataFrame, items: DataFrame, products: DataFrame,
     )
     excess = F.col("known_amount") - F.col("value")
     # One row for each size up to LARGE_BASKET, so it is safe to broadcast.
-    surcharges = valued.groupBy("size").agg(F.percentile_approx(excess, 0.5).alias("surcharge"))
-    estimate = F.greatest(F.col("value") + F.coalesce("surcharge", F.lit(0.0)), F.lit(0.0))
+    surcharges = _median_amounts(valued, "size", excess)
+    estimate = F.greatest(F.col("value") + F.coalesce("median", F.lit(0.0)), F.lit(0.0))
     return (
         valued.filter(F.isnull("known_amount"))
-        .join(F.broadcast(surcharges), "size")
+        .join(F.broadcast(surcharges), "size", "left")
         .select("order_id", "total_amount", "item_count", estimate.alias("estimate"))
     )
 
 
+def _median_amounts(rows: DataFrame, group: str, amount: Column) -> DataFrame:
+    """Each group's ``median`` amount, exact to the cent so that it does not depend on the order of the rows."""
+    cents = rows.groupBy(group, F.rint(amount * 100).cast("bigint").alias("cents")).count().dropna()
+    medians = percentiles(cents, group, "cents", "count", {"median": 50})
+    return medians.withColumn("median", F.col("median") / 100)
+
+
 def _basket_values(priced_lines: DataFrame) -> DataFrame:
     return priced_lines.groupBy("order_id").agg(F.sum("price").alias("value"))
 
@@ -66,7 +74,9 @@ def _learned_prices(baskets: DataFrame, lines: DataFrame, products: DataFrame) -
     mean part as its next price.
     """
     per_item = F.try_divide("known_amount", "item_count")
-    typical = baskets.filter(per_item > 0).agg(F.percentile_approx(per_item, 0.5)).first()[0] or 1.0
+    paid_for = baskets.withColumn("is_paid", per_item >= 0.01).filter("is_paid")
+    usual = _median_amounts(paid_for, "is_paid", per_item).first()
+    typical = usual.median if usual else 1.0
     plausible = baskets.filter(per_item.between(typical / IMPLAUSIBLE_FACTOR, typical * IMPLAUSIBLE_FACTOR))
     catalogue = materialize(with_department(lines.select("product_id").distinct(), products).fillna(""))
     prices = catalogue.select("product_id", F.lit(typical).alias("price"))

@@ -60,8 +60,12 @@ def reorder_probabilities(items: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def _fitted_log_odds(training: DataFrame, features: list[str]) -> Column:
-    """Equal examples become one weighted row, which gives the same fit from one pass over the data."""
-    patterns = materialize(training.groupBy(F.col("reordered").cast("double").alias("label"), *features).count())
+    """Equal examples become one weighted row, which gives the same fit from one pass over the data.
+
+    The features allow a few thousand such rows at most. Sorting them in one file makes the fit repeatable to the bit.
+    """
+    counted = training.groupBy(F.col("reordered").cast("double").alias("label"), *features).count()
+    patterns = materialize(counted.repartition(1).sortWithinPartitions("label", *features))
     if patterns.isEmpty():
         return F.lit(0.0)
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(patterns)
@@ -78,11 +82,13 @@ def recommendations(items: DataFrame, cutoff: datetime, count: int) -> DataFrame
     ``count`` most popular ones can reach the top, so no other pair of user and product is scored.
     """
     age = _days_between(F.col("order_timestamp"), F.lit(cutoff))
+    # Decimals add up to the same total in any order, so near ties fall the same way in every run.
+    weight = F.pow(0.5, age / HALF_LIFE_DAYS).cast("decimal(7,6)")
     purchases = materialize(
         items.filter(F.col("order_timestamp") < cutoff)
         .dropna(subset=["user_id", "product_id"])
         .groupBy("user_id", "product_id")
-        .agg(F.sum(F.pow(0.5, age / HALF_LIFE_DAYS)).alias("own"))
+        .agg(F.sum(weight).cast("double").alias("own"))
     )
     share = F.count("*") / max(purchases.count(), 1)
     priors = materialize(purchases.groupBy("product_id").agg((share * POPULARITY_WEIGHT).alias("score")))

@@ -8,6 +8,7 @@ from quayside.functions.aggregates import names_where
 from quayside.operators.dedup import keep_first
 from quayside.operators.joins import union_all
 from quayside.operators.validation import valid_rows
+from quayside.plans.batches import last_batch_number
 from quayside.sinks import writes
 from quayside.sinks.table import LoadId, Table, Version
 
@@ -39,20 +40,6 @@ def order_change_log(stored: DataFrame, kept: DataFrame) -> DataFrame:
     )
 
 
-def batch_numbers(deliveries: DataFrame) -> list[int]:
-    """The batches that occur, oldest first. Each stands for a run, so they are few however many rows they hold."""
-    return sorted(batch for (batch,) in deliveries.select(BATCH).distinct().collect())
-
-
-def _last_batch(deliveries: DataFrame) -> int | None:
-    return deliveries.agg(F.max(BATCH)).first()[0]
-
-
-def newest_batch(deliveries: DataFrame) -> DataFrame:
-    """The deliveries with the highest batch number. It is looked up first, so that the filter reaches the scan."""
-    return deliveries.filter(F.col(BATCH) == F.lit(_last_batch(deliveries)))
-
-
 def catalogue_diff(stored: DataFrame, refreshed: DataFrame, items: DataFrame) -> DataFrame:
     """The products that a refresh adds, changes or removes, and how many of ``items`` refer to each."""
     change_type = (
@@ -104,6 +91,6 @@ def extend_product_history(history: Table, deliveries: DataFrame) -> None:
         states = keep_first(valid, [PRODUCTS.key, BATCH], PRODUCTS.precedence())
         return product_versions(union_all([states, *known]))
 
-    last_batch = _last_batch(deliveries)
+    last_batch = last_batch_number(deliveries)
     load_id = None if last_batch is None else LoadId(_CATALOGUE_FEED, last_batch)
     history.commit(writes.rewrite(history, extended), load_id)

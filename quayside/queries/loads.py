@@ -1,18 +1,15 @@
 """First loads, merges, appends and refreshes, each from delivered files to the published table."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import BATCH, ORDER_ITEMS, SHOP_NAMES
 from quayside.functions.aggregates import money_sum
-from quayside.plans.changes import newest_batch
+from quayside.plans.batches import append_batches, newest_batch
 from quayside.plans.lineage import with_lineage_columns
 from quayside.plans.load import Mode, load
 from quayside.plans.run_all import COUNTERS, recorded_steps, run_all
 from quayside.queries.sandbox import Sandbox
-from quayside.session import together
 from quayside.storage.log import RecordLog
 
 _RUN_HISTORY_SCHEMA = (
@@ -71,15 +68,10 @@ def merge_orders_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each batch of items in a run of its own. Appends do not depend on each other, so the runs overlap."""
+    """Append each batch of items in a run of its own, leaving the stored rows untouched."""
     lake = Sandbox(spark, data_dir)
-    table, outbox = lake.seed_and_hold("order_items")
-
-    def append(batch: int) -> None:
-        archive_path = f"{lake.root}/archive/order_items/{batch}"
-        lake.run("order_items", mode=Mode.APPEND, source_path=outbox.path_of(batch), archive_path=archive_path)
-
-    together(spark, *[partial(append, batch) for batch in outbox.parts()])
+    table = lake.seed("order_items")
+    append_batches(lake.raw("order_items"), lake.target("order_items"))
     stored = table.read()
     batch = F.col(BATCH) if BATCH in stored.columns else F.lit(None).cast("int")
     return stored.select(*ORDER_ITEMS.published_names, batch.alias(BATCH))

@@ -29,9 +29,6 @@ SHOP_TRIGGER = TriggerRule(bucket="example-shop-lake", prefix="raw/")
 
 MIN_ROWS_PER_FILE, MAX_ROWS_PER_FILE = 16_000, 2_000_000
 
-# The number of parts in which a stream's input arrives.
-INCREMENTS = 3
-
 
 @dataclass(frozen=True)
 class Outbox:
@@ -57,12 +54,17 @@ class Outbox:
 
 
 class Sandbox:
-    """A lake with ``raw``, ``processed``, ``rejected`` and ``archive`` folders that ends with the application."""
+    """A lake with ``raw``, ``processed``, ``rejected`` and ``archive`` folders that ends with the application.
+
+    Args:
+        increments: the number of parts in which the input of a stream arrives.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, increments: int = 3):
         self.spark = spark
         self.root = scratch.new_folder(spark, "lake")
         self._data_dir = data_dir
+        self._increments = increments
 
     def raw(self, dataset_type: str) -> DataFrame:
         """The stored deliveries of a dataset."""
@@ -139,23 +141,28 @@ class Sandbox:
 
     def stream(self, dataset_type: str) -> tuple[DataFrame, Outbox]:
         """A stream of the dataset's deliveries, and the outbox that feeds it. Files arrive in no particular order."""
-        outbox = self.outbox(dataset_type, _increment_of("source_file"))
+        outbox = self.outbox(dataset_type, self._increment_of("source_file"))
         return stream_relayed(self.spark, outbox.landing, dataset_named(dataset_type)), outbox
 
     def notice_stream(self) -> tuple[DataFrame, Outbox]:
         """A stream of the storage notices, and the outbox that feeds it. Notices arrive in no particular order."""
-        notices = read_table(self.spark, self._data_dir, "landing_events").withColumn("part", _increment_of("event_id"))
-        outbox = self._outbox("notices", notices.write.format("parquet"))
+        notices = read_table(self.spark, self._data_dir, "landing_events")
+        in_parts = notices.withColumn("part", self._increment_of("event_id"))
+        outbox = self._outbox("notices", in_parts.write.format("parquet"))
         return self.spark.readStream.schema(NOTICE_SCHEMA).parquet(outbox.landing), outbox
 
     def play(self, job: Callable[[str], DataStreamWriter], *outboxes: Outbox) -> None:
         """Land the increments one by one. After each, resume ``job`` from its checkpoint, drain it and stop it."""
         writer = job(f"{self.root}/checkpoint")
-        for part in range(INCREMENTS):
+        for part in range(self._increments):
             for outbox in outboxes:
                 outbox.land(part)
             drain(writer)
 
+    def _increment_of(self, column: str) -> Column:
+        """Deals every row to one of the increments."""
+        return F.pmod(F.xxhash64(column), F.lit(self._increments))
+
     def _outbox(self, name: str, writer: DataFrameWriter) -> Outbox:
         outbox = Outbox(self.spark, f"{self.root}/outbox/{name}", f"{self.root}/raw/{name}")
         writer.partitionBy("part").save(outbox.folder)
@@ -172,7 +179,3 @@ def _csv_writer(deliveries: DataFrame) -> DataFrameWriter:
     share = deliveries.count() // (3 * deliveries.sparkSession.sparkContext.defaultParallelism)
     rows_per_file = min(max(share, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
     return deliveries.write.format("csv").options(**LOSSLESS_CSV, maxRecordsPerFile=rows_per_file)
-
-
-def _increment_of(column: str) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(INCREMENTS))

@@ -48,7 +48,7 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_on_file_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each file once when the object store announces it, and report the rows read, rejected and stored."""
-    lake = Sandbox(spark, data_dir)
+    lake = Sandbox(spark, data_dir, increments=2)
 
     def fetch(dataset: Dataset, announced: DataFrame) -> DataFrame:
         return skew_join(lake.raw(dataset.name), announced, "source_file", "left_semi")

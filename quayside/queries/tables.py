@@ -11,6 +11,7 @@ from quayside.datasets import BATCH, INGESTED_AT, ORDERS, PRODUCTS, SHOP_NAMES,
 from quayside.operators.dedup import kept_rows
 from quayside.operators.joins import union_all
 from quayside.plans import changes, maintenance
+from quayside.plans.batches import by_batch, newest_batch
 from quayside.plans.load import Target, load
 from quayside.plans.summaries import revenue_summary
 from quayside.quality import integrity
@@ -106,17 +107,16 @@ def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a full refresh: the products it would add, change or remove, and the stored items that refer to them."""
     deliveries, stored, items = read_tables(spark, data_dir, "raw_products", "lake_products", "lake_order_items")
-    return changes.catalogue_diff(stored, kept_rows(changes.newest_batch(deliveries), PRODUCTS), items)
+    return changes.catalogue_diff(stored, kept_rows(newest_batch(deliveries), PRODUCTS), items)
 
 
 def maintain_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the orders batch by batch while a daily summary follows, and return the days that each batch changed."""
     lake = Sandbox(spark, data_dir)
     daily = revenue_summary(lake.seed("orders"), lake.table("daily_revenue"), order_date=F.col("order_date"))
-    deliveries, target = lake.raw("orders"), lake.target("orders")
-    versions = {None: daily.refresh()}
-    for batch in changes.batch_numbers(deliveries):
-        load(deliveries.filter(F.col(BATCH) == batch), target)
+    target, versions = lake.target("orders"), {None: daily.refresh()}
+    for batch, deliveries in by_batch(lake.raw("orders")).items():
+        load(deliveries, target)
         versions[batch] = daily.refresh()
     steps = union_all(
         daily.totals.read(version).withColumn(BATCH, F.lit(batch).cast("int")) for batch, version in versions.items()

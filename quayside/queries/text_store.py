@@ -42,7 +42,7 @@ class TextStore:
 
     def read(self, spark: SparkSession, paths: Sequence[str], dataset: Dataset, batch_no: int) -> DataFrame:
         """A ``Reader`` with strict quoting that gives each row the original path of its file."""
-        lines = read_lines(spark, paths, in_parts=True).withColumn("file", _digest_in(F.col("source_file")))
+        lines = read_lines(spark, paths, "\n", in_parts=True).withColumn("file", _digest_in(F.col("source_file")))
         named = skew_join(lines.drop("source_file"), self._origins, "file")
         deliveries = materialize(as_deliveries(records.data_lines(named), dataset, batch_no))
         self.handed_out.append(deliveries)

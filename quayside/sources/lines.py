@@ -15,21 +15,25 @@ def scanned_path() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
-def read_lines(spark: SparkSession, paths: Sequence[str], in_parts: bool = False) -> DataFrame:
+def read_lines(
+    spark: SparkSession, paths: Sequence[str], line_end: str | None = None, in_parts: bool = False
+) -> DataFrame:
     """The lines of the files at ``paths`` as ``LINE_SCHEMA``, numbered from 1 within each file.
 
-    With ``in_parts`` a file is a folder of pieces that continue one another in the order of their names.
+    Without ``line_end`` every usual one is accepted. With ``in_parts`` a file is a folder of numbered pieces that
+    continue one another.
     """
     # Row ids count up within a block. Both uses below must see the same ones, so they are written down first.
     scanned = materialize(
-        spark.read.text(list(paths)).select(
+        spark.read.text(list(paths), lineSep=line_end).select(
             scanned_path().alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line_text"),
         )
     )
-    earlier = Window.partitionBy("source_file").orderBy("path", "block").rowsBetween(Window.unboundedPreceding, -1)
+    in_file_order = Window.partitionBy("source_file").orderBy(F.length("path"), "path", "block")
+    earlier = in_file_order.rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         scanned.groupBy("path", "block")
         .agg(F.min("row_id").alias("first_id"), F.count("*").alias("lines"))
