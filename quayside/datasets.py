@@ -6,6 +6,7 @@ Throughout the library, *deliveries* are rows with a dataset's ``fields`` as unc
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ class TableColumn:
         """The delivered field that the column is made from."""
         return self.delivered_as or self.name
 
+    @cached_property
     def converted(self) -> Column:
         """The column as an expression over deliveries."""
         return self.convert(F.col(self.field)).alias(self.name)
@@ -106,11 +108,15 @@ class Dataset:
         Nulls come last. Every column takes part unless it is ``settled``, that is, known to be equal, so the winner
         does not depend on how the input is ordered or split.
         """
-        keys = {BATCH: F.bitwise_not(BATCH)}
+        return [key for name, keys in self._sort_keys.items() if name not in (self.key, *settled) for key in keys]
+
+    @cached_property
+    def _sort_keys(self) -> dict[str, tuple[Column, Column]]:
+        """For each column in order of precedence: whether it is null, and its value, inverted where highest wins."""
+        inverted = {BATCH: F.bitwise_not(BATCH)}
         if self.event_time:
-            keys[self.event_time] = F.bitwise_not(F.unix_micros(self.event_time))
-        names = [name for name in dict.fromkeys([*keys, *self.published_names]) if name not in (self.key, *settled)]
-        return [key for name in names for key in (F.isnull(name), keys.get(name, F.col(name)))]
+            inverted[self.event_time] = F.bitwise_not(F.unix_micros(self.event_time))
+        return {name: (F.isnull(name), inverted.get(name, F.col(name))) for name in [*inverted, *self.published_names]}
 
 
 # The layouts of the shop's three exports.

@@ -73,7 +73,7 @@ def range_rules(limits: Sequence[Bounds]) -> dict[str, Column]:
 def convert(deliveries: DataFrame, dataset: Dataset) -> DataFrame:
     """The table's columns, the row's lineage, and the text as it came in the struct ``delivered``."""
     return deliveries.select(
-        *[column.converted() for column in dataset.all_columns],
+        *[column.converted for column in dataset.all_columns],
         F.col("source_file").alias(SOURCE_FILE),
         BATCH,
         F.struct(*[to_text(F.col(field)).alias(field) for field in dataset.fields]).alias(DELIVERED),

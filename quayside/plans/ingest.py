@@ -92,11 +92,11 @@ def ingest(
     is finished first, with the files that it had.
     """
     spark, report = target.table.spark, RunReport()
-    landing = files.fixed_prefix(files.qualified(spark, source_path))
+    source, landing = files.fixed_prefix(files.qualified(spark, source_path)), files.base_folder(spark, source_path)
     archive = files.qualified(spark, archive_path) if archive_path else default_archive(landing)
     for output in (target.table.path, target.rejects and target.rejects.path, archive):
-        if output and f"{output}/".startswith(f"{landing}/"):
-            raise ValueError(f"{output} must lie outside the source folder {landing}")
+        if output and f"{output}/".startswith(f"{source}/"):
+            raise ValueError(f"{output} must lie outside the source {source}")
 
     for load_id, paths in _assign_loads(target.table, source_path).items():
         loaded = _load_files(paths, reader, target, load_id)

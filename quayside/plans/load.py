@@ -19,7 +19,7 @@ from quayside.functions.aggregates import count_sum
 from quayside.operators.dedup import COPIES, condense, with_all_copies
 from quayside.operators.validation import Rules, check, is_valid
 from quayside.session import cached, together
-from quayside.sinks import writes
+from quayside.sinks import upsert, writes
 from quayside.sinks.rejects import RejectStore
 from quayside.sinks.table import Change, LoadId, Plan, RegistrationError, Table, Version
 
@@ -182,9 +182,9 @@ def _write_plan(target: Target, rows: DataFrame) -> Plan:
     dataset, table = target.dataset, target.table
     match target.mode:
         case Mode.MERGE:
-            return writes.merge(table, rows, dataset.key)
+            return upsert.merge(table, rows, dataset.key)
         case Mode.MERGE_LATEST:
-            return writes.merge(table, rows, dataset.key, dataset.precedence())
+            return upsert.merge(table, rows, dataset.key, dataset.precedence())
         case Mode.APPEND:
             return writes.append(table, rows)
         case Mode.APPEND_DISTINCT | Mode.INSERT_MISSING:

@@ -57,7 +57,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Version:
             return Change("compact", base.schema, counts=counts)
         rows = table.scan(folders, base.schema)
         dealt = _dealt_into_files(table, rows, {day.day: day.wanted for day in crowded}).drop(layout.WRITE_ID)
-        return Change("compact", base.schema, table.write_files(dealt, rebalance=False), folders, counts)
+        return Change("compact", base.schema, table.write_files(dealt), folders, counts)
 
     return table.commit(plan)
 

@@ -52,7 +52,7 @@ def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every rejected order row, and return them converted, with the delivered time and the rules that failed."""
     lake = Sandbox(spark, data_dir)
     return _through_reject_store(lake, ORDERS, check(lake.raw("orders"), ORDERS)).select(
-        *[column.converted() for column in ORDERS.columns],
+        *[column.converted for column in ORDERS.columns],
         "order_timestamp_str",
         F.col("source_file").alias(SOURCE_FILE),
         BATCH,

@@ -13,6 +13,12 @@ RUNTIME_SETTINGS = {
     # Splitting a hot key is worth a further shuffle, also in a plan that is about to be cached.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A batch of up to some ten million keys thins out a large table's keys with a Bloom filter before they shuffle.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256m",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**26),
+    # A load reads its cached batch only a few times, which does not repay encoding it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # Parsing and writing many daily folders cost far more per byte than a scan, so small inputs should use all cores.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",

@@ -174,11 +174,12 @@ class Table:
         """The folder that a row of ``scan`` lies in."""
         return F.expr(layout.folder_sql(self.partition_by))
 
-    def write_files(self, rows: DataFrame, rebalance: bool = True) -> list[str]:
-        """Write ``rows`` to new folders and return them. No reader sees them until a commit names them.
+    def by_day(self, rows: DataFrame) -> DataFrame:
+        """Arrange rows for writing: a small day goes to one task, a large day to as many as its size calls for."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
-        Rebalancing gives a small day one file and spreads a large day over as many tasks as it needs.
-        """
+    def write_files(self, rows: DataFrame) -> list[str]:
+        """Write ``rows`` to new folders and return them. No reader sees them until a commit names them."""
         folder = layout.new_write_folder()
         path = f"{self.data_path}/{folder}"
         if not self.partition_by:
@@ -186,8 +187,7 @@ class Table:
             return [folder]
         if rows.schema[self.partition_by].dataType != DateType():
             raise ValueError(f"the partition column {self.partition_by} must be a date")
-        arranged = rows.hint("rebalance", self.partition_by) if rebalance else rows
-        arranged.write.partitionBy(self.partition_by).parquet(path)
+        rows.write.partitionBy(self.partition_by).parquet(path)
         return [f"{folder}/{day}" for day in files.child_names(self.spark, path)]
 
     def commit(self, plan: Plan, load: LoadId | None = None) -> Version | None:

@@ -1,4 +1,4 @@
-"""The ways in which rows can change a table.
+"""Overwriting a table and adding rows to it. Upserts are in ``upsert``.
 
 Each function returns a ``Plan`` for ``Table.commit``, as in ``table.commit(writes.append(table, rows))``.
 """
@@ -7,14 +7,10 @@ from collections.abc import Callable, Sequence
 from functools import cache, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quayside.operators.dedup import keep_first
-from quayside.operators.joins import union_all
-from quayside.session import cached
-from quayside.sinks import layout
 from quayside.sinks.table import Change, Plan, Table, Version
 
 
@@ -29,7 +25,7 @@ def widened(stored: StructType, incoming: StructType) -> StructType:
 
 def overwrite(table: Table, rows: DataFrame) -> Plan:
     """Replace the table's rows and its schema. The files are written once, however often the commit is tried."""
-    written = cache(lambda: table.write_files(rows))
+    written = cache(lambda: table.write_files(table.by_day(rows)))
     return lambda base: Change("overwrite", rows.schema, written(), base.folders)
 
 
@@ -40,7 +36,7 @@ def rewrite(table: Table, derive: Callable[[Version], DataFrame]) -> Plan:
 
 def append(table: Table, rows: DataFrame) -> Plan:
     """Add the rows without reading anything stored. The files are written once, however often the commit is tried."""
-    written = cache(lambda: table.write_files(rows))
+    written = cache(lambda: table.write_files(table.by_day(rows)))
     return lambda base: Change("append", widened(base.schema, rows.schema), written())
 
 
@@ -56,68 +52,11 @@ def insert_missing(table: Table, rows: DataFrame, identity: Sequence[str]) -> Pl
         if base.folders:
             folders = table.folders_near(base, rows) if table.partition_by in identity else base.folders
             missing = rows.alias("new").join(table.scan(folders, schema).alias("stored"), is_same, "left_anti")
-        return Change("insert_missing", schema, table.write_files(missing))
+        return Change("insert_missing", schema, table.write_files(table.by_day(missing)))
 
     return plan
 
 
-def merge(table: Table, rows: DataFrame, key: str, precedence: Sequence[Column] = ()) -> Plan:
-    """Upsert ``rows``, which hold each key once and should be cached, as they are read more than once.
-
-    A row replaces every stored row with its key, under whichever day that is stored, or is inserted. With
-    ``precedence`` it replaces them only if it comes first in that order.
-
-    A first pass reads nothing but the key column to find the stored rows that are delivered again. Only their folders
-    are rewritten, and as corrections are usually few, the rest of those folders seldom needs a shuffle by key.
-    """
-
-    def plan(base: Version) -> Change:
-        schema = widened(base.schema, rows.schema)
-        if not base.folders:
-            return insert_all(schema)
-        stored = table.scan(base.folders, schema)
-        with cached(stored_matches(table, stored, rows, key)) as matches:
-            return replace_matches(schema, stored, matches)
-
-    def insert_all(schema: StructType) -> Change:
-        return Change("merge", schema, table.write_files(rows), counts={"rows_matched": 0, "rows_moved": 0})
-
-    def replace_matches(schema: StructType, stored: DataFrame, matches: DataFrame) -> Change:
-        by_folder = {row.folder: row for row in _count_by_folder(table, matches, key).collect()}
-        if not by_folder:
-            return insert_all(schema)
-        total = by_folder.pop(None)
-        touched = stored.filter(layout.in_folders_sql(table.partition_by, by_folder)).drop(layout.WRITE_ID)
-        keys, winners = matches.select(key), rows
-        if precedence:
-            winners = keep_first(union_all([rows, touched.join(keys, key, "left_semi")]), [key], precedence)
-        if total.rows_matched > total.keys_matched:
-            # Appends have stored some key more than once. Each of its rows is replaced, none removed.
-            winners = winners.join(keys, key, "left")
-        written = table.write_files(union_all([touched.join(keys, key, "left_anti"), winners]))
-        counts = {"rows_matched": total.rows_matched, "rows_moved": total.rows_moved}
-        return Change("merge", schema, written, list(by_folder), counts)
-
-    return plan
-
-
-def stored_matches(table: Table, stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """The key and folder of each stored row that is delivered again, and whether that ``moves`` it to another day."""
-    day = F.col(table.partition_by) if table.partition_by else F.lit(0)
-    place = [key, *layout.partition_columns(table.partition_by)]
-    pairs = stored.select(*place).join(rows.select(key, day.alias("_new_day")), key)
-    return pairs.select(*place, (~day.eqNullSafe(F.col("_new_day"))).alias("moves"))
-
-
-def _count_by_folder(table: Table, matches: DataFrame, key: str) -> DataFrame:
-    """One row per folder with a match, and the totals under a null folder."""
-    return matches.rollup(table.folder_of_row().alias("folder")).agg(
-        F.count("*").alias("rows_matched"),
-        F.count_if("moves").alias("rows_moved"),
-        F.count_distinct(key).alias("keys_matched"),
-    )
-
-
 def publish(table: Table, rows: DataFrame) -> DataFrame:
     """Commit ``rows`` as the table's whole content and return what was written."""
     return table.read(table.commit(overwrite(table, rows)))

@@ -45,6 +45,12 @@ def fixed_prefix(pattern: str) -> str:
     return pattern[: wildcard.start()].rpartition("/")[0] if wildcard else pattern.rstrip("/")
 
 
+def base_folder(spark: SparkSession, pattern: str) -> str:
+    """The deepest folder that holds everything that a folder name, a file name or a pattern can refer to."""
+    system, located = _resolve(spark, fixed_prefix(qualified(spark, pattern)))
+    return (located.getParent() if system.isFile(located) else located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     system, located = _resolve(spark, path)

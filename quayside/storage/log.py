@@ -53,5 +53,5 @@ class RecordLog:
 
     def read(self, schema: str) -> DataFrame:
         """All records as rows of the fields in ``schema``, followed by their ``number``."""
-        paths = [] if self._is_free(1) else [self._folder]
+        paths = [] if self._is_free(1) else [files.literal(self._folder)]
         return self._spark.read.schema(f"{schema}, number int").json(paths)
