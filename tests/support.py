@@ -1,7 +1,8 @@
 """Helpers for building small inputs and reading results."""
 
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -12,8 +13,6 @@ from quayside.plans.load import Target
 from quayside.sinks.rejects import RejectStore
 from quayside.sinks.table import Table
 
-ORDER_HEADER = ",".join(ORDERS.header)
-
 
 def arrow_table(rows, schema):
     """Tuples as an Arrow table under a Spark schema."""
@@ -38,6 +37,13 @@ def lookup(rows, key, value):
     return dict(pairs)
 
 
+def physical_plan(rows):
+    """The formatted plan of a DataFrame; after an action on it, the plan that adaptive execution settled on."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def order(order_id, day=1, amount="10", user="u", batch=1, file="a.csv", time=None):
     """A delivered order row on a day of March 2024."""
     return ("1", order_id, user, time or f"2024-03-{day:02}T10:00:00", amount, None, file, batch)
