@@ -6,25 +6,30 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from fractions import Fraction
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.datasets import DATASET_TYPES, dataset_named
 from quayside.operators.validation import range_rules, type_rules
 from quayside.plans import maintenance, repair
+from quayside.plans.changes import changed_rows
 from quayside.plans.ingest import IngestJob, open_table, run_job
 from quayside.plans.load import Mode
-from quayside.plans.run_all import lake_jobs, run_all
+from quayside.plans.run_all import MIXED_MODES, lake_jobs, run_all
 from quayside.quality.values import SHOP_BOUNDS
 from quayside.queries.registry import all_queries
 from quayside.session import build_session
 from quayside.sinks import writes
+from quayside.sinks.table import Table
 from quayside.sources.deliveries import READERS, stream_exports
+from quayside.sources.notices import NOTICE_SCHEMA, AnnouncedFiles, TriggerRule
 from quayside.streaming.increments import drain
-from quayside.streaming.loads import load_stream
+from quayside.streaming.loads import load_on_arrival, load_stream
 
-Command = Callable[[SparkSession, Namespace], dict | None]
-"""Does the work of a subcommand. What it returns is printed as one line of JSON."""
+Command = Callable[[SparkSession, Namespace], dict | DataFrame]
+"""Does the work of a subcommand. A dict is printed as one line of JSON; a DataFrame is shown or saved."""
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -33,10 +38,18 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("quayside").setLevel(logging.INFO)
     result = options.command(build_session(getattr(options, "job_name", "quayside")), options)
-    if result is None:
-        return 0
-    print(json.dumps(result))
-    return 1 if result.get("status") == "failed" else 0
+    if isinstance(result, dict):
+        print(json.dumps(result))
+        return 1 if result.get("status") == "failed" else 0
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+    return 0
+
+
+def _table(spark: SparkSession, options: Namespace) -> Table:
+    return open_table(spark, options.target_path, dataset_named(options.dataset_type))
 
 
 def _job(options: Namespace) -> IngestJob:
@@ -52,34 +65,57 @@ def _job(options: Namespace) -> IngestJob:
         target_path=options.target_path,
         rejected_path=options.rejected_path,
         rules=rules,
+        lineage_columns=options.lineage_columns,
     )
 
 
+def _run_stream(writer: DataStreamWriter, options: Namespace) -> None:
+    if options.every:
+        writer.trigger(processingTime=options.every).start().awaitTermination()
+    else:
+        drain(writer)
+
+
 def _ingest(spark: SparkSession, options: Namespace) -> dict:
     """Load the waiting CSV files of one dataset, then archive them."""
-    job = replace(_job(options), mode=options.mode, reader=READERS[options.reader], archive_path=options.archive_path)
+    job = replace(
+        _job(options),
+        mode=options.mode,
+        reader=READERS[options.reader],
+        archive_path=options.archive_path,
+        quarantine_path=options.quarantine_path,
+        max_rejected_share=options.max_rejected_share,
+    )
     report = run_job(spark, job)
     return {**report.counts, "warnings": report.warnings}
 
 
 def _run_all(spark: SparkSession, options: Namespace) -> dict:
     """Load orders, order items and products in turn, stopping at the first failure."""
-    return run_all(spark, lake_jobs(options.lake, reader=READERS[options.reader]), f"{options.lake}/outcomes")
+    jobs = lake_jobs(options.lake, MIXED_MODES if options.mixed_modes else None, reader=READERS[options.reader])
+    return run_all(spark, jobs, f"{options.lake}/outcomes")
 
 
 def _watch(spark: SparkSession, options: Namespace) -> dict:
     """Load the files of a folder as they arrive."""
     job = _job(options)
-    target = replace(job.target(spark), mode=options.mode, rejects_may_fail=False)
+    target = replace(job.target(spark), mode=options.mode)
     arriving = stream_exports(spark, job.source_path, job.dataset, options.max_bytes)
-    writer = load_stream(arriving, target, options.checkpoint)
-    if options.every:
-        writer.trigger(processingTime=options.every).start().awaitTermination()
-    else:
-        drain(writer)
+    _run_stream(load_stream(arriving, target, options.checkpoint), options)
     return {"version": target.table.latest().number}
 
 
+def _on_notice(spark: SparkSession, options: Namespace) -> dict:
+    """Load the files of all three datasets as the object store announces them."""
+    notices = spark.readStream.json(options.notices, NOTICE_SCHEMA)
+    targets = [job.target(spark) for job in lake_jobs(options.lake)]
+    fetch = AnnouncedFiles(spark, options.bucket, options.lake).read
+    ledger = Table(spark, f"{options.lake}/processed/loaded_files")
+    writer = load_on_arrival(notices, TriggerRule(options.bucket), fetch, targets, ledger, options.checkpoint)
+    _run_stream(writer, options)
+    return {"files_loaded": ledger.read().count()}
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> dict:
     """Reload a range of days from files, which stay where they are."""
     job = _job(options)
@@ -89,44 +125,47 @@ def _backfill(spark: SparkSession, options: Namespace) -> dict:
     return {**report.counts, "warnings": report.warnings}
 
 
+def _recover(spark: SparkSession, options: Namespace) -> dict:
+    """Insert a job's stored rejects that become valid once their time is read tolerantly."""
+    return {"rows_inserted": repair.recover_rejects(_job(options).target(spark)).count()}
+
+
 def _adopt(spark: SparkSession, options: Namespace) -> dict:
     """Start a table from the rows of an existing one, in any format that Spark can read."""
-    table = open_table(spark, options.target_path, dataset_named(options.dataset_type))
-    rows = spark.read.format(options.format).load(options.source_path)
+    table, rows = _table(spark, options), spark.read.format(options.format).load(options.source_path)
     return {"version": table.commit(writes.overwrite(table, rows)).number}
 
 
-def _history(spark: SparkSession, options: Namespace) -> None:
+def _history(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show the versions of a table with the counters of each load."""
-    table = open_table(spark, options.target_path, dataset_named(options.dataset_type))
-    table.history().orderBy("version", ascending=False).show(options.rows, truncate=False)
+    return _table(spark, options).history().orderBy("version", ascending=False)
+
+
+def _diff(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show the rows that were removed and added between two versions of a table."""
+    table = _table(spark, options)
+    return changed_rows(table, table.version(options.before), table.version(options.after))
 
 
 def _restore(spark: SparkSession, options: Namespace) -> dict:
     """Make an earlier version of a table current again."""
-    table = open_table(spark, options.target_path, dataset_named(options.dataset_type))
-    return {"version": maintenance.restore(table, options.version).number}
+    return {"version": maintenance.restore(_table(spark, options), options.version).number}
 
 
 def _compact(spark: SparkSession, options: Namespace) -> dict:
     """Rewrite the days of a table that have too many small files."""
-    version = maintenance.compact(open_table(spark, options.target_path, dataset_named(options.dataset_type)))
+    version = maintenance.compact(_table(spark, options))
     return {"version": version.number, **version.counts}
 
 
 def _unused(spark: SparkSession, options: Namespace) -> dict:
     """List the folders that only old versions of a table use."""
-    table = open_table(spark, options.target_path, dataset_named(options.dataset_type))
-    return {"unused": maintenance.unused_folders(table, options.keep_versions)}
+    return {"unused": maintenance.unused_folders(_table(spark, options), options.keep_versions)}
 
 
-def _query(spark: SparkSession, options: Namespace) -> None:
+def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made query over a data folder."""
-    result = all_queries()[options.name](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=False)
+    return all_queries()[options.name](spark, options.data_dir)
 
 
 def _named_rule(text: str) -> tuple[str, str]:
@@ -136,60 +175,89 @@ def _named_rule(text: str) -> tuple[str, str]:
     return name, condition
 
 
-def _parser() -> ArgumentParser:
-    table = ArgumentParser(add_help=False)
-    table.add_argument("--dataset-type", required=True, choices=DATASET_TYPES)
-    table.add_argument("--target-path", required=True, help="the folder of the table")
+def _table_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--dataset-type", required=True, choices=DATASET_TYPES)
+    parser.add_argument("--target-path", required=True, help="the folder of the table")
+
+
+def _job_options(parser: ArgumentParser) -> None:
+    _table_options(parser)
+    parser.add_argument("--job-name", required=True)
+    parser.add_argument("--source-path", required=True, help="a folder, a file or a pattern")
+    parser.add_argument("--rejected-path", required=True, help="the folder of the reject store")
+    parser.add_argument("--check-types", action="store_true", help="reject rows with a value that cannot be converted")
+    parser.add_argument("--check-ranges", action="store_true", help="reject rows with an implausible value")
+    parser.add_argument("--rule", type=_named_rule, action="append", default=[], help="NAME=SQL; reject where it holds")
+    parser.add_argument("--lineage-columns", action="store_true", help="also store each row's bucket and file name")
+
 
-    job = ArgumentParser(add_help=False, parents=[table])
-    job.add_argument("--job-name", required=True)
-    job.add_argument("--source-path", required=True, help="a folder, a file or a pattern")
-    job.add_argument("--rejected-path", required=True, help="the folder of the reject store")
-    job.add_argument("--check-types", action="store_true", help="reject rows with a value that cannot be converted")
-    job.add_argument("--check-ranges", action="store_true", help="reject rows with an implausible value")
-    job.add_argument("--rule", type=_named_rule, action="append", default=[], help="NAME=SQL; reject where it holds")
+def _reader_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--reader", choices=READERS, default="export", help="the kind of CSV file")
 
-    reading = ArgumentParser(add_help=False)
-    reading.add_argument("--reader", choices=READERS, default="export", help="the kind of CSV file")
 
-    showing = ArgumentParser(add_help=False)
-    showing.add_argument("--rows", type=int, default=20, help="how many rows to show")
+def _lake_options(parser: ArgumentParser) -> None:
+    parser.add_argument("lake", help="the folder that holds raw/, processed/ and rejected/")
 
+
+def _stream_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", required=True, help="where the stream remembers what it has read")
+    parser.add_argument("--every", help="an interval such as '5 minutes'; without it, stop when nothing is waiting")
+
+
+def _result_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    parser.add_argument("--output", help="write the whole result here as Parquet instead of showing it")
+
+
+def _parser() -> ArgumentParser:
     parser = ArgumentParser("quayside", description="Load CSV deliveries into validated, versioned tables.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Command, *shared: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, parents=shared, help=command.__doc__, description=command.__doc__)
+    def add(name: str, command: Command, *shared: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
+        for add_options in shared:
+            add_options(added)
         return added
 
-    ingest = add("ingest", _ingest, job, reading)
+    ingest = add("ingest", _ingest, _job_options, _reader_options)
     ingest.add_argument("--mode", type=Mode, choices=Mode, default=Mode.MERGE)
     ingest.add_argument("--archive-path", help="by default the source folder with 'raw' replaced by 'archive'")
+    ingest.add_argument("--quarantine-path", help="hold back files with too many rejects, and keep their rows here")
+    ingest.add_argument("--max-rejected-share", type=Fraction, default=IngestJob.max_rejected_share)
 
-    add("run-all", _run_all, reading).add_argument("lake", help="the folder that holds raw/, processed/ and rejected/")
+    all_three = add("run-all", _run_all, _lake_options, _reader_options)
+    all_three.add_argument("--mixed-modes", action="store_true", help="merge orders, append items, overwrite products")
 
-    watch = add("watch", _watch, job)
+    watch = add("watch", _watch, _job_options, _stream_options)
     watch.add_argument("--mode", type=Mode, choices=Mode, default=Mode.MERGE_LATEST)
-    watch.add_argument("--checkpoint", required=True, help="where the stream remembers what it has read")
-    watch.add_argument("--every", help="an interval such as '5 minutes'; without it, stop when nothing is waiting")
     watch.add_argument("--max-bytes", type=int, help="the most input to take per increment")
 
-    backfill = add("backfill", _backfill, job, reading)
+    on_notice = add("on-notice", _on_notice, _lake_options, _stream_options)
+    on_notice.add_argument("--notices", required=True, help="the folder in which notices arrive as JSON lines")
+    on_notice.add_argument("--bucket", required=True, help="the name under which the notices know the lake")
+
+    backfill = add("backfill", _backfill, _job_options, _reader_options)
     backfill.add_argument("first_day", type=date.fromisoformat)
     backfill.add_argument("last_day", type=date.fromisoformat)
 
-    adopt = add("adopt", _adopt, table)
+    add("recover", _recover, _job_options)
+
+    adopt = add("adopt", _adopt, _table_options)
     adopt.add_argument("--source-path", required=True)
     adopt.add_argument("--format", default="parquet")
 
-    add("history", _history, table, showing)
-    add("restore", _restore, table).add_argument("version", type=int)
-    add("compact", _compact, table)
-    add("unused", _unused, table).add_argument("--keep-versions", type=int, required=True)
+    add("history", _history, _table_options, _result_options)
+
+    diff = add("diff", _diff, _table_options, _result_options)
+    diff.add_argument("before", type=int)
+    diff.add_argument("after", type=int)
+
+    add("restore", _restore, _table_options).add_argument("version", type=int)
+    add("compact", _compact, _table_options)
+    add("unused", _unused, _table_options).add_argument("--keep-versions", type=int, required=True)
 
-    query = add("query", _query, showing)
+    query = add("query", _query, _result_options)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     query.add_argument("data_dir", help="a folder of stored deliveries and tables")
-    query.add_argument("--output", help="write the result here as Parquet instead of showing it")
     return parser

@@ -87,6 +87,11 @@ class Dataset:
         """The columns that depend on the deliveries alone, in table order."""
         return [*(column.name for column in self.columns), SOURCE_FILE, *(column.name for column in self.added_columns)]
 
+    @property
+    def key_field(self) -> str:
+        """The delivered field that the key is made from."""
+        return next(column.field for column in self.all_columns if column.name == self.key)
+
     @property
     def table_name(self) -> str:
         """The name under which analysts find the table."""

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.datasets import BATCH, ORDERS, PRODUCTS, SOURCE_FILE
+from quayside.datasets import BATCH, INGESTED_AT, ORDERS, PRODUCTS, SOURCE_FILE
 from quayside.functions.aggregates import names_where
-from quayside.operators.dedup import keep_first
+from quayside.operators.dedup import COPIES, keep_first, with_all_copies
 from quayside.operators.joins import union_all
 from quayside.operators.validation import valid_rows
 from quayside.plans.batches import last_batch_number
@@ -16,6 +16,32 @@ _PRODUCT_VALUES = [name for name in PRODUCTS.column_names if name != PRODUCTS.ke
 _CATALOGUE_FEED = "catalogue"
 
 
+def signed_rows(table: Table, before: Version, after: Version) -> DataFrame:
+    """The rows of the folders that came between two versions, with ``sign`` 1, and of those that went, with -1.
+
+    Folders that the versions share are not read. A row that was merely copied along appears with both signs and cancels
+    out of any sum.
+    """
+    came, went = set(after.folders) - set(before.folders), set(before.folders) - set(after.folders)
+    schema = writes.widened(before.schema, after.schema)
+    return union_all(
+        table.scan(folders, schema).select(*schema.names, F.lit(sign).alias("sign"))
+        for folders, sign in ((came, 1), (went, -1))
+    )
+
+
+def changed_rows(table: Table, before: Version, after: Version) -> DataFrame:
+    """The rows that are ``removed`` and ``added`` in going from one version to another, which may be an earlier one.
+
+    An update is one of each. A row that differs only in its time of loading has not changed.
+    """
+    rows = signed_rows(table, before, after)
+    columns = [name for name in rows.columns if name not in ("sign", INGESTED_AT)]
+    net = rows.groupBy(*columns).agg(F.sum("sign").alias("sign")).filter("sign != 0")
+    change = F.when(F.col("sign") > 0, "added").otherwise("removed")
+    return with_all_copies(net.select(change.alias("change"), *columns, F.abs("sign").alias(COPIES)))
+
+
 def _differing(names: list[str]) -> Column:
     return names_where({name: ~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in names}, ",")
 

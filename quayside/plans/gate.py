@@ -1,5 +1,6 @@
 """A quality gate that keeps a whole file out of the table when too many of its rows are rejected."""
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -8,39 +9,42 @@ from pyspark.sql import functions as F
 from quayside.datasets import SOURCE_FILE
 from quayside.operators.joins import skew_join
 from quayside.operators.validation import check, is_valid
-from quayside.plans.load import Target, load
+from quayside.plans.load import LoadReport, Target, load
 from quayside.sinks.rejects import RejectStore
 from quayside.sinks.table import LoadId
 from quayside.storage.scratch import materialize
 
-MAX_REJECTED_SHARE = Fraction(1, 5)
+HELD_RULE = "held:source_file"
 
 
-def file_counts(deliveries: DataFrame, target: Target) -> DataFrame:
-    """Per ``source_file``, the ``rows_read`` and the ``rows_rejected`` by the target's rules."""
-    return (
-        check(deliveries, target.dataset, target.rules)
-        .groupBy(F.col(SOURCE_FILE).alias("source_file"))
-        .agg(F.count("*").alias("rows_read"), F.count_if(~is_valid()).alias("rows_rejected"))
-    )
+@dataclass(frozen=True)
+class FileGate:
+    """Holds back the files in which more than ``max_share`` of the rows are rejected.
 
-
-def load_sound_files(
-    deliveries: DataFrame,
-    target: Target,
-    quarantine: RejectStore,
-    max_share: Fraction = MAX_REJECTED_SHARE,
-    load_id: LoadId | None = None,
-) -> DataFrame:
-    """Load the files in which at most ``max_share`` of the rows are rejected, and quarantine all rows of the others.
-
-    Returns the ``file_counts`` with the verdict ``held``, which is reached before anything is published.
+    All rows of such a file, valid or not, go to ``quarantine``, from where they can be loaded after inspection.
     """
-    held = F.col("rows_rejected") * max_share.denominator > F.col("rows_read") * max_share.numerator
-    verdicts = materialize(file_counts(deliveries, target).withColumn("held", held))
-    held_files = verdicts.filter("held").select("source_file")
-    held_rows = skew_join(deliveries, held_files, "source_file", "left_semi")
-    flagged = check(held_rows, target.dataset, {**target.rules, "held:source_file": F.lit(True)})
-    quarantine.add(flagged, load_id)
-    load(skew_join(deliveries, held_files, "source_file", "left_anti"), target, load_id)
-    return verdicts
+
+    quarantine: RejectStore
+    max_share: Fraction = Fraction(1, 5)
+
+    def judge(self, deliveries: DataFrame, target: Target) -> DataFrame:
+        """Per ``source_file``: its ``rows_read``, its ``rows_rejected`` and whether it is ``held``."""
+        held = F.col("rows_rejected") * self.max_share.denominator > F.col("rows_read") * self.max_share.numerator
+        return materialize(
+            check(deliveries, target.dataset, target.rules)
+            .groupBy(F.col(SOURCE_FILE).alias("source_file"))
+            .agg(F.count("*").alias("rows_read"), F.count_if(~is_valid()).alias("rows_rejected"))
+            .withColumn("held", held)
+        )
+
+    def load(
+        self, deliveries: DataFrame, target: Target, load_id: LoadId | None = None, verdicts: DataFrame | None = None
+    ) -> LoadReport:
+        """Quarantine the held files, then load the others. ``verdicts`` are those of ``judge``, if it was called."""
+        verdicts = self.judge(deliveries, target) if verdicts is None else verdicts
+        held_files = verdicts.filter("held").select("source_file")
+        if held_files.isEmpty():
+            return load(deliveries, target, load_id)
+        held, sound = (skew_join(deliveries, held_files, "source_file", how) for how in ("left_semi", "left_anti"))
+        self.quarantine.add(check(held, target.dataset, {**target.rules, HELD_RULE: F.lit(True)}), load_id)
+        return load(sound, target, load_id)

@@ -4,13 +4,16 @@ import hashlib
 import logging
 import uuid
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
+from fractions import Fraction
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside.datasets import Dataset, dataset_named
 from quayside.operators.validation import Rules
+from quayside.plans.gate import FileGate
+from quayside.plans.lineage import with_lineage_columns
 from quayside.plans.load import LoadReport, Mode, Target, load, tolerated
 from quayside.sinks.archive import archive_files, default_archive
 from quayside.sinks.rejects import RejectStore
@@ -22,6 +25,9 @@ from quayside.storage.log import RecordLog
 
 logger = logging.getLogger(__name__)
 
+Loader = Callable[[DataFrame, Target, LoadId], LoadReport]
+"""``load`` itself, or something that screens the deliveries first, such as ``FileGate.load``."""
+
 _MANDATORY_PARAMETERS = ("job_name", "dataset_type", "source_path", "target_path", "rejected_path")
 
 
@@ -33,6 +39,9 @@ class IngestJob:
         source_path: a folder, a file, or a pattern such as ``.../raw/orders/*.csv``.
         archive_path: where loaded files go. By default ``raw`` in the source path becomes ``archive``; without such a
             level the files stay where they are and are remembered as loaded.
+        rules: checks beyond the mandatory ones.
+        lineage_columns: whether rows also get their path, bucket, file name and time of loading as plain columns.
+        quarantine_path: if given, a file with over ``max_rejected_share`` of its rows rejected goes here as a whole.
     """
 
     job_name: str
@@ -44,6 +53,9 @@ class IngestJob:
     mode: Mode = Mode.MERGE
     reader: Reader = read_exports
     rules: Rules = field(default_factory=dict)
+    lineage_columns: bool = False
+    quarantine_path: str | None = None
+    max_rejected_share: Fraction = FileGate.max_share
 
     def __post_init__(self) -> None:
         if missing := [name for name in _MANDATORY_PARAMETERS if not getattr(self, name)]:
@@ -60,8 +72,15 @@ class IngestJob:
         """The job's table and reject store."""
         dataset = self.dataset
         table, rejects = open_table(spark, self.target_path, dataset), RejectStore(spark, self.rejected_path, dataset)
-        # Lost rejects can be rebuilt from the archive, so they are no reason to hold up the table.
-        return Target(dataset, table, rejects, Mode(self.mode), self.rules, rejects_may_fail=True)
+        refine = with_lineage_columns if self.lineage_columns else None
+        return Target(dataset, table, rejects, Mode(self.mode), self.rules, refine)
+
+    def loader(self, spark: SparkSession) -> Loader:
+        """How the job's deliveries reach its target."""
+        if not self.quarantine_path:
+            return load
+        _refuse_inside(spark, self.source_path, self.quarantine_path)
+        return FileGate(RejectStore(spark, self.quarantine_path, self.dataset), self.max_rejected_share).load
 
 
 @dataclass(frozen=True)
@@ -80,11 +99,17 @@ def open_table(spark: SparkSession, path: str, dataset: Dataset) -> Table:
 def run_job(spark: SparkSession, job: IngestJob) -> RunReport:
     """Run the ingestion job."""
     logger.info("%s: loading %s from %s", job.job_name, job.dataset_type, job.source_path)
-    return ingest(job.source_path, job.target(spark), job.reader, job.archive_path)
+    # Lost rejects can be rebuilt from the archive, so they are no reason to hold up the table.
+    target = replace(job.target(spark), rejects_may_fail=True)
+    return ingest(job.source_path, target, job.reader, job.archive_path, job.loader(spark))
 
 
 def ingest(
-    source_path: str, target: Target, reader: Reader = read_exports, archive_path: str | None = None
+    source_path: str,
+    target: Target,
+    reader: Reader = read_exports,
+    archive_path: str | None = None,
+    loader: Loader = load,
 ) -> RunReport:
     """Load the files at ``source_path`` as one batch and archive them once the table is committed.
 
@@ -92,14 +117,12 @@ def ingest(
     is finished first, with the files that it had.
     """
     spark, report = target.table.spark, RunReport()
-    source, landing = files.fixed_prefix(files.qualified(spark, source_path)), files.base_folder(spark, source_path)
+    landing = files.base_folder(spark, source_path)
     archive = files.qualified(spark, archive_path) if archive_path else default_archive(landing)
-    for output in (target.table.path, target.rejects and target.rejects.path, archive):
-        if output and f"{output}/".startswith(f"{source}/"):
-            raise ValueError(f"{output} must lie outside the source {source}")
+    _refuse_inside(spark, source_path, target.table.path, target.rejects and target.rejects.path, archive)
 
     for load_id, paths in _assign_loads(target.table, source_path).items():
-        loaded = _load_files(paths, reader, target, load_id)
+        loaded = _load_files(paths, reader, loader, target, load_id)
         report.counts.update(loaded.counts)
         report.warnings.extend(loaded.warnings)
         if loaded.version is None:
@@ -112,13 +135,21 @@ def ingest(
     return report
 
 
-def _load_files(paths: Sequence[str], reader: Reader, target: Target, load_id: LoadId) -> LoadReport:
+def _refuse_inside(spark: SparkSession, source_path: str, *outputs: str | None) -> None:
+    """An output under the source would be taken for a delivery, or start the next run."""
+    source = files.fixed_prefix(files.qualified(spark, source_path))
+    for output in filter(None, outputs):
+        if f"{files.qualified(spark, output)}/".startswith(f"{source}/"):
+            raise ValueError(f"{output} must lie outside the source {source}")
+
+
+def _load_files(paths: Sequence[str], reader: Reader, loader: Loader, target: Target, load_id: LoadId) -> LoadReport:
     table = target.table
     if table.latest().holds(load_id):
         return LoadReport(None)
     try:
         deliveries = reader(table.spark, [files.literal(path) for path in paths], target.dataset, load_id.number)
-        return load(deliveries, target, load_id)
+        return loader(deliveries, target, load_id)
     except Exception:
         # An overlapping run may have finished the same load and archived its files while they were being read here.
         if table.latest().holds(load_id):

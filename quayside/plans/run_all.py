@@ -1,7 +1,7 @@
 """The full run: orders, order items and products in turn, stopping at the first failure."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from typing import Any
 
@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from quayside.datasets import SHOP_NAMES
 from quayside.plans.ingest import IngestJob, run_job
-from quayside.plans.load import summary_of
+from quayside.plans.load import Mode, summary_of
 from quayside.storage.log import Record, RecordLog
 
 logger = logging.getLogger(__name__)
 
 COUNTERS = ("rows_read", "rows_rejected", "rows_valid", "rows_kept", "duplicates_removed")
 
+# For a shop that never corrects items and always sends its whole catalogue. Only the orders' table is read back.
+MIXED_MODES = {"orders": Mode.MERGE, "order_items": Mode.APPEND, "products": Mode.OVERWRITE}
+
 _OUTCOME_SCHEMA = (
-    "steps array<struct<step: int, job_name: string, dataset: string, status: string, "
+    "steps array<struct<step: int, job_name: string, dataset: string, mode: string, status: string, "
     "counts: map<string, bigint>, warnings: array<string>, error: string>>, finished_at timestamp"
 )
 
@@ -34,9 +37,9 @@ def lake_job(lake: str, dataset_type: str, **options: Any) -> IngestJob:
     return IngestJob(dataset_type=dataset_type, **{**parameters, **options})
 
 
-def lake_jobs(lake: str, **options: Any) -> list[IngestJob]:
-    """The ``lake_job`` of each of the shop's datasets."""
-    return [lake_job(lake, name, **options) for name in SHOP_NAMES]
+def lake_jobs(lake: str, modes: Mapping[str, Mode] | None = None, **options: Any) -> list[IngestJob]:
+    """The ``lake_job`` of each of the shop's datasets. Those that ``modes`` does not name are merged."""
+    return [lake_job(lake, name, mode=(modes or {}).get(name, Mode.MERGE), **options) for name in SHOP_NAMES]
 
 
 def run_all(spark: SparkSession, jobs: Sequence[IngestJob], outcomes_path: str) -> Record:
@@ -47,18 +50,11 @@ def run_all(spark: SparkSession, jobs: Sequence[IngestJob], outcomes_path: str)
     """
     steps, failed_dataset = [], None
     for number, job in enumerate(jobs, start=1):
-        step = {"step": number, "job_name": job.job_name, "dataset": job.dataset_type, "status": "not_run"}
+        step = {"step": number, "job_name": job.job_name, "dataset": job.dataset_type, "mode": job.mode}
+        step |= {"status": "not_run"} if failed_dataset else _attempt(spark, job)
         steps.append(step)
-        if failed_dataset:
-            continue
-        try:
-            report = run_job(spark, job)
-        except Exception as error:
-            logger.exception("loading %s failed", job.dataset_type)
+        if step["status"] == "failed":
             failed_dataset = job.dataset_type
-            step.update(status="failed", error=summary_of(error))
-        else:
-            step.update(status="succeeded", counts=report.counts, warnings=report.warnings)
     outcome = {
         "status": "failed" if failed_dataset else "succeeded",
         "failed_dataset": failed_dataset,
@@ -68,10 +64,18 @@ def run_all(spark: SparkSession, jobs: Sequence[IngestJob], outcomes_path: str)
     return {"attempt": RecordLog(spark, outcomes_path).append(outcome), **outcome}
 
 
+def _attempt(spark: SparkSession, job: IngestJob) -> Record:
+    try:
+        report = run_job(spark, job)
+    except Exception as error:
+        logger.exception("loading %s failed", job.dataset_type)
+        return {"status": "failed", "error": summary_of(error)}
+    return {"status": "succeeded", "counts": report.counts, "warnings": report.warnings}
+
+
 def recorded_steps(spark: SparkSession, outcomes_path: str) -> DataFrame:
     """One row per recorded attempt and dataset, with its status, counters, warnings and error."""
     steps = RecordLog(spark, outcomes_path).read(_OUTCOME_SCHEMA).select("number", "finished_at", F.inline("steps"))
     counters = [F.coalesce(F.try_element_at("counts", F.lit(name)), F.lit(0)).alias(name) for name in COUNTERS]
-    return steps.select(
-        F.col("number").alias("attempt"), "step", "dataset", "status", *counters, "warnings", "error", "finished_at"
-    )
+    attempt = F.col("number").alias("attempt")
+    return steps.select(attempt, "step", "dataset", "mode", "status", *counters, "warnings", "error", "finished_at")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.aggregates import count_sum, money_sum
 from quayside.operators.joins import union_all
+from quayside.plans.changes import signed_rows
 from quayside.sinks import writes
 from quayside.sinks.table import Change, LoadId, Plan, Table, Version
 
@@ -29,17 +30,6 @@ def follow(source: Table, follower: Table, catch_up: Callable[[Version, Version]
     return follower.commit(plan, LoadId(_SOURCE_FEED, latest.number))
 
 
-def changes_between(table: Table, before: Version, after: Version) -> DataFrame:
-    """The rows of the folders that came, with ``sign`` 1, and of those that went, with ``sign`` -1.
-
-    A row that was merely copied along appears with both signs and cancels out of any sum.
-    """
-    came, went = set(after.folders) - set(before.folders), set(before.folders) - set(after.folders)
-    return union_all(
-        table.scan(folders, after.schema).withColumn("sign", F.lit(sign)) for folders, sign in ((came, 1), (went, -1))
-    )
-
-
 @dataclass(frozen=True)
 class Summary:
     """Totals of the table ``source``, kept in the table ``totals``.
@@ -71,7 +61,7 @@ class Summary:
         """Add each changed row to its group's totals and to their changes, and the earlier totals to the totals."""
         signed = {self.count: F.col("sign"), **{name: F.col("sign") * F.col(of) for name, of in self.amounts.items()}}
         movements = {f"{name}{suffix}": value for suffix in ("", "_change") for name, value in signed.items()}
-        changes = changes_between(self.source, before, after).select(
+        changes = signed_rows(self.source, before, after).select(
             *[value.alias(name) for name, value in {**self.groups, **movements}.items()]
         )
         count, count_change = counts = (self.count, f"{self.count}_change")

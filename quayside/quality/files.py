@@ -12,14 +12,24 @@ from quayside.functions.paths import dataset_of
 from quayside.operators import records
 from quayside.operators.joins import skew_join
 from quayside.operators.sequences import with_running_totals
+from quayside.operators.validation import typed_columns
 
 # The types that inference tries, narrowest first. Each has a bit in the masks below.
 INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp", "boolean")
 
+# For each declared type, the inferred types whose text its conversion is made for. Flags are delivered as numbers.
+_READABLE_AS = {
+    "int": ["int"],
+    "decimal": ["int", "bigint", "double"],
+    "boolean": ["int", "double"],
+    "timestamp": ["timestamp"],
+}
 
-def _lines_with_dataset(lines: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+
+def _with_dataset(rows: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """The rows whose ``source_file`` is a delivery of one of the datasets, with the name of that ``dataset``."""
     dataset = dataset_of(F.col("source_file"), [dataset.name for dataset in datasets])
-    return lines.withColumn("dataset", dataset).filter(F.isnotnull("dataset"))
+    return rows.withColumn("dataset", dataset).filter(F.isnotnull("dataset"))
 
 
 def _expected_header(datasets: Sequence[Dataset]) -> Column:
@@ -28,7 +38,7 @@ def _expected_header(datasets: Sequence[Dataset]) -> Column:
 
 def malformed_lines(lines: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """The data lines that do not fit their dataset's declared layout, each with the first ``problem`` that applies."""
-    lines = _lines_with_dataset(lines, datasets)
+    lines = _with_dataset(lines, datasets)
     field_count, declared = F.array_size("fields"), F.size(_expected_header(datasets))
     problem = (
         F.when(F.col("line_text") == F.col("header_text"), "repeated_header")
@@ -47,7 +57,7 @@ def malformed_lines(lines: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
 def header_drift(lines: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     """Per file, whether its header is the ``same`` as the declared one, ``reordered`` or ``changed``, and how."""
     bare = F.replace(csv_text.without_byte_order_mark(F.col("header_text")), F.lit(csv_text.QUOTE))
-    files = _lines_with_dataset(records.headers(lines), datasets).withColumns(
+    files = _with_dataset(records.headers(lines), datasets).withColumns(
         {"found": F.transform(F.split(bare, ","), csv_text.header_name), "expected": _expected_header(datasets)}
     )
     status = (
@@ -113,6 +123,26 @@ def inferred_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
+def type_drift(lines: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """The columns of files whose inferred type does not suit the type that their dataset declares at that position."""
+    typed = [dataset for dataset in datasets if typed_columns(dataset)]
+    declared = [
+        F.when(
+            (F.col("dataset") == dataset.name) & (F.col("column_no") == dataset.fields.index(column.field) + 1),
+            F.struct(F.lit(column.kind).alias("type"), F.lit(_READABLE_AS[column.kind]).alias("readable")),
+        )
+        for dataset in typed
+        for column in typed_columns(dataset)
+    ]
+    return (
+        _with_dataset(inferred_schemas(_with_dataset(lines, typed)), typed)
+        .withColumn("declared", F.coalesce(*declared))
+        .filter("value_count > 0 AND NOT array_contains(declared.readable, inferred_type)")
+        .withColumn("declared_type", F.col("declared.type"))
+        .select("source_file", "dataset", "column_no", "column_name", "declared_type", "inferred_type", "value_count")
+    )
+
+
 def resent_files(lines: DataFrame) -> DataFrame:
     """Per file, the first path among the files with the same sequence of lines, and how many those are.
 

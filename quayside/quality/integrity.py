@@ -1,11 +1,35 @@
-"""Whether the published tables agree with one another. Loading checks each dataset only on its own."""
+"""Whether the published tables are sound and agree with one another. A load checks only the rows that it brings."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.datasets import Dataset
 from quayside.functions.aggregates import count_sum
+from quayside.functions.calendar import utc_day
 from quayside.operators.joins import skew_join
 from quayside.operators.sequences import with_previous
+from quayside.operators.validation import mandatory_rules
+
+
+def table_audit(stored: DataFrame, dataset: Dataset) -> DataFrame:
+    """Per check, the stored rows that break what merges and readers of the table rely on.
+
+    Besides the mandatory rules: a ``padded`` key is missed by its corrections, a ``repeated`` one doubles rows in
+    joins, and a ``misfiled`` row lies under another day than that of its time, where a filter on the day misses it.
+    """
+    key = dataset.key
+    rules = {**mandatory_rules(dataset), f"padded:{key}": F.col(key) != F.trim(key)}
+    if day := dataset.event_time and dataset.partition_by:
+        rules[f"misfiled:{day}"] = ~F.col(day).eqNullSafe(utc_day(F.col(dataset.event_time)))
+    per_key = {name: F.count_if(fails) for name, fails in rules.items()}
+    per_key[f"repeated:{key}"] = F.greatest(F.count(key) - 1, F.lit(0))
+    return (
+        stored.groupBy(key)
+        .agg(F.count("*").alias("rows_checked"), *[count.alias(name) for name, count in per_key.items()])
+        .agg(*[count_sum(name).alias(name) for name in ("rows_checked", *per_key)])
+        .unpivot("rows_checked", list(per_key), "check_name", "rows_failed")
+        .select(F.lit(dataset.name).alias("dataset"), "check_name", "rows_checked", "rows_failed")
+    )
 
 
 def orphan_items(items: DataFrame, orders: DataFrame, products: DataFrame, rejected_orders: DataFrame) -> DataFrame:

@@ -55,10 +55,9 @@ def reject_reasons(deliveries: DataFrame, dataset: Dataset, stored: DataFrame |
 def key_conflicts(deliveries: DataFrame, dataset: Dataset) -> DataFrame:
     """Per batch and key with several valid rows, how many versions those hold and in which columns they differ."""
     compared = [name for name in dataset.column_names if name != dataset.key]
-    key_field = next(column.field for column in dataset.columns if column.name == dataset.key)
     # Most keys come once. Finding the others on two columns spares shuffling whole rows for them.
-    repeated = deliveries.groupBy(BATCH, key_field).count().filter("count > 1")
-    repeated = repeated.withColumnRenamed(key_field, dataset.key)
+    repeated = deliveries.groupBy(BATCH, dataset.key_field).count().filter("count > 1")
+    repeated = repeated.withColumnRenamed(dataset.key_field, dataset.key)
     rows = skew_join(valid_rows(deliveries, dataset), repeated, [BATCH, dataset.key], "left_semi")
     variants = rows.groupBy(BATCH, dataset.key, *compared, SOURCE_FILE).count()
     differs = {name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1) for name in compared}

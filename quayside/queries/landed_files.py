@@ -83,6 +83,11 @@ def detect_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.header_drift(_lines(spark, data_dir), SHOP_DATASETS)
 
 
+def detect_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each file's inferred types against the declared ones, to see where a load would lose or reject values."""
+    return files.type_drift(_lines(spark, data_dir), SHOP_DATASETS)
+
+
 def find_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files that were delivered again under another name, which an append would load twice."""
     return files.resent_files(_lines(spark, data_dir))

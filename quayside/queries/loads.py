@@ -1,5 +1,7 @@
 """First loads, merges, appends and refreshes, each from delivered files to the published table."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from quayside.functions.aggregates import money_sum
 from quayside.plans.batches import append_batches, newest_batch
 from quayside.plans.lineage import with_lineage_columns
 from quayside.plans.load import Mode, load
-from quayside.plans.run_all import COUNTERS, recorded_steps, run_all
+from quayside.plans.run_all import COUNTERS, MIXED_MODES, lake_jobs, recorded_steps, run_all
 from quayside.queries.sandbox import Sandbox
+from quayside.sources.deliveries import read_relayed
 from quayside.storage.log import RecordLog
 
 _RUN_HISTORY_SCHEMA = (
@@ -32,6 +35,14 @@ def _merge(spark: SparkSession, data_dir: str, dataset_type: str) -> DataFrame:
     return lake.published(dataset_type)
 
 
+def _full_run(spark: SparkSession, data_dir: str, modes: Mapping[str, Mode] | None = None) -> DataFrame:
+    lake = Sandbox(spark, data_dir)
+    lake.seed_and_deliver(*SHOP_NAMES)
+    outcomes = f"{lake.root}/outcomes"
+    run_all(spark, lake_jobs(lake.root, modes, reader=read_relayed), outcomes)
+    return recorded_steps(spark, outcomes).join(lake.table_sizes(), "dataset")
+
+
 def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all order deliveries into a new table, partitioned by day and registered as ``ordersdb.orders``."""
     return _first_load(spark, data_dir, "orders")
@@ -110,9 +121,10 @@ def successive_order_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge orders, items and products in turn with the one ingestion job, and report each step's counters."""
-    lake = Sandbox(spark, data_dir)
-    lake.seed_and_deliver(*SHOP_NAMES)
-    outcomes = f"{lake.root}/outcomes"
-    run_all(spark, [lake.job(name) for name in SHOP_NAMES], outcomes)
-    steps = recorded_steps(spark, outcomes).join(lake.table_sizes(), "dataset")
-    return steps.select("step", "dataset", "status", *COUNTERS, "table_rows")
+    return _full_run(spark, data_dir).select("step", "dataset", "status", *COUNTERS, "table_rows")
+
+
+def run_all_mixed_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full run with a write mode per dataset: orders are merged, items appended and products overwritten."""
+    steps = _full_run(spark, data_dir, MIXED_MODES)
+    return steps.select("step", "dataset", "mode", "rows_read", "rows_rejected", "rows_kept", "table_rows")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from quayside.datasets import BATCH, ORDER_ITEMS, ORDERS, SHOP_NAMES, Dataset
 from quayside.operators.joins import add_up, union_all
-from quayside.plans.gate import load_sound_files
+from quayside.plans.changes import changed_rows
+from quayside.plans.gate import FileGate
 from quayside.plans.ingest import ingest
 from quayside.plans.lineage import rows_by_file
 from quayside.plans.load import Mode, load
@@ -119,6 +120,15 @@ def restore_orders_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(ORDERS.table_name).select(*ORDERS.published_names)
 
 
+def preview_orders_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a merge, list the rows that rolling it back would remove and add, from the table's own history."""
+    lake = Sandbox(spark, data_dir)
+    table = lake.seed("orders")
+    before_merge = table.latest()
+    load(lake.raw("orders"), lake.target("orders"))
+    return changed_rows(table, table.latest(), before_merge)
+
+
 def backfill_order_dates(
     spark: SparkSession, data_dir: str, first_day: date = BACKFILL_FIRST_DAY, last_day: date = BACKFILL_LAST_DAY
 ) -> DataFrame:
@@ -143,9 +153,10 @@ def hold_back_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Sandbox(spark, data_dir)
 
     def gated_load(dataset: Dataset) -> DataFrame:
-        target = lake.target(dataset.name)
-        quarantine = RejectStore(spark, f"{lake.root}/quarantine/{dataset.name}", dataset)
-        verdicts = load_sound_files(lake.raw(dataset.name), target, quarantine)
+        deliveries, target = lake.raw(dataset.name), lake.target(dataset.name)
+        gate = FileGate(RejectStore(spark, f"{lake.root}/quarantine/{dataset.name}", dataset))
+        verdicts = gate.judge(deliveries, target)
+        gate.load(deliveries, target, verdicts=verdicts)
         stored = rows_by_file(target.table.read(), "rows_stored")
         report = verdicts.join(stored, "source_file", "left").fillna({"rows_stored": 0})
         return report.select(F.lit(dataset.name).alias("dataset"), "*")

@@ -1,22 +1,2 @@
 -- The first type that fits all values under each header field.
-WITH header_fields AS (
-    SELECT source_file, generate_subscripts(fields, 1)::INT AS column_no, unnest(fields) AS column_name
-    FROM header_lines
-),
-cells AS (SELECT source_file, generate_subscripts(fields, 1)::INT AS column_no, unnest(fields) AS v FROM data_lines)
-SELECT source_file, column_no, column_name,
-    CASE WHEN count(v) = 0 THEN 'string'
-        WHEN bool_and(regexp_full_match(v, '[+-]?[0-9]+') AND try_cast(v AS INT) IS NOT NULL) THEN 'int'
-        WHEN bool_and(regexp_full_match(v, '[+-]?[0-9]+') AND try_cast(v AS BIGINT) IS NOT NULL) THEN 'bigint'
-        WHEN bool_and(regexp_full_match(v, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')) THEN 'double'
-        WHEN bool_and(regexp_full_match(v, '\d{4}-\d\d-\d\d') AND try_cast(v AS DATE) IS NOT NULL) THEN 'date'
-        WHEN bool_and(
-            regexp_full_match(v, '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
-            AND try_cast(v AS TIMESTAMP) IS NOT NULL
-        ) THEN 'timestamp'
-        WHEN bool_and(lower(v) IN ('true', 'false')) THEN 'boolean'
-        ELSE 'string'
-    END AS inferred_type,
-    count(v) AS value_count
-FROM header_fields LEFT JOIN (FROM cells WHERE v IS NOT NULL) USING (source_file, column_no)
-GROUP BY source_file, column_no, column_name
+SELECT source_file, column_no, column_name, inferred_type, value_count FROM inferred_columns

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.analytics.sales import DEPARTMENT_SALES_SQL
-from quayside.datasets import BATCH, INGESTED_AT, ORDERS, PRODUCTS, SHOP_NAMES, SOURCE_FILE
+from quayside.datasets import BATCH, INGESTED_AT, ORDERS, PRODUCTS, SHOP_DATASETS, SHOP_NAMES, SOURCE_FILE
 from quayside.operators.dedup import kept_rows
 from quayside.operators.joins import union_all
 from quayside.plans import changes, maintenance
@@ -18,7 +18,7 @@ from quayside.quality import integrity
 from quayside.queries.sandbox import Sandbox
 from quayside.session import together
 from quayside.sinks.writes import publish
-from quayside.sources.tables import read_tables
+from quayside.sources.tables import read_table, read_tables
 
 REPORT_FIRST_DAY, REPORT_LAST_DAY = date(2024, 2, 1), date(2024, 2, 29)
 
@@ -50,6 +50,13 @@ def orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphan_items(items.table.read(), orders.table.read(), products.table.read(), orders.rejects.read())
 
 
+def audit_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the published rows with a missing, padded or repeated key, or that lie under the wrong day."""
+    return union_all(
+        integrity.table_audit(read_table(spark, data_dir, f"lake_{dataset.name}"), dataset) for dataset in SHOP_DATASETS
+    )
+
+
 def order_item_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find published orders with no items, an incomplete cart, or items that disagree about buyer or time."""
     return integrity.order_mismatches(*read_tables(spark, data_dir, "lake_orders", "lake_order_items"))

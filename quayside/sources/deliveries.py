@@ -1,11 +1,12 @@
-"""Readers that turn CSV files into deliveries. Fields bind by position; header names are not consulted."""
+"""Readers that turn CSV files into deliveries. Fields bind by position unless a reader says otherwise."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import BATCH, Dataset
+from quayside.functions.calendar import period_number
 from quayside.operators import records
 from quayside.sources.lines import read_lines, scanned_path
 
@@ -25,11 +26,16 @@ CSV_DIALECT = {
 LOSSLESS_CSV = {**CSV_DIALECT, "lineSep": "\n", "multiLine": True}
 
 
-def _with_lineage(rows: DataFrame, batch_no: int) -> DataFrame:
+def _with_lineage(rows: DataFrame, batch_no: Column | int) -> DataFrame:
     return rows.withColumns({"source_file": scanned_path(), BATCH: F.lit(batch_no)})
 
 
-def read_exports(spark: SparkSession, paths: Sequence[str], dataset: Dataset, batch_no: int) -> DataFrame:
+def minute_written() -> Column:
+    """The batch of a file that arrives on its own: the minute in which it was written, counted from the epoch."""
+    return period_number(F.col("_metadata.file_modification_time"), 60).cast("int")
+
+
+def read_exports(spark: SparkSession, paths: Sequence[str], dataset: Dataset, batch_no: Column | int) -> DataFrame:
     """Files with one row per line. Spark splits large ones, and reads doubtful quoting as best it can."""
     return _with_lineage(spark.read.csv(list(paths), dataset.file_schema, **CSV_DIALECT), batch_no)
 
@@ -44,28 +50,35 @@ def read_strict_exports(spark: SparkSession, paths: Sequence[str], dataset: Data
     return as_deliveries(records.data_lines(read_lines(spark, paths)), dataset, batch_no)
 
 
+def read_exports_by_header(spark: SparkSession, paths: Sequence[str], dataset: Dataset, batch_no: int) -> DataFrame:
+    """Files whose columns may be added, dropped or reordered. Lines under a header without the key count as broken."""
+    lines, names = read_lines(spark, paths), dict(zip(dataset.fields, dataset.header, strict=True))
+    parsed = records.data_lines(lines, records.header_layouts(lines, names))
+    fields = F.when(F.col("position")[dataset.key_field].isNotNull(), F.col("fields"))
+    return as_deliveries(parsed.withColumn("fields", fields), dataset, batch_no, records.by_header(names))
+
+
 def read_relayed(spark: SparkSession, paths: Sequence[str], dataset: Dataset, batch_no: int) -> DataFrame:
     """Files from a relay that repacks exports, ending each row with its original file and its batch."""
     rows = spark.read.csv(list(paths), dataset.delivery_schema, **LOSSLESS_CSV)
     return rows.fillna({"source_file": "", BATCH: batch_no})
 
 
-def as_deliveries(parsed: DataFrame, dataset: Dataset, batch_no: int) -> DataFrame:
-    """Bind parsed lines to the dataset's fields.
+def as_deliveries(parsed: DataFrame, dataset: Dataset, batch_no: int, fields: Sequence[Column] = ()) -> DataFrame:
+    """Bind parsed lines to the dataset's fields, by position unless ``fields`` are given.
 
     A broken line has no key and will be rejected. Its text goes into the last field, so that the reject keeps it.
     """
-    last = dataset.fields[-1]
-    bound = parsed.select(*records.by_position(dataset), "source_file", "line_text", F.isnull("fields").alias("broken"))
+    last, fields = dataset.fields[-1], fields or records.by_position(dataset)
+    bound = parsed.select(*fields, "source_file", "line_text", F.isnull("fields").alias("broken"))
     kept_text = F.when(F.col("broken"), F.col("line_text")).otherwise(F.col(last))
     return bound.withColumns({last: kept_text, BATCH: F.lit(batch_no)}).drop("line_text", "broken")
 
 
 def stream_exports(spark: SparkSession, folder: str, dataset: Dataset, max_bytes: int | None = None) -> DataFrame:
-    """``read_exports`` as a stream. A file's batch is the minute in which it was written."""
+    """``read_exports`` as a stream. A file's batch is its ``minute_written``."""
     reader = spark.readStream.options(**CSV_DIALECT, **_increment_limit(max_bytes))
-    minute = F.floor(F.unix_seconds(F.col("_metadata.file_modification_time")) / 60).cast("int")
-    return reader.csv(folder, dataset.file_schema).withColumns({"source_file": scanned_path(), BATCH: minute})
+    return _with_lineage(reader.csv(folder, dataset.file_schema), minute_written())
 
 
 def stream_relayed(spark: SparkSession, folder: str, dataset: Dataset, max_bytes: int | None = None) -> DataFrame:
@@ -82,5 +95,6 @@ READERS: dict[str, Reader] = {
     "export": read_exports,
     "strict": read_strict_exports,
     "multiline": read_multiline_exports,
+    "by-header": read_exports_by_header,
     "relayed": read_relayed,
 }

@@ -41,6 +41,39 @@ def test_ingest_applies_the_optional_checks(spark, tmp_path, run, job):
     assert amounts(spark) == {"a": 10}
 
 
+def test_ingest_can_hold_back_files_and_add_lineage(spark, tmp_path, run, job):
+    write_export(tmp_path / "raw" / "good.csv", order("a"), order("b"), order(None))
+    write_export(tmp_path / "raw" / "bad.csv", order("c"), order(None))
+    run("ingest", *job, "--lineage-columns", "--quarantine-path", tmp_path / "held", "--max-rejected-share", "1/3")
+    assert lookup(spark.table("ordersdb.orders"), "order_id", "source_file_name") == dict.fromkeys("ab", "good.csv")
+
+
+def test_rejects_can_be_recovered(spark, tmp_path, run, job, table):
+    write_export(tmp_path / "raw" / "a.csv", order("a"), order("spaced", time="2024-03-01 10:00:00"))
+    run("ingest", *job)
+    assert json.loads(run("recover", *job)) == {"rows_inserted": 1}
+    run("diff", *table, 1, 2, "--output", tmp_path / "diff")
+    assert lookup(spark.read.parquet(str(tmp_path / "diff")), "order_id", "change") == {"spaced": "added"}
+
+
+def test_announced_files_are_loaded_once_and_lost_ones_skipped(spark, tmp_path, run):
+    def announce(file, *names):
+        notice = {"event_source": "aws.s3", "detail_type": "Object Created"}
+        details = [{"bucket": {"name": "shop"}, "object": {"key": f"raw/orders/{name}.csv"}} for name in names]
+        (notices / file).write_text("\n".join(json.dumps({**notice, "detail": detail}) for detail in details))
+        printed = run("on-notice", tmp_path, "--notices", notices, "--bucket", "shop", "--checkpoint", tmp_path / "c")
+        return json.loads(printed)["files_loaded"]
+
+    notices = tmp_path / "notices"
+    notices.mkdir()
+    for name in ("a [1]", "b", "unannounced"):
+        write_export(tmp_path / "raw" / "orders" / f"{name}.csv", order(name), order(None))
+    assert announce("first.json", "a [1]", "lost") == 1
+    assert announce("second.json", "a [1]", "b") == 2
+    origins = lookup(spark.table("ordersdb.orders"), "order_id", "_source_file")
+    assert origins == {name: f"s3://shop/raw/orders/{name}.csv" for name in ("a [1]", "b")}
+
+
 def test_looking_after_a_table(spark, tmp_path, run, job, table):
     for key in "ab":
         write_export(tmp_path / "raw" / f"{key}.csv", order(key))

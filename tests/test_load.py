@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from quayside.datasets import INGESTED_AT, ORDERS, PRODUCTS
 from quayside.operators.validation import Bounds, range_rules, type_rules
 from quayside.plans.batches import append_batches
-from quayside.plans.changes import extend_product_history
-from quayside.plans.gate import load_sound_files
+from quayside.plans.changes import changed_rows, extend_product_history
+from quayside.plans.gate import FileGate
 from quayside.plans.load import Mode, load
 from quayside.plans.repair import backfill, recover_rejects
 from quayside.plans.summaries import revenue_summary
@@ -138,13 +138,21 @@ def test_the_gate_quarantines_every_row_of_a_bad_file(spark, tmp_path, target):
     one_fifth_bad = [order(key, file="good.csv") for key in ("a", "b", "c", "d", None)]
     half_bad = [order(key, amount="99", batch=2, file="bad.csv") for key in ("a", None)]
     quarantine = RejectStore(spark, str(tmp_path / "quarantine"), ORDERS)
-    verdicts = load_sound_files(deliveries(spark, *one_fifth_bad, *half_bad), target, quarantine)
-    assert lookup(verdicts, "source_file", "held") == {"good.csv": False, "bad.csv": True}
+    gate, rows = FileGate(quarantine), deliveries(spark, *one_fifth_bad, *half_bad)
+    assert lookup(gate.judge(rows, target), "source_file", "held") == {"good.csv": False, "bad.csv": True}
+    gate.load(rows, target)
     assert amounts(target) == dict.fromkeys("abcd", 10)
     assert bag(quarantine.read(), *ORDERS.delivery_schema.names) == Counter(half_bad)
     assert bag(target.rejects.read(), "source_file") == {("good.csv",): 1}
 
 
+def test_changed_rows_leave_out_those_that_were_only_copied_or_sent_again(spark, target):
+    before = load(deliveries(spark, order("copied"), order("resent"), order("corrected")), target).version
+    after = load(deliveries(spark, order("resent"), order("corrected", amount="2")), target).version
+    changes = bag(changed_rows(target.table, before, after), "change", "order_id", "total_amount")
+    assert changes == {("removed", "corrected", 10): 1, ("added", "corrected", 2): 1}
+
+
 def test_a_summary_catches_up_over_several_versions(spark, tmp_path, target):
     daily = revenue_summary(target.table, Table(spark, str(tmp_path / "daily")), day=F.dayofmonth("order_date"))
     load(deliveries(spark, order("a", 1), order("b", 2)), target)

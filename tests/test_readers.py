@@ -8,7 +8,12 @@ import pytest
 
 from quayside.datasets import ORDERS, PRODUCTS
 from quayside.operators import records
-from quayside.sources.deliveries import read_exports, read_multiline_exports, read_strict_exports
+from quayside.sources.deliveries import (
+    read_exports,
+    read_exports_by_header,
+    read_multiline_exports,
+    read_strict_exports,
+)
 from quayside.sources.lines import LINE_SCHEMA, read_lines
 from tests.support import bag, frame, lookup, settings
 
@@ -32,6 +37,13 @@ def test_a_line_with_broken_quoting_has_no_key_and_keeps_its_text(spark, tmp_pat
     assert lookup(rows, "product_id", "product_name") == {"1": 'Nuts, "big"', None: '3,2,food,12" pizza'}
 
 
+def test_fields_can_bind_by_header(spark, tmp_path):
+    (tmp_path / "swapped.csv").write_text("\ufeffProduct_Name,colour, product_id\nmilk,white,1\n", encoding="utf-8")
+    (tmp_path / "keyless.csv").write_text("product_name,colour\nbread,brown\n")
+    rows = read_exports_by_header(spark, [str(tmp_path)], PRODUCTS, 1)
+    assert bag(rows, *PRODUCTS.fields) == {("1", None, None, "milk"): 1, (None, None, None, "bread,brown"): 1}
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     for name in ("a", "b"):
         (tmp_path / name).write_text("".join(f"{name}{number}\n" for number in range(1, 401)))
