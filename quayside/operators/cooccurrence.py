@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quayside.operators.dedup import top_rows
 from quayside.operators.joins import skew_join, union_all
 from quayside.operators.sequences import large_groups
+from quayside.session import shuffle_partitions
 from quayside.storage.scratch import materialize
 
 # No row ever holds more than about this many members of one group.
@@ -58,11 +59,10 @@ def _pairs_within(blocks: DataFrame) -> DataFrame:
 def _pairs_across(blocks: DataFrame) -> DataFrame:
     """Pairs between two blocks of a group. The tiles of a group are dealt out over all tasks before they unfold."""
     others = blocks.select("group", F.col("block").alias("other_block"), F.col("members").alias("others"))
-    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         skew_join(blocks, others, "group")
         .filter("block < other_block")
-        .repartition(tasks, "group", "block", "other_block")
+        .repartition(shuffle_partitions(blocks.sparkSession), "group", "block", "other_block")
         .select(F.explode("members").alias("one"), "others")
         .select("one", F.explode("others").alias("other"))
         .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))

@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import skew_join
+from quayside.operators.sequences import CHUNK_LENGTH
+from quayside.session import cached, shuffle_partitions
 from quayside.storage.scratch import materialize
 
+_LEAST_EDGES_PER_TASK = 20_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node of each component of the edges (``a``, ``b``) as the ``root`` of every other ``node``.
@@ -40,29 +44,52 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.filter("roots > 0 AND edges > 1").isEmpty()
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, iterations: int, damping: float, slice_length: int = CHUNK_LENGTH
+) -> DataFrame:
     """The ``score`` of each ``node`` along edges (``source``, ``target``, ``weight``), starting from equal shares.
 
-    Scores always sum to 1, so whatever does not flow along an edge (the random jump and the scores of dead ends) is
-    simply the remainder, shared equally. That remainder is observed while the flows are written.
+    The edges are partitioned once and cached, so an iteration moves only scores. Scores always sum to 1, so whatever
+    does not flow along an edge (the random jump and the scores of dead ends) is simply the remainder, shared equally.
+    That remainder is observed while the flows are written.
     """
     node_count = max(nodes.count(), 1)
-    out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    share = (F.col("weight") / F.col("out_weight") * damping).alias("share")
-    links = materialize(skew_join(edges, out_weights, "source").select(F.col("source").alias("node"), "target", share))
-    inflows, remainder = nodes.select("node", F.lit(0.0).alias("inflow")), 1.0
-    for _ in range(iterations):
-        flowed = Observation()
-        inflows = materialize(
-            _with_score(links, inflows, remainder / node_count)
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
-            .observe(flowed, F.sum("inflow").alias("total"))
-        )
-        remainder = 1.0 - (flowed.get.get("total") or 0.0)
-    return _with_score(nodes, inflows, remainder / node_count)
-
-
-def _with_score(rows: DataFrame, inflows: DataFrame, equal_share: float) -> DataFrame:
+    inflows, equal_share = None, 1.0 / node_count
+    with cached(_sliced_links(edges, damping, slice_length)) as links:
+        for _ in range(iterations):
+            scored, flowed = _with_score(links, inflows, equal_share), Observation()
+            inflows = materialize(
+                scored.groupBy(F.col("target").alias("node"), "target_slices")
+                .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
+                .observe(flowed, F.sum("inflow").alias("total"))
+                .select("node", F.explode(F.sequence(F.lit(0), F.col("target_slices") - 1)).alias("slice"), "inflow")
+            )
+            equal_share = (1.0 - (flowed.get.get("total") or 0.0)) / node_count
+    return _with_score(nodes.withColumn("slice", F.lit(0)), inflows, equal_share).drop("slice")
+
+
+def _sliced_links(edges: DataFrame, damping: float, slice_length: int) -> DataFrame:
+    """Each edge with the ``share`` of its ``node``'s score that it carries, partitioned by node and ``slice``.
+
+    The edges of a hub are cut into slices so that they spread over many tasks. Each edge knows the number of its
+    ``target_slices``, so that the target's next score can be sent to all of them without a further join.
+    """
+    slices = F.ceil(F.count("*") / slice_length).alias("slices")
+    sources = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"), slices)
+    hubs = sources.filter("slices > 1").select("source", "slices").toDF("target", "target_slices")
+    links = skew_join(skew_join(edges, sources, "source"), hubs, "target", "left").select(
+        F.col("source").alias("node"),
+        F.pmod(F.xxhash64("target"), "slices").alias("slice"),
+        "target",
+        F.coalesce("target_slices", F.lit(1)).alias("target_slices"),
+        (F.col("weight") / F.col("out_weight") * damping).alias("share"),
+    )
+    tasks = min(edges.count() // _LEAST_EDGES_PER_TASK + 1, shuffle_partitions(edges.sparkSession))
+    return links.repartition(tasks, "node", "slice").sortWithinPartitions("node", "slice")
+
+
+def _with_score(rows: DataFrame, inflows: DataFrame | None, equal_share: float) -> DataFrame:
+    if inflows is None:
+        return rows.withColumn("score", F.lit(equal_share))
     score = F.coalesce("inflow", F.lit(0.0)) + equal_share
-    return skew_join(rows, inflows, "node", "left").withColumn("score", score).drop("inflow")
+    return rows.join(inflows, ["node", "slice"], "left").withColumn("score", score).drop("inflow")

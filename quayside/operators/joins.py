@@ -3,11 +3,24 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.aggregates import count_sum
 
+# The most memory that a join side may take on every executor. A side is measured before it is held against this.
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+
+def broadcast_bytes(keys: Sequence[str]) -> Column:
+    """An aggregate for the memory that the rows' ``keys`` take in a hash table, which stores them twice and padded."""
+    return count_sum(2 * F.octet_length(F.concat_ws("", *keys)) + 32 * (len(keys) + 1))
+
+
+def fits_broadcast(size: int) -> bool:
+    """Whether a join side with these ``broadcast_bytes`` may be sent to every executor."""
+    return size <= MAX_BROADCAST_BYTES
+
 
 def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution is always free to split the hot keys of ``left``.

@@ -14,7 +14,7 @@ from quayside.operators.joins import union_all
 from quayside.plans.ingest import IngestJob, RunReport, run_job
 from quayside.plans.load import Target
 from quayside.plans.run_all import lake_job
-from quayside.session import together
+from quayside.session import stateful_session, together
 from quayside.sinks import layout, writes
 from quayside.sinks.rejects import RejectStore
 from quayside.sinks.table import Change, Table
@@ -58,13 +58,15 @@ class Sandbox:
 
     Args:
         increments: the number of parts in which the input of a stream arrives.
+        stateful: whether the streams keep state in Spark, and so are read in a ``stateful_session``.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, increments: int = 3):
+    def __init__(self, spark: SparkSession, data_dir: str, increments: int = 3, stateful: bool = False):
         self.spark = spark
         self.root = scratch.new_folder(spark, "lake")
         self._data_dir = data_dir
         self._increments = increments
+        self._stream_session = stateful_session(spark) if stateful else spark
 
     def raw(self, dataset_type: str) -> DataFrame:
         """The stored deliveries of a dataset."""
@@ -142,14 +144,14 @@ class Sandbox:
     def stream(self, dataset_type: str) -> tuple[DataFrame, Outbox]:
         """A stream of the dataset's deliveries, and the outbox that feeds it. Files arrive in no particular order."""
         outbox = self.outbox(dataset_type, self._increment_of("source_file"))
-        return stream_relayed(self.spark, outbox.landing, dataset_named(dataset_type)), outbox
+        return stream_relayed(self._stream_session, outbox.landing, dataset_named(dataset_type)), outbox
 
     def notice_stream(self) -> tuple[DataFrame, Outbox]:
         """A stream of the storage notices, and the outbox that feeds it. Notices arrive in no particular order."""
         notices = read_table(self.spark, self._data_dir, "landing_events")
         in_parts = notices.withColumn("part", self._increment_of("event_id"))
         outbox = self._outbox("notices", in_parts.write.format("parquet"))
-        return self.spark.readStream.schema(NOTICE_SCHEMA).parquet(outbox.landing), outbox
+        return self._stream_session.readStream.schema(NOTICE_SCHEMA).parquet(outbox.landing), outbox
 
     def play(self, job: Callable[[str], DataStreamWriter], *outboxes: Outbox) -> None:
         """Land the increments one by one. After each, resume ``job`` from its checkpoint, drain it and stop it."""

@@ -62,7 +62,7 @@ def ingest_on_file_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_landing_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the notices that call for a load into bursts per folder, so that one run can serve many files."""
-    lake = Sandbox(spark, data_dir)
+    lake = Sandbox(spark, data_dir, stateful=True)
     notices, outbox = lake.notice_stream()
     slots = lake.table("notice_slots")
     lake.play(partial(count_notices, notices, SHOP_TRIGGER, slots), outbox)
@@ -71,7 +71,7 @@ def stream_landing_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rule failures per arriving item file, with an alert where one rule fails over a twentieth of its rows."""
-    lake = Sandbox(spark, data_dir)
+    lake = Sandbox(spark, data_dir, stateful=True)
     items, outbox = lake.stream("order_items")
     alerts = lake.table("reject_alerts")
     lake.play(partial(watch_rejects, items, ORDER_ITEMS, alerts), outbox)

@@ -25,7 +25,10 @@ RUNTIME_SETTINGS = {
     # Listing a folder takes less time than starting a task for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
-    # Stream state that is never expired belongs on disk and not on the executors' heaps.
+}
+
+# Stream state that is never expired belongs on disk and not on the executors' heaps.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -46,6 +49,8 @@ STARTUP_SETTINGS = {
 
 MAX_STEPS_AT_ONCE = 8
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(
     name: str = "quayside", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -55,14 +60,42 @@ def build_session(
     return tune((builder.master(master) if master else builder).getOrCreate())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply ``RUNTIME_SETTINGS`` wherever the session's owner has not chosen a value."""
-    for key, value in RUNTIME_SETTINGS.items():
+    """Apply ``RUNTIME_SETTINGS``, and size shuffles by the cores, wherever the session's owner has chosen nothing."""
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may still be growing, so it never gets fewer partitions than Spark's own default.
+    partitions = 2 * cores if is_local(spark) else max(4 * cores, 200)
+    return _with_defaults(spark, {**RUNTIME_SETTINGS, _SHUFFLE_PARTITIONS: str(partitions)})
+
+
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A session of its own in which to read a stream that aggregates or drops duplicates.
+
+    Spark opens and commits a state store per shuffle partition in every increment, and never merges them. Such a stream
+    therefore gets at most one per core, however many partitions the batch jobs need.
+    """
+    session = spark.newSession()
+    session.conf.set(_SHUFFLE_PARTITIONS, min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    return _with_defaults(session, {**RUNTIME_SETTINGS, **STATE_SETTINGS})
+
+
+def _with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at the same time and return their results once all have ended."""
     with ThreadPoolExecutor(MAX_STEPS_AT_ONCE) as pool:

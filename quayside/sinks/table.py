@@ -76,6 +76,10 @@ class Version:
         """Whether ``load`` was committed in this version or an earlier one."""
         return load is not None and load.feed in self.progress and load.number <= self.progress[load.feed]
 
+    def folders_of(self, days: Collection[str | None]) -> list[str]:
+        """The folders that hold these days, given as text."""
+        return [folder for folder in self.folders if layout.partition_values(folder)[self.partition_by] in days]
+
 
 Plan = Callable[[Version], Change]
 """Writes the files of a change on top of the version that it is given."""
@@ -158,14 +162,6 @@ class Table:
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in stored])
         return self.spark.read.schema(stored).option("basePath", self.data_path).parquet(*self.paths_of(folders))
 
-    def folders_near(self, version: Version, rows: DataFrame, reach: int = 0) -> list[str]:
-        """The folders of ``version`` whose day is at most ``reach`` days from a day that occurs in ``rows``."""
-        steps = F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("_step")
-        near = rows.select(self.partition_by).distinct().select(self.partition_by, steps)
-        # The calendar bounds the number of days.
-        days = {day for (day,) in near.select(F.date_add(self.partition_by, "_step").cast("string")).collect()}
-        return [folder for folder in version.folders if layout.partition_values(folder)[self.partition_by] in days]
-
     def paths_of(self, folders: Collection[str]) -> list[str]:
         """The folders as paths for Spark's readers."""
         return [files.literal(f"{self.data_path}/{folder}") for folder in folders]

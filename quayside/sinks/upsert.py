@@ -12,16 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.dedup import keep_first
-from quayside.operators.joins import union_all
+from quayside.operators.joins import broadcast_bytes, fits_broadcast, union_all
 from quayside.session import cached
 from quayside.sinks import layout
 from quayside.sinks.table import Change, Plan, Table, Version
 from quayside.sinks.writes import widened
 
-# Matched keys are broadcast up to this size, which is measured first. Beyond it the joins shuffle.
-MAX_BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_BROADCAST_ROW = 48
-
 # Files of this size are copied as they are. Smaller ones are regrouped by day, which keeps the table compact.
 LARGE_FILE_BYTES = 32 * 2**20
 
@@ -35,7 +31,7 @@ class Overlap(NamedTuple):
         folders: the folders that hold a matched row.
         rows_matched: the stored rows whose key is delivered again.
         rows_moved: those among them that are delivered for another day.
-        key_bytes: the size of their keys.
+        key_bytes: the ``broadcast_bytes`` of their keys.
         largest_file: the size of the largest file that holds one.
     """
 
@@ -45,11 +41,6 @@ class Overlap(NamedTuple):
     key_bytes: int = 0
     largest_file: int = 0
 
-    @property
-    def fits_broadcast(self) -> bool:
-        """Whether the matched keys may be sent to every executor."""
-        return self.key_bytes + self.rows_matched * _BYTES_PER_BROADCAST_ROW <= MAX_BROADCAST_BYTES
-
 
 def merge(table: Table, rows: DataFrame, key: str, precedence: Sequence[Column] = ()) -> Plan:
     """Upsert ``rows``, which hold each key once and should be cached, as they are read more than once.
@@ -92,7 +83,7 @@ def stored_matches(table: Table, stored: DataFrame, rows: DataFrame, key: str) -
 def measure_overlap(table: Table, matches: DataFrame, key: str) -> Overlap:
     """Sum up ``stored_matches``. One row per folder is fetched, and a version lists all of those anyway."""
     per_folder = matches.groupBy(table.folder_of_row()).agg(
-        F.count("*"), F.count_if("moves"), F.sum(F.octet_length(F.col(key).cast("string"))), F.max(_FILE_BYTES)
+        F.count("*"), F.count_if("moves"), broadcast_bytes([key]), F.max(_FILE_BYTES)
     )
     tallies = per_folder.collect()
     if not tallies:
@@ -105,12 +96,12 @@ def merged_rows(
     table: Table, stored: DataFrame, rows: DataFrame, keys: DataFrame, overlap: Overlap, precedence: Sequence[Column]
 ) -> DataFrame:
     """What takes the place of the overlapped folders, ready to be written. ``keys`` has one row per matched row."""
-    (key,) = keys.columns
-    keys = F.broadcast(keys) if overlap.fits_broadcast else keys
+    few_keys = fits_broadcast(overlap.key_bytes)
+    keys = F.broadcast(keys) if few_keys else keys
     touched = stored.filter(layout.in_folders_sql(table.partition_by, overlap.folders)).drop(layout.WRITE_ID)
-    staying = touched.join(keys, key, "left_anti")
+    staying = touched.join(keys, keys.columns, "left_anti")
     arriving = _arriving(rows, touched, keys, precedence)
-    if not overlap.fits_broadcast or overlap.largest_file < LARGE_FILE_BYTES:
+    if not few_keys or overlap.largest_file < LARGE_FILE_BYTES:
         return table.by_day(union_all([staying, arriving]).drop(_FILE_BYTES))
     in_large_file = F.col(_FILE_BYTES) >= LARGE_FILE_BYTES
     regrouped = table.by_day(union_all([staying.filter(~in_large_file), arriving]).drop(_FILE_BYTES))

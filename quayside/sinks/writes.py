@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.operators.joins import broadcast_bytes, fits_broadcast
 from quayside.sinks.table import Change, Plan, Table, Version
 
 
@@ -43,20 +44,36 @@ def append(table: Table, rows: DataFrame) -> Plan:
 def insert_missing(table: Table, rows: DataFrame, identity: Sequence[str]) -> Plan:
     """Add the rows whose ``identity`` columns match no stored row, null being equal to null.
 
-    If the identity includes the partition column, only the days that ``rows`` mention are read.
+    ``rows`` should be cached, as they are read more than once. If the identity includes the partition column, only the
+    days that they mention are read.
     """
-    is_same = reduce(and_, [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in identity])
+    within_days = table.partition_by in identity
+    day = F.col(table.partition_by).cast("string") if within_days else F.lit("")
 
     def plan(base: Version) -> Change:
         schema, missing = widened(base.schema, rows.schema), rows
         if base.folders:
-            folders = table.folders_near(base, rows) if table.partition_by in identity else base.folders
-            missing = rows.alias("new").join(table.scan(folders, schema).alias("stored"), is_same, "left_anti")
+            sizes = dict(rows.groupBy(day).agg(broadcast_bytes(identity)).collect())
+            stored = table.scan(base.folders_of(sizes) if within_days else base.folders, schema)
+            missing = _without(rows, stored.select(*identity), fits_broadcast(sum(sizes.values())))
         return Change("insert_missing", schema, table.write_files(table.by_day(missing)))
 
     return plan
 
 
+def _without(rows: DataFrame, stored: DataFrame, few_rows: bool) -> DataFrame:
+    """The rows that agree with no stored row in the columns of ``stored``.
+
+    An anti join can broadcast only its stored side. Few rows are therefore sent to look for their matches first, which
+    spares shuffling the table.
+    """
+    is_same = reduce(and_, [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in stored.columns])
+    new, stored = rows.alias("new"), stored.alias("stored")
+    if few_rows:
+        stored = F.broadcast(stored.join(F.broadcast(new), is_same, "left_semi").distinct())
+    return new.join(stored, is_same, "left_anti")
+
+
 def publish(table: Table, rows: DataFrame) -> DataFrame:
     """Commit ``rows`` as the table's whole content and return what was written."""
     return table.read(table.commit(overwrite(table, rows)))

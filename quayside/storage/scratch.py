@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quayside.session import is_local
 from quayside.storage import files
 
 
@@ -11,7 +12,7 @@ def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     return tempfile.gettempdir()
 
@@ -21,12 +22,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.make_temporary_folder(spark, _shared_folder(spark), f"quayside-{label}")
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into shared Parquet files and read them back, in ``spark`` if that is given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into shared Parquet files and read them back.
 
     This cuts lineage in a way that outlives any executor, and gives the planner a true size for later joins.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = f"{new_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

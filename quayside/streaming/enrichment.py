@@ -63,7 +63,7 @@ def match_items_to_orders(
 
     def new_matches(before: Version, after: Version) -> Plan:
         new = seen.scan(set(after.folders) - set(before.folders), after.schema)
-        nearby = seen.folders_near(before, new, reach=max_seconds // DAY + 1) if before.folders else []
+        nearby = before.folders_of(_days_near(new, reach=max_seconds // DAY + 1)) if before.folders else []
         old = seen.scan(nearby, after.schema)
         pairs = [_pairs(new, new.unionByName(old), max_seconds), _pairs(old, new, max_seconds)]
         return writes.append(matches, union_all(pairs))
@@ -77,6 +77,12 @@ def match_items_to_orders(
     return for_each_increment(arriving, checkpoint, match_increment)
 
 
+def _days_near(rows: DataFrame, reach: int) -> set[str]:
+    """The days at most ``reach`` days from that of any row. The calendar bounds their number."""
+    near = rows.select("day").distinct().withColumn("step", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+    return {day for (day,) in near.select(F.date_add("day", "step").cast("string")).collect()}
+
+
 def _pairs(item_side: DataFrame, order_side: DataFrame, max_seconds: int) -> DataFrame:
     """Join on the order and a period of time, so that the rows of one much-used order id do not all meet."""
     period = period_number(F.col("order_timestamp"), max_seconds)

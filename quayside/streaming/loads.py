@@ -16,10 +16,10 @@ from quayside.datasets import Dataset
 from quayside.operators.joins import union_all
 from quayside.plans.load import Mode, Target, create_table, load
 from quayside.plans.summaries import Summary
+from quayside.session import cached
 from quayside.sinks import writes
 from quayside.sinks.table import LoadId, Table
 from quayside.sources.notices import TriggerRule
-from quayside.storage.scratch import materialize
 from quayside.streaming.increments import for_each_increment
 
 Fetch = Callable[[Dataset, DataFrame], DataFrame]
@@ -59,10 +59,7 @@ def load_on_arrival(
     """
     targets = [replace(target, mode=Mode.MERGE_LATEST) for target in targets]
 
-    def load_announced(announced: DataFrame, load_id: LoadId) -> None:
-        new_files = materialize(announced.distinct().join(ledger.read(), "source_file", "left_anti"), ledger.spark)
-        if new_files.isEmpty():
-            return
+    def load_files(new_files: DataFrame, load_id: LoadId) -> None:
         entries = []
         for target in targets:
             deliveries = fetch(target.dataset, new_files)
@@ -71,6 +68,11 @@ def load_on_arrival(
             entries.append(deliveries.groupBy(dataset, "source_file").agg(F.count("*").alias("rows_read")))
         ledger.commit(writes.append(ledger, union_all(entries)), load_id)
 
+    def load_announced(announced: DataFrame, load_id: LoadId) -> None:
+        with cached(announced.distinct().join(ledger.read(), "source_file", "left_anti")) as new_files:
+            if new_files.count():
+                load_files(new_files, load_id)
+
     for target in targets:
         create_table(target)
     writes.create_if_missing(ledger, StructType.fromDDL(_LEDGER_SCHEMA))

@@ -1,4 +1,7 @@
-"""Live monitoring of what lands: bursts of notices, and rules that fail unusually often in a file."""
+"""Live monitoring of what lands: bursts of notices, and rules that fail unusually often in a file.
+
+Both keep state in Spark, so their input is best read in a ``stateful_session``.
+"""
 
 from fractions import Fraction
 

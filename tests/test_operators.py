@@ -97,7 +97,8 @@ def test_components_follow_long_chains_and_hubs(spark, draw):
     }
 
 
-def test_page_rank_shares_out_the_scores_of_dead_ends(spark):
+@pytest.mark.parametrize("slice_length", [1, 1_000])
+def test_page_rank_shares_out_the_scores_of_dead_ends(spark, slice_length):
     edges = [(0, 1, 3), (0, 2, 1), (1, 2, 1), (2, 0, 2), (2, 3, 2)]
     scores, out_weights = dict.fromkeys(range(5), 0.2), {0: 4, 1: 1, 2: 4}
     for _ in range(7):
@@ -106,5 +107,5 @@ def test_page_rank_shares_out_the_scores_of_dead_ends(spark):
             inflows[target] += scores[source] * weight / out_weights[source]
         scores = {node: 0.1 / 5 + 0.9 * (inflows[node] + (scores[3] + scores[4]) / 5) for node in scores}
     links = frame(spark, edges, "source long, target long, weight long")
-    ranked = graphs.page_rank(spark.range(5).toDF("node"), links, iterations=7, damping=0.9)
+    ranked = graphs.page_rank(spark.range(5).toDF("node"), links, iterations=7, damping=0.9, slice_length=slice_length)
     assert lookup(ranked, "node", "score") == pytest.approx(scores)

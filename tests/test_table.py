@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from quayside.operators import joins
 from quayside.plans import maintenance
 from quayside.session import together
 from quayside.sinks import writes
@@ -62,6 +63,15 @@ def test_writers_that_overlap_lose_nothing(table):
     assert lookup(table.history(), "version", "folders") == {number: number for number in range(1, 7)}
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10**6])
+@pytest.mark.parametrize(("identity", "added"), [(["key"], ["c"]), (["key", "day"], ["a", "c"])])
+def test_only_missing_rows_are_inserted(spark, table, monkeypatch, identity, added, max_broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    append(table, ("a", MONDAY), ("b", None), ("b", None))
+    rows = frame(spark, [("a", TUESDAY), ("b", None), ("c", None)], SCHEMA)
+    assert keys(table.added_rows(table.commit(writes.insert_missing(table, rows, identity)))) == added
+
+
 def test_new_columns_are_null_in_older_rows_and_types_never_change(table):
     append(table, ("a", MONDAY))
     append(table, ("b", MONDAY, 5), schema=f"{SCHEMA}, fee int")

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.operators import joins
 from quayside.sinks import upsert, writes
 from quayside.sinks.table import Table
 from tests.support import bag, frame, physical_plan, settings
@@ -18,7 +19,7 @@ def any_strategy(request, monkeypatch):
     if request.param != "small files":
         monkeypatch.setattr(upsert, "LARGE_FILE_BYTES", 0)
     if request.param == "many keys":
-        monkeypatch.setattr(upsert, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
 
 
 def table_of(spark, folder, *rows):
