@@ -33,15 +33,15 @@ def _pairs_with_counts(baskets: DataFrame, min_baskets: int) -> DataFrame:
 def product_pairs(items: DataFrame, min_baskets: int) -> DataFrame:
     """The pairs of products that share at least ``min_baskets`` baskets, with their confidence and lift."""
     baskets = _baskets(items)
-    confidence = F.col("shared") / F.col("a_count")
+    shared, a_count = F.col("shared").cast("double"), F.col("a_count").cast("double")
     return _pairs_with_counts(baskets, min_baskets).select(
         F.col("a").alias("product_a"),
         F.col("b").alias("product_b"),
         F.col("shared").alias("both_count"),
         "a_count",
         "b_count",
-        confidence.alias("confidence"),
-        (confidence * _basket_count(baskets) / F.col("b_count")).alias("lift"),
+        (shared / a_count).alias("confidence"),
+        (shared * _basket_count(baskets) / (a_count * F.col("b_count"))).alias("lift"),
     )
 
 

@@ -46,14 +46,11 @@ def _blocks(memberships: DataFrame, block: Column) -> DataFrame:
     return memberships.groupBy("group", block.alias("block")).agg(members.alias("members"))
 
 
-def _after(members: str, position: str) -> Column:
-    """The members that follow a zero-based position."""
-    return F.slice(members, F.col(position) + 2, F.size(members))
-
-
-def _pairs_within(blocks: DataFrame) -> DataFrame:
-    firsts = blocks.select("members", F.posexplode("members").alias("position", "a"))
-    return firsts.select("a", F.explode(_after("members", "position")).alias("b"))
+def _pairs_within(blocks: DataFrame, *kept: str) -> DataFrame:
+    """The pairs among each block's sorted ``members``, with the block's ``kept`` columns."""
+    following = F.slice("members", F.col("position") + 2, F.size("members"))
+    firsts = blocks.select(*kept, "members", F.posexplode("members").alias("position", "a"))
+    return firsts.select(*kept, "a", F.explode(following).alias("b"))
 
 
 def _pairs_across(blocks: DataFrame) -> DataFrame:
@@ -87,30 +84,22 @@ def _held_back_meetings(candidates: DataFrame, held_back: DataFrame, in_wide: Da
 def frequent_sets(memberships: DataFrame, min_count: int) -> DataFrame:
     """All sorted sets of ``members`` that at least ``min_count`` groups contain, with that number as ``shared``.
 
-    Sets grow a member at a time, and only where they occur and are frequent (the Apriori principle). A group is first
-    cut down to its frequent members; if ``min_count`` is a share of all groups, their number is at most the mean group
-    size divided by that share, however large the group or the data.
+    A set is its ``prefix`` and its last ``member``. It is tried in a group only where two frequent sets with a common
+    prefix make it up (the Apriori principle). Only members of frequent sets are ever gathered; if ``min_count`` is a
+    share of all groups, their number is at most the mean group size divided by that share, however large a group is.
     """
-    singles = _frequent(memberships, "member", min_count)
-    levels = [singles.select(F.array("member").alias("members"), "shared")]
-    groups = _blocks(skew_join(memberships, singles, "member", "left_semi"), F.lit(0))
-    groups = materialize(groups.select(F.col("members").alias("rest")).filter(F.size("rest") > 1))
-    occurrences = _grown(groups.withColumns({"members": F.slice("rest", 1, 0), "position": F.lit(-1)}))
-    while not occurrences.isEmpty():
-        grown = _grown(occurrences)
-        levels.append(_frequent(grown, "members", min_count))
-        occurrences = materialize(grown.join(levels[-1], "members", "left_semi").filter("position + 1 < size(rest)"))
-    return union_all(levels)
-
-
-def _frequent(rows: DataFrame, key: str, min_count: int) -> DataFrame:
-    return materialize(rows.groupBy(key).agg(F.count("*").alias("shared")).filter(F.col("shared") >= min_count))
-
-
-def _grown(occurrences: DataFrame) -> DataFrame:
-    """Each occurrence of a set, extended in turn by each member of its group's ``rest`` that follows ``position``."""
-    return (
-        occurrences.select("members", _after("rest", "position").alias("rest"))
-        .select("members", "rest", F.posexplode("rest").alias("position", "member"))
-        .select(F.array_append("members", F.col("member")).alias("members"), "rest", "position")
-    )
+    occurrences, levels = memberships.withColumn("prefix", F.slice(F.array("member"), 1, 0)), []
+    while True:
+        counts = occurrences.groupBy("prefix", "member").agg(F.count("*").alias("shared"))
+        levels.append(materialize(counts.filter(F.col("shared") >= min_count)))
+        siblings = materialize(
+            skew_join(occurrences, levels[-1], ["prefix", "member"], "left_semi")
+            .groupBy("group", "prefix")
+            .agg(F.sort_array(F.collect_list("member")).alias("members"))
+            .filter(F.size("members") > 1)
+        )
+        if siblings.isEmpty():
+            return union_all(levels).select(F.array_append("prefix", F.col("member")).alias("members"), "shared")
+        occurrences = _pairs_within(siblings, "group", "prefix").select(
+            "group", F.array_append("prefix", F.col("a")).alias("prefix"), F.col("b").alias("member")
+        )

@@ -15,19 +15,21 @@ from quayside.sinks.table import Change, LoadId, Plan, Table, Version
 _SOURCE_FEED = "source"
 
 
-def follow(source: Table, follower: Table, catch_up: Callable[[Version, Version], Plan]) -> Version | None:
-    """Bring ``follower`` up to date with ``source``. Returns None if it is up to date already.
+def follow(
+    source: Table, follower: Table, catch_up: Callable[[Version, Version], Plan], up_to: Version | None = None
+) -> Version | None:
+    """Bring ``follower`` up to a version of ``source``, by default the latest. Returns None if it is there already.
 
-    ``catch_up`` gets the version of the source that the follower reflects, and the source's latest. The follower
-    records how far it has got in the same commit as its rows, so a stop never loses or repeats a change.
+    ``catch_up`` gets the version of the source that the follower reflects, and the one to reach. The follower records
+    how far it has got in the same commit as its rows, so a stop never loses or repeats a change.
     """
-    latest = source.latest()
+    goal = up_to or source.latest()
 
     def plan(base: Version) -> Change:
         reflected = source.version(base.progress.get(_SOURCE_FEED, 0))
-        return catch_up(reflected, latest)(base)
+        return catch_up(reflected, goal)(base)
 
-    return follower.commit(plan, LoadId(_SOURCE_FEED, latest.number))
+    return follower.commit(plan, LoadId(_SOURCE_FEED, goal.number))
 
 
 @dataclass(frozen=True)
@@ -49,9 +51,9 @@ class Summary:
     count: str
     amounts: Mapping[str, str] = field(default_factory=dict)
 
-    def refresh(self) -> Version | None:
-        """Fold in all that the source has committed since the last refresh. Returns None if that is nothing."""
-        return follow(self.source, self.totals, self._fold_in)
+    def refresh(self, up_to: Version | None = None) -> Version | None:
+        """Fold in the source's new commits, all or ``up_to`` a version. Returns None if there are none."""
+        return follow(self.source, self.totals, self._fold_in, up_to)
 
     def read(self) -> DataFrame:
         """The current totals of the groups that have rows."""

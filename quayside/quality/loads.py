@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.datasets import BATCH, SOURCE_FILE, Dataset
 from quayside.functions.aggregates import MONEY_TOTAL, count_sum, money_sum, names_where
-from quayside.operators.joins import skew_join, union_all
+from quayside.operators.joins import broadcast_bytes, fits_broadcast, skew_join, union_all
 from quayside.operators.validation import FAILED_RULES, check, is_valid, valid_rows
 from quayside.storage.scratch import materialize
 
@@ -41,8 +41,9 @@ def reject_reasons(deliveries: DataFrame, dataset: Dataset, stored: DataFrame |
     rejects = materialize(rejected.groupBy(FAILED_RULES, SOURCE_FILE, key).count())
     sought = rejects.select(FAILED_RULES, "key").dropna()
     arrived = union_all(rows.select(key) for rows in (valid_rows(deliveries, dataset), stored) if rows is not None)
-    found = skew_join(arrived, sought, "key", "left_semi").distinct()
-    missing = sought.distinct().join(found, "key", "left_anti")
+    if fits_broadcast(sought.agg(broadcast_bytes(["key"])).first()[0]):
+        arrived = arrived.join(F.broadcast(sought), "key", "left_semi")
+    missing = sought.distinct().join(arrived.distinct(), "key", "left_anti")
     totals = rejects.groupBy(FAILED_RULES).agg(
         F.sum("count").alias("row_count"),
         F.count_distinct(SOURCE_FILE).alias("file_count"),

@@ -121,10 +121,13 @@ def maintain_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the orders batch by batch while a daily summary follows, and return the days that each batch changed."""
     lake = Sandbox(spark, data_dir)
     daily = revenue_summary(lake.seed("orders"), lake.table("daily_revenue"), order_date=F.col("order_date"))
-    target, versions = lake.target("orders"), {None: daily.refresh()}
+    target, versions, merged_batch = lake.target("orders"), {}, None
     for batch, deliveries in by_batch(lake.raw("orders")).items():
-        load(deliveries, target)
-        versions[batch] = daily.refresh()
+        # A version never changes, so the summary can take in one batch while the next is being merged.
+        catch_up = partial(daily.refresh, daily.source.latest())
+        versions[merged_batch], _ = together(spark, catch_up, partial(load, deliveries, target))
+        merged_batch = batch
+    versions[merged_batch] = daily.refresh()
     steps = union_all(
         daily.totals.read(version).withColumn(BATCH, F.lit(batch).cast("int")) for batch, version in versions.items()
     )

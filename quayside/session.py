@@ -41,6 +41,8 @@ STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide hot keys from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Every sort and hash table starts with a whole page, by default of up to 64 MB, and so does every small broadcast.
+    "spark.buffer.pageSize": "4m",
     # Successive loads and stream increments repeat more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression makes building a plan several times slower.

@@ -12,7 +12,8 @@ LINE_SCHEMA = "source_file string, line_no bigint, line_text string"
 
 def scanned_path() -> Column:
     """The path of the file that a row was read from, without URL escapes."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.col("_metadata.file_path")
+    return F.when(path.contains("%"), F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))).otherwise(path)
 
 
 def read_lines(
