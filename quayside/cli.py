@@ -42,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(json.dumps(result))
         return 1 if result.get("status") == "failed" else 0
     if options.output:
-        result.write.parquet(options.output)
+        result.write.save(options.output, options.format)
     else:
         result.show(options.rows, truncate=False)
     return 0
@@ -85,6 +85,7 @@ def _ingest(spark: SparkSession, options: Namespace) -> dict:
         archive_path=options.archive_path,
         quarantine_path=options.quarantine_path,
         max_rejected_share=options.max_rejected_share,
+        max_load_bytes=options.max_bytes,
     )
     report = run_job(spark, job)
     return {**report.counts, "warnings": report.warnings}
@@ -136,6 +137,12 @@ def _adopt(spark: SparkSession, options: Namespace) -> dict:
     return {"version": table.commit(writes.overwrite(table, rows)).number}
 
 
+def _read(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show or export the rows of a table, as they are or as an earlier version had them."""
+    table = _table(spark, options)
+    return table.read(table.version(options.version) if options.version else None)
+
+
 def _history(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show the versions of a table with the counters of each load."""
     return _table(spark, options).history().orderBy("version", ascending=False)
@@ -159,8 +166,8 @@ def _compact(spark: SparkSession, options: Namespace) -> dict:
 
 
 def _unused(spark: SparkSession, options: Namespace) -> dict:
-    """List the folders that only old versions of a table use."""
-    return {"unused": maintenance.unused_folders(_table(spark, options), options.keep_versions)}
+    """List the folders that old versions and dead runs have left in a table."""
+    return {"unused": maintenance.unused_folders(_table(spark, options), options.keep_versions, options.grace_days)}
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -206,7 +213,8 @@ def _stream_options(parser: ArgumentParser) -> None:
 
 def _result_options(parser: ArgumentParser) -> None:
     parser.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    parser.add_argument("--output", help="write the whole result here as Parquet instead of showing it")
+    parser.add_argument("--output", help="write the whole result to this new folder instead of showing it")
+    parser.add_argument("--format", default="parquet", help="the format of the output")
 
 
 def _parser() -> ArgumentParser:
@@ -225,6 +233,7 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("--archive-path", help="by default the source folder with 'raw' replaced by 'archive'")
     ingest.add_argument("--quarantine-path", help="hold back files with too many rejects, and keep their rows here")
     ingest.add_argument("--max-rejected-share", type=Fraction, default=IngestJob.max_rejected_share)
+    ingest.add_argument("--max-bytes", type=int, help="commit a larger backlog in several loads, oldest files first")
 
     all_three = add("run-all", _run_all, _lake_options, _reader_options)
     all_three.add_argument("--mixed-modes", action="store_true", help="merge orders, append items, overwrite products")
@@ -247,6 +256,7 @@ def _parser() -> ArgumentParser:
     adopt.add_argument("--source-path", required=True)
     adopt.add_argument("--format", default="parquet")
 
+    add("read", _read, _table_options, _result_options).add_argument("--version", type=int)
     add("history", _history, _table_options, _result_options)
 
     diff = add("diff", _diff, _table_options, _result_options)
@@ -255,7 +265,10 @@ def _parser() -> ArgumentParser:
 
     add("restore", _restore, _table_options).add_argument("version", type=int)
     add("compact", _compact, _table_options)
-    add("unused", _unused, _table_options).add_argument("--keep-versions", type=int, required=True)
+
+    unused = add("unused", _unused, _table_options)
+    unused.add_argument("--keep-versions", type=int, required=True)
+    unused.add_argument("--grace-days", type=float, default=maintenance.GRACE_DAYS, help="leave out newer folders")
 
     query = add("query", _query, _result_options)
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")

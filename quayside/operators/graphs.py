@@ -57,15 +57,18 @@ def page_rank(
     inflows, equal_share = None, 1.0 / node_count
     with cached(_sliced_links(edges, damping, slice_length)) as links:
         for _ in range(iterations):
-            scored, flowed = _with_score(links, inflows, equal_share), Observation()
+            flowed = Observation()
+            inflow = F.sum(F.col("inflow") * F.col("share")) + F.sum("share") * equal_share
             inflows = materialize(
-                scored.groupBy(F.col("target").alias("node"), "target_slices")
-                .agg(F.sum(F.col("score") * F.col("share")).alias("inflow"))
+                _with_inflow(links, inflows)
+                .groupBy(F.col("target").alias("node"), "target_slices")
+                .agg(inflow.alias("inflow"))
                 .observe(flowed, F.sum("inflow").alias("total"))
                 .select("node", F.explode(F.sequence(F.lit(0), F.col("target_slices") - 1)).alias("slice"), "inflow")
             )
             equal_share = (1.0 - (flowed.get.get("total") or 0.0)) / node_count
-    return _with_score(nodes.withColumn("slice", F.lit(0)), inflows, equal_share).drop("slice")
+    reached = _with_inflow(nodes.withColumn("slice", F.lit(0)), inflows)
+    return reached.select(*nodes.columns, (F.col("inflow") + equal_share).alias("score"))
 
 
 def _sliced_links(edges: DataFrame, damping: float, slice_length: int) -> DataFrame:
@@ -88,8 +91,7 @@ def _sliced_links(edges: DataFrame, damping: float, slice_length: int) -> DataFr
     return links.repartition(tasks, "node", "slice").sortWithinPartitions("node", "slice")
 
 
-def _with_score(rows: DataFrame, inflows: DataFrame | None, equal_share: float) -> DataFrame:
+def _with_inflow(rows: DataFrame, inflows: DataFrame | None) -> DataFrame:
     if inflows is None:
-        return rows.withColumn("score", F.lit(equal_share))
-    score = F.coalesce("inflow", F.lit(0.0)) + equal_share
-    return rows.join(inflows, ["node", "slice"], "left").withColumn("score", score).drop("inflow")
+        return rows.withColumn("inflow", F.lit(0.0))
+    return rows.join(inflows, ["node", "slice"], "left").fillna({"inflow": 0.0})

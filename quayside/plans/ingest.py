@@ -1,10 +1,8 @@
 """The ingestion job: load the CSV files that wait in a landing folder, then archive them."""
 
-import hashlib
 import logging
-import uuid
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from fractions import Fraction
 
@@ -13,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.datasets import Dataset, dataset_named
 from quayside.operators.validation import Rules
 from quayside.plans.gate import FileGate
+from quayside.plans.journal import assign_loads
 from quayside.plans.lineage import with_lineage_columns
 from quayside.plans.load import LoadReport, Mode, Target, load, tolerated
 from quayside.sinks.archive import archive_files, default_archive
@@ -21,7 +20,6 @@ from quayside.sinks.table import LoadId, Table
 from quayside.sources.deliveries import Reader, read_exports
 from quayside.storage import files
 from quayside.storage.files import FileInfo
-from quayside.storage.log import RecordLog
 
 logger = logging.getLogger(__name__)
 
@@ -42,6 +40,7 @@ class IngestJob:
         rules: checks beyond the mandatory ones.
         lineage_columns: whether rows also get their path, bucket, file name and time of loading as plain columns.
         quarantine_path: if given, a file with over ``max_rejected_share`` of its rows rejected goes here as a whole.
+        max_load_bytes: if given, a larger backlog is committed in several loads, each a batch of its own.
     """
 
     job_name: str
@@ -56,12 +55,14 @@ class IngestJob:
     lineage_columns: bool = False
     quarantine_path: str | None = None
     max_rejected_share: Fraction = FileGate.max_share
+    max_load_bytes: int | None = None
 
     def __post_init__(self) -> None:
         if missing := [name for name in _MANDATORY_PARAMETERS if not getattr(self, name)]:
             raise ValueError(f"missing job parameters: {', '.join(missing)}")
         dataset_named(self.dataset_type)
-        Mode(self.mode)
+        if Mode(self.mode) is Mode.OVERWRITE and self.max_load_bytes:
+            raise ValueError("an overwrite cannot be cut into several loads, as only the last would remain")
 
     @property
     def dataset(self) -> Dataset:
@@ -101,7 +102,7 @@ def run_job(spark: SparkSession, job: IngestJob) -> RunReport:
     logger.info("%s: loading %s from %s", job.job_name, job.dataset_type, job.source_path)
     # Lost rejects can be rebuilt from the archive, so they are no reason to hold up the table.
     target = replace(job.target(spark), rejects_may_fail=True)
-    return ingest(job.source_path, target, job.reader, job.archive_path, job.loader(spark))
+    return ingest(job.source_path, target, job.reader, job.archive_path, job.loader(spark), job.max_load_bytes)
 
 
 def ingest(
@@ -110,8 +111,9 @@ def ingest(
     reader: Reader = read_exports,
     archive_path: str | None = None,
     loader: Loader = load,
+    max_load_bytes: int | None = None,
 ) -> RunReport:
-    """Load the files at ``source_path`` as one batch and archive them once the table is committed.
+    """Load the files at ``source_path`` and archive them once the table is committed.
 
     The files are listed once; any that land later wait for the next run. If an earlier run stopped halfway, its load
     is finished first, with the files that it had.
@@ -121,8 +123,8 @@ def ingest(
     archive = files.qualified(spark, archive_path) if archive_path else default_archive(landing)
     _refuse_inside(spark, source_path, target.table.path, target.rejects and target.rejects.path, archive)
 
-    for load_id, paths in _assign_loads(target.table, source_path).items():
-        loaded = _load_files(paths, reader, loader, target, load_id)
+    for load_id, batch in assign_loads(target.table, source_path, max_load_bytes).items():
+        loaded = _load_files(batch, reader, loader, target, load_id)
         report.counts.update(loaded.counts)
         report.warnings.extend(loaded.warnings)
         if loaded.version is None:
@@ -131,7 +133,7 @@ def ingest(
                 target.table.register()
         if archive:
             with tolerated("archiving", report.warnings):
-                archive_files(spark, paths, landing, archive)
+                archive_files(spark, batch, landing, archive)
     return report
 
 
@@ -143,39 +145,15 @@ def _refuse_inside(spark: SparkSession, source_path: str, *outputs: str | None)
             raise ValueError(f"{output} must lie outside the source {source}")
 
 
-def _load_files(paths: Sequence[str], reader: Reader, loader: Loader, target: Target, load_id: LoadId) -> LoadReport:
+def _load_files(batch: list[FileInfo], reader: Reader, loader: Loader, target: Target, load_id: LoadId) -> LoadReport:
     table = target.table
     if table.latest().holds(load_id):
         return LoadReport(None)
     try:
-        deliveries = reader(table.spark, [files.literal(path) for path in paths], target.dataset, load_id.number)
+        deliveries = reader(table.spark, [files.literal(file.path) for file in batch], target.dataset, load_id.number)
         return loader(deliveries, target, load_id)
     except Exception:
         # An overlapping run may have finished the same load and archived its files while they were being read here.
         if table.latest().holds(load_id):
             return LoadReport(None)
         raise
-
-
-def _assign_loads(table: Table, source_path: str) -> dict[LoadId, list[str]]:
-    """Say which load each waiting file belongs to, oldest load first.
-
-    The answer is written to a journal before any work starts. Files that the journal knows keep their load; the others
-    form a new one. An entry names only the files that are still waiting, so it does not grow with the table's age.
-    """
-    spark = table.spark
-    digest = hashlib.sha256(files.qualified(spark, source_path).encode()).hexdigest()[:16]
-    journal = RecordLog(spark, f"{table.path}/journal/{digest}")
-    while True:
-        number = journal.last_number()
-        entry = journal.get(number) if number else {"feed": uuid.uuid4().hex, "files": []}
-        known = {FileInfo(*file): load_number for *file, load_number in entry["files"]}
-        # Listing after the journal is read means that an overlapping run sees all files of a load, never a part.
-        assigned = {file: known.get(file, number + 1) for file in files.list_files(spark, source_path)}
-        entry["files"] = [[*file, load_number] for file, load_number in assigned.items()]
-        if assigned.keys() <= known.keys() or journal.put(number + 1, entry):
-            break
-    loads: dict[LoadId, list[str]] = {}
-    for file in sorted(assigned, key=assigned.get):
-        loads.setdefault(LoadId(entry["feed"], assigned[file]), []).append(file.path)
-    return loads

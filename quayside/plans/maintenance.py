@@ -1,6 +1,6 @@
 """Looking after published tables: restoring, compacting and taking inventory."""
 
-from collections.abc import Collection
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from quayside.datasets import INGESTED_AT, SOURCE_FILE
 from quayside.sinks import layout
 from quayside.sinks.table import Change, Table, Version
-from quayside.storage import files
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# No run takes this long from writing a folder to committing it.
+GRACE_DAYS = 7
+
 
 def restore(table: Table, number: int) -> Version:
     """Make the rows and schema of an earlier version current again, as a new version. No data is copied."""
     if number < 1:
         raise ValueError("versions are numbered from 1")
     earlier = table.version(number)
+    if expired := set(earlier.folders) - table.written_folders().keys():
+        raise FileNotFoundError(f"version {number} cannot be restored: {len(expired)} of its folders have expired")
     counts = {"restored_version": number}
     return table.commit(lambda base: Change("restore", earlier.schema, earlier.folders, base.folders, counts))
 
@@ -70,19 +74,17 @@ def _dealt_into_files(table: Table, rows: DataFrame, wanted: dict[str, int]) ->
     return rows.withColumn("_slot", slot).repartition(sum(wanted.values()), day, "_slot").drop("_slot")
 
 
-def unused_folders(table: Table, keep_versions: int) -> list[str]:
-    """The paths that only versions older than the last ``keep_versions`` use, for a retention policy to expire."""
+def unused_folders(table: Table, keep_versions: int, grace_days: float = GRACE_DAYS) -> list[str]:
+    """The paths that the last ``keep_versions`` do not use, for a retention policy to expire.
+
+    They are left by older versions and by runs that died. Recent ones are not listed, as a run may yet commit them.
+    """
     if keep_versions < 1:
         raise ValueError("the latest version must be kept")
-    latest = table.latest().number
-    first_kept = max(latest - keep_versions + 1, 1)
-    older, kept = _folders_of(table, range(1, first_kept)), _folders_of(table, range(first_kept, latest + 1))
-    paths = (f"{table.data_path}/{folder}" for folder in sorted(older - kept))
-    return [path for path in paths if files.exists(table.spark, path)]
-
-
-def _folders_of(table: Table, numbers: Collection[int]) -> set[str]:
-    return {folder for number in numbers for folder in table.version(number).folders}
+    settled_by, written = datetime.now(UTC) - timedelta(days=grace_days), table.written_folders()
+    kept = range(1, table.latest().number + 1)[-keep_versions:]
+    unused = written.keys() - {folder for number in kept for folder in table.version(number).folders}
+    return [f"{table.data_path}/{folder}" for folder in sorted(unused) if written[folder] <= settled_by]
 
 
 def inventory(table: Table) -> DataFrame:

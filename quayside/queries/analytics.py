@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.analytics import baskets, customers, sales
-from quayside.queries.sandbox import Sandbox
+from quayside.replay.sandbox import Sandbox
 from quayside.sinks.writes import publish
 from quayside.sources.tables import read_table, read_tables
 

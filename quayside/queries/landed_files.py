@@ -13,10 +13,11 @@ from quayside.operators.validation import valid_rows
 from quayside.plans.lineage import file_fates, rows_by_file
 from quayside.plans.load import create_table
 from quayside.quality import arrivals, files
-from quayside.queries.sandbox import SHOP_TRIGGER, Sandbox
-from quayside.queries.text_store import TextStore
+from quayside.replay.sandbox import Sandbox
+from quayside.replay.text_store import TextStore
 from quayside.session import together
 from quayside.sinks.writes import publish
+from quayside.sources.notices import SHOP_TRIGGER
 from quayside.sources.tables import read_table, read_tables
 from quayside.storage.scratch import materialize
 

@@ -11,7 +11,7 @@ from quayside.plans.batches import append_batches, newest_batch
 from quayside.plans.lineage import with_lineage_columns
 from quayside.plans.load import Mode, load
 from quayside.plans.run_all import COUNTERS, MIXED_MODES, lake_jobs, recorded_steps, run_all
-from quayside.queries.sandbox import Sandbox
+from quayside.replay.sandbox import Sandbox
 from quayside.sources.deliveries import read_relayed
 from quayside.storage.log import RecordLog
 

@@ -19,7 +19,7 @@ from quayside.plans.load import Mode, load
 from quayside.plans.maintenance import restore
 from quayside.plans.repair import backfill, recover_rejects
 from quayside.plans.run_all import recorded_steps, run_all
-from quayside.queries.sandbox import Sandbox
+from quayside.replay.sandbox import Sandbox
 from quayside.session import together
 from quayside.sinks.rejects import RejectStore
 

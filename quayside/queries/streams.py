@@ -11,9 +11,10 @@ from quayside.operators.joins import add_up, skew_join
 from quayside.plans.lineage import file_fates
 from quayside.plans.load import Mode
 from quayside.plans.summaries import revenue_summary
-from quayside.queries.sandbox import SHOP_TRIGGER, Sandbox
+from quayside.replay.sandbox import Sandbox
+from quayside.replay.streams import StreamReplay
 from quayside.session import together
-from quayside.sources.tables import read_table
+from quayside.sources.notices import SHOP_TRIGGER
 from quayside.streaming.enrichment import count_demand, demand_summary, match_items_to_orders
 from quayside.streaming.loads import load_on_arrival, load_stream
 from quayside.streaming.monitors import bursts, count_notices, watch_rejects
@@ -22,77 +23,72 @@ from quayside.streaming.monitors import bursts, count_notices, watch_rejects
 def stream_merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert order files as they arrive. An older batch that comes late never overwrites a newer one."""
     lake = Sandbox(spark, data_dir)
-    _, (orders, outbox) = together(spark, partial(lake.seed, "orders"), partial(lake.stream, "orders"))
-    lake.play(partial(load_stream, orders, lake.target("orders", mode=Mode.MERGE_LATEST)), outbox)
+    feed = StreamReplay(lake)
+    _, orders = together(spark, partial(lake.seed, "orders"), partial(feed.deliveries, "orders"))
+    feed.play(partial(load_stream, orders, lake.target("orders", mode=Mode.MERGE_LATEST)))
     return lake.published("orders")
 
 
 def stream_append_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append items as they arrive, except for rows that any earlier file has brought already."""
     lake = Sandbox(spark, data_dir)
-    items, outbox = lake.stream("order_items")
-    target = lake.target("order_items", mode=Mode.APPEND_DISTINCT)
-    lake.play(partial(load_stream, items, target), outbox)
+    feed, target = StreamReplay(lake), lake.target("order_items", mode=Mode.APPEND_DISTINCT)
+    feed.play(partial(load_stream, feed.deliveries("order_items"), target))
     return target.table.read().select(*ORDER_ITEMS.column_names)
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live orders and revenue per hour, where a correction withdraws what its order contributed before."""
     lake = Sandbox(spark, data_dir)
-    orders, outbox = lake.stream("orders")
-    target = lake.target("orders", mode=Mode.MERGE_LATEST)
+    feed, target = StreamReplay(lake), lake.target("orders", mode=Mode.MERGE_LATEST)
     hourly = revenue_summary(target.table, lake.table("hourly_revenue"), hour_start=utc_hour(F.col("order_timestamp")))
-    lake.play(partial(load_stream, orders, target, summaries=[hourly]), outbox)
+    feed.play(partial(load_stream, feed.deliveries("orders"), target, summaries=[hourly]))
     return hourly.read()
 
 
 def ingest_on_file_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each file once when the object store announces it, and report the rows read, rejected and stored."""
-    lake = Sandbox(spark, data_dir, increments=2)
+    lake = Sandbox(spark, data_dir)
 
     def fetch(dataset: Dataset, announced: DataFrame) -> DataFrame:
         return skew_join(lake.raw(dataset.name), announced, "source_file", "left_semi")
 
-    notices, outbox = lake.notice_stream()
+    feed = StreamReplay(lake, increments=2)
     targets, ledger = [lake.target(dataset.name) for dataset in SHOP_DATASETS], lake.table("loaded_files")
-    lake.play(partial(load_on_arrival, notices, SHOP_TRIGGER, fetch, targets, ledger), outbox)
+    feed.play(partial(load_on_arrival, feed.notices(), SHOP_TRIGGER, fetch, targets, ledger))
     fates = [file_fates(target).withColumn("dataset", F.lit(target.dataset.name)) for target in targets]
     return add_up([ledger.read(), *fates], "dataset", "source_file")
 
 
 def stream_landing_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather the notices that call for a load into bursts per folder, so that one run can serve many files."""
-    lake = Sandbox(spark, data_dir, stateful=True)
-    notices, outbox = lake.notice_stream()
-    slots = lake.table("notice_slots")
-    lake.play(partial(count_notices, notices, SHOP_TRIGGER, slots), outbox)
+    lake = Sandbox(spark, data_dir)
+    feed, slots = StreamReplay(lake, stateful=True), lake.table("notice_slots")
+    feed.play(partial(count_notices, feed.notices(), SHOP_TRIGGER, slots))
     return bursts(slots.read())
 
 
 def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rule failures per arriving item file, with an alert where one rule fails over a twentieth of its rows."""
-    lake = Sandbox(spark, data_dir, stateful=True)
-    items, outbox = lake.stream("order_items")
-    alerts = lake.table("reject_alerts")
-    lake.play(partial(watch_rejects, items, ORDER_ITEMS, alerts), outbox)
+    lake = Sandbox(spark, data_dir)
+    feed, alerts = StreamReplay(lake, stateful=True), lake.table("reject_alerts")
+    feed.play(partial(watch_rejects, feed.deliveries("order_items"), ORDER_ITEMS, alerts))
     return alerts.read()
 
 
 def stream_match_items_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair items with the rows of their order that lie within an hour, whichever feed delivers first."""
     lake = Sandbox(spark, data_dir)
-    (orders, order_outbox), (items, item_outbox) = together(
-        spark, partial(lake.stream, "orders"), partial(lake.stream, "order_items")
-    )
-    seen, matches = lake.table("seen_rows", "day"), lake.table("matches")
-    lake.play(partial(match_items_to_orders, orders, items, seen, matches), order_outbox, item_outbox)
+    feed, seen, matches = StreamReplay(lake), lake.table("seen_rows", "day"), lake.table("matches")
+    orders, items = together(spark, partial(feed.deliveries, "orders"), partial(feed.deliveries, "order_items"))
+    feed.play(partial(match_items_to_orders, orders, items, seen, matches))
     return matches.read()
 
 
 def stream_department_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live counts of distinct items per day and department, looked up in the published catalogue."""
     lake = Sandbox(spark, data_dir)
-    items, outbox = lake.stream("order_items")
+    feed = StreamReplay(lake)
     demand = demand_summary(lake.table("seen_items", "order_date"), lake.table("department_demand"))
-    lake.play(partial(count_demand, items, read_table(spark, data_dir, "lake_products"), demand), outbox)
+    feed.play(partial(count_demand, feed.deliveries("order_items"), lake.stored("lake_products"), demand))
     return demand.read()

@@ -15,7 +15,7 @@ from quayside.plans.batches import by_batch, newest_batch
 from quayside.plans.load import Target, load
 from quayside.plans.summaries import revenue_summary
 from quayside.quality import integrity
-from quayside.queries.sandbox import Sandbox
+from quayside.replay.sandbox import Sandbox
 from quayside.session import together
 from quayside.sinks.writes import publish
 from quayside.sources.tables import read_table, read_tables

@@ -22,7 +22,7 @@ from quayside.operators.validation import (
 )
 from quayside.plans.load import load
 from quayside.quality import loads, values
-from quayside.queries.sandbox import Sandbox
+from quayside.replay.sandbox import Sandbox
 from quayside.session import together
 from quayside.sinks.rejects import REASON
 from quayside.sinks.writes import publish

@@ -1,5 +1,6 @@
 """Moves loaded files out of the landing folder."""
 
+import posixpath
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
@@ -8,6 +9,7 @@ from itertools import count
 from pyspark.sql import SparkSession
 
 from quayside.storage import files
+from quayside.storage.files import FileInfo
 
 # A move is a request to the store and carries no data, so many can be in flight.
 PARALLEL_MOVES = 64
@@ -19,20 +21,26 @@ def default_archive(landing: str) -> str | None:
     return f"{above}/archive/{below}".rstrip("/") if level else None
 
 
-def archive_files(spark: SparkSession, paths: Sequence[str], landing: str, archive: str) -> None:
-    """Move exactly the files at ``paths`` from under ``landing`` to the same place under ``archive``.
+def archive_files(spark: SparkSession, loaded: Sequence[FileInfo], landing: str, archive: str) -> None:
+    """Move exactly the ``loaded`` files from under ``landing`` to the same place under ``archive``.
 
-    Both folders must be on the same file system. A name that was archived before gets a numbered suffix, so that no
-    earlier delivery is lost.
+    Both folders must be on the same file system. A file that was replaced since it was listed stays for the next run.
+    A name that was archived before gets a number, so that no earlier delivery is lost.
     """
 
-    def move(path: str) -> None:
-        wanted = archive + path.removeprefix(landing)
-        for copy in count():
-            with suppress(FileExistsError):
-                return files.move(spark, path, f"{wanted}.{copy}" if copy else wanted)
+    def move(file: FileInfo) -> None:
+        if files.matching(spark, files.literal(file.path)) == [file]:
+            _move_to_free_name(spark, file.path, archive + file.path.removeprefix(landing))
 
     with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
-        moves = [pool.submit(move, path) for path in paths]
+        moves = [pool.submit(move, file) for file in loaded]
     for finished in moves:
         finished.result()
+
+
+def _move_to_free_name(spark: SparkSession, path: str, wanted: str) -> None:
+    stem, ending = posixpath.splitext(wanted)
+    for copy in count():
+        with suppress(FileExistsError):
+            files.move(spark, path, f"{stem}.{copy}{ending}" if copy else wanted)
+            return

@@ -162,6 +162,14 @@ class Table:
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in stored])
         return self.spark.read.schema(stored).option("basePath", self.data_path).parquet(*self.paths_of(folders))
 
+    def written_folders(self) -> dict[str, datetime]:
+        """Every folder in storage, whether or not a version uses it, with the time at which it last changed."""
+        levels = "/".join(f"{name}=*" for name in layout.partition_columns(self.partition_by))
+        return {
+            found.path.removeprefix(f"{self.data_path}/"): datetime.fromtimestamp(found.modified / 1000, UTC)
+            for found in files.matching(self.spark, f"{files.literal(self.data_path)}/{levels}")
+        }
+
     def paths_of(self, folders: Collection[str]) -> list[str]:
         """The folders as paths for Spark's readers."""
         return [files.literal(f"{self.data_path}/{folder}") for folder in folders]

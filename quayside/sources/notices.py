@@ -46,6 +46,10 @@ class TriggerRule:
         return created_objects(notices).filter((F.col("bucket") == self.bucket) & F.col("key").startswith(self.prefix))
 
 
+# The shop's landing bucket.
+SHOP_TRIGGER = TriggerRule(bucket="example-shop-lake")
+
+
 class AnnouncedFiles:
     """The files of a bucket that Spark reaches at ``root``, such as ``s3a://<bucket>`` or a mounted folder."""
 

@@ -24,6 +24,10 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def _info(status: JavaObject) -> FileInfo:
+    return FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
+
+
 def _is_hidden(name: str) -> bool:
     return name.startswith(("_", "."))
 
@@ -80,6 +84,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not _is_hidden(name))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[FileInfo]:
+    """The files and folders whose path fits ``pattern``."""
+    system, located = _resolve(spark, pattern)
+    return [_info(status) for status in system.globStatus(located) or ()]
+
+
 def list_files(spark: SparkSession, pattern: str) -> list[FileInfo]:
     """The visible files that ``pattern`` names, directly or as the contents of a folder.
 
@@ -90,7 +100,7 @@ def list_files(spark: SparkSession, pattern: str) -> list[FileInfo]:
         raise FileNotFoundError(f"{fixed_prefix(pattern)} does not exist")
     system, located = _resolve(spark, pattern)
     found = [
-        FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
+        _info(status)
         for match in system.globStatus(located)
         for status in (system.listStatus(match.getPath()) if match.isDirectory() else [match])
         if status.isFile()

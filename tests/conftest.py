@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("tests", "local[*]", settings)
+    # A task may fail once, as it may on a cluster.
+    session = build_session("tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -79,10 +79,12 @@ def test_looking_after_a_table(spark, tmp_path, run, job, table):
         write_export(tmp_path / "raw" / f"{key}.csv", order(key))
         run("ingest", *job, "--mode", "append")
     assert json.loads(run("compact", *table)) == {"version": 3, "files_replaced": 2}
-    assert len(json.loads(run("unused", *table, "--keep-versions", 1))["unused"]) == 2
+    assert len(json.loads(run("unused", *table, "--keep-versions", 1, "--grace-days", 0))["unused"]) == 2
     run("restore", *table, 1)
     assert amounts(spark) == {"a": 10}
     assert "restored_version -> 1" in run("history", *table)
+    run("read", *table, "--version", 2, "--output", tmp_path / "export", "--format", "json")
+    assert bag(spark.read.json(str(tmp_path / "export")), "order_id") == {("a",): 1, ("b",): 1}
 
 
 def test_watch_then_backfill(spark, tmp_path, run, job):

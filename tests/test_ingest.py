@@ -1,5 +1,6 @@
 """The ingestion job, from files in a landing folder to a table and an archive."""
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -48,7 +49,23 @@ def test_a_reused_file_name_is_loaded_and_archived_beside_the_first(spark, tmp_p
         write_export(landing / "a.csv", order("a", amount=amount))
         run_job(spark, job)
     assert lookup(spark.table("ordersdb.orders"), "order_id", "total_amount") == {"a": 22}
-    assert len(names_in(tmp_path / "archive" / "orders")) == 2
+    assert names_in(tmp_path / "archive" / "orders") == ["a.1.csv", "a.csv"]
+
+
+def test_a_file_that_is_replaced_during_the_run_waits_for_the_next(spark, tmp_path, landing):
+    write_export(landing / "a.csv", order("a"))
+    ingest(str(landing), target_in(spark, tmp_path, audit=lambda _: write_export(landing / "a.csv", order("newer"))))
+    target = target_in(spark, tmp_path)
+    ingest(str(landing), target)
+    assert bag(target.table.read(), "order_id") == {("a",): 1, ("newer",): 1}
+
+
+def test_a_backlog_can_be_cut_into_loads_in_order_of_arrival(spark, landing, job):
+    for second, name in enumerate("cba"):
+        write_export(landing / f"{name}.csv", order(name))
+        os.utime(landing / f"{name}.csv", (second, second))
+    run_job(spark, replace(job, mode=Mode.APPEND, max_load_bytes=2 * (landing / "a.csv").stat().st_size))
+    assert lookup(spark.table("ordersdb.orders"), "order_id", "batch_no") == {"c": 1, "b": 1, "a": 2}
 
 
 def test_without_an_archive_files_are_remembered_as_loaded(spark, tmp_path):
@@ -94,7 +111,16 @@ def test_failed_side_steps_are_reported_and_made_up_for_by_the_next_run(spark, t
     assert names_in(landing) == []
 
 
-@pytest.mark.parametrize("change", [{"dataset_type": "x"}, {"job_name": ""}, {"target_path": None}, {"mode": "x"}])
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"dataset_type": "returns"},
+        {"job_name": ""},
+        {"target_path": None},
+        {"mode": "delete"},
+        {"mode": "overwrite", "max_load_bytes": 1},
+    ],
+)
 def test_bad_parameters_are_refused(job, change):
     with pytest.raises(ValueError):
         replace(job, **change)

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from quayside.analytics import sales
@@ -11,11 +12,12 @@ from quayside.operators.dedup import condense, kept_rows
 from quayside.operators.joins import skew_join
 from quayside.operators.validation import check
 from quayside.plans.load import load
+from quayside.session import shuffle_partitions, stateful_session, tune
 from quayside.sinks import writes
 from quayside.sinks.table import Table
 from quayside.sources.tables import read_table
 from quayside.storage import scratch
-from tests.support import deliveries, order, physical_plan, settings, target_in
+from tests.support import deliveries, lookup, order, physical_plan, settings, target_in
 
 # Thresholds under which a few thousand rows are treated as a cluster would treat billions.
 AS_IF_LARGE = {
@@ -48,6 +50,23 @@ def test_a_load_reads_each_delivered_row_once(spark, tmp_path):
     assert reads.value == 3
 
 
+def test_failed_tasks_and_a_lost_cache_change_neither_rows_nor_counters(spark, tmp_path):
+    def fail_once_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("stands in for a lost executor")
+
+    def lose_the_cache(kept):
+        spark.catalog.clearCache()
+        return kept
+
+    rows = deliveries(spark, order("a", amount="1"), order("a", amount="2"), order(None), order(None)).coalesce(2)
+    target = target_in(spark, tmp_path, refine=lose_the_cache)
+    counts = load(rows.mapInArrow(fail_once_at_the_end, rows.schema), target).counts
+    assert (counts["rows_read"], counts["rows_rejected"], target.rejects.read().count()) == (4, 2, 2)
+    assert lookup(target.table.read(), "order_id", "total_amount") == {"a": 1}
+
+
 def test_repeats_of_a_key_collapse_before_the_only_shuffle(spark, samples):
     orders = read_table(spark, str(samples / "sf0.001"), "raw_orders")
     condensed = physical_plan(condense(check(orders, ORDERS), ORDERS, [ORDERS.key]))
@@ -85,3 +104,9 @@ def test_a_report_reads_only_its_columns(spark, samples):
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())
+
+
+def test_a_stateful_stream_gets_at_most_one_state_store_per_core(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        assert shuffle_partitions(stateful_session(spark)) == spark.sparkContext.defaultParallelism
+        assert shuffle_partitions(tune(spark)) == 20_000

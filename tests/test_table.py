@@ -104,5 +104,27 @@ def test_compaction_rewrites_only_crowded_days(table):
     assert bag(maintenance.data_files(table, after), "day") == {(MONDAY,): 1, (TUESDAY,): 1, (None,): 1}
     (untouched,) = set(first.folders) & set(after.folders)
     assert untouched.endswith(str(TUESDAY))
-    assert len(maintenance.unused_folders(table, keep_versions=1)) == 4
-    assert maintenance.unused_folders(table, keep_versions=2) == []
+
+
+def test_old_versions_and_dead_runs_leave_unused_folders(table):
+    append(table, ("a", MONDAY))
+    with pytest.raises(Stopped):
+        append(Table(table.spark, table.path, audit=stop), ("b", TUESDAY))
+    writes.publish(table, frame(table.spark, [("c", None)], SCHEMA))
+
+    def unused_days(**options):
+        return sorted(path.rpartition("=")[2] for path in maintenance.unused_folders(table, **options))
+
+    assert unused_days(keep_versions=1, grace_days=0) == [str(MONDAY), str(TUESDAY)]
+    assert unused_days(keep_versions=5, grace_days=0) == [str(TUESDAY)]
+    assert unused_days(keep_versions=1) == []
+
+
+def test_a_version_whose_folders_have_expired_is_not_restored(tmp_path, table):
+    first = append(table, ("a", MONDAY))
+    (folder,) = tmp_path.glob("*/data/*")
+    writes.publish(table, frame(table.spark, [("b", MONDAY)], SCHEMA))
+    folder.rename(tmp_path / "cold storage")
+    with pytest.raises(FileNotFoundError, match="expired"):
+        maintenance.restore(table, first.number)
+    assert keys(table.read()) == ["b"]
