@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("quayside").setLevel(logging.INFO)
-    result = options.command(build_session(getattr(options, "job_name", "quayside")), options)
+    result = options.command(build_session(options.job_name, settings=options.settings), options)
     if isinstance(result, dict):
         print(json.dumps(result))
         return 1 if result.get("status") == "failed" else 0
@@ -219,6 +219,7 @@ def _result_options(parser: ArgumentParser) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("quayside", description="Load CSV deliveries into validated, versioned tables.")
+    parser.set_defaults(job_name="quayside", settings={})
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, *shared: Callable[[ArgumentParser], None]) -> ArgumentParser:
@@ -271,6 +272,8 @@ def _parser() -> ArgumentParser:
     unused.add_argument("--grace-days", type=float, default=maintenance.GRACE_DAYS, help="leave out newer folders")
 
     query = add("query", _query, _result_options)
+    # A query registers its private tables under the usual names, so it must not see a shared metastore.
+    query.set_defaults(settings={"spark.sql.catalogImplementation": "in-memory"})
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     query.add_argument("data_dir", help="a folder of stored deliveries and tables")
     return parser

@@ -63,6 +63,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Version:
         dealt = _dealt_into_files(table, rows, {day.day: day.wanted for day in crowded}).drop(layout.WRITE_ID)
         return Change("compact", base.schema, table.write_files(dealt), folders, counts)
 
+    table.existing()
     return table.commit(plan)
 
 
@@ -82,7 +83,7 @@ def unused_folders(table: Table, keep_versions: int, grace_days: float = GRACE_D
     if keep_versions < 1:
         raise ValueError("the latest version must be kept")
     settled_by, written = datetime.now(UTC) - timedelta(days=grace_days), table.written_folders()
-    kept = range(1, table.latest().number + 1)[-keep_versions:]
+    kept = range(1, table.existing().number + 1)[-keep_versions:]
     unused = written.keys() - {folder for number in kept for folder in table.version(number).folders}
     return [f"{table.data_path}/{folder}" for folder in sorted(unused) if written[folder] <= settled_by]
 

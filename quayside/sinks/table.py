@@ -134,6 +134,12 @@ class Table:
         self._last_seen = latest = self.version(self._log.last_number())
         return latest
 
+    def existing(self) -> Version:
+        """The last committed version of a table that must exist."""
+        if not (latest := self.latest()).number:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return latest
+
     def history(self) -> DataFrame:
         """One row per version with its operation, time, number of folders and counters."""
         records = self._log.read(
@@ -145,9 +151,7 @@ class Table:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of ``version``, or of the latest one. Later commits do not change the result."""
-        version = version or self.latest()
-        if version.number == 0:
-            raise FileNotFoundError(f"there is no table at {self.path}")
+        version = version or self.existing()
         return self.scan(version.folders, version.schema).select(*version.schema.names)
 
     def added_rows(self, version: Version) -> DataFrame:

@@ -29,9 +29,11 @@ def keys(rows):
     return sorted(key for (key,) in bag(rows, "key").elements())
 
 
-def test_a_table_that_was_never_written_cannot_be_read(table):
-    with pytest.raises(FileNotFoundError):
-        table.read()
+@pytest.mark.parametrize("use", [Table.read, maintenance.compact, partial(maintenance.unused_folders, keep_versions=1)])
+def test_a_mistyped_path_is_an_error_and_creates_nothing(tmp_path, table, use):
+    with pytest.raises(FileNotFoundError, match="there is no table"):
+        use(table)
+    assert not list(tmp_path.iterdir())
 
 
 def test_a_reader_keeps_the_version_that_it_started_with(table):
