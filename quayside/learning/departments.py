@@ -9,8 +9,8 @@ from quayside.operators.joins import skew_join
 # How many labelled products a word needs before its own evidence outweighs the general mix of departments.
 SMOOTHING = 6.0
 
-# A word that every product has. It carries each department's prior.
-_ANY_PRODUCT = ""
+# A word that every name is given, so that a name without any known word still has candidates. It is no evidence.
+_FALLBACK_WORD = ""
 
 
 def predicted_departments(products: DataFrame) -> DataFrame:
@@ -20,31 +20,49 @@ def predicted_departments(products: DataFrame) -> DataFrame:
     subtraction: one pass gives every product a model of its own.
     """
     name = F.lower(F.coalesce("product_name", F.lit("")))
-    words = F.array_union(F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}]{2,}"), 0), F.lit([_ANY_PRODUCT]))
+    words = F.array_distinct(F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}]{2,}"), 0))
     named = products.select("product_id", to_text(F.lower(F.trim("department"))).alias("label"), words.alias("words"))
-    labelled = named.dropna(subset="label").withColumnRenamed("label", "candidate")
-    labelled_count = labelled.count()
+    return named.drop("words").join(_likeliest(_candidate_scores(named)), "product_id", "left")
+
+
+def _word_counts(labelled: DataFrame) -> DataFrame:
+    """Per ``word`` and ``candidate`` department: the ``count`` of its products with that word, and its ``size``.
+
+    Among the departments that share no word with a name only the largest can win, or the second largest once the
+    product is left out. Only those two get the fallback word.
+    """
     sizes = labelled.groupBy("candidate").agg(F.count("*").alias("size"))
     uses = labelled.withColumn("word", F.explode("words")).groupBy("word", "candidate").count()
-    model = skew_join(uses, sizes, "candidate")
+    largest = sizes.orderBy(F.desc("size"), "candidate").limit(2)
+    fallbacks = largest.withColumns({"word": F.lit(_FALLBACK_WORD), "count": F.col("size")})
+    return skew_join(uses, sizes, "candidate").unionByName(fallbacks)
 
+
+def _candidate_scores(named: DataFrame) -> DataFrame:
+    """Per product and ``candidate``, its ``prior`` and its ``score``, the logarithm of its unnormalised posterior."""
+    labelled = named.dropna(subset="label").withColumnRenamed("label", "candidate")
     own = F.col("label").eqNullSafe(F.col("candidate")).cast("int")
-    prior = (F.col("size") - own) / (labelled_count - F.isnotnull("label").cast("int"))
-    word_evidence = F.log1p((F.col("count") - own) / (prior * SMOOTHING))
-    evidence = F.when(F.col("word") == _ANY_PRODUCT, F.log(prior)).otherwise(word_evidence)
-    scores = (
-        skew_join(named.withColumn("word", F.explode("words")), model, "word")
+    prior = (F.col("size") - own) / (labelled.count() - F.isnotnull("label").cast("int"))
+    evidence = F.when(F.col("word") != _FALLBACK_WORD, F.log1p((F.col("count") - own) / (prior * SMOOTHING)))
+    mentions = named.withColumn("word", F.explode(F.array_append("words", _FALLBACK_WORD)))
+    return (
+        skew_join(mentions, _word_counts(labelled), "word")
         .filter(F.col("count") > own)
         .groupBy("product_id", "candidate")
-        .agg(F.sum(evidence).alias("score"))
+        .agg(F.max(prior).alias("prior"), F.sum(evidence.otherwise(0.0)).alias("evidence"))
+        .withColumn("score", F.log("prior") + F.col("evidence"))
     )
-    behind = F.max("score").over(Window.partitionBy("product_id")) - F.col("score")
-    best = (
-        scores.withColumn("behind", behind)
+
+
+def _likeliest(scores: DataFrame) -> DataFrame:
+    """Each product's best candidate and its probability. Departments that were not scored count with their prior."""
+    score, best = F.col("score"), F.col("best")
+    unscored = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.max(best))
+    return (
+        scores.withColumn("best", F.max(score).over(Window.partitionBy("product_id")))
         .groupBy("product_id")
         .agg(
-            F.min(F.when(F.col("behind") == 0, F.col("candidate"))).alias("predicted"),
-            (1 / F.sum(F.exp(-F.col("behind")))).alias("confidence"),
+            F.min(F.when(score == best, F.col("candidate"))).alias("predicted"),
+            (1 / (F.sum(F.exp(score - best)) + unscored)).alias("confidence"),
         )
     )
-    return named.drop("words").join(best, "product_id", "left")

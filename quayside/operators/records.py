@@ -67,7 +67,7 @@ def spanning_records(lines: DataFrame, chunk_length: int = CHUNK_LENGTH) -> Data
         {"starts_inside": F.col("odd_before").bitwiseAND(1) == 1, "record_no": F.shiftright("odd_before", 1)}
     )
     spans = F.col("starts_inside") | is_odd
-    pieces = _judged(counted.filter(spans))
+    pieces = _with_soundness(counted.filter(spans))
     whole = (
         union_all([counted.filter(~spans), _assembled(pieces.filter("is_sound"))])
         .filter((F.col("lines_before") > 0) & ~csv_text.is_blank(text))
@@ -76,7 +76,7 @@ def spanning_records(lines: DataFrame, chunk_length: int = CHUNK_LENGTH) -> Data
     return union_all([whole, pieces.filter("NOT is_sound")]).select("source_file", "line_no", "line_text", "fields")
 
 
-def _judged(pieces: DataFrame) -> DataFrame:
+def _with_soundness(pieces: DataFrame) -> DataFrame:
     """Add whether each line's record ``is_sound``: it is closed, and every line is well quoted where it stands."""
     starts_inside, is_odd = F.col("starts_inside"), F.col("is_odd")
     ends_inside = starts_inside != is_odd

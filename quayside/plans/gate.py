@@ -27,7 +27,7 @@ class FileGate:
     quarantine: RejectStore
     max_share: Fraction = Fraction(1, 5)
 
-    def judge(self, deliveries: DataFrame, target: Target) -> DataFrame:
+    def assess(self, deliveries: DataFrame, target: Target) -> DataFrame:
         """Per ``source_file``: its ``rows_read``, its ``rows_rejected`` and whether it is ``held``."""
         held = F.col("rows_rejected") * self.max_share.denominator > F.col("rows_read") * self.max_share.numerator
         return materialize(
@@ -40,8 +40,8 @@ class FileGate:
     def load(
         self, deliveries: DataFrame, target: Target, load_id: LoadId | None = None, verdicts: DataFrame | None = None
     ) -> LoadReport:
-        """Quarantine the held files, then load the others. ``verdicts`` are those of ``judge``, if it was called."""
-        verdicts = self.judge(deliveries, target) if verdicts is None else verdicts
+        """Quarantine the held files, then load the others. ``verdicts`` are those of ``assess``, if it was called."""
+        verdicts = self.assess(deliveries, target) if verdicts is None else verdicts
         held_files = verdicts.filter("held").select("source_file")
         if held_files.isEmpty():
             return load(deliveries, target, load_id)

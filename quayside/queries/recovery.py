@@ -155,7 +155,7 @@ def hold_back_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     def gated_load(dataset: Dataset) -> DataFrame:
         deliveries, target = lake.raw(dataset.name), lake.target(dataset.name)
         gate = FileGate(RejectStore(spark, f"{lake.root}/quarantine/{dataset.name}", dataset))
-        verdicts = gate.judge(deliveries, target)
+        verdicts = gate.assess(deliveries, target)
         gate.load(deliveries, target, verdicts=verdicts)
         stored = rows_by_file(target.table.read(), "rows_stored")
         report = verdicts.join(stored, "source_file", "left").fillna({"rows_stored": 0})

@@ -49,7 +49,7 @@ class TextStore:
         return deliveries
 
     def whereabouts(self) -> DataFrame:
-        """Each ``source_file`` with its ``dataset`` and its ``final_path``, judged by where it lies now."""
+        """Each ``source_file`` with its ``dataset`` and its ``final_path``, going by where it lies now."""
         listing = self._spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._root)
         is_archived = F.col("path").rlike(r"/archive/dataset=[^/]*/file=[^/]*/[^/]*\z")
         places = listing.groupBy(_digest_in(F.col("path")).alias("file")).agg(F.bool_and(is_archived).alias("moved"))

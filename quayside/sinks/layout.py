@@ -36,6 +36,15 @@ def folder_sql(partition_by: str | None) -> str:
 
 
 def in_folders_sql(partition_by: str | None, folders: Collection[str]) -> str:
-    """A SQL condition for the rows in ``folders``. It uses partition columns only, so other folders are not read."""
-    listed = ", ".join(f"'{folder}'" for folder in folders)
-    return f"{folder_sql(partition_by)} IN ({listed})" if folders else "false"
+    """A SQL condition for the rows in ``folders``. It uses partition columns only, so other folders are not read.
+
+    The list of write ids is implied by that of the folders, but is the part that a metastore can evaluate itself.
+    """
+    if not folders:
+        return "false"
+    writes = {partition_values(folder)[WRITE_ID] for folder in folders}
+    return f"{WRITE_ID} IN ({_listed(writes)}) AND {folder_sql(partition_by)} IN ({_listed(folders)})"
+
+
+def _listed(names: Collection[str]) -> str:
+    return ", ".join(f"'{name}'" for name in sorted(names))

@@ -14,6 +14,9 @@ REASON = "rejection_reason"
 # The reason given for a row that fails a mandatory rule.
 MANDATORY_REASON = "Null key or invalid timestamp"
 
+# A value may hold line breaks, so one task reads a whole file. This keeps a flood of rejects from making a huge one.
+_WRITE_OPTIONS = {**LOSSLESS_CSV, "maxRecordsPerFile": 1_000_000}
+
 
 class RejectStore:
     """CSV files with a header under ``<path>/load_id=<load>/batch_no=<batch>/``."""
@@ -30,7 +33,7 @@ class RejectStore:
         rejects = flagged.filter(~is_valid()).select(
             f"{DELIVERED}.*", SOURCE_FILE, reason.otherwise(F.col(FAILED_RULES)).alias(REASON), FAILED_RULES, BATCH
         )
-        writer = rejects.hint("rebalance", BATCH).write.partitionBy(BATCH).options(**LOSSLESS_CSV)
+        writer = rejects.hint("rebalance", BATCH).write.partitionBy(BATCH).options(**_WRITE_OPTIONS)
         files.write_once(self._spark, f"{self.path}/load_id={load or LoadId.unique()}", writer.csv)
 
     def read(self) -> DataFrame:

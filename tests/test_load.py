@@ -139,7 +139,7 @@ def test_the_gate_quarantines_every_row_of_a_bad_file(spark, tmp_path, target):
     half_bad = [order(key, amount="99", batch=2, file="bad.csv") for key in ("a", None)]
     quarantine = RejectStore(spark, str(tmp_path / "quarantine"), ORDERS)
     gate, rows = FileGate(quarantine), deliveries(spark, *one_fifth_bad, *half_bad)
-    assert lookup(gate.judge(rows, target), "source_file", "held") == {"good.csv": False, "bad.csv": True}
+    assert lookup(gate.assess(rows, target), "source_file", "held") == {"good.csv": False, "bad.csv": True}
     gate.load(rows, target)
     assert amounts(target) == dict.fromkeys("abcd", 10)
     assert bag(quarantine.read(), *ORDERS.delivery_schema.names) == Counter(half_bad)
