@@ -77,20 +77,16 @@ def revenue_trend(orders: DataFrame) -> DataFrame:
 
 def demand_rollup(items: DataFrame, products: DataFrame) -> DataFrame:
     """Items, orders and reorder share by week and department, with all subtotals."""
-    # Reducing to one row per order and cell first keeps the cube from quadrupling every item.
-    cells = (
-        with_department(items, products)
-        .groupBy(week_start(F.col("order_date")).alias("week_start"), "department", "order_id")
-        .agg(F.count("*").alias("items"), F.count_if("reordered").alias("repeats"), F.count("reordered").alias("flags"))
-    )
     grain = F.lit(["week_department", "week", "department", "total"])[F.grouping_id().cast("int")]
     return (
-        cells.cube("week_start", "department")
+        with_department(items, products)
+        .withColumn("week_start", week_start(F.col("order_date")))
+        .cube("week_start", "department")
         .agg(
             grain.alias("grain"),
-            F.sum("items").alias("item_count"),
+            F.count("*").alias("item_count"),
             F.count_distinct("order_id").alias("order_count"),
-            F.try_divide(F.sum("repeats"), F.sum("flags")).alias("reorder_rate"),
+            F.avg(F.col("reordered").cast("int")).alias("reorder_rate"),
         )
         .select("grain", "week_start", "department", "item_count", "order_count", "reorder_rate")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.datasets import Dataset
 from quayside.functions.aggregates import count_sum
 from quayside.functions.calendar import utc_day
-from quayside.operators.joins import skew_join
+from quayside.operators.joins import skew_join, union_all
 from quayside.operators.sequences import with_previous
 from quayside.operators.validation import mandatory_rules
 
@@ -56,24 +56,26 @@ def orphan_items(items: DataFrame, orders: DataFrame, products: DataFrame, rejec
 
 def order_mismatches(orders: DataFrame, items: DataFrame) -> DataFrame:
     """The orders whose cart is empty or not numbered 1 to n, or whose items name another buyer or time."""
-    position, size = F.col("add_to_cart_order"), F.count("*")
-    is_complete = (F.count_distinct(position) == size) & (F.min(position) == 1) & (F.max(position) == size)
-    carts = items.groupBy("order_id").agg(is_complete.alias("cart_complete"))
-    claimed = [F.col("user_id").alias("item_user"), F.col("order_timestamp").alias("item_time")]
-    compared = (
-        skew_join(items.groupBy("order_id", *claimed).count(), orders, "order_id")
+    placed = orders.select("order_id", F.col("user_id").alias("buyer"), F.col("order_timestamp").alias("placed_at"))
+    compared = skew_join(items, placed, "order_id").select(
+        "order_id",
+        F.lit(True).alias("is_item"),
+        F.col("add_to_cart_order").alias("position"),
+        (F.col("user_id") != F.col("buyer")).alias("other_user"),
+        (F.col("order_timestamp") != F.col("placed_at")).alias("other_time"),
+    )
+    size = F.count("is_item")
+    is_complete = (F.count_distinct("position") == size) & (F.min("position") == 1) & (F.max("position") == size)
+    return (
+        # A bare row for each order keeps those without items in the result.
+        union_all([compared, orders.select("order_id")])
         .groupBy("order_id")
         .agg(
-            F.sum("count").alias("item_count"),
-            count_sum("count", where=F.col("item_user") != F.col("user_id")).alias("other_user_items"),
-            count_sum("count", where=F.col("item_time") != F.col("order_timestamp")).alias("other_time_items"),
+            size.alias("item_count"),
+            F.count_if("other_user").alias("other_user_items"),
+            F.count_if("other_time").alias("other_time_items"),
+            ((size > 0) & is_complete).alias("cart_complete"),
         )
-    )
-    return (
-        orders.select("order_id")
-        .join(compared, "order_id", "left")
-        .join(carts, "order_id", "left")
-        .fillna({"item_count": 0, "other_user_items": 0, "other_time_items": 0, "cart_complete": False})
         .filter("NOT cart_complete OR other_user_items > 0 OR other_time_items > 0")
     )
 

@@ -55,23 +55,21 @@ def reject_reasons(deliveries: DataFrame, dataset: Dataset, stored: DataFrame |
 
 def key_conflicts(deliveries: DataFrame, dataset: Dataset) -> DataFrame:
     """Per batch and key with several valid rows, how many versions those hold and in which columns they differ."""
-    compared = [name for name in dataset.column_names if name != dataset.key]
-    # Most keys come once. Finding the others on two columns spares shuffling whole rows for them.
-    repeated = deliveries.groupBy(BATCH, dataset.key_field).count().filter("count > 1")
-    repeated = repeated.withColumnRenamed(dataset.key_field, dataset.key)
-    rows = skew_join(valid_rows(deliveries, dataset), repeated, [BATCH, dataset.key], "left_semi")
-    variants = rows.groupBy(BATCH, dataset.key, *compared, SOURCE_FILE).count()
+    # Most keys come once. Finding the others on two columns spares converting and shuffling whole rows for them.
+    delivered_key = [BATCH, dataset.key_field]
+    repeated = deliveries.groupBy(*delivered_key).count().filter("count > 1")
+    rows = valid_rows(materialize(skew_join(deliveries, repeated, delivered_key, "left_semi")), dataset)
+
+    key, compared = [BATCH, dataset.key], [name for name in dataset.column_names if name != dataset.key]
     differs = {name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1) for name in compared}
-    return (
-        variants.groupBy(BATCH, dataset.key)
-        .agg(
-            F.sum("count").alias("copies"),
-            F.count_distinct(F.struct(*compared)).alias("versions"),
-            names_where(differs, ",").alias("differing_columns"),
-            F.count_distinct(SOURCE_FILE).alias("file_count"),
-        )
-        .filter("copies > 1")
+    versions = (
+        rows.dropDuplicates([*key, *compared])
+        .groupBy(*key)
+        .agg(F.count("*").alias("versions"), names_where(differs, ",").alias("differing_columns"))
     )
+    origins = rows.groupBy(*key).agg(F.count("*").alias("copies"), F.count_distinct(SOURCE_FILE).alias("file_count"))
+    conflicts = origins.filter("copies > 1").join(versions, key)
+    return conflicts.select(*key, "copies", "versions", "differing_columns", "file_count")
 
 
 def control_totals(checked: DataFrame, rejected: DataFrame, stored: DataFrame) -> DataFrame:
