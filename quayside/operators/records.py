@@ -37,19 +37,25 @@ def header_fields() -> Column:
     return csv_text.split_fields(csv_text.without_byte_order_mark(F.col("header_text")))
 
 
+def lines_after(lines: DataFrame, header_no: Column | int) -> DataFrame:
+    """The lines after that number that are not blank, with their ``fields`` (null if the quoting is broken)."""
+    text = F.col("line_text")
+    is_data = (F.col("line_no") > header_no) & ~csv_text.is_blank(text)
+    return lines.filter(is_data).withColumn("fields", csv_text.split_fields(text))
+
+
 def data_lines(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """The lines that are neither header nor blank, with their ``fields`` (null if the quoting is broken).
+    """The ``lines_after`` each file's header.
 
-    ``files`` may give a selection of ``headers``: only those files are read, and their columns are added.
+    ``files`` may give a selection of ``headers``: only those files are read, and their columns are added. Otherwise no
+    join is needed if all files start at the same number, as they usually do.
     """
     if files is None:
         files = headers(lines).select("source_file", "header_no")
-    text = F.col("line_text")
-    return (
-        skew_join(lines.filter(~csv_text.is_blank(text)), files, "source_file")
-        .filter(F.col("line_no") > F.col("header_no"))
-        .withColumn("fields", csv_text.split_fields(text))
-    )
+        lowest, highest = files.agg(F.min("header_no"), F.max("header_no")).first()
+        if lowest == highest:
+            return lines_after(lines, F.lit(lowest))
+    return lines_after(skew_join(lines, files, "source_file"), F.col("header_no"))
 
 
 def spanning_records(lines: DataFrame, chunk_length: int = CHUNK_LENGTH) -> DataFrame:

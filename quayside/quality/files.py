@@ -10,9 +10,10 @@ from quayside.functions import csv_text
 from quayside.functions.conversions import DECIMAL, INTEGER, ISO_CLOCK, ISO_DAY, spelled
 from quayside.functions.paths import dataset_of
 from quayside.operators import records
-from quayside.operators.joins import skew_join
+from quayside.operators.joins import skew_join, union_all
 from quayside.operators.sequences import with_running_totals
 from quayside.operators.validation import typed_columns
+from quayside.storage.scratch import materialize
 
 # The types that inference tries, narrowest first. Each has a bit in the masks below.
 INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp", "boolean")
@@ -149,11 +150,11 @@ def resent_files(lines: DataFrame) -> DataFrame:
     A file's fingerprint adds up 180 bits of SHA-256 over each line and its rank. Sums can be taken in any order and in
     parts, so no file is ever put together, and files are never compared in pairs.
     """
-    ranked = with_running_totals(lines, "source_file", "line_no", {"lines": F.lit(1)})
     words = [F.conv(F.substring("digest", start, 15), 16, 10).cast("bigint") for start in (1, 16, 31)]
     fingerprint = F.concat_ws(":", *[F.sum(word.cast("decimal(28,0)")) for word in words])
-    files = (
-        ranked.withColumn("digest", F.sha2(F.concat_ws(":", "lines_before", "line_text"), 256))
+    files = materialize(
+        _with_lines_before(lines)
+        .withColumn("digest", F.sha2(F.concat_ws(":", "lines_before", "line_text"), 256))
         .groupBy("source_file")
         .agg(fingerprint.alias("fingerprint"), F.count("*").alias("line_count"))
     )
@@ -163,3 +164,17 @@ def resent_files(lines: DataFrame) -> DataFrame:
     return skew_join(files, equals, content).select(
         "source_file", "first_file", "copies", is_resend.alias("is_resend"), "line_count"
     )
+
+
+def _with_lines_before(lines: DataFrame) -> DataFrame:
+    """Add the number of lines that precede each in its file. Only files not numbered 1 to n need a shuffle for that."""
+    extents = lines.groupBy("source_file").agg(
+        ((F.min("line_no") == 1) & (F.max("line_no") == F.count("*"))).alias("is_regular")
+    )
+    irregular = materialize(extents.filter("NOT is_regular"))
+    by_number = lines.withColumn("lines_before", F.col("line_no") - 1)
+    if irregular.isEmpty():
+        return by_number
+    to_count = skew_join(lines, irregular, "source_file", "left_semi")
+    counted = with_running_totals(to_count, "source_file", "line_no", {"lines": F.lit(1)})
+    return union_all([skew_join(by_number, irregular, "source_file", "left_anti"), counted])

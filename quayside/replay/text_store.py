@@ -44,7 +44,7 @@ class TextStore:
         """A ``Reader`` with strict quoting that gives each row the original path of its file."""
         lines = read_lines(spark, paths, "\n", in_parts=True).withColumn("file", _digest_in(F.col("source_file")))
         named = skew_join(lines.drop("source_file"), self._origins, "file")
-        deliveries = materialize(as_deliveries(records.data_lines(named), dataset, batch_no))
+        deliveries = materialize(as_deliveries(records.lines_after(named, header_no=1), dataset, batch_no))
         self.handed_out.append(deliveries)
         return deliveries
 

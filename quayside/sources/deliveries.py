@@ -47,7 +47,7 @@ def read_multiline_exports(spark: SparkSession, paths: Sequence[str], dataset: D
 
 def read_strict_exports(spark: SparkSession, paths: Sequence[str], dataset: Dataset, batch_no: int) -> DataFrame:
     """Files with one row per line, where a line with broken quoting is rejected instead of guessed at."""
-    return as_deliveries(records.data_lines(read_lines(spark, paths)), dataset, batch_no)
+    return as_deliveries(records.lines_after(read_lines(spark, paths), header_no=1), dataset, batch_no)
 
 
 def read_exports_by_header(spark: SparkSession, paths: Sequence[str], dataset: Dataset, batch_no: int) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from quayside.datasets import ORDERS, PRODUCTS
 from quayside.operators import records
+from quayside.quality.files import resent_files
 from quayside.sources.deliveries import (
     read_exports,
     read_exports_by_header,
@@ -71,3 +72,10 @@ def test_broken_and_unclosed_records_are_never_put_together(spark):
         7: ["3", "fine"],
         **dict.fromkeys([5, 6, 8, 9]),
     }
+
+
+def test_a_resent_file_is_found_however_its_lines_are_numbered(spark):
+    files = {"a": ([1, 2, 3], "xyx"), "gaps": ([4, 9, 10**6], "xyx"), "turned": ([1, 2, 3], "xxy"), "cut": ([1], "x")}
+    rows = [(name, *line) for name, file in files.items() for line in zip(*file, strict=True)]
+    originals = lookup(resent_files(frame(spark, rows, LINE_SCHEMA)), "source_file", "first_file")
+    assert originals == {"a": "a", "gaps": "a", "turned": "turned", "cut": "cut"}
