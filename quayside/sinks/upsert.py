@@ -19,7 +19,8 @@ from quayside.sinks.table import Change, Plan, Table, Version
 from quayside.sinks.writes import widened
 
 # Files of this size are copied as they are. Smaller ones are regrouped by day, which keeps the table compact.
-LARGE_FILE_BYTES = 32 * 2**20
+# It lies well below the 20 to 30 MB that a full shuffle partition of the default size takes as Parquet.
+LARGE_FILE_BYTES = 8 * 2**20
 
 _FILE_BYTES = "_file_bytes"
 
