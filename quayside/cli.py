@@ -2,7 +2,7 @@
 
 import json
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -175,6 +175,11 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     return all_queries()[options.name](spark, options.data_dir)
 
 
+def _query_list() -> str:
+    summaries = {name: query.__doc__.splitlines()[0] for name, query in all_queries().items()}
+    return "queries:\n" + "\n".join(f"  {name}\n      {summary}" for name, summary in summaries.items())
+
+
 def _named_rule(text: str) -> tuple[str, str]:
     name, _, condition = text.partition("=")
     if not name or not condition:
@@ -272,6 +277,7 @@ def _parser() -> ArgumentParser:
     unused.add_argument("--grace-days", type=float, default=maintenance.GRACE_DAYS, help="leave out newer folders")
 
     query = add("query", _query, _result_options)
+    query.formatter_class, query.epilog = RawDescriptionHelpFormatter, _query_list()
     # A query registers its private tables under the usual names, so it must not see a shared metastore.
     query.set_defaults(settings={"spark.sql.catalogImplementation": "in-memory"})
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME")

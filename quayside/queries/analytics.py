@@ -15,65 +15,102 @@ AS_OF = date(2024, 2, 5)
 
 
 def build_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one wide table of items with their order and product, as ``order_linesdb.order_lines``."""
+    """Publish one wide table of items with their order and product, as ``order_linesdb.order_lines``.
+
+    Every item appears exactly once; ``has_order`` and ``has_product`` say whether its lookups succeeded.
+    """
     lines = sales.order_lines(*read_tables(spark, data_dir, "lake_order_items", "lake_orders", "lake_products"))
     return publish(Sandbox(spark, data_dir).table("order_lines", "order_date", name="order_linesdb.order_lines"), lines)
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders, buyers and revenue per day, with a trailing seven-day total."""
+    """Orders, buyers and revenue per day, with a trailing seven-day total.
+
+    One row per day with orders. Orders without an amount add nothing to revenue and are left out of the average.
+    """
     return sales.revenue_trend(read_table(spark, data_dir, "lake_orders"))
 
 
 def department_demand_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items, orders and reorder share by week and department, with all subtotals."""
+    """Items, orders and reorder share by week and department, with all subtotals.
+
+    ``grain`` names the level of a row, which tells a subtotal from an unknown week or department.
+    """
     return sales.demand_rollup(*read_tables(spark, data_dir, "lake_order_items", "lake_products"))
 
 
 def top_products_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten products of each department that are in the most orders."""
+    """The ten products of each department that are in the most orders.
+
+    Places are never shared: ties go to the smaller ``product_id``.
+    """
     return sales.top_products(*read_tables(spark, data_dir, "lake_order_items", "lake_products"), count=10)
 
 
 def product_reorder_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each product is bought again, by how many users, and how early it goes into the cart."""
+    """How often each product is bought again, by how many users, and how early it goes into the cart.
+
+    One row per product that was sold. Its ``repeat_buyers`` have it in at least two of their orders.
+    """
     return sales.reorder_rates(read_table(spark, data_dir, "lake_order_items"))
 
 
 def user_order_summary(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """One profile per user with recency, frequency, spend and favourite department."""
+    """One profile per user with recency, frequency, spend and favourite department.
+
+    Items count for the user who placed their order, whatever user the item itself names.
+    """
     orders, items, products = read_tables(spark, data_dir, "lake_orders", "lake_order_items", "lake_products")
     return customers.user_summaries(orders, items, products, as_of)
 
 
 def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each week's new buyers who order again in later weeks."""
+    """The share of each week's new buyers who order again in later weeks.
+
+    One row per week of first purchase and number of weeks since. Weeks start on Monday.
+    """
     return customers.cohort_retention(read_table(spark, data_dir, "lake_orders"))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small sketch of each day's buyers, and estimate daily, 7-day and 28-day active buyers from those."""
+    """Store a small sketch of each day's buyers, and estimate daily, 7-day and 28-day active buyers from those.
+
+    One row per day. The order count is exact, and the estimates have a standard error of about 1%.
+    """
     sketches = customers.daily_user_sketches(read_table(spark, data_dir, "lake_orders"))
     return customers.active_users(publish(Sandbox(spark, data_dir).table("buyer_sketches"), sketches), (1, 7, 28))
 
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of products that share at least three baskets, with confidence and lift."""
+    """The pairs of products that share at least three baskets, with confidence and lift.
+
+    ``confidence`` is the share of the baskets with ``product_a`` that also hold ``product_b``. A ``lift`` above 1 means
+    that the two meet more often than by chance.
+    """
     return baskets.product_pairs(read_table(spark, data_dir, "lake_order_items"), min_baskets=3)
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of products that are in at least ten baskets and in a thousandth of all baskets."""
+    """The sets of products that are in at least ten baskets and in a thousandth of all baskets.
+
+    One row per set of any size, with its sorted ``product_ids`` and its share of all baskets as ``support``.
+    """
     items = read_table(spark, data_dir, "lake_order_items")
     return baskets.product_sets(items, min_baskets=10, min_support=Fraction(1, 1000))
 
 
 def product_affinity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the products that are regularly bought together, directly or through other products."""
+    """Group the products that are regularly bought together, directly or through other products.
+
+    One row per product that was sold. A group is named after its smallest product, and may hold just that one.
+    """
     items = read_table(spark, data_dir, "lake_order_items")
     return baskets.affinity_groups(items, min_baskets=3, min_share=Fraction(1, 10))
 
 
 def product_cart_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank products by how strongly the order of shoppers' carts leads to them."""
+    """Rank products by how strongly the order of shoppers' carts leads to them.
+
+    One row per product with its PageRank ``score``, and as ``in_weight`` how often it followed another product.
+    """
     return baskets.cart_rank(read_table(spark, data_dir, "lake_order_items"), iterations=20, damping=0.85)

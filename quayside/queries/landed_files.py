@@ -46,20 +46,29 @@ def _sound_records(lake: Sandbox, parsed: DataFrame, dataset: Dataset) -> DataFr
 
 
 def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the landed order files by position, without validation. Lines with broken quoting are set aside."""
+    """Read the landed order files by position, without validation. Lines with broken quoting are set aside.
+
+    One row per remaining data line, repeats included, with the file that it came from.
+    """
     parsed = records.data_lines(records.lines_of(_lines(spark, data_dir), ORDERS))
     orders = _sound_records(Sandbox(spark, data_dir), parsed, ORDERS)
     return orders.withColumn("total_amount", to_amount(F.col("total_amount")))
 
 
 def read_quoted_product_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the landed product files, whose quoted names may hold commas, quotes and line breaks."""
+    """Read the landed product files, whose quoted names may hold commas, quotes and line breaks.
+
+    One row per record, without validation. Broken and unclosed records are set aside in a table.
+    """
     parsed = materialize(records.spanning_records(records.lines_of(_lines(spark, data_dir), PRODUCTS)))
     return _sound_records(Sandbox(spark, data_dir), parsed, PRODUCTS)
 
 
 def read_orders_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read order files into one shape by their header names. Files that name no ``order_id`` are listed in a table."""
+    """Read order files into one shape by their header names. Files that name no ``order_id`` are listed in a table.
+
+    One row of unconverted text per data line. A column that a file lacks is null, and unknown ones are dropped.
+    """
     lines = records.lines_of(_lines(spark, data_dir), ORDERS)
     layouts = materialize(records.header_layouts(lines, ORDER_HEADER_NAMES))
     has_key = F.isnotnull("position.order_id")
@@ -69,39 +78,60 @@ def read_orders_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the lines of order and item files that repeat the header, break quoting or miscount fields."""
+    """Quarantine the lines of order and item files that repeat the header, break quoting or miscount fields.
+
+    One row per such line, with its file, number and ``problem``, for the sender to mend.
+    """
     quarantine = Sandbox(spark, data_dir).table("quarantined_lines")
     return publish(quarantine, files.malformed_lines(_lines(spark, data_dir), [ORDERS, ORDER_ITEMS]))
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each landed file's column names and types from all of its values."""
+    """Derive each landed file's column names and types from all of its values.
+
+    One row per file and header field, with the narrowest type that fits every value under it.
+    """
     return files.inferred_schemas(_lines(spark, data_dir))
 
 
 def detect_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each file's header with the declared one, since reading by position would not notice a difference."""
+    """Compare each file's header with the declared one, since reading by position would not notice a difference.
+
+    One row per file with its ``status`` and the names that are missing or extra. Case and padding are ignored.
+    """
     return files.header_drift(_lines(spark, data_dir), SHOP_DATASETS)
 
 
 def detect_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each file's inferred types against the declared ones, to see where a load would lose or reject values."""
+    """Set each file's inferred types against the declared ones, to see where a load would lose or reject values.
+
+    One row per file and typed column that does not fit. A single bad value is enough for that.
+    """
     return files.type_drift(_lines(spark, data_dir), SHOP_DATASETS)
 
 
 def find_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find files that were delivered again under another name, which an append would load twice."""
+    """Find files that were delivered again under another name, which an append would load twice.
+
+    One row per file. Files with the same lines in the same order name the smallest of their paths as ``first_file``.
+    """
     return files.resent_files(_lines(spark, data_dir))
 
 
 def reconcile_landing_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the announced files against the delivered ones, to find lost files and lost notices."""
+    """Set the announced files against the delivered ones, to find lost files and lost notices.
+
+    One row per CSV file in the shop's landing folders: ``matched``, ``announced_only`` or ``delivered_only``.
+    """
     delivered = read_tables(spark, data_dir, "raw_orders", "raw_order_items", "raw_products", "landed_lines")
     return arrivals.reconcile_notices(read_table(spark, data_dir, "landing_events"), delivered, SHOP_TRIGGER)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how long each day's orders keep arriving, and so how long its partition keeps changing."""
+    """Show how long each day's orders keep arriving, and so how long its partition keeps changing.
+
+    One row per order day, with delays in days. Rows whose file was never announced count as ``unknown_rows``.
+    """
     orders, notices = read_tables(spark, data_dir, "raw_orders", "landing_events")
     return arrivals.arrival_delays(valid_rows(orders, ORDERS), notices)
 

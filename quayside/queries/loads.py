@@ -44,42 +44,68 @@ def _full_run(spark: SparkSession, data_dir: str, modes: Mapping[str, Mode] | No
 
 
 def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all order deliveries into a new table, partitioned by day and registered as ``ordersdb.orders``."""
+    """Load all order deliveries into a new table, partitioned by day and registered as ``ordersdb.orders``.
+
+    Rows without an order, a user or an exactly written time go to the reject store, and the files are archived once the
+    table is committed. Returns the table: for each ``order_id``, its row from the latest batch.
+    """
     return _first_load(spark, data_dir, "orders")
 
 
 def ingest_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all item deliveries into a new table, reading times, positions and flags tolerantly."""
+    """Load all item deliveries into a new table, reading times, positions and flags tolerantly.
+
+    Rows without an id, an order or a readable time are rejected. Returns the table, one row per ``order_item_id``. Its
+    ``order_date`` is the day as it was written, even where an offset puts the time on another UTC day.
+    """
     return _first_load(spark, data_dir, "order_items")
 
 
 def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all catalogue deliveries into a new table that holds each product's latest row."""
+    """Load all catalogue deliveries into a new table that holds each product's latest row.
+
+    Only rows without a ``product_id`` are rejected, and text is stored exactly as delivered. Returns the table.
+    """
     return _first_load(spark, data_dir, "products")
 
 
 def merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert new and corrected orders into the published table. A correction may move an order to another day."""
+    """Upsert new and corrected orders into the published table. A correction may move an order to another day.
+
+    A delivered order replaces the stored one completely, nulls included, and nothing is deleted. Returns the table.
+    """
     return _merge(spark, data_dir, "orders")
 
 
 def merge_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert new and corrected items into the published table."""
+    """Upsert new and corrected items into the published table.
+
+    An unknown order or product rejects nothing, since the feeds arrive independently. Returns the table.
+    """
     return _merge(spark, data_dir, "order_items")
 
 
 def merge_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the catalogue deliveries into the published table. Products that are no longer delivered stay."""
+    """Upsert the catalogue deliveries into the published table. Products that are no longer delivered stay.
+
+    Returns the table, one row per ``product_id``.
+    """
     return _merge(spark, data_dir, "products")
 
 
 def merge_orders_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the newer order export, which widens the table by its channel, coupon and shipping columns."""
+    """Merge the newer order export, which widens the table by its channel, coupon and shipping columns.
+
+    Returns the table. Orders that the new export does not mention have nulls in the new columns.
+    """
     return _merge(spark, data_dir, "orders_v2")
 
 
 def append_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each batch of items in a run of its own, leaving the stored rows untouched."""
+    """Append each batch of items in a run of its own, leaving the stored rows untouched.
+
+    Returns the table. A key occurs once for each ``batch_no`` that delivered it; rows stored earlier have no batch.
+    """
     lake = Sandbox(spark, data_dir)
     table = lake.seed("order_items")
     append_batches(lake.raw("order_items"), lake.target("order_items"))
@@ -89,7 +115,10 @@ def append_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the whole published catalogue with the newest delivered one."""
+    """Replace the whole published catalogue with the newest delivered one.
+
+    Returns the table. Products that the newest batch lacks are gone; ``product_refresh_diff`` previews that.
+    """
     lake = Sandbox(spark, data_dir)
     lake.seed("products")
     load(newest_batch(lake.raw("products")), lake.target("products", mode=Mode.OVERWRITE))
@@ -97,7 +126,10 @@ def refresh_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_source_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the orders with their time of loading and the path, bucket and name of the file that each came from."""
+    """Load the orders with their time of loading and the path, bucket and name of the file that each came from.
+
+    Returns those parts of the path for each stored order, so that a doubtful row can be traced to its file.
+    """
     lake = Sandbox(spark, data_dir)
     target = lake.target("orders", refine=with_lineage_columns)
     load(lake.raw("orders"), target)
@@ -105,7 +137,11 @@ def enrich_source_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def successive_order_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the orders job once per batch, and keep what each run did and the control totals that it left."""
+    """Run the orders job once per batch, and keep what each run did and the control totals that it left.
+
+    One row per run. Every row that a run read was rejected, removed as a duplicate, inserted or used for an update;
+    ``rows_moved`` are the updates that changed an order's day.
+    """
     lake = Sandbox(spark, data_dir)
     table, outbox = lake.seed_and_hold("orders")
     history = RecordLog(spark, f"{lake.root}/history")
@@ -120,11 +156,17 @@ def successive_order_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge orders, items and products in turn with the one ingestion job, and report each step's counters."""
+    """Merge orders, items and products in turn with the one ingestion job, and report each step's counters.
+
+    One row per dataset, taken from the recorded outcome, with the size of the table that it left.
+    """
     return _full_run(spark, data_dir).select("step", "dataset", "status", *COUNTERS, "table_rows")
 
 
 def run_all_mixed_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full run with a write mode per dataset: orders are merged, items appended and products overwritten."""
+    """The full run with a write mode per dataset: orders are merged, items appended and products overwritten.
+
+    One row per dataset with its mode, its counters and the size of the table that it left.
+    """
     steps = _full_run(spark, data_dir, MIXED_MODES)
     return steps.select("step", "dataset", "mode", "rows_read", "rows_rejected", "rows_kept", "table_rows")

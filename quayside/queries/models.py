@@ -16,38 +16,59 @@ CUTOFF = datetime(2024, 1, 29, tzinfo=UTC)
 
 
 def predict_reordered(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """The probability that an item is a repeat purchase, for new items and for those whose flag was lost."""
+    """The probability that an item is a repeat purchase, for new items and for those whose flag was lost.
+
+    One row per item that was not trained on. No flag from ``cutoff`` on reaches the model.
+    """
     return reorders.reorder_probabilities(read_table(spark, data_dir, "lake_order_items"), cutoff)
 
 
 def recommend_products(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """The ten products that each user is most likely to buy next."""
+    """The ten products that each user is most likely to buy next.
+
+    Only purchases before ``cutoff`` are used. Products that the user has bought before are allowed.
+    """
     return reorders.recommendations(read_table(spark, data_dir, "lake_order_items"), cutoff, count=10)
 
 
 def predict_product_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's department as its name suggests it, to fill missing ones and point out doubtful ones."""
+    """Each product's department as its name suggests it, to fill missing ones and point out doubtful ones.
+
+    One row per product. Its own ``label`` has no part in its prediction, so a disagreement is worth a look.
+    """
     return departments.predicted_departments(read_table(spark, data_dir, "lake_products"))
 
 
 def estimate_missing_amounts(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Order totals estimated from their baskets, for new orders and for those whose amount arrived unreadable."""
+    """Order totals estimated from their baskets, for new orders and for those whose amount arrived unreadable.
+
+    One row per order that was not trained on. No amount from ``cutoff`` on reaches the model.
+    """
     tables = read_tables(spark, data_dir, "lake_orders", "lake_order_items", "lake_products")
     return amounts.estimated_amounts(*tables, cutoff)
 
 
 def segment_users(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Four segments of users by how recently, how often and how much they buy."""
+    """Four segments of users by how recently, how often and how much they buy.
+
+    One row per user. The numbers of the segments carry no meaning.
+    """
     return segments.user_segments(purchase_profiles(read_table(spark, data_dir, "lake_orders"), as_of), count=4)
 
 
 def forecast_department_demand(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """A week of daily item demand for every department, forecast from the eight weeks before it."""
+    """A week of daily item demand for every department, forecast from the eight weeks before it.
+
+    One row per department and day from ``cutoff`` on, with the ``actual`` demand beside the ``forecast``.
+    """
     items, products = read_tables(spark, data_dir, "lake_order_items", "lake_products")
     return forecast.demand_forecast(items, products, cutoff.date(), history_weeks=8)
 
 
 def flag_unusual_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every delivered file against what is normal for its feed in volume, rejects and values."""
+    """Score every delivered file against what is normal for its feed in volume, rejects and values.
+
+    One row per file. For those that stand out, ``unusual_signals`` says in what.
+    """
     signals = (anomalies.file_signals(read_table(spark, data_dir, f"raw_{d.name}"), d) for d in SHOP_DATASETS)
     return anomalies.unusual_files(union_all(signals))

@@ -39,7 +39,11 @@ def _early_or_late() -> Column:
 
 
 def run_all_stop_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attempt the full run while the items' source cannot be reached, then again, and show the state after each."""
+    """Attempt the full run while the items' source cannot be reached, then again, and show the state after each.
+
+    One row per attempt and dataset. It shows that a failure keeps what was committed, holds back what follows, and that
+    the second attempt doubles neither rows nor rejects.
+    """
     lake = Sandbox(spark, data_dir)
     lake.seed_and_deliver(*SHOP_NAMES)
     orders, items, products = (lake.job(name) for name in SHOP_NAMES)
@@ -107,7 +111,10 @@ def overlapping_order_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restore_orders_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge orders in two runs, roll the second back from the table's history, and read the table by its name."""
+    """Merge orders in two runs, roll the second back from the table's history, and read the table by its name.
+
+    Returns the orders as the first run left them. No source file is needed for that.
+    """
     lake = Sandbox(spark, data_dir)
     _, outbox = lake.seed_and_hold("orders", _early_or_late())
     table = lake.table("orders", name=ORDERS.table_name)
@@ -121,7 +128,10 @@ def restore_orders_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_orders_restore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After a merge, list the rows that rolling it back would remove and add, from the table's own history."""
+    """After a merge, list the rows that rolling it back would remove and add, from the table's own history.
+
+    An order that the merge updated appears twice: ``removed`` with its new values and ``added`` with its old ones.
+    """
     lake = Sandbox(spark, data_dir)
     table = lake.seed("orders")
     before_merge = table.latest()
@@ -132,7 +142,10 @@ def preview_orders_restore(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_order_dates(
     spark: SparkSession, data_dir: str, first_day: date = BACKFILL_FIRST_DAY, last_day: date = BACKFILL_LAST_DAY
 ) -> DataFrame:
-    """Reload a range of order days from the deliveries, leaving the folders of unaffected days as they are."""
+    """Reload a range of order days from the deliveries, leaving the folders of unaffected days as they are.
+
+    An order is reloaded if its winning delivery lies in the range, wherever it is stored. Returns the table.
+    """
     lake = Sandbox(spark, data_dir)
     lake.seed("orders")
     backfill(lake.raw("orders"), lake.target("orders"), first_day, last_day)
@@ -149,7 +162,10 @@ def reprocess_rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hold_back_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load orders and items except for files with over a fifth of their rows rejected, and report on every file."""
+    """Load orders and items except for files with over a fifth of their rows rejected, and report on every file.
+
+    A broken export often has wrong values in its valid rows too, so none of a ``held`` file's rows is stored.
+    """
     lake = Sandbox(spark, data_dir)
 
     def gated_load(dataset: Dataset) -> DataFrame:

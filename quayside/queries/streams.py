@@ -21,7 +21,10 @@ from quayside.streaming.monitors import bursts, count_notices, watch_rejects
 
 
 def stream_merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert order files as they arrive. An older batch that comes late never overwrites a newer one."""
+    """Upsert order files as they arrive. An older batch that comes late never overwrites a newer one.
+
+    Returns the table, which equals that of ``merge_orders`` however the stream was ordered, cut or restarted.
+    """
     lake = Sandbox(spark, data_dir)
     feed = StreamReplay(lake)
     _, orders = together(spark, partial(lake.seed, "orders"), partial(feed.deliveries, "orders"))
@@ -30,7 +33,10 @@ def stream_merge_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_append_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append items as they arrive, except for rows that any earlier file has brought already."""
+    """Append items as they arrive, except for rows that any earlier file has brought already.
+
+    Returns the table. A correction with other values is a further row of its item.
+    """
     lake = Sandbox(spark, data_dir)
     feed, target = StreamReplay(lake), lake.target("order_items", mode=Mode.APPEND_DISTINCT)
     feed.play(partial(load_stream, feed.deliveries("order_items"), target))
@@ -38,7 +44,10 @@ def stream_append_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live orders and revenue per hour, where a correction withdraws what its order contributed before."""
+    """Live orders and revenue per hour, where a correction withdraws what its order contributed before.
+
+    Returns the totals after the last increment, one row per UTC hour that has orders.
+    """
     lake = Sandbox(spark, data_dir)
     feed, target = StreamReplay(lake), lake.target("orders", mode=Mode.MERGE_LATEST)
     hourly = revenue_summary(target.table, lake.table("hourly_revenue"), hour_start=utc_hour(F.col("order_timestamp")))
@@ -47,7 +56,10 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_on_file_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each file once when the object store announces it, and report the rows read, rejected and stored."""
+    """Load each file once when the object store announces it, and report the rows read, rejected and stored.
+
+    One row per loaded file. A file that is never announced is never loaded.
+    """
     lake = Sandbox(spark, data_dir)
 
     def fetch(dataset: Dataset, announced: DataFrame) -> DataFrame:
@@ -61,7 +73,10 @@ def ingest_on_file_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_landing_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather the notices that call for a load into bursts per folder, so that one run can serve many files."""
+    """Gather the notices that call for a load into bursts per folder, so that one run can serve many files.
+
+    One row per burst, with its first and last notice and its bytes. A pause of over 15 minutes ends a burst.
+    """
     lake = Sandbox(spark, data_dir)
     feed, slots = StreamReplay(lake, stateful=True), lake.table("notice_slots")
     feed.play(partial(count_notices, feed.notices(), SHOP_TRIGGER, slots))
@@ -69,7 +84,10 @@ def stream_landing_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count rule failures per arriving item file, with an alert where one rule fails over a twentieth of its rows."""
+    """Count rule failures per arriving item file, with an alert where one rule fails over a twentieth of its rows.
+
+    Returns the monitoring table, one row per file and rule, also where nothing failed.
+    """
     lake = Sandbox(spark, data_dir)
     feed, alerts = StreamReplay(lake, stateful=True), lake.table("reject_alerts")
     feed.play(partial(watch_rejects, feed.deliveries("order_items"), ORDER_ITEMS, alerts))
@@ -77,7 +95,10 @@ def stream_reject_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_match_items_to_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair items with the rows of their order that lie within an hour, whichever feed delivers first."""
+    """Pair items with the rows of their order that lie within an hour, whichever feed delivers first.
+
+    One row per distinct pairing. Superseded deliveries of either side take part too.
+    """
     lake = Sandbox(spark, data_dir)
     feed, seen, matches = StreamReplay(lake), lake.table("seen_rows", "day"), lake.table("matches")
     orders, items = together(spark, partial(feed.deliveries, "orders"), partial(feed.deliveries, "order_items"))
@@ -86,7 +107,10 @@ def stream_match_items_to_orders(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_department_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live counts of distinct items per day and department, looked up in the published catalogue."""
+    """Live counts of distinct items per day and department, looked up in the published catalogue.
+
+    An item that is corrected to another day or department counts under both.
+    """
     lake = Sandbox(spark, data_dir)
     feed = StreamReplay(lake)
     demand = demand_summary(lake.table("seen_items", "order_date"), lake.table("department_demand"))

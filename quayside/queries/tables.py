@@ -39,36 +39,54 @@ def _merge_all(lake: Sandbox) -> list[Target]:
 def query_registered_tables(
     spark: SparkSession, data_dir: str, first_day: date = REPORT_FIRST_DAY, last_day: date = REPORT_LAST_DAY
 ) -> DataFrame:
-    """Merge all three datasets, then ask their catalog names for sales per day and department in a range of days."""
+    """Merge all three datasets, then ask their catalog names for sales per day and department in a range of days.
+
+    One row per order day and department. Items of unknown products form a department of null.
+    """
     _merge_all(Sandbox(spark, data_dir))
     return spark.sql(DEPARTMENT_SALES_SQL, args={"first_day": first_day, "last_day": last_day})
 
 
 def orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all three datasets, then find the items whose order or product is not in its table."""
+    """Merge all three datasets, then find the items whose order or product is not in its table.
+
+    An ``order_status`` of ``rejected`` means that the order was delivered but failed validation.
+    """
     orders, items, products = _merge_all(Sandbox(spark, data_dir))
     return integrity.orphan_items(items.table.read(), orders.table.read(), products.table.read(), orders.rejects.read())
 
 
 def audit_published_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the published rows with a missing, padded or repeated key, or that lie under the wrong day."""
+    """Count the published rows with a missing, padded or repeated key, or that lie under the wrong day.
+
+    One row per table and check, also where nothing failed.
+    """
     return union_all(
         integrity.table_audit(read_table(spark, data_dir, f"lake_{dataset.name}"), dataset) for dataset in SHOP_DATASETS
     )
 
 
 def order_item_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find published orders with no items, an incomplete cart, or items that disagree about buyer or time."""
+    """Find published orders with no items, an incomplete cart, or items that disagree about buyer or time.
+
+    One row per such order. A cart is complete if its positions run from 1 to the number of its items.
+    """
     return integrity.order_mismatches(*read_tables(spark, data_dir, "lake_orders", "lake_order_items"))
 
 
 def check_prior_order_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check ``days_since_prior_order``, which is stored as delivered, against each user's published orders."""
+    """Check ``days_since_prior_order``, which is stored as delivered, against each user's published orders.
+
+    One row per order and stated value that is not the true number of days since the user's previous order.
+    """
     return integrity.wrong_order_gaps(*read_tables(spark, data_dir, "lake_orders", "lake_order_items"))
 
 
 def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the daily partitions of the order and item tables with their size, sources and freshness."""
+    """List the daily partitions of the order and item tables with their size, sources and freshness.
+
+    One row per table and day. Rows without a day form a partition of their own.
+    """
     lake = Sandbox(spark, data_dir)
 
     def inventory(name: str) -> DataFrame:
@@ -78,7 +96,10 @@ def partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact an items table that has separate files for every source file, and report each day before and after."""
+    """Compact an items table that has separate files for every source file, and report each day before and after.
+
+    One row per day, with its numbers of files and with control totals from the compacted table.
+    """
     lake = Sandbox(spark, data_dir)
     table = lake.seed_by_source_file("order_items")
     before, after = table.latest(), maintenance.compact(table)
@@ -97,14 +118,20 @@ def compact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a table of what merging the deliveries does to each order, with old and new values."""
+    """Write a table of what merging the deliveries does to each order, with old and new values.
+
+    One row per delivered order: an ``insert``, an ``update`` with its ``changed_columns``, or the ``same``.
+    """
     deliveries, stored = read_tables(spark, data_dir, "raw_orders", "lake_orders")
     log = changes.order_change_log(stored, kept_rows(deliveries, ORDERS))
     return publish(Sandbox(spark, data_dir).table("order_changes"), log)
 
 
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the versions of each product's name and department to a table that later batches can extend."""
+    """Write the versions of each product's name and department to a table that later batches can extend.
+
+    One row per product and version, in force from ``from_batch`` until ``to_batch``. Absence from a batch ends none.
+    """
     lake = Sandbox(spark, data_dir)
     history = lake.table("product_history")
     changes.extend_product_history(history, lake.raw("products"))
@@ -112,13 +139,19 @@ def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview a full refresh: the products it would add, change or remove, and the stored items that refer to them."""
+    """Preview a full refresh: the products it would add, change or remove, and the stored items that refer to them.
+
+    One row per affected product. A removal with many ``stored_items`` suggests an incomplete catalogue.
+    """
     deliveries, stored, items = read_tables(spark, data_dir, "raw_products", "lake_products", "lake_order_items")
     return changes.catalogue_diff(stored, kept_rows(newest_batch(deliveries), PRODUCTS), items)
 
 
 def maintain_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the orders batch by batch while a daily summary follows, and return the days that each batch changed."""
+    """Merge the orders batch by batch while a daily summary follows, and return the days that each batch changed.
+
+    One row per batch and changed day, with its new totals and their changes. An order that moves changes two days.
+    """
     lake = Sandbox(spark, data_dir)
     daily = revenue_summary(lake.seed("orders"), lake.table("daily_revenue"), order_date=F.col("order_date"))
     target, versions, merged_batch = lake.target("orders"), {}, None

@@ -49,7 +49,10 @@ def _for_each(spark: SparkSession, datasets: Sequence[Dataset], report: Callable
 
 
 def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every rejected order row, and return them converted, with the delivered time and the rules that failed."""
+    """Store every rejected order row, and return them converted, with the delivered time and the rules that failed.
+
+    Repeated rows are all kept, so that rejected and valid rows add up to what was delivered.
+    """
     lake = Sandbox(spark, data_dir)
     return _through_reject_store(lake, ORDERS, check(lake.raw("orders"), ORDERS)).select(
         *[column.converted for column in ORDERS.columns],
@@ -62,14 +65,20 @@ def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every rejected item row as it was delivered, so that it can be corrected and sent again."""
+    """Store every rejected item row as it was delivered, so that it can be corrected and sent again.
+
+    Returns the store's rows, repeats included, each with the names of its ``failed_rules``.
+    """
     lake = Sandbox(spark, data_dir)
     stored = _through_reject_store(lake, ORDER_ITEMS, check(lake.raw("order_items"), ORDER_ITEMS))
     return stored.withColumnsRenamed({"id": ORDER_ITEMS.key, "source_file": SOURCE_FILE})
 
 
 def check_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reject the order and item rows with a value that conversion would silently lose, and list those values."""
+    """Reject the order and item rows with a value that conversion would silently lose, and list those values.
+
+    One row per delivered row and failing field, with the text that was sent and the type that was expected.
+    """
     lake = Sandbox(spark, data_dir)
 
     def failures(dataset: Dataset) -> DataFrame:
@@ -82,7 +91,10 @@ def check_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_value_ranges(
     spark: SparkSession, data_dir: str, limits: Mapping[str, Sequence[Bounds]] = values.SHOP_BOUNDS
 ) -> DataFrame:
-    """Reject the otherwise valid rows with a value outside its dataset's bounds, and list those values."""
+    """Reject the otherwise valid rows with a value outside its dataset's bounds, and list those values.
+
+    One row per delivered row and broken bound, with the ``side`` on which it is broken. Missing values pass.
+    """
     lake = Sandbox(spark, data_dir)
 
     def failures(dataset: Dataset) -> DataFrame:
@@ -94,37 +106,55 @@ def check_value_ranges(
 
 
 def check_custom_rules(spark: SparkSession, data_dir: str, rules: Rules = ORDER_RULES) -> DataFrame:
-    """Count, per batch of orders, the rows that fail or pass each rule, and those for which it cannot be decided."""
+    """Count, per batch of orders, the rows that fail or pass each rule, and those for which it cannot be decided.
+
+    Nothing is rejected, so a rule can be tried here before a job enforces it. The rule ``any`` combines the others.
+    """
     return values.rule_outcomes(convert(read_table(spark, data_dir, "raw_orders"), ORDERS), rules)
 
 
 def profile_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every delivered field of the three datasets, as a basis for choosing rules."""
+    """Profile every delivered field of the three datasets, as a basis for choosing rules.
+
+    One row per field with exact counts of missing, padded and distinct values, their lengths and the commonest one.
+    """
     return union_all(
         values.column_profile(read_table(spark, data_dir, f"raw_{dataset.name}"), dataset) for dataset in SHOP_DATASETS
     )
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of order amounts in each batch, to set range checks and notice drift."""
+    """Estimate the spread of order amounts in each batch, to set range checks and notice drift.
+
+    One row per batch and percentile. Each ``amount`` is one that was delivered on a valid row.
+    """
     return values.amount_quantiles(valid_rows(read_table(spark, data_dir, "raw_orders"), ORDERS), (1, 25, 50, 75, 99))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the key values on at least 1% of the delivered items: placeholders, retry storms and best sellers."""
+    """Find the key values on at least 1% of the delivered items: placeholders, retry storms and best sellers.
+
+    One row per column and value, with its estimated count. No value on fewer than half a percent is reported.
+    """
     items = read_table(spark, data_dir, "raw_order_items")
     return values.hot_keys(items, ("id", "order_id", "user_id", "product_id"), share=0.01)
 
 
 def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the counters of every dataset and batch to a metrics table."""
+    """Write the counters of every dataset and batch to a metrics table.
+
+    Returns that table: files, rows read, rejected, valid and kept, and the reject rate, each batch taken on its own.
+    """
     lake = Sandbox(spark, data_dir)
     counters = union_all(loads.batch_counters(lake.raw(dataset.name), dataset) for dataset in SHOP_DATASETS)
     return publish(lake.table("batch_metrics"), counters)
 
 
 def reject_reason_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up rejected rows by cause, and count their keys that never reached a table."""
+    """Sum up rejected rows by cause, and count their keys that never reached a table.
+
+    One row per dataset and combination of failed rules. Its ``missing_keys`` tell real losses from harmless noise.
+    """
 
     def reasons(dataset: Dataset) -> DataFrame:
         # A product is rejected only for having no key, so there is none to look up.
@@ -135,12 +165,18 @@ def reject_reason_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where deduplication within a batch drops item rows that differ, and not mere copies."""
+    """Show where deduplication within a batch drops item rows that differ, and not mere copies.
+
+    One row per batch and repeated key. Where its rows are not all alike, ``differing_columns`` says how.
+    """
     return loads.key_conflicts(read_table(spark, data_dir, "raw_order_items"), ORDER_ITEMS)
 
 
 def reconcile_order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the orders, then prove per file that every row and its money was rejected, superseded or stored."""
+    """Load the orders, then prove per file that every row and its money was rejected, superseded or stored.
+
+    The rejected and stored figures are read back from what the load wrote.
+    """
     lake = Sandbox(spark, data_dir)
     deliveries, target = lake.raw("orders"), lake.target("orders")
     load(deliveries, target)

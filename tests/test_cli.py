@@ -5,6 +5,7 @@ import json
 import pytest
 
 from quayside.cli import main
+from quayside.queries.registry import all_queries
 from tests.support import bag, lookup, order, write_export
 
 
@@ -113,3 +114,9 @@ def test_a_failed_run_exits_with_an_error(tmp_path, run):
 def test_a_query_can_be_saved(spark, samples, tmp_path, run):
     run("query", "approx_amount_quantiles", samples / "sf0.001", "--output", tmp_path / "result")
     assert bag(spark.read.parquet(str(tmp_path / "result")), "pct").keys() == {(1,), (25,), (50,), (75,), (99,)}
+
+
+def test_the_help_lists_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert all_queries().keys() <= set(capsys.readouterr().out.split())
