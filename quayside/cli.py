@@ -23,7 +23,7 @@ from quayside.queries.registry import all_queries
 from quayside.session import build_session
 from quayside.sinks import writes
 from quayside.sinks.table import Table
-from quayside.sources.deliveries import READERS, stream_exports
+from quayside.sources.deliveries import READERS, minute_written, read_exports, stream_exports
 from quayside.sources.notices import NOTICE_SCHEMA, AnnouncedFiles, TriggerRule
 from quayside.streaming.increments import drain
 from quayside.streaming.loads import load_on_arrival, load_stream
@@ -118,9 +118,9 @@ def _on_notice(spark: SparkSession, options: Namespace) -> dict:
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> dict:
-    """Reload a range of days from files, which stay where they are."""
+    """Reload a range of days from exports, which stay where they are. The newest file with a key wins."""
     job = _job(options)
-    deliveries = READERS[options.reader](spark, [job.source_path], job.dataset, 0)
+    deliveries = read_exports(spark, [job.source_path], job.dataset, minute_written())
     # The load that first read these files has stored their rejects.
     report = repair.backfill(deliveries, replace(job.target(spark), rejects=None), options.first_day, options.last_day)
     return {**report.counts, "warnings": report.warnings}
@@ -252,7 +252,7 @@ def _parser() -> ArgumentParser:
     on_notice.add_argument("--notices", required=True, help="the folder in which notices arrive as JSON lines")
     on_notice.add_argument("--bucket", required=True, help="the name under which the notices know the lake")
 
-    backfill = add("backfill", _backfill, _job_options, _reader_options)
+    backfill = add("backfill", _backfill, _job_options)
     backfill.add_argument("first_day", type=date.fromisoformat)
     backfill.add_argument("last_day", type=date.fromisoformat)
 

@@ -20,6 +20,8 @@ def backfill(deliveries: DataFrame, target: Target, first_day: date, last_day: d
 
     The range applies after deduplication, so a delivery that a later one moved out of the range cannot come back.
     """
+    if not target.dataset.partition_by:
+        raise ValueError(f"the rows of {target.dataset.name} have no day")
     if first_day > last_day:
         raise ValueError(f"the range starts on {first_day}, after its end on {last_day}")
     in_range = F.col(target.dataset.partition_by).between(first_day, last_day)

@@ -1,6 +1,7 @@
 """The command line, run in the tests' session."""
 
 import json
+import os
 
 import pytest
 
@@ -92,6 +93,8 @@ def test_watch_then_backfill(spark, tmp_path, run, job):
     write_export(tmp_path / "raw" / "a.csv", order("a", 1), order("b", 2))
     run("watch", *job, "--checkpoint", tmp_path / "checkpoint")
     write_export(tmp_path / "mended" / "a.csv", order("a", 1, "1"), order("b", 2, "2"))
+    write_export(tmp_path / "mended" / "older.csv", order("b", 2, "1"))
+    os.utime(tmp_path / "mended" / "older.csv", (0, 0))
     run("backfill", *job, "--source-path", tmp_path / "mended", "2024-03-02", "2024-03-02")
     assert amounts(spark) == {"a": 10, "b": 2}
 

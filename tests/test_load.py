@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside.datasets import INGESTED_AT, ORDERS, PRODUCTS
-from quayside.operators.validation import Bounds, range_rules, type_rules
+from quayside.operators.validation import Bounds, convert, range_rules, type_rules
 from quayside.plans.batches import append_batches
 from quayside.plans.changes import changed_rows, extend_product_history
 from quayside.plans.gate import FileGate
 from quayside.plans.load import Mode, load
 from quayside.plans.repair import backfill, recover_rejects
 from quayside.plans.summaries import revenue_summary
+from quayside.quality.values import rule_outcomes
 from quayside.sinks.rejects import RejectStore
 from quayside.sinks.table import LoadId, Table
 from tests.support import Stopped, bag, deliveries, lookup, order, stop, target_in
@@ -98,6 +99,11 @@ def test_extra_rules_reject_rows_under_their_own_names(spark, target):
     assert amounts(target) == {"c": None}
 
 
+def test_without_rules_every_row_passes(spark):
+    outcomes = rule_outcomes(convert(deliveries(spark, order(None), order("a")), ORDERS), {})
+    assert lookup(outcomes, "rule_name", "struct(rows_failed, rows_unknown, rows_passed)") == {"any": (0, 0, 2)}
+
+
 def test_a_mandatory_rule_cannot_be_switched_off(spark, target):
     with pytest.raises(ValueError, match="mandatory"):
         load(deliveries(spark, order(None)), replace(target, rules={"null:order_id": "false"}))
