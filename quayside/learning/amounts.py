@@ -28,11 +28,13 @@ def estimated_amounts(orders: DataFrame, items: DataFrame, products: DataFrame,
     An estimate is the sum of the basket's prices, plus the median of what training baskets of that size cost beyond
     their prices, such as shipping.
     """
-    lines = items.select("order_id", F.coalesce("product_id", F.lit("")).alias("product_id"))
+    # Counting repeats first leaves even the largest order with at most one line per product.
+    product = F.coalesce("product_id", F.lit("")).alias("product_id")
+    lines = materialize(items.groupBy("order_id", product).agg(F.count("*").alias("units")))
     amount = F.when(F.col("order_timestamp") < cutoff, F.col("total_amount").cast("double"))
     baskets = materialize(
         orders.select("order_id", "total_amount", amount.alias("known_amount"))
-        .join(lines.groupBy("order_id").agg(F.count("*").alias("item_count")), "order_id", "left")
+        .join(lines.groupBy("order_id").agg(F.sum("units").alias("item_count")), "order_id", "left")
         .fillna({"item_count": 0})
     )
     prices = _learned_prices(baskets, lines, products)
@@ -60,7 +62,7 @@ def _median_amounts(rows: DataFrame, group: str, amount: Column) -> DataFrame:
 
 
 def _basket_values(priced_lines: DataFrame) -> DataFrame:
-    return priced_lines.groupBy("order_id").agg(F.sum("price").alias("value"))
+    return priced_lines.groupBy("order_id").agg(F.sum(F.col("price") * F.col("units")).alias("value"))
 
 
 def _smoothed(spent: Column, units: Column, prior: Column | float) -> Column:
@@ -95,5 +97,5 @@ def _takings(priced_lines: DataFrame, baskets: DataFrame) -> DataFrame:
     return (
         skew_join(priced_lines, corrections, "order_id")
         .groupBy("product_id")
-        .agg(F.sum(F.col("price") * F.col("correction")).alias("spent"), F.count("*").alias("units"))
+        .agg(F.sum(F.col("price") * F.col("units") * F.col("correction")).alias("spent"), F.sum("units").alias("units"))
     )

@@ -13,6 +13,9 @@ RUNTIME_SETTINGS = {
     # Splitting a hot key is worth a further shuffle, also in a plan that is about to be cached.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Skew is measured in compressed bytes, and the rows of one key compress far better than others.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A batch of up to some ten million keys thins out a large table's keys with a Bloom filter before they shuffle.
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256m",
     "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
@@ -40,7 +43,7 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide hot keys from adaptive execution.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Every sort and hash table starts with a whole page, by default of up to 64 MB, and so does every small broadcast.
     "spark.buffer.pageSize": "4m",
     # Successive loads and stream increments repeat more generated classes than the default cache holds.
