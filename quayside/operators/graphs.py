@@ -1,4 +1,4 @@
-"""Connected components and PageRank over edge tables. Every iteration is written to shared storage."""
+"""Connected components and PageRank over edge tables. Each iteration replaces the last in shared storage."""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.operators.joins import skew_join
 from quayside.operators.sequences import CHUNK_LENGTH
 from quayside.session import cached, shuffle_partitions
-from quayside.storage.scratch import materialize
+from quayside.storage.scratch import materialize, release
 
 _LEAST_EDGES_PER_TASK = 20_000
 
@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.filter("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     stars = materialize(downward)
     while not _are_stars(stars):
-        stars = materialize(_small_star(_large_star(stars)))
+        previous, stars = stars, materialize(_small_star(_large_star(stars)))
+        release(previous)
     return stars
 
 
@@ -57,7 +58,7 @@ def page_rank(
     inflows, equal_share = None, 1.0 / node_count
     with cached(_sliced_links(edges, damping, slice_length)) as links:
         for _ in range(iterations):
-            flowed = Observation()
+            flowed, previous = Observation(), inflows
             inflow = F.sum(F.col("inflow") * F.col("share")) + F.sum("share") * equal_share
             inflows = materialize(
                 _with_inflow(links, inflows)
@@ -66,6 +67,7 @@ def page_rank(
                 .observe(flowed, F.sum("inflow").alias("total"))
                 .select("node", F.explode(F.sequence(F.lit(0), F.col("target_slices") - 1)).alias("slice"), "inflow")
             )
+            release(previous)
             equal_share = (1.0 - (flowed.get.get("total") or 0.0)) / node_count
     reached = _with_inflow(nodes.withColumn("slice", F.lit(0)), inflows)
     return reached.select(*nodes.columns, (F.col("inflow") + equal_share).alias("score"))

@@ -1,12 +1,15 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.session import is_local
 from quayside.storage import files
 
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -28,6 +31,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that outlives any executor, and gives the planner a true size for later joins.
     """
     spark = rows.sparkSession
-    path = f"{new_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = new_folder(spark, "step")
+    rows.write.parquet(f"{folder}/rows")
+    step = spark.read.schema(rows.schema).parquet(files.literal(f"{folder}/rows"))
+    _step_folders[step] = folder
+    return step
+
+
+def release(*steps: DataFrame | None) -> None:
+    """Free the files of steps that nothing will read again. Whatever ``materialize`` did not return is ignored."""
+    for step in steps:
+        if step is not None and step in _step_folders:
+            files.remove_temporary_folder(step.sparkSession, _step_folders.pop(step))
