@@ -1,7 +1,8 @@
 """Finding test items in training documents: every passage queries a BM25 index of the items, and hits are verified.
 
 Items are indexed in entries of at most ``ENTRY_WORDS`` and passages overlap by as much, so an entry that was copied
-lies wholly within some passage and gets the full score. Words are runs of letters and digits in lower case.
+lies wholly within some passage and gets the full score. Words are runs of letters and digits in lower case. The
+index's terms are pairs of adjacent words, of which a clean passage shares too few to get past the first bound.
 """
 
 from collections import defaultdict
@@ -26,7 +27,7 @@ PASSAGE_STRIDE = 96
 
 # A question or answer that is shorter than this would be retrieved by chance, and is indexed with the other.
 _MIN_SEPARATE_WORDS = 16
-_PASSAGES_AT_ONCE = 1024
+_PASSAGES_AT_ONCE = 4096
 
 _LEAKS = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
 _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
@@ -43,7 +44,7 @@ class LeakRule:
         min_words: the least number of overlapping words. A shorter item cannot be told from chance and never leaks.
     """
 
-    min_score: float = 0.5
+    min_score: float = 0.3
     ngram_words: int = 5
     min_overlap: float = 0.5
     min_words: int = 8
@@ -84,7 +85,7 @@ def _search(items: DataFrame, rule: LeakRule) -> Column:
     return chunk_udf(items.sparkSession, lambda texts: finder.value.leaks(texts), _LEAKS)("text")
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the texts' words end to end, and the offsets that delimit each text's."""
     data, offsets = flat_bytes(pc.utf8_lower(texts))
     in_word = _IS_WORD_BYTE[data]
@@ -101,14 +102,14 @@ class _LeakFinder:
     def __init__(self, items: pa.Table, rule: LeakRule):
         self._rule, self._item_ids = rule, items["item_id"].to_pylist()
         pairs = zip(items["question"].to_pylist(), items["answer"].to_pylist(), strict=True)
-        self._words, self._bounds = _terms(pa.array([part for pair in pairs for part in pair], pa.large_string()))
+        self._words, self._bounds = _words(pa.array([part for pair in pairs for part in pair], pa.large_string()))
         entries = [(item, entry) for item in range(items.num_rows) for entry in self._entries(item)]
         self._item_of_entry = np.array([item for item, _ in entries], np.int64)
         self._index = InvertedIndex([entry for _, entry in entries]) if entries else None
 
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
         """The verified leaks of each text."""
-        words, offsets = _terms(texts)
+        words, offsets = _words(texts)
         scores: dict[int, dict[int, float]] = defaultdict(dict)
         for text, item, score in self._retrieve(words, offsets) if self._index else ():
             scores[text][item] = max(score, scores[text].get(item, 0))
@@ -129,15 +130,15 @@ class _LeakFinder:
         if min(map(len, parts)) < _MIN_SEPARATE_WORDS:
             parts = [np.concatenate(parts)]
         for part in parts:
-            if len(part) >= max(self._rule.min_words, 1):
-                yield from np.array_split(part, ceil(len(part) / ENTRY_WORDS))
+            if len(part) >= max(self._rule.min_words, 2):
+                yield from (window_hashes(entry, 2) for entry in np.array_split(part, ceil(len(part) / ENTRY_WORDS)))
 
     def _retrieve(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """(text, item, score) for every passage and entry that reach the threshold."""
-        term_ids = self._index.term_ids(words)
+        term_ids = self._index.term_ids(window_hashes(words, 2))
         owner, number = expand(np.maximum(-((ENTRY_WORDS - np.diff(offsets)) // PASSAGE_STRIDE), 1))
         starts = offsets[owner] + number * PASSAGE_STRIDE
-        stops = np.minimum(starts + PASSAGE_STRIDE + ENTRY_WORDS, offsets[owner + 1])
+        stops = np.clip(offsets[owner + 1] - 1, starts, starts + PASSAGE_STRIDE + ENTRY_WORDS - 1)
         indexed = np.flatnonzero(term_ids >= 0)
         term_ids, starts, stops = term_ids[indexed], np.searchsorted(indexed, starts), np.searchsorted(indexed, stops)
         for first in range(0, len(starts), _PASSAGES_AT_ONCE):
