@@ -5,12 +5,13 @@ import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,10 @@ TOKEN_TYPE = np.dtype("<u4")
 
 # The query rereads a word for every merge, so a longer word would cost the square of its length.
 _MAX_QUERIED_WORD_BYTES = 255
-_MAX_REMEMBERED_WORDS = 300_000
-_ROWS_PER_QUERY = 2**18
+_ROWS_PER_QUERY = 2**19
+# The more text is taken at once, the smaller is the share of its words that are distinct.
+_ENCODED_AT_ONCE = 2**24
+_DECODED_AT_ONCE = 2**22
 
 # A row is a token of a word, with its byte range and the token after it. Each round packs a word's least pair by rank
 # and position into one number, drops the pair's left row and gives the right row the merged token.
@@ -57,10 +60,10 @@ WITH RECURSIVE parts(word, start, stop, token, next_token, is_final) AS (
 SELECT word, token FROM parts WHERE is_final ORDER BY word, start
 """
 
-# DuckDB concatenates only text, so the bytes travel as hexadecimal digits. An unknown id stands for U+FFFD.
+# DuckDB concatenates only text, so the bytes travel as hexadecimal digits.
 _JOIN_TOKENS = """
-SELECT text_no, unhex(string_agg(coalesce(digits, 'efbfbd'), '' ORDER BY position))
-FROM ids LEFT JOIN tokens USING (token)
+SELECT text_no, unhex(string_agg(digits, '' ORDER BY position))
+FROM ids JOIN tokens USING (token)
 GROUP BY text_no
 """
 
@@ -102,7 +105,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     encoded whole. Every input row, also one with a null or repeated id, gives one row; other columns are ignored.
     """
     spark = documents.sparkSession
-    token_ids = chunk_udf(spark, _Encoder(spark, vocabulary), "binary")("text")
+    token_ids = chunk_udf(spark, _Encoder(spark, vocabulary), "binary", _ENCODED_AT_ONCE)("text")
     encoded = keyed(documents).select("doc_id", token_ids.alias("token_ids"))
     n_tokens = (F.octet_length("token_ids") / TOKEN_TYPE.itemsize).cast("long")
     return encoded.select("doc_id", n_tokens.alias("n_tokens"), "token_ids")
@@ -114,7 +117,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null decodes as no bytes, an unknown id as U+FFFD, and a trailing part of an id is ignored.
     """
     spark = encoded.sparkSession
-    return encoded.withColumn("decoded", chunk_udf(spark, _Decoder(spark, vocabulary), "binary")("token_ids"))
+    decoded = chunk_udf(spark, _Decoder(spark, vocabulary), "binary", _DECODED_AT_ONCE)("token_ids")
+    return encoded.withColumn("decoded", decoded)
 
 
 def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -124,56 +128,61 @@ def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class _Encoder:
-    """Encodes the texts of one task, remembering a bounded number of words."""
+    """Encodes the texts of one task, merging each distinct word of a chunk once."""
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary):
         self._ranks = spark.sparkContext.broadcast(vocabulary.ranks)
         self._merges = spark.sparkContext.broadcast(vocabulary.merge_table())
         self._split = regex.compile(vocabulary.pattern)
         self._byte_tokens = np.array([vocabulary.ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._known: dict[str, bytes] = {}
 
     @cached_property
     def _database(self) -> duckdb.DuckDBPyConnection:
         return _database_with("merges", self._merges.value)
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
-        word_lists = [self._split.findall(text) for text in texts.to_pylist()]
-        if len(self._known) > _MAX_REMEMBERED_WORDS:
-            self._known.clear()
-        ranks, queried, long = self._ranks.value, [], []
-        for word in set(chain.from_iterable(word_lists)).difference(self._known):
-            content = word.encode()
-            if content in ranks:
-                self._known[word] = ranks[content].to_bytes(TOKEN_TYPE.itemsize, "little")
-            else:
-                (queried if len(content) <= _MAX_QUERIED_WORD_BYTES else long).append(word)
-        contents = pa.array(queried, pa.string())
-        for chunk in chunk_slices(contents, _ROWS_PER_QUERY):
-            self._known.update(zip(queried[chunk], self._merge(contents[chunk]), strict=True))
-        self._known.update((word, _packed(_merge_long_word(word.encode(), ranks))) for word in long)
-        encoded = [b"".join(map(self._known.__getitem__, words)) for words in word_lists]
-        for word in long:
-            del self._known[word]
-        return encoded
-
-    def _merge(self, words: pa.Array) -> list[bytes]:
+        word_lists = [pa.array(self._split.findall(text.as_py(), concurrent=False), pa.string()) for text in texts]
+        bounds = np.cumsum([0, *map(len, word_lists)]).tolist()
+        words = pa.concat_arrays(word_lists).dictionary_encode()
+        del word_lists
+        tokens = self._tokens_of(words.dictionary.cast(pa.binary()))
+        return [_packed(tokens.take(words.indices[start:stop]).flatten()) for start, stop in pairwise(bounds)]
+
+    def _tokens_of(self, words: pa.Array) -> pa.ListArray:
+        """A word that is a token of the vocabulary stays whole, and any other is merged from its bytes."""
+        ranks, sizes = self._ranks.value, pc.binary_length(words).to_numpy()
+        whole = pa.array(ranks.values()).take(pc.index_in(words, pa.array(ranks.keys()))).fill_null(-1).to_numpy()
+        found = [(np.flatnonzero(whole >= 0), whole[whole >= 0])]
+
+        queried = np.flatnonzero((whole < 0) & (sizes <= _MAX_QUERIED_WORD_BYTES))
+        for chunk in chunk_slices(words.take(queried), _ROWS_PER_QUERY):
+            merged = self._merge(words.take(queried[chunk]))
+            found.append((queried[chunk][merged["word"]], merged["token"]))
+        for number in np.flatnonzero((whole < 0) & (sizes > _MAX_QUERIED_WORD_BYTES)):
+            tokens = _merge_long_word(words[number].as_py(), ranks)
+            found.append((np.full(len(tokens), number), tokens))
+
+        word, token = map(np.concatenate, zip(*found, strict=True))
+        offsets = np.append(0, np.cumsum(np.bincount(word, minlength=len(words))))
+        return pa.ListArray.from_arrays(offsets, token[np.argsort(word, kind="stable")].astype(TOKEN_TYPE))
+
+    def _merge(self, words: pa.Array) -> dict[str, np.ndarray]:
         data, offsets = flat_bytes(words)
         word, start = (column.astype(np.int32) for column in expand(np.diff(offsets)))
         tokens = self._byte_tokens[data]
         following = pa.array(np.roll(tokens, -1), mask=np.roll(start, -1) == 0)
         rows = pa.table({"word": word, "start": start, "token": tokens, "next_token": following})
-        merged = self._database.register("word_bytes", rows).execute(_MERGE_WORDS).fetchnumpy()
-        packed = _packed(merged["token"])
-        bounds = np.searchsorted(merged["word"], np.arange(len(words) + 1)) * TOKEN_TYPE.itemsize
-        return [packed[start:stop] for start, stop in pairwise(bounds.tolist())]
+        return self._database.register("word_bytes", rows).execute(_MERGE_WORDS).fetchnumpy()
 
 
 class _Decoder:
     """Decodes the ids of one task, a bounded number at a time however long a text is."""
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary):
-        ids, digits = pa.array(vocabulary.ranks.values(), pa.uint32()), [token.hex() for token in vocabulary.ranks]
+        self._unknown = max(vocabulary.ranks.values()) + 1
+        by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+        ids = np.arange(self._unknown + 1, dtype=np.int32)
+        digits = [by_id.get(rank, "\N{REPLACEMENT CHARACTER}".encode()).hex() for rank in ids.tolist()]
         self._tokens = spark.sparkContext.broadcast(pa.table({"token": ids, "digits": digits}))
 
     @cached_property
@@ -184,7 +193,8 @@ class _Decoder:
         contents = packed.fill_null(b"").to_pylist()
         id_lists = [np.frombuffer(content, TOKEN_TYPE, len(content) // TOKEN_TYPE.itemsize) for content in contents]
         text_no, position = (column.astype(np.int32) for column in expand(np.array([len(ids) for ids in id_lists])))
-        rows = pa.table({"text_no": text_no, "position": position, "token": np.concatenate(id_lists)})
+        ids = np.minimum(np.concatenate(id_lists), self._unknown).astype(np.int32)
+        rows = pa.table({"text_no": text_no, "position": position, "token": ids})
         pieces = [[] for _ in contents]
         for start in range(0, rows.num_rows, _ROWS_PER_QUERY):
             self._database.register("ids", rows.slice(start, _ROWS_PER_QUERY))
