@@ -22,6 +22,10 @@ RUNTIME_SETTINGS = {
     "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**26),
     # A load reads its cached batch only a few times, which does not repay encoding it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
+# Settings for one machine, where inputs are small and starting a task costs more than most tasks do.
+LOCAL_SETTINGS = {
     # Parsing and writing many daily folders cost far more per byte than a scan, so small inputs should use all cores.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
@@ -71,22 +75,25 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply ``RUNTIME_SETTINGS``, and size shuffles by the cores, wherever the session's owner has chosen nothing."""
+    """Apply the runtime settings, and size shuffles by the cores, wherever the session's owner has chosen nothing."""
     cores = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return _with_defaults(spark, {**RUNTIME_SETTINGS, **LOCAL_SETTINGS, _SHUFFLE_PARTITIONS: str(2 * cores)})
     # A cluster may still be growing, so it never gets fewer partitions than Spark's own default.
-    partitions = 2 * cores if is_local(spark) else max(4 * cores, 200)
-    return _with_defaults(spark, {**RUNTIME_SETTINGS, _SHUFFLE_PARTITIONS: str(partitions)})
+    return _with_defaults(spark, {**RUNTIME_SETTINGS, _SHUFFLE_PARTITIONS: str(max(4 * cores, 200))})
 
 
 def stateful_session(spark: SparkSession) -> SparkSession:
     """A session of its own in which to read a stream that aggregates or drops duplicates.
 
-    Spark opens and commits a state store per shuffle partition in every increment, and never merges them. Such a stream
-    therefore gets at most one per core, however many partitions the batch jobs need.
+    Spark opens and commits a state store per shuffle partition in every increment, and a checkpoint fixes their number
+    for good. One machine gets at most one per core. A cluster gets as many as its batch jobs, however small it starts.
     """
-    session = spark.newSession()
-    session.conf.set(_SHUFFLE_PARTITIONS, min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
-    return _with_defaults(session, {**RUNTIME_SETTINGS, **STATE_SETTINGS})
+    session, partitions = spark.newSession(), shuffle_partitions(spark)
+    if is_local(spark):
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
+    session.conf.set(_SHUFFLE_PARTITIONS, partitions)
+    return _with_defaults(tune(session), STATE_SETTINGS)
 
 
 def _with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
