@@ -4,14 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.conversions import to_text
-from quayside.operators.joins import skew_join
+from quayside.operators.joins import skew_join, union_all
 
 # How many labelled products a word needs before its own evidence outweighs the general mix of departments.
 SMOOTHING = 6.0
 
-# A word that every name is given, so that a name without any known word still has candidates. It is no evidence.
-_FALLBACK_WORD = ""
-
 
 def predicted_departments(products: DataFrame) -> DataFrame:
     """Each product's ``label``, and the label ``predicted`` from its name by a model of all *other* products.
@@ -25,17 +22,18 @@ def predicted_departments(products: DataFrame) -> DataFrame:
     return named.drop("words").join(_likeliest(_candidate_scores(named)), "product_id", "left")
 
 
-def _word_counts(labelled: DataFrame) -> DataFrame:
-    """Per ``word`` and ``candidate`` department: the ``count`` of its products with that word, and its ``size``.
+def _mentions(named: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Each ``word`` of each product with each ``candidate`` department's ``count`` of it and ``size``.
 
     Among the departments that share no word with a name only the largest can win, or the second largest once the
-    product is left out. Only those two get the fallback word.
+    product is left out. Every product gets those two as well, without a word.
     """
     sizes = labelled.groupBy("candidate").agg(F.count("*").alias("size"))
     uses = labelled.withColumn("word", F.explode("words")).groupBy("word", "candidate").count()
-    largest = sizes.orderBy(F.desc("size"), "candidate").limit(2)
-    fallbacks = largest.withColumns({"word": F.lit(_FALLBACK_WORD), "count": F.col("size")})
-    return skew_join(uses, sizes, "candidate").unionByName(fallbacks)
+    by_word = skew_join(named.withColumn("word", F.explode("words")), skew_join(uses, sizes, "candidate"), "word")
+    largest = sizes.orderBy(F.desc("size"), "candidate").limit(2).withColumn("count", F.col("size"))
+    with_largest = named.withColumn("largest", largest.agg(F.collect_list(F.struct("*"))).scalar())
+    return union_all([by_word, with_largest.select(*named.columns, F.inline("largest"))])
 
 
 def _candidate_scores(named: DataFrame) -> DataFrame:
@@ -43,10 +41,9 @@ def _candidate_scores(named: DataFrame) -> DataFrame:
     labelled = named.dropna(subset="label").withColumnRenamed("label", "candidate")
     own = F.col("label").eqNullSafe(F.col("candidate")).cast("int")
     prior = (F.col("size") - own) / (labelled.count() - F.isnotnull("label").cast("int"))
-    evidence = F.when(F.col("word") != _FALLBACK_WORD, F.log1p((F.col("count") - own) / (prior * SMOOTHING)))
-    mentions = named.withColumn("word", F.explode(F.array_append("words", _FALLBACK_WORD)))
+    evidence = F.when(F.isnotnull("word"), F.log1p((F.col("count") - own) / (prior * SMOOTHING)))
     return (
-        skew_join(mentions, _word_counts(labelled), "word")
+        _mentions(named, labelled)
         .filter(F.col("count") > own)
         .groupBy("product_id", "candidate")
         .agg(F.max(prior).alias("prior"), F.sum(evidence.otherwise(0.0)).alias("evidence"))
