@@ -9,12 +9,13 @@ from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from quayside.datasets import DATASET_TYPES, dataset_named
-from quayside.operators.validation import range_rules, type_rules
+from quayside.datasets import DATASET_TYPES, SHOP_NAMES, dataset_named
 from quayside.plans import maintenance, repair
 from quayside.plans.changes import changed_rows
+from quayside.plans.erasure import erase
 from quayside.plans.ingest import IngestJob, open_table, run_job
 from quayside.plans.load import Mode
 from quayside.plans.run_all import MIXED_MODES, lake_jobs, run_all
@@ -23,10 +24,13 @@ from quayside.queries.registry import all_queries
 from quayside.session import build_session
 from quayside.sinks import writes
 from quayside.sinks.table import Table
-from quayside.sources.deliveries import READERS, minute_written, read_exports, stream_exports
-from quayside.sources.notices import NOTICE_SCHEMA, AnnouncedFiles, TriggerRule
+from quayside.sources.deliveries import READERS, read_as_arrived
+from quayside.sources.notices import NOTICE_SCHEMA, TriggerRule, in_bucket_at
+from quayside.storage import files
+from quayside.storage.log import RecordLog
+from quayside.streaming.arrivals import ArrivalRuns, NoticeRuns
 from quayside.streaming.increments import drain
-from quayside.streaming.loads import load_on_arrival, load_stream
+from quayside.streaming.loads import STREAM_MODES
 
 Command = Callable[[SparkSession, Namespace], dict | DataFrame]
 """Does the work of a subcommand. A dict is printed as one line of JSON; a DataFrame is shown or saved."""
@@ -52,28 +56,57 @@ def _table(spark: SparkSession, options: Namespace) -> Table:
     return open_table(spark, options.target_path, dataset_named(options.dataset_type))
 
 
+def _load_settings(options: Namespace) -> dict:
+    """How files are read and checked, which every command that loads lets the user choose alike."""
+    checks = {"check_types": options.check_types, "rules": dict(options.rule)}
+    return {"reader": READERS[options.reader], "lineage_columns": options.lineage_columns, **checks}
+
+
+def _bounds(options: Namespace) -> dict:
+    return SHOP_BOUNDS if options.check_ranges else {}
+
+
 def _job(options: Namespace) -> IngestJob:
-    dataset, rules = dataset_named(options.dataset_type), dict(options.rule)
-    if options.check_types:
-        rules |= type_rules(dataset)
-    if options.check_ranges:
-        rules |= range_rules(SHOP_BOUNDS.get(dataset.name, ()))
     return IngestJob(
         job_name=options.job_name,
         dataset_type=options.dataset_type,
         source_path=options.source_path,
         target_path=options.target_path,
         rejected_path=options.rejected_path,
-        rules=rules,
-        lineage_columns=options.lineage_columns,
+        bounds=_bounds(options).get(dataset_named(options.dataset_type).name, ()),
+        **_load_settings(options),
     )
 
 
-def _run_stream(writer: DataStreamWriter, options: Namespace) -> None:
+def _lake_jobs(options: Namespace, modes: dict | None = None) -> list[IngestJob]:
+    """The jobs of all three datasets. Here a rule's name starts with that of its dataset, as in ``orders.free``."""
+    jobs = lake_jobs(options.lake, modes, _bounds(options), **_load_settings(options))
+    dataset_of = {name: name.partition(".")[0] for name, _ in options.rule}
+    if unplaced := [name for name in dataset_of if dataset_of[name] not in SHOP_NAMES]:
+        raise ValueError(f"name the rules {unplaced} as DATASET.NAME")
+    return [
+        replace(job, rules={name: rule for name, rule in options.rule if dataset_of[name] == job.dataset_type})
+        for job in jobs
+    ]
+
+
+def _deliveries(spark: SparkSession, job: IngestJob) -> DataFrame:
+    """All files at the job's source, each a batch of its own."""
+    arrived = [files.FileInfo(*file) for file in files.listing(spark, job.source_path).collect()]
+    return read_as_arrived(spark, arrived, job.dataset, job.reader)
+
+
+def _run_stream(spark: SparkSession, runs: ArrivalRuns, writer: DataStreamWriter, options: Namespace) -> dict:
+    """Work off what waits or, with ``--every``, go on for good. Returns the last outcome."""
     if options.every:
-        writer.trigger(processingTime=options.every).start().awaitTermination()
+        query = writer.trigger(processingTime=f"{options.every} seconds").start()
+        while not query.awaitTermination(options.every):
+            runs.catch_up()
     else:
         drain(writer)
+        runs.catch_up()
+    outcomes = RecordLog(spark, runs.outcomes_path)
+    return outcomes.get(last) if (last := outcomes.last_number()) else {}
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> dict:
@@ -81,11 +114,9 @@ def _ingest(spark: SparkSession, options: Namespace) -> dict:
     job = replace(
         _job(options),
         mode=options.mode,
-        reader=READERS[options.reader],
         archive_path=options.archive_path,
         quarantine_path=options.quarantine_path,
         max_rejected_share=options.max_rejected_share,
-        max_load_bytes=options.max_bytes,
     )
     report = run_job(spark, job)
     return {**report.counts, "warnings": report.warnings}
@@ -93,39 +124,53 @@ def _ingest(spark: SparkSession, options: Namespace) -> dict:
 
 def _run_all(spark: SparkSession, options: Namespace) -> dict:
     """Load orders, order items and products in turn, stopping at the first failure."""
-    jobs = lake_jobs(options.lake, MIXED_MODES if options.mixed_modes else None, reader=READERS[options.reader])
-    return run_all(spark, jobs, f"{options.lake}/outcomes")
+    return run_all(spark, _lake_jobs(options, MIXED_MODES if options.mixed_modes else None), f"{options.lake}/outcomes")
 
 
 def _watch(spark: SparkSession, options: Namespace) -> dict:
-    """Load the files of a folder as they arrive."""
-    job = _job(options)
-    target = replace(job.target(spark), mode=options.mode)
-    arriving = stream_exports(spark, job.source_path, job.dataset, options.max_bytes)
-    _run_stream(load_stream(arriving, target, options.checkpoint), options)
-    return {"version": target.table.latest().number}
+    """Load and archive the files of a folder as they arrive."""
+    job = replace(_job(options), mode=options.mode, archive_path=options.archive_path)
+    runs = ArrivalRuns(spark, [job], f"{job.target_path}/outcomes")
+    return _run_stream(spark, runs, runs.on_files(options.checkpoint), options)
 
 
 def _on_notice(spark: SparkSession, options: Namespace) -> dict:
-    """Load the files of all three datasets as the object store announces them."""
+    """Load and archive the files of all three datasets as the object store announces them."""
+    pending, locate = Table(spark, f"{options.lake}/processed/pending_files"), in_bucket_at(spark, options.lake)
+    runs = NoticeRuns(_lake_jobs(options), f"{options.lake}/outcomes", pending, locate)
     notices = spark.readStream.json(options.notices, NOTICE_SCHEMA)
-    targets = [job.target(spark) for job in lake_jobs(options.lake)]
-    fetch = AnnouncedFiles(spark, options.bucket, options.lake).read
-    ledger = Table(spark, f"{options.lake}/processed/loaded_files")
-    writer = load_on_arrival(notices, TriggerRule(options.bucket), fetch, targets, ledger, options.checkpoint)
-    _run_stream(writer, options)
-    return {"files_loaded": ledger.read().count()}
+    return _run_stream(spark, runs, runs.on_notices(notices, TriggerRule(options.bucket), options.checkpoint), options)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> dict:
     """Reload a range of days from exports, which stay where they are. The newest file with a key wins."""
     job = _job(options)
-    deliveries = read_exports(spark, [job.source_path], job.dataset, minute_written())
     # The load that first read these files has stored their rejects.
-    report = repair.backfill(deliveries, replace(job.target(spark), rejects=None), options.first_day, options.last_day)
+    target = replace(job.target(spark), rejects=None)
+    report = repair.backfill(_deliveries(spark, job), target, options.first_day, options.last_day)
     return {**report.counts, "warnings": report.warnings}
 
 
+def _withdraw(spark: SparkSession, options: Namespace) -> dict:
+    """Take one file's rows out of a table, and bring back those that they displaced from the archive."""
+    job = _job(options)
+    landing = files.base_folder(spark, job.source_path)
+    archive = files.qualified(spark, options.archive_path)
+    as_landed = F.concat(F.lit(landing), F.substr("source_file", F.lit(len(archive) + 1)))
+    was_moved = F.col("source_file").startswith(archive)
+    deliveries = _deliveries(spark, replace(job, source_path=archive))
+    deliveries = deliveries.withColumn("source_file", F.when(was_moved, as_landed).otherwise(F.col("source_file")))
+    target = job.target(spark)
+    version = repair.withdraw(target, options.source_file, deliveries, target.table.version(options.origin))
+    return {"version": version.number, "rows_withdrawn": version.counts["rows_matched"]}
+
+
+def _erase(spark: SparkSession, options: Namespace) -> dict:
+    """Erase users from the order and item tables, their history and their rejects, and list the files to remove."""
+    orders, items, _ = (job.target(spark) for job in lake_jobs(options.lake))
+    return {"to_remove": erase(spark.read.text(options.users).toDF("user_id"), orders, items)}
+
+
 def _recover(spark: SparkSession, options: Namespace) -> dict:
     """Insert a job's stored rejects that become valid once their time is read tolerantly."""
     return {"rows_inserted": repair.recover_rejects(_job(options).target(spark)).count()}
@@ -160,14 +205,19 @@ def _restore(spark: SparkSession, options: Namespace) -> dict:
 
 
 def _compact(spark: SparkSession, options: Namespace) -> dict:
-    """Rewrite the days of a table that have too many small files."""
+    """Join the small files of each of a table's days."""
     version = maintenance.compact(_table(spark, options))
     return {"version": version.number, **version.counts}
 
 
 def _unused(spark: SparkSession, options: Namespace) -> dict:
-    """List the folders that old versions and dead runs have left in a table."""
-    return {"unused": maintenance.unused_folders(_table(spark, options), options.keep_versions, options.grace_days)}
+    """List the folders and files that old versions and dead runs have left in a table."""
+    return {"unused": maintenance.unused_paths(_table(spark, options), options.keep_versions, options.grace_days)}
+
+
+def _expire(spark: SparkSession, options: Namespace) -> dict:
+    """Give up the old versions of a table, and list the folders and files that may then be removed."""
+    return {"to_remove": maintenance.expire_versions(_table(spark, options), options.keep_versions, options.grace_days)}
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -197,14 +247,24 @@ def _job_options(parser: ArgumentParser) -> None:
     parser.add_argument("--job-name", required=True)
     parser.add_argument("--source-path", required=True, help="a folder, a file or a pattern")
     parser.add_argument("--rejected-path", required=True, help="the folder of the reject store")
+    _load_options(parser)
+
+
+def _load_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--reader", choices=READERS, default="export", help="the kind of CSV file")
     parser.add_argument("--check-types", action="store_true", help="reject rows with a value that cannot be converted")
     parser.add_argument("--check-ranges", action="store_true", help="reject rows with an implausible value")
     parser.add_argument("--rule", type=_named_rule, action="append", default=[], help="NAME=SQL; reject where it holds")
     parser.add_argument("--lineage-columns", action="store_true", help="also store each row's bucket and file name")
 
 
-def _reader_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--reader", choices=READERS, default="export", help="the kind of CSV file")
+def _archive_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--archive-path", help="by default the source folder with 'raw' replaced by 'archive'")
+
+
+def _retention_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--keep-versions", type=int, required=True)
+    parser.add_argument("--grace-days", type=float, default=maintenance.GRACE_DAYS, help="spare runs that are newer")
 
 
 def _lake_options(parser: ArgumentParser) -> None:
@@ -213,7 +273,7 @@ def _lake_options(parser: ArgumentParser) -> None:
 
 def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="where the stream remembers what it has read")
-    parser.add_argument("--every", help="an interval such as '5 minutes'; without it, stop when nothing is waiting")
+    parser.add_argument("--every", type=int, metavar="SECONDS", help="without it, stop when nothing is waiting")
 
 
 def _result_options(parser: ArgumentParser) -> None:
@@ -234,21 +294,18 @@ def _parser() -> ArgumentParser:
             add_options(added)
         return added
 
-    ingest = add("ingest", _ingest, _job_options, _reader_options)
+    ingest = add("ingest", _ingest, _job_options, _archive_options)
     ingest.add_argument("--mode", type=Mode, choices=Mode, default=Mode.MERGE)
-    ingest.add_argument("--archive-path", help="by default the source folder with 'raw' replaced by 'archive'")
     ingest.add_argument("--quarantine-path", help="hold back files with too many rejects, and keep their rows here")
     ingest.add_argument("--max-rejected-share", type=Fraction, default=IngestJob.max_rejected_share)
-    ingest.add_argument("--max-bytes", type=int, help="commit a larger backlog in several loads, oldest files first")
 
-    all_three = add("run-all", _run_all, _lake_options, _reader_options)
+    all_three = add("run-all", _run_all, _lake_options, _load_options)
     all_three.add_argument("--mixed-modes", action="store_true", help="merge orders, append items, overwrite products")
 
-    watch = add("watch", _watch, _job_options, _stream_options)
-    watch.add_argument("--mode", type=Mode, choices=Mode, default=Mode.MERGE_LATEST)
-    watch.add_argument("--max-bytes", type=int, help="the most input to take per increment")
+    watch = add("watch", _watch, _job_options, _archive_options, _stream_options)
+    watch.add_argument("--mode", type=Mode, choices=STREAM_MODES, default=Mode.MERGE_LATEST)
 
-    on_notice = add("on-notice", _on_notice, _lake_options, _stream_options)
+    on_notice = add("on-notice", _on_notice, _lake_options, _load_options, _stream_options)
     on_notice.add_argument("--notices", required=True, help="the folder in which notices arrive as JSON lines")
     on_notice.add_argument("--bucket", required=True, help="the name under which the notices know the lake")
 
@@ -258,6 +315,13 @@ def _parser() -> ArgumentParser:
 
     add("recover", _recover, _job_options)
 
+    withdraw = add("withdraw", _withdraw, _job_options)
+    withdraw.add_argument("--archive-path", required=True, help="the folder of all files that the table has taken")
+    withdraw.add_argument("--origin", type=int, default=0, help="the version from before the first of those files")
+    withdraw.add_argument("source_file", help="the file's path as the table's _source_file has it")
+
+    add("erase", _erase, _lake_options).add_argument("--users", required=True, help="text with one user id per line")
+
     adopt = add("adopt", _adopt, _table_options)
     adopt.add_argument("--source-path", required=True)
     adopt.add_argument("--format", default="parquet")
@@ -271,10 +335,8 @@ def _parser() -> ArgumentParser:
 
     add("restore", _restore, _table_options).add_argument("version", type=int)
     add("compact", _compact, _table_options)
-
-    unused = add("unused", _unused, _table_options)
-    unused.add_argument("--keep-versions", type=int, required=True)
-    unused.add_argument("--grace-days", type=float, default=maintenance.GRACE_DAYS, help="leave out newer folders")
+    add("unused", _unused, _table_options, _retention_options)
+    add("expire", _expire, _table_options, _retention_options)
 
     query = add("query", _query, _result_options)
     query.formatter_class, query.epilog = RawDescriptionHelpFormatter, _query_list()

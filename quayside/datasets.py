@@ -2,6 +2,7 @@
 
 Throughout the library, *deliveries* are rows with a dataset's ``fields`` as unconverted text, followed by
 ``source_file`` (the path of the row's file) and ``batch_no`` (the delivery that brought the file; higher is later).
+Where files carry no batch, it is the time of their arrival in milliseconds, whichever entry point loads them.
 """
 
 from collections.abc import Callable, Collection

@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.aggregates import count_sum
@@ -22,6 +23,12 @@ def fits_broadcast(size: int) -> bool:
     return size <= MAX_BROADCAST_BYTES
 
 
+def lookup_frame(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """Rows about listed files as a join side, which is broadcast if it is small enough."""
+    rows = spark.createDataFrame(table)
+    return F.broadcast(rows) if fits_broadcast(2 * table.nbytes + 64 * table.num_rows) else rows
+
+
 def skew_join(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution is always free to split the hot keys of ``left``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quayside.datasets import BATCH
 from quayside.plans.load import LoadReport, Mode, Target, load
 from quayside.session import together
-from quayside.sinks.table import LoadId
+from quayside.sinks.versions import LoadId
 
 
 def by_batch(deliveries: DataFrame) -> dict[int, DataFrame]:

@@ -1,7 +1,10 @@
 """What merges and refreshes change, and the history that they would otherwise lose."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.datasets import BATCH, INGESTED_AT, ORDERS, PRODUCTS, SOURCE_FILE
 from quayside.functions.aggregates import names_where
@@ -10,24 +13,31 @@ from quayside.operators.joins import union_all
 from quayside.operators.validation import valid_rows
 from quayside.plans.batches import last_batch_number
 from quayside.sinks import writes
-from quayside.sinks.table import LoadId, Table, Version
+from quayside.sinks.table import Table
+from quayside.sinks.versions import LoadId, Version
+from quayside.storage import files
 
 _PRODUCT_VALUES = [name for name in PRODUCTS.column_names if name != PRODUCTS.key]
 _CATALOGUE_FEED = "catalogue"
 
 
 def signed_rows(table: Table, before: Version, after: Version) -> DataFrame:
-    """The rows of the folders that came between two versions, with ``sign`` 1, and of those that went, with -1.
+    """The rows that came between two versions, with ``sign`` 1, and those that went, with -1.
 
-    Folders that the versions share are not read. A row that was merely copied along appears with both signs and cancels
-    out of any sum.
+    If every commit between them only added files, only compacted them or kept its changes, just the changed rows are
+    read. Otherwise the files in which the versions differ are, and a row that was copied along has both signs.
     """
-    came, went = set(after.folders) - set(before.folders), set(before.folders) - set(after.folders)
     schema = writes.widened(before.schema, after.schema)
-    return union_all(
-        table.scan(folders, schema).select(*schema.names, F.lit(sign).alias("sign"))
-        for folders, sign in ((came, 1), (went, -1))
-    )
+    between = map(table.record_of, range(before.number + 1, after.number))
+    steps = [(old, new) for old, new in pairwise([before, *between, after]) if new.operation != "compact"]
+    if before.number >= after.number or any(old.parts_beyond(new) and not new.changes for old, new in steps):
+        sides = ((after, before, 1), (before, after, -1))
+        return union_all(
+            table.scan(one.parts_beyond(other), schema, one.retired, f"{sign} AS sign") for one, other, sign in sides
+        )
+    kept = [files.literal(f"{table.changes_path}/{new.changes}") for _, new in steps if new.changes]
+    added = [table.added_rows(new).withColumn("sign", F.lit(1)) for _, new in steps if not new.changes]
+    return union_all([table.spark.read.schema(StructType([*schema]).add("sign", "integer")).parquet(*kept), *added])
 
 
 def changed_rows(table: Table, before: Version, after: Version) -> DataFrame:

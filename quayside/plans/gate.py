@@ -10,8 +10,9 @@ from quayside.datasets import SOURCE_FILE
 from quayside.operators.joins import skew_join
 from quayside.operators.validation import check, is_valid
 from quayside.plans.load import LoadReport, Target, load
+from quayside.session import cached
 from quayside.sinks.rejects import RejectStore
-from quayside.sinks.table import LoadId
+from quayside.sinks.versions import LoadId
 from quayside.storage.scratch import materialize
 
 HELD_RULE = "held:source_file"
@@ -41,7 +42,9 @@ class FileGate:
         self, deliveries: DataFrame, target: Target, load_id: LoadId | None = None, verdicts: DataFrame | None = None
     ) -> LoadReport:
         """Quarantine the held files, then load the others. ``verdicts`` are those of ``assess``, if it was called."""
-        verdicts = self.assess(deliveries, target) if verdicts is None else verdicts
+        if verdicts is None:
+            with cached(deliveries):
+                return self.load(deliveries, target, load_id, self.assess(deliveries, target))
         held_files = verdicts.filter("held").select("source_file")
         if held_files.isEmpty():
             return load(deliveries, target, load_id)

@@ -2,24 +2,29 @@
 
 import logging
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.datasets import Dataset, dataset_named
-from quayside.operators.validation import Rules
+from quayside.operators.validation import Bounds, Rules, range_rules, type_rules
 from quayside.plans.gate import FileGate
-from quayside.plans.journal import assign_loads
-from quayside.plans.lineage import with_lineage_columns
+from quayside.plans.journal import Journal, Selection
+from quayside.plans.lineage import rows_by_file, with_lineage_columns
 from quayside.plans.load import LoadReport, Mode, Target, load, tolerated
+from quayside.session import cached
+from quayside.sinks import writes
 from quayside.sinks.archive import archive_files, default_archive
 from quayside.sinks.rejects import RejectStore
-from quayside.sinks.table import LoadId, Table
-from quayside.sources.deliveries import Reader, read_exports
+from quayside.sinks.table import Table
+from quayside.sinks.versions import LoadId
+from quayside.sources.deliveries import Reader, read_as_arrived, read_exports
 from quayside.storage import files
 from quayside.storage.files import FileInfo
+from quayside.storage.scratch import temporary_steps
 
 logger = logging.getLogger(__name__)
 
@@ -37,10 +42,14 @@ class IngestJob:
         source_path: a folder, a file, or a pattern such as ``.../raw/orders/*.csv``.
         archive_path: where loaded files go. By default ``raw`` in the source path becomes ``archive``; without such a
             level the files stay where they are and are remembered as loaded.
-        rules: checks beyond the mandatory ones.
+        check_types: whether a row is rejected for a value that conversion would turn into null.
+        bounds: limits outside which a row is rejected.
+        rules: further checks.
         lineage_columns: whether rows also get their path, bucket, file name and time of loading as plain columns.
         quarantine_path: if given, a file with over ``max_rejected_share`` of its rows rejected goes here as a whole.
-        max_load_bytes: if given, a larger backlog is committed in several loads, each a batch of its own.
+        ledger_path: if given, a table here gets the number of rows read from each file.
+        batch_per_file: whether a later file beats an earlier one within a run too. Otherwise a run is one batch.
+        selection: if given, the files that it does not want stay waiting.
     """
 
     job_name: str
@@ -51,18 +60,21 @@ class IngestJob:
     archive_path: str | None = None
     mode: Mode = Mode.MERGE
     reader: Reader = read_exports
+    check_types: bool = False
+    bounds: Sequence[Bounds] = ()
     rules: Rules = field(default_factory=dict)
     lineage_columns: bool = False
     quarantine_path: str | None = None
     max_rejected_share: Fraction = FileGate.max_share
-    max_load_bytes: int | None = None
+    ledger_path: str | None = None
+    batch_per_file: bool = False
+    selection: Selection | None = None
 
     def __post_init__(self) -> None:
         if missing := [name for name in _MANDATORY_PARAMETERS if not getattr(self, name)]:
             raise ValueError(f"missing job parameters: {', '.join(missing)}")
         dataset_named(self.dataset_type)
-        if Mode(self.mode) is Mode.OVERWRITE and self.max_load_bytes:
-            raise ValueError("an overwrite cannot be cut into several loads, as only the last would remain")
+        Mode(self.mode)
 
     @property
     def dataset(self) -> Dataset:
@@ -74,14 +86,16 @@ class IngestJob:
         dataset = self.dataset
         table, rejects = open_table(spark, self.target_path, dataset), RejectStore(spark, self.rejected_path, dataset)
         refine = with_lineage_columns if self.lineage_columns else None
-        return Target(dataset, table, rejects, Mode(self.mode), self.rules, refine)
+        rules = {**(type_rules(dataset) if self.check_types else {}), **range_rules(self.bounds), **self.rules}
+        return Target(dataset, table, rejects, Mode(self.mode), rules, refine)
 
     def loader(self, spark: SparkSession) -> Loader:
         """How the job's deliveries reach its target."""
-        if not self.quarantine_path:
-            return load
-        _refuse_inside(spark, self.source_path, self.quarantine_path)
-        return FileGate(RejectStore(spark, self.quarantine_path, self.dataset), self.max_rejected_share).load
+        _refuse_inside(spark, self.source_path, self.quarantine_path, self.ledger_path)
+        loader = load
+        if self.quarantine_path:
+            loader = FileGate(RejectStore(spark, self.quarantine_path, self.dataset), self.max_rejected_share).load
+        return partial(_load_counted, loader, Table(spark, self.ledger_path)) if self.ledger_path else loader
 
 
 @dataclass(frozen=True)
@@ -102,7 +116,8 @@ def run_job(spark: SparkSession, job: IngestJob) -> RunReport:
     logger.info("%s: loading %s from %s", job.job_name, job.dataset_type, job.source_path)
     # Lost rejects can be rebuilt from the archive, so they are no reason to hold up the table.
     target = replace(job.target(spark), rejects_may_fail=True)
-    return ingest(job.source_path, target, job.reader, job.archive_path, job.loader(spark), job.max_load_bytes)
+    loader = job.loader(spark)
+    return ingest(job.source_path, target, job.reader, job.archive_path, loader, job.batch_per_file, job.selection)
 
 
 def ingest(
@@ -111,7 +126,8 @@ def ingest(
     reader: Reader = read_exports,
     archive_path: str | None = None,
     loader: Loader = load,
-    max_load_bytes: int | None = None,
+    batch_per_file: bool = False,
+    selection: Selection | None = None,
 ) -> RunReport:
     """Load the files at ``source_path`` and archive them once the table is committed.
 
@@ -123,8 +139,9 @@ def ingest(
     archive = files.qualified(spark, archive_path) if archive_path else default_archive(landing)
     _refuse_inside(spark, source_path, target.table.path, target.rejects and target.rejects.path, archive)
 
-    for load_id, batch in assign_loads(target.table, source_path, max_load_bytes).items():
-        loaded = _load_files(batch, reader, loader, target, load_id)
+    journal, read = Journal(target.table, source_path), read_as_arrived if batch_per_file else _read_as_one_batch
+    for load_id, batch in journal.assign_loads(selection).items():
+        loaded = _load_files(partial(read, spark, batch, target.dataset, reader), loader, target, load_id)
         report.counts.update(loaded.counts)
         report.warnings.extend(loaded.warnings)
         if loaded.version is None:
@@ -134,6 +151,7 @@ def ingest(
         if archive:
             with tolerated("archiving", report.warnings):
                 archive_files(spark, batch, landing, archive)
+                journal.forget(batch)
     return report
 
 
@@ -145,13 +163,25 @@ def _refuse_inside(spark: SparkSession, source_path: str, *outputs: str | None)
             raise ValueError(f"{output} must lie outside the source {source}")
 
 
-def _load_files(batch: list[FileInfo], reader: Reader, loader: Loader, target: Target, load_id: LoadId) -> LoadReport:
+def _read_as_one_batch(spark: SparkSession, batch: Sequence[FileInfo], dataset: Dataset, reader: Reader) -> DataFrame:
+    """The batch has arrived when its last file has."""
+    return reader(spark, [files.literal(file.path) for file in batch], dataset, max(file.modified for file in batch))
+
+
+def _load_counted(loader: Loader, ledger: Table, deliveries: DataFrame, target: Target, load_id: LoadId) -> LoadReport:
+    """Count each file's rows from the load's own scan. The ledger goes first, as a committed load is not repeated."""
+    with cached(deliveries):
+        ledger.commit(writes.append(ledger, rows_by_file(deliveries, "rows_read")), load_id)
+        return loader(deliveries, target, load_id)
+
+
+def _load_files(read: Callable[[], DataFrame], loader: Loader, target: Target, load_id: LoadId) -> LoadReport:
     table = target.table
     if table.latest().holds(load_id):
         return LoadReport(None)
     try:
-        deliveries = reader(table.spark, [files.literal(file.path) for file in batch], target.dataset, load_id.number)
-        return loader(deliveries, target, load_id)
+        with temporary_steps():
+            return loader(read(), target, load_id)
     except Exception:
         # An overlapping run may have finished the same load and archived its files while they were being read here.
         if table.latest().holds(load_id):

@@ -1,49 +1,64 @@
 """The journal of a landing folder, which ties each waiting file to a load before any work on it starts.
 
 A run that follows a stopped one thus finds the same loads with the same files, and can tell from the table which of
-them are done. An entry names only the files that are still waiting, so it does not grow with the table's age.
+them are done. An entry names only the files that are in the folder, so one that is brought back is loaded again.
 """
 
 import hashlib
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Collection
 
-from quayside.sinks.table import LoadId, Table
+from pyspark.sql import DataFrame
+
+from quayside.sinks.table import Table
+from quayside.sinks.versions import LoadId
 from quayside.storage import files
 from quayside.storage.files import FileInfo
-from quayside.storage.log import RecordLog
-
-
-def assign_loads(table: Table, source_path: str, max_bytes: int | None = None) -> dict[LoadId, list[FileInfo]]:
-    """The files at ``source_path`` by load, oldest load first.
-
-    Files that the journal knows keep their load. The others form a new one, or several if they exceed ``max_bytes``.
-    """
-    spark = table.spark
-    digest = hashlib.sha256(files.qualified(spark, source_path).encode()).hexdigest()[:16]
-    journal = RecordLog(spark, f"{table.path}/journal/{digest}")
-    while True:
-        number = journal.last_number()
-        entry = journal.get(number) if number else {"feed": uuid.uuid4().hex, "last_load": 0, "files": []}
-        known = {FileInfo(*file): load for *file, load in entry["files"]}
-        # Listing after the journal is read means that an overlapping run sees all files of a load, never a part.
-        waiting = files.list_files(spark, source_path)
-        new = dict(_cut_into_loads(set(waiting) - known.keys(), entry["last_load"] + 1, max_bytes))
-        assigned = {file: new.get(file) or known[file] for file in waiting}
+from quayside.storage.log import Record, RecordLog
+
+Selection = Callable[[DataFrame], DataFrame]
+"""Adds to a ``listing`` the column ``is_wanted``, which says whether a file may be loaded yet."""
+
+
+class Journal:
+    """What ``table`` knows of the files at ``source_path``."""
+
+    def __init__(self, table: Table, source_path: str):
+        self._spark, self._source_path = table.spark, source_path
+        digest = hashlib.sha256(files.qualified(table.spark, source_path).encode()).hexdigest()[:16]
+        self._log = RecordLog(table.spark, f"{table.path}/journal/{digest}")
+
+    def assign_loads(self, selection: Selection | None = None) -> dict[LoadId, list[FileInfo]]:
+        """The waiting files by load, oldest load first. Known files keep their load, and the others form a new one."""
+        while True:
+            number, entry, known = self._latest()
+            # Listing after the journal is read means that an overlapping run sees all files of a load, never a part.
+            listed = files.listing(self._spark, self._source_path)
+            listed = selection(listed) if selection else listed.selectExpr("*", "true AS is_wanted")
+            present = {FileInfo(row.path, row.size, row.modified): row.is_wanted for row in listed.collect()}
+            next_load = entry["last_load"] + 1
+            assigned = {file: known.get(file, next_load) for file in present if file in known or present[file]}
+            if assigned == known or self._put(number + 1, entry, assigned):
+                break
+        loads: dict[LoadId, list[FileInfo]] = {}
+        for file in sorted(assigned, key=assigned.get):
+            loads.setdefault(LoadId(entry["feed"], assigned[file]), []).append(file)
+        return loads
+
+    def forget(self, archived: Collection[FileInfo]) -> None:
+        """Take files that have left the folder out of the journal."""
+        while True:
+            number, entry, known = self._latest()
+            remaining = {file: known[file] for file in known.keys() - archived}
+            if remaining == known or self._put(number + 1, entry, remaining):
+                return
+
+    def _latest(self) -> tuple[int, Record, dict[FileInfo, int]]:
+        number = self._log.last_number()
+        entry = self._log.get(number) if number else {"feed": uuid.uuid4().hex, "last_load": 0, "files": []}
+        return number, entry, {FileInfo(*file): load for *file, load in entry["files"]}
+
+    def _put(self, number: int, before: Record, assigned: dict[FileInfo, int]) -> bool:
+        last_load = max([before["last_load"], *assigned.values()])
         listed = [[*file, load] for file, load in assigned.items()]
-        if not new or journal.put(number + 1, {**entry, "last_load": max(new.values()), "files": listed}):
-            break
-    loads: dict[LoadId, list[FileInfo]] = {}
-    for file in sorted(assigned, key=assigned.get):
-        loads.setdefault(LoadId(entry["feed"], assigned[file]), []).append(file)
-    return loads
-
-
-def _cut_into_loads(new: Iterable[FileInfo], load: int, max_bytes: int | None) -> Iterator[tuple[FileInfo, int]]:
-    """Each file with the number of its load, in order of arrival. A file over the limit is a load of its own."""
-    size = 0
-    for file in sorted(new, key=lambda file: (file.modified, file.path)):
-        if max_bytes and size and size + file.size > max_bytes:
-            load, size = load + 1, 0
-        size += file.size
-        yield file, load
+        return self._log.put(number, {**before, "last_load": last_load, "files": listed})

@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from enum import StrEnum
 from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.datasets import BATCH, INGESTED_AT, SOURCE_FILE, Dataset
@@ -21,7 +21,8 @@ from quayside.operators.validation import Rules, check, is_valid
 from quayside.session import cached, together
 from quayside.sinks import upsert, writes
 from quayside.sinks.rejects import RejectStore
-from quayside.sinks.table import Change, LoadId, Plan, RegistrationError, Table, Version
+from quayside.sinks.table import RegistrationError, Table
+from quayside.sinks.versions import Change, LoadId, Plan, Version
 
 logger = logging.getLogger(__name__)
 
@@ -45,7 +46,7 @@ class Mode(StrEnum):
     """Add the rows whose key is not stored yet."""
 
     OVERWRITE = "overwrite"
-    """Replace the whole table."""
+    """Replace the whole table by the rows of the newest batch, which supersedes all before it."""
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,7 @@ class Target:
         rules: checks beyond the mandatory ones.
         refine: a last step on the kept rows, such as a filter or further columns.
         rejects_may_fail: whether a failure to store the rejects is only reported, and the load goes on.
+        rows_are_new: whether it is known that no valid row is stored yet, so that the table need not be searched.
     """
 
     dataset: Dataset
@@ -66,6 +68,7 @@ class Target:
     rules: Rules = field(default_factory=dict)
     refine: Callable[[DataFrame], DataFrame] | None = None
     rejects_may_fail: bool = False
+    rows_are_new: bool = False
 
 
 @dataclass(frozen=True)
@@ -123,8 +126,11 @@ def load(deliveries: DataFrame, target: Target, load_id: LoadId | None = None) -
 
 def _store(condensed: DataFrame, target: Target, load_id: LoadId | None) -> LoadReport:
     """Write the rejects and the table's files side by side, and commit when both are done."""
-    counts, warnings = _counters(condensed), []
-    write = _write_plan(target, _rows_to_store(condensed, target))
+    is_kept = is_valid()
+    if target.mode is Mode.OVERWRITE:
+        is_kept &= F.col(BATCH) == condensed.agg(F.max(BATCH)).first()[0]
+    counts, warnings = _counters(condensed, is_kept), []
+    write = _write_plan(target, rows_to_store(condensed.filter(is_kept), target))
 
     @cache
     def store_rejects() -> None:
@@ -146,15 +152,15 @@ def _store(condensed: DataFrame, target: Target, load_id: LoadId | None) -> Load
 def create_table(target: Target) -> None:
     """Create the target's table without rows, unless it exists."""
     nothing = target.table.spark.createDataFrame([], target.dataset.delivery_schema)
-    writes.create_if_missing(target.table, _rows_to_store(check(nothing, target.dataset), target).schema)
+    writes.create_if_missing(target.table, rows_to_store(check(nothing, target.dataset), target).schema)
 
 
 def _identity(target: Target) -> list[str]:
     return target.dataset.column_names if target.mode is Mode.APPEND_DISTINCT else [target.dataset.key]
 
 
-def _counters(condensed: DataFrame) -> dict[str, int]:
-    valid, kept = count_sum(COPIES, where=is_valid()), F.count_if(is_valid())
+def _counters(condensed: DataFrame, is_kept: Column) -> dict[str, int]:
+    valid, kept = count_sum(COPIES, where=is_valid()), F.count_if(is_kept)
     totals = condensed.agg(
         count_sum(COPIES).alias("rows_read"),
         count_sum(COPIES, where=~is_valid()).alias("rows_rejected"),
@@ -165,15 +171,15 @@ def _counters(condensed: DataFrame) -> dict[str, int]:
     return totals.collect()[0].asDict()
 
 
-def _rows_to_store(flagged: DataFrame, target: Target) -> DataFrame:
-    """The valid rows, stamped with a single time. The batch stays where later loads or readers need it."""
+def rows_to_store(kept: DataFrame, target: Target) -> DataFrame:
+    """The kept rows, stamped with a single time. The batch stays where later loads or readers need it."""
     dataset = target.dataset
-    rows = flagged.filter(is_valid()).select(
+    rows = kept.select(
         *[column.name for column in dataset.columns],
         F.lit(datetime.now(UTC)).alias(INGESTED_AT),
         SOURCE_FILE,
         *[column.name for column in dataset.added_columns],
-        *([BATCH] if target.mode in (Mode.APPEND, Mode.MERGE_LATEST) else []),
+        *([F.col(BATCH).cast("bigint")] if target.mode in (Mode.APPEND, Mode.MERGE_LATEST) else []),
     )
     return target.refine(rows) if target.refine else rows
 
@@ -187,6 +193,8 @@ def _write_plan(target: Target, rows: DataFrame) -> Plan:
             return upsert.merge(table, rows, dataset.key, dataset.precedence())
         case Mode.APPEND:
             return writes.append(table, rows)
+        case Mode.APPEND_DISTINCT if target.rows_are_new:
+            return writes.append(table, rows)
         case Mode.APPEND_DISTINCT | Mode.INSERT_MISSING:
             return writes.insert_missing(table, rows, _identity(target))
         case Mode.OVERWRITE:

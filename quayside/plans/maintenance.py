@@ -1,13 +1,18 @@
-"""Looking after published tables: restoring, compacting and taking inventory."""
+"""Looking after published tables: restoring, compacting, expiring old versions and taking inventory."""
 
+import sys
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.datasets import INGESTED_AT, SOURCE_FILE
+from quayside.operators.joins import lookup_frame
 from quayside.sinks import layout
-from quayside.sinks.table import Change, Table, Version
+from quayside.sinks.table import Table
+from quayside.sinks.versions import Change, Version
+from quayside.storage import files
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -19,73 +24,89 @@ def restore(table: Table, number: int) -> Version:
     """Make the rows and schema of an earlier version current again, as a new version. No data is copied."""
     if number < 1:
         raise ValueError("versions are numbered from 1")
-    earlier = table.version(number)
-    if expired := set(earlier.folders) - table.written_folders().keys():
-        raise FileNotFoundError(f"version {number} cannot be restored: {len(expired)} of its folders have expired")
-    counts = {"restored_version": number}
-    return table.commit(lambda base: Change("restore", earlier.schema, earlier.folders, base.folders, counts))
-
-
-def data_files(table: Table, version: Version) -> DataFrame:
-    """One row per data file with its ``day``, ``folder`` and ``bytes``. Files are listed but not opened."""
-    if not version.folders:
-        return table.spark.createDataFrame([], "day date, folder string, bytes bigint")
-    reader = table.spark.read.format("binaryFile").option("basePath", table.data_path)
-    return reader.load(table.paths_of(version.folders)).select(
-        _day(table).alias("day"), table.folder_of_row().alias("folder"), F.col("length").alias("bytes")
-    )
 
+    def plan(base: Version) -> Change:
+        earlier = table.version(number)
+        if expired := set(earlier.folders) - table.written_folders().keys():
+            raise FileNotFoundError(f"version {number} cannot be restored: {len(expired)} of its folders have expired")
+        counts = {"restored_version": number}
+        return Change("restore", earlier.schema, earlier.folders, base.folders, counts, earlier.retired)
 
-def _day(table: Table) -> Column:
-    return (F.col(table.partition_by) if table.partition_by else F.lit(None)).cast("date")
+    return table.commit(plan)
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> Version:
-    """Rewrite the days that have more files than their size calls for. No row changes."""
+    """Join each day's files of under half ``target_bytes`` into files of up to that size. No row changes."""
 
     def plan(base: Version) -> Change:
-        crowded = (
-            data_files(table, base)
-            .groupBy(F.coalesce(F.col("day").cast("string"), F.lit("")).alias("day"))
-            .agg(
-                F.count("*").alias("files"),
-                F.ceil(F.sum("bytes") / target_bytes).alias("wanted"),
-                F.collect_set("folder").alias("folders"),
-            )
-            .filter("files > wanted")
-            .collect()
-        )
-        folders = [folder for day in crowded for folder in day.folders]
-        counts = {"files_replaced": sum(day.files for day in crowded)}
-        if not crowded:
+        undersized = table.data_files(base).filter(F.col("bytes") < target_bytes / 2).toArrow()
+        groups = [group for group in _packed(undersized, target_bytes) if len(group) > 1]
+        slot_of = {file: slot for slot, group in enumerate(groups) for file in group}
+        counts = {"files_replaced": len(slot_of)}
+        if not groups:
             return Change("compact", base.schema, counts=counts)
-        rows = table.scan(folders, base.schema)
-        dealt = _dealt_into_files(table, rows, {day.day: day.wanted for day in crowded}).drop(layout.WRITE_ID)
-        return Change("compact", base.schema, table.write_files(dealt), folders, counts)
+        slots = lookup_frame(table.spark, pa.table({"_file": list(slot_of), "_slot": list(slot_of.values())}))
+        rows = table.scan(slot_of, base.schema, (), f"{layout.file_sql(table.partition_by)} AS _file")
+        dealt = rows.join(slots, "_file").repartitionById(len(groups), F.expr("int(_slot)")).drop("_file", "_slot")
+        emptied = table.emptied_folders(base, slot_of)
+        return Change("compact", base.schema, table.write_files(dealt), emptied, counts, retired=slot_of)
 
     table.existing()
     return table.commit(plan)
 
 
-def _dealt_into_files(table: Table, rows: DataFrame, wanted: dict[str, int]) -> DataFrame:
-    """Deal each day's rows out to ``wanted`` slots by their place in the old files, which spreads equal rows too."""
-    day = F.coalesce(_day(table).cast("string"), F.lit(""))
-    slots = F.create_map(*[F.lit(part) for pair in wanted.items() for part in pair])[day]
-    slot = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), slots)
-    return rows.withColumn("_slot", slot).repartition(sum(wanted.values()), day, "_slot").drop("_slot")
+def _packed(data_files: pa.Table, target_bytes: int) -> list[list[str]]:
+    """The files in groups of one day and at most ``target_bytes``."""
+    groups, day, room = [], None, 0
+    for file in data_files.sort_by([("day", "ascending"), ("file", "ascending")]).to_pylist():
+        if file["day"] != day or file["bytes"] > room:
+            day, room = file["day"], target_bytes
+            groups.append([])
+        groups[-1].append(file["file"])
+        room -= file["bytes"]
+    return groups
 
 
-def unused_folders(table: Table, keep_versions: int, grace_days: float = GRACE_DAYS) -> list[str]:
-    """The paths that the last ``keep_versions`` do not use, for a retention policy to expire.
+def unused_paths(table: Table, keep_versions: int, grace_days: float = GRACE_DAYS) -> list[str]:
+    """The folders and files that the last ``keep_versions`` do not need.
 
-    They are left by older versions and by runs that died. Recent ones are not listed, as a run may yet commit them.
+    They are left by older versions and by runs that died. Unless an expired version has used it, a folder is listed
+    only after ``grace_days``, as a run may yet commit it.
     """
     if keep_versions < 1:
         raise ValueError("the latest version must be kept")
     settled_by, written = datetime.now(UTC) - timedelta(days=grace_days), table.written_folders()
-    kept = range(1, table.existing().number + 1)[-keep_versions:]
-    unused = written.keys() - {folder for number in kept for folder in table.version(number).folders}
-    return [f"{table.data_path}/{folder}" for folder in sorted(unused) if written[folder] <= settled_by]
+    last = table.existing().number
+    first_kept = table.first_kept()
+    kept = [table.record_of(number) for number in range(first_kept, last + 1)[-keep_versions:]]
+    needed = {folder for version in kept for folder in (*version.folders, version.changes)}
+    expired = map(table.record_of, range(1, first_kept))
+    once_used = {folder for version in expired for folder in (*version.folders, version.changes)}
+
+    def is_unused(folder: str, modified: datetime) -> bool:
+        return folder not in needed and (folder in once_used or modified <= settled_by)
+
+    retired = {file for version in kept for file in version.retired}
+    for version in kept:
+        folders = set(version.folders)
+        retired -= {file for file in retired.difference(version.retired) if layout.folder_of(file) in folders}
+    parts = retired.union(folder for folder, modified in written.items() if is_unused(folder, modified))
+    changes = [
+        found.path
+        for found in files.matching(table.spark, f"{files.literal(table.changes_path)}/*")
+        if is_unused(found.path.rpartition("/")[2], datetime.fromtimestamp(found.modified / 1000, UTC))
+    ]
+    return sorted([*changes, *(f"{table.data_path}/{part}" for part in parts)])
+
+
+def expire_versions(table: Table, keep_versions: int, grace_days: float = GRACE_DAYS) -> list[str]:
+    """Give up all but the last ``keep_versions``, so that reading or restoring an older one fails clearly.
+
+    Of the paths that no remaining version needs, those that this run wrote are removed. The others are returned for
+    a retention policy to remove: the library never deletes what it finds in a folder that it was given.
+    """
+    table.expire_before(table.existing().number - keep_versions + 1)
+    return files.discard(table.spark, unused_paths(table, sys.maxsize, grace_days))
 
 
 def inventory(table: Table) -> DataFrame:

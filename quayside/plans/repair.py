@@ -1,4 +1,4 @@
-"""Loads that mend a table: backfills of a range of days, and a second chance for rejected orders."""
+"""Mending a table: backfills of a range of days, withdrawing a bad file, and a second chance for rejected orders."""
 
 from dataclasses import replace
 from datetime import date
@@ -6,8 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.datasets import SOURCE_FILE
 from quayside.functions import conversions
-from quayside.plans.load import LoadReport, Mode, Target, load
+from quayside.operators.dedup import keep_first
+from quayside.operators.joins import skew_join, union_all
+from quayside.operators.validation import check, passed
+from quayside.plans.load import LoadReport, Mode, Target, load, rows_to_store
+from quayside.sinks.upsert import replace_rows
+from quayside.sinks.versions import Version
 
 _TOLERANT_READINGS = {
     conversions.to_exact_time: conversions.to_loose_time,
@@ -25,7 +31,30 @@ def backfill(deliveries: DataFrame, target: Target, first_day: date, last_day: d
     if first_day > last_day:
         raise ValueError(f"the range starts on {first_day}, after its end on {last_day}")
     in_range = F.col(target.dataset.partition_by).between(first_day, last_day)
-    return load(deliveries, replace(target, mode=Mode.MERGE, refine=lambda kept: kept.filter(in_range)))
+    refine = target.refine or (lambda kept: kept)
+    return load(deliveries, replace(target, mode=Mode.MERGE, refine=lambda kept: refine(kept.filter(in_range))))
+
+
+def withdraw(target: Target, source_file: str, deliveries: DataFrame, origin: Version = Version()) -> Version:
+    """Take the rows of ``source_file`` out of a merged table in one commit, and bring back those that they displaced.
+
+    ``deliveries`` are all that the table has taken since the version ``origin``, usually its archive. A key whose row
+    came from the file gets its best valid row from the other files, failing that its row in ``origin``, and is removed
+    otherwise. No other row changes, so later corrections stand.
+    """
+    dataset, table = target.dataset, target.table
+    others = passed(check(deliveries.filter(F.col("source_file") != source_file), dataset, target.rules))
+
+    def displaced(keys: DataFrame, _: DataFrame) -> DataFrame:
+        winners = keep_first(skew_join(others, keys, dataset.key, "left_semi"), [dataset.key], dataset.precedence())
+        delivered = rows_to_store(winners, target)
+        if not origin.number:
+            return delivered
+        stored = table.read(origin).join(keys, dataset.key, "left_semi")
+        return union_all([delivered, stored.join(delivered, dataset.key, "left_anti")])
+
+    is_withdrawn = F.col(SOURCE_FILE) == source_file
+    return table.commit(replace_rows("withdraw", table, dataset.key, lambda rows: rows.filter(is_withdrawn), displaced))
 
 
 def recover_rejects(target: Target) -> DataFrame:

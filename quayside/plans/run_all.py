@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import SHOP_NAMES
+from quayside.operators.validation import Bounds
 from quayside.plans.ingest import IngestJob, run_job
 from quayside.plans.load import Mode, summary_of
 from quayside.storage.log import Record, RecordLog
@@ -26,6 +27,10 @@ _OUTCOME_SCHEMA = (
 )
 
 
+class RunFailed(RuntimeError):
+    """A dataset could not be loaded."""
+
+
 def lake_job(lake: str, dataset_type: str, **options: Any) -> IngestJob:
     """The job that loads ``<lake>/raw/<dataset>/*.csv`` into ``<lake>/processed/<dataset>``."""
     parameters = {
@@ -37,9 +42,17 @@ def lake_job(lake: str, dataset_type: str, **options: Any) -> IngestJob:
     return IngestJob(dataset_type=dataset_type, **{**parameters, **options})
 
 
-def lake_jobs(lake: str, modes: Mapping[str, Mode] | None = None, **options: Any) -> list[IngestJob]:
-    """The ``lake_job`` of each of the shop's datasets. Those that ``modes`` does not name are merged."""
-    return [lake_job(lake, name, mode=(modes or {}).get(name, Mode.MERGE), **options) for name in SHOP_NAMES]
+def lake_jobs(
+    lake: str,
+    modes: Mapping[str, Mode] | None = None,
+    bounds: Mapping[str, Sequence[Bounds]] | None = None,
+    **options: Any,
+) -> list[IngestJob]:
+    """The ``lake_job`` of each of the shop's datasets, with its ``bounds``. Those without one of ``modes`` merge."""
+    return [
+        lake_job(lake, name, mode=(modes or {}).get(name, Mode.MERGE), bounds=(bounds or {}).get(name, ()), **options)
+        for name in SHOP_NAMES
+    ]
 
 
 def run_all(spark: SparkSession, jobs: Sequence[IngestJob], outcomes_path: str) -> Record:
@@ -64,6 +77,13 @@ def run_all(spark: SparkSession, jobs: Sequence[IngestJob], outcomes_path: str)
     return {"attempt": RecordLog(spark, outcomes_path).append(outcome), **outcome}
 
 
+def raise_if_failed(outcome: Record) -> None:
+    """Turn the outcome of a failed run into an error, for a caller that must not go on."""
+    for step in outcome["steps"]:
+        if step["status"] == "failed":
+            raise RunFailed(f"run {outcome['attempt']} could not load {step['dataset']}: {step['error']}")
+
+
 def _attempt(spark: SparkSession, job: IngestJob) -> Record:
     try:
         report = run_job(spark, job)

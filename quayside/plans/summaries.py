@@ -1,4 +1,8 @@
-"""Tables that follow another table by its changes instead of rescanning it."""
+"""Tables that follow another table commit by commit.
+
+Open a source that takes merges with ``keeps_changes``, and a refresh reads only the rows that those replaced and
+brought. Otherwise it reads the files that they rewrote, both old and new.
+"""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -10,7 +14,8 @@ from quayside.functions.aggregates import count_sum, money_sum
 from quayside.operators.joins import union_all
 from quayside.plans.changes import signed_rows
 from quayside.sinks import writes
-from quayside.sinks.table import Change, LoadId, Plan, Table, Version
+from quayside.sinks.table import Table
+from quayside.sinks.versions import Change, LoadId, Plan, Version
 
 _SOURCE_FEED = "source"
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.datasets import Dataset
+from quayside.datasets import Dataset, TableColumn
 from quayside.functions import csv_text
 from quayside.functions.conversions import DECIMAL, INTEGER, ISO_CLOCK, ISO_DAY, spelled
 from quayside.functions.paths import dataset_of
@@ -18,13 +18,8 @@ from quayside.storage.scratch import materialize
 # The types that inference tries, narrowest first. Each has a bit in the masks below.
 INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp", "boolean")
 
-# For each declared type, the inferred types whose text its conversion is made for. Flags are delivered as numbers.
-_READABLE_AS = {
-    "int": ["int"],
-    "decimal": ["int", "bigint", "double"],
-    "boolean": ["int", "double"],
-    "timestamp": ["timestamp"],
-}
+# The columns that are equal just for files with the same lines.
+CONTENT = ["fingerprint", "line_count"]
 
 
 def _with_dataset(rows: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
@@ -125,43 +120,59 @@ def inferred_schemas(lines: DataFrame) -> DataFrame:
 
 
 def type_drift(lines: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
-    """The columns of files whose inferred type does not suit the type that their dataset declares at that position."""
+    """The typed columns of files in which the load's own conversion turns delivered values into null.
+
+    The ``effect`` is ``rejected`` if that fails the row, and ``lost`` if the row is stored without the value.
+    """
     typed = [dataset for dataset in datasets if typed_columns(dataset)]
-    declared = [
-        F.when(
-            (F.col("dataset") == dataset.name) & (F.col("column_no") == dataset.fields.index(column.field) + 1),
-            F.struct(F.lit(column.kind).alias("type"), F.lit(_READABLE_AS[column.kind]).alias("readable")),
+
+    def reading(dataset: Dataset, column: TableColumn) -> Column:
+        index = dataset.fields.index(column.field)
+        value = csv_text.field_at(F.col("fields"), index)
+        is_mandatory = column.name in (dataset.event_time, *dataset.required)
+        return F.struct(
+            F.lit(index + 1).alias("column_no"),
+            F.lit(column.name).alias("column_name"),
+            F.lit(column.kind).alias("declared_type"),
+            F.lit("rejected" if is_mandatory else "lost").alias("effect"),
+            F.when(value.isNotNull(), column.convert(value).isNull()).alias("is_unreadable"),
         )
+
+    readings = [
+        F.when(F.col("dataset") == dataset.name, F.array(*[reading(dataset, one) for one in typed_columns(dataset)]))
         for dataset in typed
-        for column in typed_columns(dataset)
     ]
     return (
-        _with_dataset(inferred_schemas(_with_dataset(lines, typed)), typed)
-        .withColumn("declared", F.coalesce(*declared))
-        .filter("value_count > 0 AND NOT array_contains(declared.readable, inferred_type)")
-        .withColumn("declared_type", F.col("declared.type"))
-        .select("source_file", "dataset", "column_no", "column_name", "declared_type", "inferred_type", "value_count")
+        records.data_lines(_with_dataset(lines, typed))
+        .select("source_file", "dataset", F.inline(F.coalesce(*readings)))
+        .groupBy("source_file", "dataset", "column_no", "column_name", "declared_type", "effect")
+        .agg(F.count("is_unreadable").alias("value_count"), F.count_if("is_unreadable").alias("unreadable_count"))
+        .filter("unreadable_count > 0")
     )
 
 
-def resent_files(lines: DataFrame) -> DataFrame:
-    """Per file, the first path among the files with the same sequence of lines, and how many those are.
+def file_contents(lines: DataFrame) -> DataFrame:
+    """Per ``source_file``, the ``CONTENT`` columns.
 
     A file's fingerprint adds up 180 bits of SHA-256 over each line and its rank. Sums can be taken in any order and in
     parts, so no file is ever put together, and files are never compared in pairs.
     """
     words = [F.conv(F.substring("digest", start, 15), 16, 10).cast("bigint") for start in (1, 16, 31)]
     fingerprint = F.concat_ws(":", *[F.sum(word.cast("decimal(28,0)")) for word in words])
-    files = materialize(
+    return materialize(
         _with_lines_before(lines)
         .withColumn("digest", F.sha2(F.concat_ws(":", "lines_before", "line_text"), 256))
         .groupBy("source_file")
         .agg(fingerprint.alias("fingerprint"), F.count("*").alias("line_count"))
     )
-    content = ["fingerprint", "line_count"]
-    equals = files.groupBy(*content).agg(F.min("source_file").alias("first_file"), F.count("*").alias("copies"))
+
+
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Per file, the first path among the files with the same sequence of lines, and how many those are."""
+    files = file_contents(lines)
+    equals = files.groupBy(*CONTENT).agg(F.min("source_file").alias("first_file"), F.count("*").alias("copies"))
     is_resend = F.col("source_file") != F.col("first_file")
-    return skew_join(files, equals, content).select(
+    return skew_join(files, equals, CONTENT).select(
         "source_file", "first_file", "copies", is_resend.alias("is_resend"), "line_count"
     )
 

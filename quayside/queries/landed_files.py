@@ -1,4 +1,7 @@
-"""Reading, checking and loading untidy CSV files from their text."""
+"""Reading, checking and loading untidy CSV files from their text.
+
+What a reader sets aside goes to a table under ``<output_root>/processed``, or to a temporary one if no root is given.
+"""
 
 from functools import partial
 
@@ -8,10 +11,11 @@ from pyspark.sql import functions as F
 from quayside.datasets import ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_DATASETS, SHOP_NAMES, SOURCE_FILE, Dataset
 from quayside.functions.conversions import to_amount
 from quayside.operators import records
-from quayside.operators.joins import add_up
+from quayside.operators.joins import skew_join
 from quayside.operators.validation import valid_rows
-from quayside.plans.lineage import file_fates, rows_by_file
-from quayside.plans.load import create_table
+from quayside.plans.batches import by_batch
+from quayside.plans.load import Mode
+from quayside.plans.resends import ResendFilter
 from quayside.quality import arrivals, files
 from quayside.replay.sandbox import Sandbox
 from quayside.replay.text_store import TextStore
@@ -45,26 +49,26 @@ def _sound_records(lake: Sandbox, parsed: DataFrame, dataset: Dataset) -> DataFr
     return sound.select(*records.by_position(dataset), F.col("source_file").alias(SOURCE_FILE))
 
 
-def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_order_files(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Read the landed order files by position, without validation. Lines with broken quoting are set aside.
 
     One row per remaining data line, repeats included, with the file that it came from.
     """
     parsed = records.data_lines(records.lines_of(_lines(spark, data_dir), ORDERS))
-    orders = _sound_records(Sandbox(spark, data_dir), parsed, ORDERS)
+    orders = _sound_records(Sandbox(spark, data_dir, output_root), parsed, ORDERS)
     return orders.withColumn("total_amount", to_amount(F.col("total_amount")))
 
 
-def read_quoted_product_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_quoted_product_files(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Read the landed product files, whose quoted names may hold commas, quotes and line breaks.
 
     One row per record, without validation. Broken and unclosed records are set aside in a table.
     """
     parsed = materialize(records.spanning_records(records.lines_of(_lines(spark, data_dir), PRODUCTS)))
-    return _sound_records(Sandbox(spark, data_dir), parsed, PRODUCTS)
+    return _sound_records(Sandbox(spark, data_dir, output_root), parsed, PRODUCTS)
 
 
-def read_orders_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_orders_by_header(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Read order files into one shape by their header names. Files that name no ``order_id`` are listed in a table.
 
     One row of unconverted text per data line. A column that a file lacks is null, and unknown ones are dropped.
@@ -72,7 +76,8 @@ def read_orders_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = records.lines_of(_lines(spark, data_dir), ORDERS)
     layouts = materialize(records.header_layouts(lines, ORDER_HEADER_NAMES))
     has_key = F.isnotnull("position.order_id")
-    publish(Sandbox(spark, data_dir).table("unreadable_headers"), layouts.filter(~has_key).drop("position"))
+    unreadable = Sandbox(spark, data_dir, output_root).table("unreadable_headers")
+    publish(unreadable, layouts.filter(~has_key).drop("position"))
     parsed = records.data_lines(lines, layouts.filter(has_key)).filter(F.isnotnull("fields"))
     return parsed.select(*records.by_header(ORDER_HEADER_NAMES), F.col("source_file").alias(SOURCE_FILE))
 
@@ -140,17 +145,25 @@ def ingest_and_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the landed lines out as files, load the three datasets from them, and report each file's rows and fate."""
     lake = Sandbox(spark, data_dir)
     store = TextStore(_lines(spark, data_dir), f"{lake.root}/store")
+    runs = [
+        partial(lake.run, name, source_path=store.pattern(name), reader=store.read, ledger_path=lake.ledger(name).path)
+        for name in SHOP_NAMES
+    ]
+    together(spark, *runs)
+    report = store.whereabouts().join(lake.file_counts(), ["source_file", "dataset"], "left").fillna(0)
+    return report.select("source_file", "dataset", "rows_read", "rows_rejected", "rows_stored", "final_path")
+
+
+def append_skipping_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the landed item files run by run, leaving out each whose content was loaded before under another name.
 
-    def load_folder(name: str) -> DataFrame:
-        lake.run(name, source_path=store.pattern(name), reader=store.read)
-        target = lake.target(name)
-        create_table(target)
-        return file_fates(target)
-
-    fates = together(spark, *[partial(load_folder, name) for name in SHOP_NAMES])
-    read = [rows_by_file(deliveries, "rows_read") for deliveries in store.handed_out]
-    places = store.whereabouts()
-    counts = add_up([places.select("source_file", F.lit(0).alias("rows_read")), *read, *fates], "source_file")
-    return places.join(counts, "source_file").select(
-        "source_file", "dataset", "rows_read", "rows_rejected", "rows_stored", "final_path"
-    )
+    Returns the table. Appended rows have the ``batch_no`` of their run, which is 0 for a file that no run lists.
+    """
+    lake = Sandbox(spark, data_dir)
+    lines = records.lines_of(_lines(spark, data_dir), ORDER_ITEMS)
+    runs = lines.select("source_file").distinct().join(lake.stored("landed_files"), "source_file", "left").fillna(0)
+    _, runs = together(spark, partial(lake.seed, "order_items"), partial(materialize, runs))
+    target, resends = lake.target("order_items", mode=Mode.APPEND), ResendFilter(lake.table("loaded_contents"))
+    for batch_no, own_files in by_batch(runs).items():
+        resends.load(skew_join(lines, own_files, "source_file", "left_semi"), target, batch_no)
+    return lake.published("order_items", with_batch=True)

@@ -5,12 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.datasets import BATCH, ORDER_ITEMS, SHOP_NAMES
+from quayside.datasets import BATCH, SHOP_DATASETS, SHOP_NAMES, SOURCE_FILE
 from quayside.functions.aggregates import money_sum
+from quayside.operators.joins import add_up, union_all
+from quayside.operators.validation import FAILED_RULES
 from quayside.plans.batches import append_batches, newest_batch
 from quayside.plans.lineage import with_lineage_columns
-from quayside.plans.load import Mode, load
-from quayside.plans.run_all import COUNTERS, MIXED_MODES, lake_jobs, recorded_steps, run_all
+from quayside.plans.load import Mode, create_table, load
+from quayside.plans.run_all import COUNTERS, MIXED_MODES, lake_jobs, raise_if_failed, recorded_steps, run_all
+from quayside.quality.values import SHOP_BOUNDS
+from quayside.replay.exports import Exports
 from quayside.replay.sandbox import Sandbox
 from quayside.sources.deliveries import read_relayed
 from quayside.storage.log import RecordLog
@@ -20,6 +24,8 @@ _RUN_HISTORY_SCHEMA = (
     "rows_updated bigint, rows_moved bigint, table_rows bigint, table_amount decimal(20,2)"
 )
 
+_RULE_KINDS = {"rejected_required": ["null", "invalid"], "rejected_type": ["type"], "rejected_range": ["range"]}
+
 
 def _first_load(spark: SparkSession, data_dir: str, dataset_type: str) -> DataFrame:
     lake = Sandbox(spark, data_dir)
@@ -107,11 +113,9 @@ def append_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the table. A key occurs once for each ``batch_no`` that delivered it; rows stored earlier have no batch.
     """
     lake = Sandbox(spark, data_dir)
-    table = lake.seed("order_items")
+    lake.seed("order_items")
     append_batches(lake.raw("order_items"), lake.target("order_items"))
-    stored = table.read()
-    batch = F.col(BATCH) if BATCH in stored.columns else F.lit(None).cast("int")
-    return stored.select(*ORDER_ITEMS.published_names, batch.alias(BATCH))
+    return lake.published("order_items", with_batch=True)
 
 
 def refresh_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +170,47 @@ def run_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_all_mixed_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full run with a write mode per dataset: orders are merged, items appended and products overwritten.
 
-    One row per dataset with its mode, its counters and the size of the table that it left.
+    One row per dataset with its mode, its counters and the size of the table that it left. Only the newest
+    catalogue is kept, as in ``refresh_products``.
     """
     steps = _full_run(spark, data_dir, MIXED_MODES)
     return steps.select("step", "dataset", "mode", "rows_read", "rows_rejected", "rows_kept", "table_rows")
+
+
+def run_all_on_plain_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land plain CSV exports batch by batch, and after each do the full run with its default settings.
+
+    Returns the three tables stacked, one row per ``dataset`` and ``record_key``, with the file that it was read from.
+    """
+    lake = Sandbox(spark, data_dir)
+    exports, tables = Exports(lake, plain=True), []
+    for batch_no in exports.batches():
+        exports.land(batch_no)
+        raise_if_failed(run_all(spark, lake_jobs(lake.root), f"{lake.root}/outcomes"))
+    for dataset in SHOP_DATASETS:
+        create_table(lake.target(dataset.name))
+        identity = F.lit(dataset.name).alias("dataset"), F.col(dataset.key).alias("record_key")
+        tables.append(lake.published(dataset.name).select(*identity, "*"))
+    stacked = union_all(tables).drop("order_item_id")
+    return exports.with_original_paths(stacked.select(*stacked.drop(SOURCE_FILE).columns, SOURCE_FILE), SOURCE_FILE)
+
+
+def enforce_validation_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full run with type and range checks enforced, so that a row which fails one never reaches a table.
+
+    One row per dataset and file: the rows read, those rejected by their first cause, and those in the final table.
+    """
+    lake = Sandbox(spark, data_dir)
+    lake.seed_and_deliver(*SHOP_NAMES)
+    jobs = [
+        lake.job(name, check_types=True, bounds=SHOP_BOUNDS.get(name, ()), ledger_path=lake.ledger(name).path)
+        for name in SHOP_NAMES
+    ]
+    raise_if_failed(run_all(spark, jobs, f"{lake.root}/outcomes"))
+
+    kind = F.substring_index(FAILED_RULES, ":", 1)
+    causes = {name: kind.isin(kinds) for name, kinds in _RULE_KINDS.items()}
+    rejects = union_all(lake.target(name).rejects.read().withColumn("dataset", F.lit(name)) for name in SHOP_NAMES)
+    by_cause = rejects.groupBy("dataset", "source_file").agg(*[F.count_if(causes[name]).alias(name) for name in causes])
+    report = add_up([lake.file_counts(), by_cause], "dataset", "source_file")
+    return report.select("dataset", "source_file", "rows_read", *causes, "rows_stored")

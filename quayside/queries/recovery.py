@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from quayside.datasets import BATCH, ORDER_ITEMS, ORDERS, SHOP_NAMES, Dataset
 from quayside.operators.joins import add_up, union_all
+from quayside.plans.batches import by_batch
 from quayside.plans.changes import changed_rows
 from quayside.plans.gate import FileGate
 from quayside.plans.ingest import ingest
 from quayside.plans.lineage import rows_by_file
 from quayside.plans.load import Mode, load
 from quayside.plans.maintenance import restore
-from quayside.plans.repair import backfill, recover_rejects
+from quayside.plans.repair import backfill, recover_rejects, withdraw
 from quayside.plans.run_all import recorded_steps, run_all
 from quayside.replay.sandbox import Sandbox
 from quayside.session import together
@@ -152,6 +153,24 @@ def backfill_order_dates(
     return lake.published("orders")
 
 
+def withdraw_source_file(spark: SparkSession, data_dir: str, source_file: str | None = None) -> DataFrame:
+    """Merge the orders batch by batch, then take one file back out: by default that with the most rejected rows.
+
+    Returns the table, which equals that of ``merge_orders`` had the file never been delivered.
+    """
+    lake = Sandbox(spark, data_dir)
+    origin, target = lake.seed("orders").latest(), lake.target("orders")
+    for deliveries in by_batch(lake.raw("orders")).values():
+        load(deliveries, target)
+    if source_file is None:
+        rejected = rows_by_file(target.rejects.read(), "rejected")
+        per_file = add_up([lake.raw("orders").select("source_file"), rejected], "source_file")
+        (source_file,) = per_file.agg(F.min_by("source_file", F.struct(-F.col("rejected"), "source_file"))).first()
+    if source_file is not None:
+        withdraw(target, source_file, lake.raw("orders"), origin)
+    return lake.published("orders")
+
+
 def reprocess_rejected_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a merge, recover the orders that were rejected only for the form of their time. Returns those inserted."""
     lake = Sandbox(spark, data_dir)

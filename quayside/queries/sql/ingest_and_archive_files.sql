@@ -1,38 +1,5 @@
 -- Each landed file's rows by fate, with all files of a dataset as one batch.
-WITH bound AS (
-    SELECT source_file, dataset, fields AS f, regexp_extract(
-        trim(f[if(dataset = 'orders', 4, 7)], ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)),
-        '^(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[T ](2[0-3]|[01]?\d):([0-5]?\d)'
-            || '(?::([0-5]?\d)(?:\.(\d+))?(?:Z|([+-])(0\d|1[0-8]):([0-5]\d))?)?)?)?)?$',
-        ['y', 'mo', 'd', 'h', 'mi', 's', 'fraction', 'sign', 'zone_h', 'zone_mi']
-    ) AS t
-    FROM data_lines
-    WHERE dataset IS NOT NULL
-),
-typed AS (
-    SELECT *, f[if(dataset = 'orders', 2, 1)] AS key,
-        try_strptime(concat_ws('-', t.y, coalesce(nullif(t.mo, ''), '1'), coalesce(nullif(t.d, ''), '1')), '%Y-%m-%d')
-            AS written_day,
-        written_day
-            + to_seconds(('0' || t.h)::INT * 3600 + ('0' || t.mi)::INT * 60 + ('0' || t.s)::INT)
-            + to_microseconds(rpad(t.fraction, 6, '0')::INT)
-            - to_minutes((t.sign || '1')::INT * (('0' || t.zone_h)::INT * 60 + ('0' || t.zone_mi)::INT)) AS instant,
-        CASE WHEN regexp_full_match(f[5], '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN try_cast(f[5] AS DECIMAL(10, 2)) END
-            AS amount,
-        CASE WHEN regexp_full_match(f[5], '[+-]?[0-9]+') THEN try_cast(f[5] AS INT) END AS cart_position,
-        CASE WHEN regexp_full_match(f[6], '[\s\v]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]*)[\s\v]*') THEN
-            CASE try_cast(regexp_replace(f[6], '(?s)[\s\v]*([+-]?)([0-9]*).*', '\10\2') AS INT)
-                WHEN 1 THEN true WHEN 0 THEN false END
-        END AS flag,
-        key IS NOT NULL AND CASE dataset
-            WHEN 'orders' THEN f[3] IS NOT NULL AND instant IS NOT NULL
-                AND f[4] = strftime(instant, '%Y-%m-%dT%H:%M:%S')
-            WHEN 'order_items' THEN f[2] IS NOT NULL AND instant IS NOT NULL
-            ELSE true
-        END AS is_valid
-    FROM bound
-),
-fates AS (
+WITH fates AS (
     SELECT source_file, is_valid, is_valid AND 1 = CASE dataset
         WHEN 'orders' THEN row_number() OVER (by_key ORDER BY instant DESC, f[1], f[3], amount, source_file)
         WHEN 'products' THEN row_number() OVER (by_key ORDER BY f[2], f[3], f[4], source_file)
@@ -40,7 +7,7 @@ fates AS (
             by_key ORDER BY instant DESC, f[2], f[3], f[4], cart_position, flag, written_day, f[8], source_file
         )
     END AS is_stored
-    FROM typed
+    FROM typed_lines
     WINDOW by_key AS (PARTITION BY dataset, key, is_valid)
 )
 SELECT source_file, dataset, count(is_valid) AS rows_read, count(*) FILTER (NOT is_valid) AS rows_rejected,

@@ -1,22 +1,28 @@
 """The streaming jobs, fed in several increments that arrive out of order, with a stop and a restart after each."""
 
+from collections.abc import Sequence
 from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from quayside.datasets import ORDER_ITEMS, SHOP_DATASETS, Dataset
+from quayside.datasets import ORDER_ITEMS, ORDERS, SHOP_NAMES, Dataset
 from quayside.functions.calendar import utc_hour
-from quayside.operators.joins import add_up, skew_join
-from quayside.plans.lineage import file_fates
 from quayside.plans.load import Mode
+from quayside.plans.run_all import recorded_steps
 from quayside.plans.summaries import revenue_summary
+from quayside.replay.exports import Exports
 from quayside.replay.sandbox import Sandbox
 from quayside.replay.streams import StreamReplay
 from quayside.session import together
+from quayside.sources.deliveries import read_relayed
 from quayside.sources.notices import SHOP_TRIGGER
-from quayside.streaming.enrichment import count_demand, demand_summary, match_items_to_orders
-from quayside.streaming.loads import load_on_arrival, load_stream
+from quayside.streaming.arrivals import NoticeRuns
+from quayside.streaming.enrichment import count_demand, match_items_to_orders
+from quayside.streaming.increments import drain
+from quayside.streaming.loads import load_stream
 from quayside.streaming.monitors import bursts, count_notices, watch_rejects
 
 
@@ -38,7 +44,7 @@ def stream_append_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the table. A correction with other values is a further row of its item.
     """
     lake = Sandbox(spark, data_dir)
-    feed, target = StreamReplay(lake), lake.target("order_items", mode=Mode.APPEND_DISTINCT)
+    feed, target = StreamReplay(lake, stateful=True), lake.target("order_items", mode=Mode.APPEND_DISTINCT)
     feed.play(partial(load_stream, feed.deliveries("order_items"), target))
     return target.table.read().select(*ORDER_ITEMS.column_names)
 
@@ -49,7 +55,8 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the totals after the last increment, one row per UTC hour that has orders.
     """
     lake = Sandbox(spark, data_dir)
-    feed, target = StreamReplay(lake), lake.target("orders", mode=Mode.MERGE_LATEST)
+    orders = lake.table("orders", ORDERS.partition_by, keeps_changes=True)
+    feed, target = StreamReplay(lake), lake.target("orders", table=orders, mode=Mode.MERGE_LATEST)
     hourly = revenue_summary(target.table, lake.table("hourly_revenue"), hour_start=utc_hour(F.col("order_timestamp")))
     feed.play(partial(load_stream, feed.deliveries("orders"), target, summaries=[hourly]))
     return hourly.read()
@@ -61,15 +68,44 @@ def ingest_on_file_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per loaded file. A file that is never announced is never loaded.
     """
     lake = Sandbox(spark, data_dir)
+    feed = StreamReplay(lake, increments=2)
+    exports, notices = together(spark, partial(Exports, lake, plain=False), feed.notices)
+    exports.land()
+    jobs = [lake.job(name, ledger_path=lake.ledger(name).path) for name in SHOP_NAMES]
+    runs = NoticeRuns(jobs, f"{lake.root}/outcomes", lake.table("pending_files"), exports.locate)
+    feed.play(partial(runs.on_notices, notices, SHOP_TRIGGER))
+    return lake.file_counts()
 
-    def fetch(dataset: Dataset, announced: DataFrame) -> DataFrame:
-        return skew_join(lake.raw(dataset.name), announced, "source_file", "left_semi")
 
-    feed = StreamReplay(lake, increments=2)
-    targets, ledger = [lake.target(dataset.name) for dataset in SHOP_DATASETS], lake.table("loaded_files")
-    feed.play(partial(load_on_arrival, feed.notices(), SHOP_TRIGGER, fetch, targets, ledger))
-    fates = [file_fates(target).withColumn("dataset", F.lit(target.dataset.name)) for target in targets]
-    return add_up([ledger.read(), *fates], "dataset", "source_file")
+def run_all_on_notice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and archive announced files, with a fault in the first load of items after which the stream resumes.
+
+    One row per file, announced or not: where it lies, its rejected and stored rows, and the dataset that the recorded
+    failure names.
+    """
+    lake, faults = Sandbox(spark, data_dir), {ORDER_ITEMS.name}
+    feed, outcomes = StreamReplay(lake, increments=2), f"{lake.root}/outcomes"
+
+    def read(session: SparkSession, paths: Sequence[str], dataset: Dataset, batch_no: int) -> DataFrame:
+        reached = [f"{lake.root}/not-mounted"] if dataset.name in faults else paths
+        return read_relayed(session, reached, dataset, batch_no)
+
+    def drain_and_resume(writer: DataStreamWriter) -> None:
+        try:
+            drain(writer)
+        except StreamingQueryException:
+            faults.clear()
+            drain(writer)
+
+    exports, notices = together(spark, partial(Exports, lake, plain=False), feed.notices)
+    exports.land()
+    jobs = [lake.job(name, reader=read) for name in SHOP_NAMES]
+    runs = NoticeRuns(jobs, outcomes, lake.table("pending_files"), exports.locate)
+    feed.play(partial(runs.on_notices, notices, SHOP_TRIGGER), drain_and_resume)
+
+    failed = recorded_steps(spark, outcomes).filter("status = 'failed'").agg(F.min_by("dataset", "attempt")).scalar()
+    report = exports.whereabouts().join(lake.file_counts().drop("rows_read"), ["dataset", "source_file"], "left")
+    return report.fillna(0).withColumn("failed_dataset", failed)
 
 
 def stream_landing_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +136,7 @@ def stream_match_items_to_orders(spark: SparkSession, data_dir: str) -> DataFram
     One row per distinct pairing. Superseded deliveries of either side take part too.
     """
     lake = Sandbox(spark, data_dir)
-    feed, seen, matches = StreamReplay(lake), lake.table("seen_rows", "day"), lake.table("matches")
+    feed, seen, matches = StreamReplay(lake, stateful=True), lake.table("seen_rows", "day"), lake.table("matches")
     orders, items = together(spark, partial(feed.deliveries, "orders"), partial(feed.deliveries, "order_items"))
     feed.play(partial(match_items_to_orders, orders, items, seen, matches))
     return matches.read()
@@ -112,7 +148,6 @@ def stream_department_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     An item that is corrected to another day or department counts under both.
     """
     lake = Sandbox(spark, data_dir)
-    feed = StreamReplay(lake)
-    demand = demand_summary(lake.table("seen_items", "order_date"), lake.table("department_demand"))
+    feed, demand = StreamReplay(lake, stateful=True), lake.table("department_demand")
     feed.play(partial(count_demand, feed.deliveries("order_items"), lake.stored("lake_products"), demand))
     return demand.read()

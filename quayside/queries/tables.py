@@ -1,5 +1,6 @@
 """The published tables: querying them by name, keeping them in shape, tracking changes and cross-checking them."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 
 from quayside.analytics.sales import DEPARTMENT_SALES_SQL
 from quayside.datasets import BATCH, INGESTED_AT, ORDERS, PRODUCTS, SHOP_DATASETS, SHOP_NAMES, SOURCE_FILE
+from quayside.functions.aggregates import money_sum
 from quayside.operators.dedup import kept_rows
-from quayside.operators.joins import union_all
+from quayside.operators.joins import add_up, union_all
 from quayside.plans import changes, maintenance
 from quayside.plans.batches import by_batch, newest_batch
+from quayside.plans.erasure import erase
+from quayside.plans.lineage import rows_by_file
 from quayside.plans.load import Target, load
 from quayside.plans.summaries import revenue_summary
 from quayside.quality import integrity
@@ -19,12 +23,14 @@ from quayside.replay.sandbox import Sandbox
 from quayside.session import together
 from quayside.sinks.writes import publish
 from quayside.sources.tables import read_table, read_tables
+from quayside.storage.scratch import materialize
 
 REPORT_FIRST_DAY, REPORT_LAST_DAY = date(2024, 2, 1), date(2024, 2, 29)
+ACTIVE_SINCE = date(2024, 2, 5)
 
 
-def _merge_all(lake: Sandbox) -> list[Target]:
-    """Register the three published tables, then merge all deliveries into them."""
+def _merge_all(lake: Sandbox, names: Sequence[str] = SHOP_NAMES) -> list[Target]:
+    """Register the published tables, then merge all deliveries into them."""
 
     def merge(name: str) -> Target:
         lake.seed(name)
@@ -33,7 +39,7 @@ def _merge_all(lake: Sandbox) -> list[Target]:
         load(lake.raw(name), target)
         return target
 
-    return together(lake.spark, *[partial(merge, name) for name in SHOP_NAMES])
+    return together(lake.spark, *[partial(merge, name) for name in names])
 
 
 def query_registered_tables(
@@ -110,13 +116,51 @@ def compact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(INGESTED_AT).alias("last_loaded"),
     )
     file_counts = [
-        maintenance.data_files(table, version).groupBy(F.col("day").alias("order_date")).agg(F.count("*").alias(name))
+        table.data_files(version).groupBy(F.col("day").alias("order_date")).agg(F.count("*").alias(name))
         for name, version in (("files_before", before), ("files_after", after))
     ]
     report = union_all([figures, *file_counts])
     return report.groupBy("order_date").agg(*[F.max(name).alias(name) for name in report.columns[1:]])
 
 
+def expire_order_versions(spark: SparkSession, data_dir: str, keep_versions: int = 3) -> DataFrame:
+    """Merge the orders batch by batch, free the files that only old versions need, and read the versions that stay.
+
+    One row per remaining version and day. ``version_no`` is the number of runs that the version holds.
+    """
+    lake = Sandbox(spark, data_dir)
+    table = lake.seed("orders")
+    for deliveries in by_batch(lake.raw("orders")).values():
+        load(deliveries, lake.target("orders"))
+    maintenance.expire_versions(table, keep_versions)
+    kept = map(table.version, range(table.first_kept(), table.latest().number + 1))
+    rows = union_all(table.read(version).withColumn("version_no", F.lit(version.number - 1)) for version in kept)
+    return rows.groupBy("version_no", "order_date").agg(
+        F.count("*").alias("order_count"),
+        money_sum("total_amount").alias("revenue"),
+        F.count_distinct(SOURCE_FILE).alias("source_files"),
+    )
+
+
+def erase_users(spark: SparkSession, data_dir: str, active_since: date = ACTIVE_SINCE) -> DataFrame:
+    """Merge orders and items, then erase the users without an order since a day from tables, history and rejects.
+
+    One row per store and source file, with the rows that were erased and those that are left.
+    """
+    orders, items = targets = _merge_all(Sandbox(spark, data_dir), ["orders", "order_items"])
+
+    def rows_now(name: str) -> DataFrame:
+        stores = {target.dataset.name: target.table for target in targets}
+        stores |= {f"rejected_{target.dataset.name}": target.rejects for target in targets}
+        return union_all(rows_by_file(stores[store].read(), name).withColumn("store", F.lit(store)) for store in stores)
+
+    before = materialize(rows_now("rows_before"))
+    last_orders = orders.table.read().groupBy("user_id").agg(F.max("order_date").alias("last_day"))
+    erase(last_orders.filter(F.col("last_day") < active_since), orders, items)
+    counts = add_up([before, rows_now("rows_left")], "store", "source_file")
+    return counts.selectExpr("store", "source_file", "rows_before - rows_left AS rows_erased", "rows_left")
+
+
 def merge_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table of what merging the deliveries does to each order, with old and new values.
 
@@ -153,8 +197,9 @@ def maintain_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per batch and changed day, with its new totals and their changes. An order that moves changes two days.
     """
     lake = Sandbox(spark, data_dir)
-    daily = revenue_summary(lake.seed("orders"), lake.table("daily_revenue"), order_date=F.col("order_date"))
-    target, versions, merged_batch = lake.target("orders"), {}, None
+    orders = lake.seed("orders", keeps_changes=True)
+    daily = revenue_summary(orders, lake.table("daily_revenue"), order_date=F.col("order_date"))
+    target, versions, merged_batch = lake.target("orders", table=orders), {}, None
     for batch, deliveries in by_batch(lake.raw("orders")).items():
         # A version never changes, so the summary can take in one batch while the next is being merged.
         catch_up = partial(daily.refresh, daily.source.latest())

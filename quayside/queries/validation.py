@@ -41,7 +41,7 @@ def _through_reject_store(lake: Sandbox, dataset: Dataset, flagged: DataFrame) -
     """Store the rows that failed a rule and read them back."""
     rejects = lake.target(dataset.name).rejects
     rejects.add(flagged)
-    return rejects.read()
+    return rejects.read().withColumn(BATCH, F.col(BATCH).cast("int"))
 
 
 def _for_each(spark: SparkSession, datasets: Sequence[Dataset], report: Callable[[Dataset], DataFrame]) -> DataFrame:

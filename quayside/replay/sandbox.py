@@ -8,26 +8,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import BATCH, SHOP_NAMES, SOURCE_FILE, dataset_named
-from quayside.operators.joins import union_all
+from quayside.operators.joins import add_up, union_all
 from quayside.plans.ingest import IngestJob, RunReport, run_job
-from quayside.plans.load import Target
+from quayside.plans.lineage import file_fates
+from quayside.plans.load import Target, create_table
 from quayside.plans.run_all import lake_job
 from quayside.replay.outbox import Outbox, relay_writer
 from quayside.session import together
 from quayside.sinks import layout, writes
 from quayside.sinks.rejects import RejectStore
-from quayside.sinks.table import Change, Table
+from quayside.sinks.table import Table
+from quayside.sinks.versions import Change
 from quayside.sources.deliveries import read_relayed
 from quayside.sources.tables import read_table
-from quayside.storage import scratch
+from quayside.storage import files, scratch
 
 
 class Sandbox:
-    """A lake with ``raw``, ``processed``, ``rejected`` and ``archive`` folders that ends with the application."""
+    """A lake with ``raw``, ``processed``, ``rejected`` and ``archive`` folders.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    It ends with the application, unless it is given a new ``root`` folder to stay in.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
         self.spark = spark
-        self.root = scratch.new_folder(spark, "lake")
+        self.root = files.qualified(spark, root) if root else scratch.new_folder(spark, "lake")
         self._data_dir = data_dir
 
     def stored(self, name: str) -> DataFrame:
@@ -57,10 +62,12 @@ class Sandbox:
         """The table in ``processed/<folder>``."""
         return Table(self.spark, f"{self.root}/processed/{folder}", partition_by, **options)
 
-    def published(self, dataset_type: str) -> DataFrame:
+    def published(self, dataset_type: str, with_batch: bool = False) -> DataFrame:
         """The dataset's table as it is now, without the time of loading."""
         dataset = dataset_named(dataset_type)
-        return self.table(dataset.name).read().select(*dataset.published_names)
+        stored = self.table(dataset.name).read()
+        batch = (F.col(BATCH) if BATCH in stored.columns else F.lit(None)).cast("int").alias(BATCH)
+        return stored.select(*dataset.published_names, *([batch] if with_batch else []))
 
     def table_sizes(self) -> DataFrame:
         """The ``table_rows`` of each ``dataset`` as the lake is now."""
@@ -70,10 +77,24 @@ class Sandbox:
         """The ``rejected_rows`` of each ``dataset`` as the lake is now."""
         return union_all(_row_count(self.target(name).rejects.read(), name, "rejected_rows") for name in SHOP_NAMES)
 
-    def seed(self, dataset_type: str) -> Table:
+    def ledger(self, dataset_type: str) -> Table:
+        """The table in which a job can count the rows that it reads from each of the dataset's files."""
+        return self.table(f"files_of_{dataset_type}")
+
+    def file_counts(self) -> DataFrame:
+        """Per ``dataset`` and ``source_file``: its ``rows_read``, ``rows_rejected`` and ``rows_stored``."""
+        parts = [self.spark.createDataFrame([], "dataset string, source_file string, rows_read bigint").limit(0)]
+        for name in SHOP_NAMES:
+            target, ledger = self.target(name), self.ledger(name)
+            create_table(target)
+            counts = [file_fates(target), *([ledger.read()] if ledger.latest().number else [])]
+            parts += [part.withColumn("dataset", F.lit(name)) for part in counts]
+        return add_up(parts, "dataset", "source_file")
+
+    def seed(self, dataset_type: str, **options: Any) -> Table:
         """Start the dataset's table as earlier runs left it in the data folder."""
         dataset = dataset_named(dataset_type)
-        table = self.table(dataset.name, dataset.partition_by)
+        table = self.table(dataset.name, dataset.partition_by, **options)
         stored = self.stored(f"lake_{dataset.name}")
         table.commit(writes.overwrite(table, stored))
         return table

@@ -41,13 +41,13 @@ class StreamReplay:
         self._outboxes.append(outbox)
         return self._spark.readStream.schema(NOTICE_SCHEMA).parquet(outbox.landing)
 
-    def play(self, job: Callable[[str], DataStreamWriter]) -> None:
-        """Land the increments one by one. After each, resume ``job`` from its checkpoint, drain it and stop it."""
+    def play(self, job: Callable[[str], DataStreamWriter], run: Callable[[DataStreamWriter], None] = drain) -> None:
+        """Land the increments one by one. After each, ``run`` resumes ``job`` from its checkpoint until it stops."""
         writer = job(f"{self._lake.root}/checkpoint")
         for part in range(self._increments):
             for outbox in self._outboxes:
                 outbox.land(part)
-            drain(writer)
+            run(writer)
 
     def _increment_of(self, column: str) -> Column:
         """Deals every row to one of the increments."""

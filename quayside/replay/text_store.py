@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.datasets import SHOP_NAMES, Dataset
 from quayside.functions.paths import archived, dataset_of
 from quayside.operators import records
-from quayside.operators.joins import skew_join
+from quayside.operators.joins import skew_join, union_all
+from quayside.operators.sequences import CHUNK_LENGTH
 from quayside.sources.deliveries import as_deliveries
 from quayside.sources.lines import read_lines
 from quayside.storage import files
@@ -18,20 +19,23 @@ from quayside.storage.scratch import materialize
 class TextStore:
     """A folder that holds each file of ``lines`` under ``raw/dataset=<name>/file=<digest>/``.
 
-    A long file is written in several parts by several tasks. The digest stands in for its original path, which need
-    not be valid or safe here.
-
-    Attributes:
-        handed_out: the deliveries that ``read`` has returned. They stay readable after their files have moved.
+    A long file is written in several parts by several tasks. Hadoop drops a byte order mark at the start of a part, so
+    a part may start only with the header or with an empty line that is put there for it. The digest stands in for the
+    file's original path, which need not be valid or safe here.
     """
 
-    def __init__(self, lines: DataFrame, root: str):
+    def __init__(self, lines: DataFrame, root: str, chunk_length: int = CHUNK_LENGTH):
         self._spark, self._root = lines.sparkSession, root
-        self.handed_out: list[DataFrame] = []
         place = {"dataset": dataset_of(F.col("source_file"), SHOP_NAMES), "file": F.sha2("source_file", 224)}
-        self._origins = materialize(lines.select("source_file").distinct().withColumns(place))
-        in_ranges = lines.repartitionByRange("source_file", "line_no").withColumns(place)
-        in_order = in_ranges.sortWithinPartitions(*place, "line_no").select(*place, "line_text")
+        chunked = lines.withColumn("chunk", F.expr(f"line_no DIV {chunk_length}"))
+        chunks = materialize(chunked.select("source_file", "chunk").distinct())
+        self._origins = chunks.select("source_file").distinct().withColumns(place)
+
+        first = F.min("chunk").over(Window.partitionBy("source_file"))
+        later = chunks.withColumn("first", first).filter("chunk > first")
+        padded = union_all([chunked, later.select("source_file", "chunk", F.lit("").alias("line_text"))])
+        in_ranges = padded.repartitionByRange("source_file", "chunk").withColumns(place)
+        in_order = in_ranges.sortWithinPartitions(*place, "chunk", "line_no").select(*place, "line_text")
         in_order.write.partitionBy(*place).text(f"{root}/raw")
         for name in SHOP_NAMES:
             files.make_folder(self._spark, f"{root}/raw/dataset={name}")
@@ -44,9 +48,7 @@ class TextStore:
         """A ``Reader`` with strict quoting that gives each row the original path of its file."""
         lines = read_lines(spark, paths, "\n", in_parts=True).withColumn("file", _digest_in(F.col("source_file")))
         named = skew_join(lines.drop("source_file"), self._origins, "file")
-        deliveries = materialize(as_deliveries(records.lines_after(named, header_no=1), dataset, batch_no))
-        self.handed_out.append(deliveries)
-        return deliveries
+        return as_deliveries(records.lines_after(named, header_no=1), dataset, batch_no)
 
     def whereabouts(self) -> DataFrame:
         """Each ``source_file`` with its ``dataset`` and its ``final_path``, going by where it lies now."""

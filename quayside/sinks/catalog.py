@@ -1,16 +1,19 @@
 """Catalog names for tables, so that analysts can query them in SQL.
 
-A name is a view over an external Parquet table that knows every folder ever published. The view picks the folders
+A name is a view over an external Parquet table that knows every folder ever published. The view picks the files
 of one version, so moving it to the next version is a single catalog change, and filters on the day still prune.
 """
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from quayside.sinks import layout
+from quayside.sinks.versions import Version
+
+# The property of the external table that names the last version whose folders it was told of.
+_REGISTERED = "quayside.registered_version"
 
 
 def _name(identifier: str) -> str:
@@ -27,9 +30,13 @@ def _partition(location: str, folder: str) -> str:
 
 
 def point_name(
-    spark: SparkSession, name: str, location: str, schema: StructType, partition_by: str | None, folders: Sequence[str]
+    spark: SparkSession, name: str, location: str, version: Version, earlier: Callable[[int], Version]
 ) -> None:
-    """Make ``<database>.<table>`` show the rows in ``folders`` under ``location``. Repeating this is harmless."""
+    """Make ``<database>.<table>`` show ``version`` of the data under ``location``. Repeating this is harmless.
+
+    ``earlier`` gives a version by its number, so that only the folders that have come since need be sent.
+    """
+    schema, partition_by = version.schema, version.partition_by
     database, table = name.split(".")
     # A widened schema gets an external table of its own, which leaves running queries undisturbed.
     digest = hashlib.sha256(f"{location} {schema.json()}".encode()).hexdigest()[:12]
@@ -39,9 +46,12 @@ def point_name(
         f"CREATE TABLE IF NOT EXISTS {external} ({schema.toDDL()}, {layout.WRITE_ID} string) USING parquet "
         f"PARTITIONED BY ({', '.join(map(_name, layout.partition_columns(partition_by)))}) LOCATION {_text(location)}"
     )
-    if folders:
-        partitions = " ".join(_partition(location, folder) for folder in folders)
+    registered = dict(spark.sql(f"SHOW TBLPROPERTIES {external}").collect()).get(_REGISTERED, "0")
+    if new := set(version.folders) - set(earlier(min(int(registered), version.number - 1)).folders):
+        partitions = " ".join(_partition(location, folder) for folder in new)
         spark.sql(f"ALTER TABLE {external} ADD IF NOT EXISTS {partitions}")
-    is_live = layout.in_folders_sql(partition_by, folders)
+        spark.sql(f"ALTER TABLE {external} SET TBLPROPERTIES ('{_REGISTERED}' = '{version.number}')")
+    in_folders = layout.in_folders_sql(partition_by, version.folders)
+    is_live = f"{in_folders} AND {layout.outside_files_sql(partition_by, version.retired)}"
     statement = "ALTER VIEW" if spark.catalog.tableExists(view) else "CREATE OR REPLACE VIEW"
     spark.sql(f"{statement} {view} AS SELECT {', '.join(map(_name, schema.names))} FROM {external} WHERE {is_live}")

@@ -1,6 +1,7 @@
 """How a table's Parquet files are laid out: ``write_id=<id>/<partition column>=<day>/``.
 
 Every write goes to folders of its own and no folder changes afterwards. Both levels are ordinary Spark partitions.
+Folders and files are named by their path below the table's data folder.
 """
 
 import uuid
@@ -35,6 +36,21 @@ def folder_sql(partition_by: str | None) -> str:
     return f"concat_ws('/', {levels})"
 
 
+def folder_of(file: str) -> str:
+    """The folder that a file lies in."""
+    return file.rpartition("/")[0]
+
+
+def file_sql(partition_by: str | None) -> str:
+    """A SQL expression for the file of a row."""
+    return f"substring_index(_metadata.file_path, '/', {-1 - len(partition_columns(partition_by))})"
+
+
+def outside_files_sql(partition_by: str | None, files: Collection[str]) -> str:
+    """A SQL condition for the rows that are not in ``files``. Spark applies it to its listing and never opens them."""
+    return f"{file_sql(partition_by)} NOT IN ({_listed(files)})" if files else "true"
+
+
 def in_folders_sql(partition_by: str | None, folders: Collection[str]) -> str:
     """A SQL condition for the rows in ``folders``. It uses partition columns only, so other folders are not read.
 

@@ -1,11 +1,13 @@
 """The reject store: rows that failed a rule, kept as CSV exactly as they were delivered."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import BATCH, SOURCE_FILE, Dataset
 from quayside.operators.validation import DELIVERED, FAILED_RULES, RULE_SEPARATOR, is_valid, mandatory_rules
-from quayside.sinks.table import LoadId
+from quayside.sinks.versions import LoadId
 from quayside.sources.deliveries import LOSSLESS_CSV
 from quayside.storage import files
 
@@ -17,6 +19,9 @@ MANDATORY_REASON = "Null key or invalid timestamp"
 # A value may hold line breaks, so one task reads a whole file. This keeps a flood of rejects from making a huge one.
 _WRITE_OPTIONS = {**LOSSLESS_CSV, "maxRecordsPerFile": 1_000_000}
 
+# In the folder that a removal writes, this file names the loads whose place it takes.
+_REPLACES = "_replaces"
+
 
 class RejectStore:
     """CSV files with a header under ``<path>/load_id=<load>/batch_no=<batch>/``."""
@@ -33,15 +38,47 @@ class RejectStore:
         rejects = flagged.filter(~is_valid()).select(
             f"{DELIVERED}.*", SOURCE_FILE, reason.otherwise(F.col(FAILED_RULES)).alias(REASON), FAILED_RULES, BATCH
         )
-        writer = rejects.hint("rebalance", BATCH).write.partitionBy(BATCH).options(**_WRITE_OPTIONS)
-        files.write_once(self._spark, f"{self.path}/load_id={load or LoadId.unique()}", writer.csv)
+        self._publish(str(load or LoadId.unique()), _writer(rejects).csv)
 
     def read(self) -> DataFrame:
         """All stored rejects as deliveries that can be loaded again, with their reason and failed rules."""
+        source_file = F.coalesce(SOURCE_FILE, F.lit("")).alias("source_file")
+        return self._stored().select(*self._dataset.fields, source_file, BATCH, REASON, FAILED_RULES)
+
+    def remove(self, mark: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Take out the rejects for which ``mark`` adds a true ``is_marked``, by rewriting the loads that have one.
+
+        Returns the replaced folders that an earlier run wrote. They are no longer read, and are left to their owner.
+        """
+        stored = self._stored()
+        if loads := [load for (load,) in mark(stored).filter("is_marked").select("load_id").distinct().collect()]:
+            remaining = mark(stored.filter(F.col("load_id").isin(loads))).filter("NOT is_marked")
+
+            def fill(folder: str) -> None:
+                _writer(remaining.select(*stored.columns).drop("load_id")).csv(folder)
+                files.write_text(self._spark, f"{folder}/{_REPLACES}", "\n".join(loads))
+
+            self._publish(f"removal-{LoadId.unique()}", fill)
+        # A load's own folder stays, which keeps a replay of that load from storing its rejects again.
+        batches = [f"{files.literal(self.path)}/load_id={load}/{BATCH}=*" for load in self._replaced_loads()]
+        return files.discard(self._spark, [found.path for of in batches for found in files.matching(self._spark, of)])
+
+    def _publish(self, load: str, fill: Callable[[str], None]) -> None:
+        if files.write_once(self._spark, folder := f"{self.path}/load_id={load}", fill):
+            files.note_as_own(folder)
+
+    def _replaced_loads(self) -> list[str]:
+        notes = files.matching(self._spark, f"{files.literal(self.path)}/load_id=removal-*/{_REPLACES}")
+        return [load for note in notes for load in files.read_text(self._spark, note.path).splitlines()]
+
+    def _stored(self) -> DataFrame:
         schema = self._dataset.file_schema
         for name in (SOURCE_FILE, REASON, FAILED_RULES, "load_id"):
             schema.add(name, "string")
         paths = [files.literal(self.path)] if files.exists(self._spark, self.path) else []
-        stored = self._spark.read.csv(paths, schema.add(BATCH, "integer"), **LOSSLESS_CSV)
-        source_file = F.coalesce(SOURCE_FILE, F.lit("")).alias("source_file")
-        return stored.select(*self._dataset.fields, source_file, BATCH, REASON, FAILED_RULES)
+        stored = self._spark.read.csv(paths, schema.add(BATCH, "long"), **LOSSLESS_CSV)
+        return stored.filter(~F.col("load_id").isin(self._replaced_loads()))
+
+
+def _writer(rejects: DataFrame) -> DataFrameWriter:
+    return rejects.hint("rebalance", BATCH).write.partitionBy(BATCH).options(**_WRITE_OPTIONS)

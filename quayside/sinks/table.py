@@ -1,23 +1,21 @@
 """A Parquet table that changes in whole versions.
 
-Spark writes and reads the files. A version is a small record that lists the folders in use, so a change that touches
-three days rewrites three folders and shares the rest with the version before. Readers see one version or the next,
+Spark writes and reads the files. A version is a small record that lists the folders in use and the files in them that
+have been replaced, so a change shares all other files with the version before. Readers see one version or the next,
 never a mix, and files of a run that died are in no version at all.
 """
 
 import logging
 import threading
-import uuid
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection
 from datetime import UTC, datetime
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from quayside.sinks import catalog, layout
+from quayside.sinks.versions import Change, LoadId, Plan, Version
 from quayside.storage import files
 from quayside.storage.log import RecordLog
 
@@ -28,63 +26,6 @@ MAX_COMMIT_ATTEMPTS = 100
 _CATALOG_LOCK = threading.Lock()
 
 
-class LoadId(NamedTuple):
-    """Names a load, so that repeating it changes nothing. The loads of one feed commit in ascending order."""
-
-    feed: str
-    number: int
-
-    @classmethod
-    def unique(cls) -> "LoadId":
-        """A name for a load that will not be repeated."""
-        return cls(uuid.uuid4().hex, 1)
-
-    def __str__(self) -> str:
-        return f"{self.feed}-{self.number}"
-
-
-@dataclass(frozen=True)
-class Change:
-    """What a write does to the version that it started from."""
-
-    operation: str
-    schema: StructType
-    added: Collection[str] = ()
-    removed: Collection[str] = ()
-    counts: Mapping[str, int] = field(default_factory=dict)
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. Number 0 is the table before its first write.
-
-    Attributes:
-        progress: for each feed, the number of its last load that this version holds.
-        counts: the counters of the write that made this version.
-    """
-
-    number: int = 0
-    operation: str = ""
-    committed_at: str = ""
-    schema: StructType = field(default_factory=StructType)
-    partition_by: str | None = None
-    folders: tuple[str, ...] = ()
-    progress: Mapping[str, int] = field(default_factory=dict)
-    counts: Mapping[str, int] = field(default_factory=dict)
-
-    def holds(self, load: LoadId | None) -> bool:
-        """Whether ``load`` was committed in this version or an earlier one."""
-        return load is not None and load.feed in self.progress and load.number <= self.progress[load.feed]
-
-    def folders_of(self, days: Collection[str | None]) -> list[str]:
-        """The folders that hold these days, given as text."""
-        return [folder for folder in self.folders if layout.partition_values(folder)[self.partition_by] in days]
-
-
-Plan = Callable[[Version], Change]
-"""Writes the files of a change on top of the version that it is given."""
-
-
 class RegistrationError(RuntimeError):
     """A version was committed, but the table's catalog name could not be moved to it."""
 
@@ -100,6 +41,7 @@ class Table:
         partition_by: the date column by which a new table is laid out. An existing table keeps its layout.
         name: a catalog name, ``<database>.<table>``, that follows every commit.
         audit: sees each new version's rows before they are committed, and may raise to stop the commit.
+        keeps_changes: whether merges also store the rows that they replace and bring, for summaries to follow.
     """
 
     def __init__(
@@ -109,29 +51,53 @@ class Table:
         partition_by: str | None = None,
         name: str | None = None,
         audit: Callable[[DataFrame], None] | None = None,
+        keeps_changes: bool = False,
     ):
         self.spark = spark
         self.path = files.qualified(spark, path)
         self.name = name
         self.data_path = f"{self.path}/data"
+        self.changes_path = f"{self.path}/changes"
+        self.keeps_changes = keeps_changes
         self._audit = audit
+        self._expiries = RecordLog(spark, f"{self.path}/expiries")
         self._log = RecordLog(spark, f"{self.path}/versions")
         self._last_seen = Version()
         latest = self.latest()
         self.partition_by = latest.partition_by if latest.number else partition_by
 
     def version(self, number: int) -> Version:
-        """The version with this number."""
+        """The version with this number, which must not have expired."""
+        if 0 < number < self.first_kept():
+            raise LookupError(f"version {number} of {self.path} has expired")
+        return self.record_of(number)
+
+    def first_kept(self) -> int:
+        """The number of the oldest version that has not expired."""
+        last = self._expiries.last_number()
+        return self._expiries.get(last)["first_kept"] if last else 1
+
+    def expire_before(self, number: int) -> None:
+        """Refuse from now on to read or restore the versions before this one."""
+        if number > self.latest().number:
+            raise ValueError("the latest version must be kept")
+        while True:
+            last = self._expiries.last_number()
+            if number <= self.first_kept() or self._expiries.put(last + 1, {"first_kept": number}):
+                return
+
+    def record_of(self, number: int) -> Version:
+        """What was committed under this number, whether or not its files are still there."""
         for known in (Version(), self._last_seen):
             if known.number == number:
                 return known
         record = self._log.get(number)
-        record.update(schema=StructType.fromJson(record["schema"]), folders=tuple(record["folders"]))
-        return Version(number, **record)
+        names = {part: tuple(record.get(part, ())) for part in ("folders", "retired")}
+        return Version(number, **{**record, **names, "schema": StructType.fromJson(record["schema"])})
 
     def latest(self) -> Version:
         """The last committed version."""
-        self._last_seen = latest = self.version(self._log.last_number())
+        self._last_seen = latest = self.record_of(self._log.last_number())
         return latest
 
     def existing(self) -> Version:
@@ -151,20 +117,42 @@ class Table:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of ``version``, or of the latest one. Later commits do not change the result."""
-        version = version or self.existing()
-        return self.scan(version.folders, version.schema).select(*version.schema.names)
+        version = self.version(version.number) if version else self.existing()
+        return self.scan(version.folders, version.schema, version.retired)
 
     def added_rows(self, version: Version) -> DataFrame:
-        """The rows in the folders that ``version`` brought. After an append or insert these are its new rows."""
-        added = set(version.folders) - set(self.version(version.number - 1).folders)
-        return self.scan(added, version.schema).select(*version.schema.names)
+        """The rows in the files that ``version`` brought. After an append or insert these are its new rows."""
+        return self.scan(version.parts_beyond(self.record_of(version.number - 1)), version.schema, version.retired)
+
+    def scan(
+        self, parts: Collection[str], schema: StructType, retired: Collection[str] = (), *extras: str
+    ) -> DataFrame:
+        """The rows in some folders or files but the ``retired``. Columns that older files lack are null.
 
-    def scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
-        """The rows in ``folders``, with ``write_id``. Columns that older files lack are null."""
+        ``extras`` are further SQL expressions, which may use Spark's ``_metadata`` of the files.
+        """
         stored = StructType([*schema.fields, StructField(layout.WRITE_ID, StringType())])
-        if not folders:
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in stored])
-        return self.spark.read.schema(stored).option("basePath", self.data_path).parquet(*self.paths_of(folders))
+        reader = self.spark.read.option("basePath", self.data_path) if parts else self.spark.read
+        rows = reader.schema(stored).parquet(*self.paths_of(parts))
+        live = rows.filter(layout.outside_files_sql(self.partition_by, retired))
+        return live.select(*schema.names, *map(F.expr, extras))
+
+    def data_files(self, version: Version) -> DataFrame:
+        """One row per ``file`` of a version, with its ``day`` and ``bytes``. Files are listed but not opened."""
+        if not version.folders:
+            return self.spark.createDataFrame([], "file string, day date, bytes bigint")
+        reader = self.spark.read.format("binaryFile").option("basePath", self.data_path)
+        listed = reader.load(self.paths_of(version.folders))
+        day = (F.col(self.partition_by) if self.partition_by else F.lit(None)).cast("date")
+        return listed.filter(layout.outside_files_sql(self.partition_by, version.retired)).select(
+            F.expr(layout.file_sql(self.partition_by)).alias("file"), day.alias("day"), F.col("length").alias("bytes")
+        )
+
+    def emptied_folders(self, base: Version, replaced: Collection[str]) -> set[str]:
+        """The folders of ``base`` in which no file stays in use once the ``replaced`` ones are retired."""
+        touched, depth = set(map(layout.folder_of, replaced)), len(layout.partition_columns(self.partition_by)) + 1
+        present = {"/".join(path.split("/")[-depth:]) for path in self.scan(touched, base.schema).inputFiles()}
+        return touched - set(map(layout.folder_of, present.difference(base.retired, replaced)))
 
     def written_folders(self) -> dict[str, datetime]:
         """Every folder in storage, whether or not a version uses it, with the time at which it last changed."""
@@ -174,13 +162,9 @@ class Table:
             for found in files.matching(self.spark, f"{files.literal(self.data_path)}/{levels}")
         }
 
-    def paths_of(self, folders: Collection[str]) -> list[str]:
-        """The folders as paths for Spark's readers."""
-        return [files.literal(f"{self.data_path}/{folder}") for folder in folders]
-
-    def folder_of_row(self) -> Column:
-        """The folder that a row of ``scan`` lies in."""
-        return F.expr(layout.folder_sql(self.partition_by))
+    def paths_of(self, parts: Collection[str]) -> list[str]:
+        """Folders or files as paths for Spark's readers."""
+        return [files.literal(f"{self.data_path}/{part}") for part in sorted(parts)]
 
     def by_day(self, rows: DataFrame) -> DataFrame:
         """Arrange rows for writing: a small day goes to one task, a large day to as many as its size calls for."""
@@ -190,6 +174,7 @@ class Table:
         """Write ``rows`` to new folders and return them. No reader sees them until a commit names them."""
         folder = layout.new_write_folder()
         path = f"{self.data_path}/{folder}"
+        files.note_as_own(path)
         if not self.partition_by:
             rows.write.parquet(path)
             return [folder]
@@ -198,6 +183,13 @@ class Table:
         rows.write.partitionBy(self.partition_by).parquet(path)
         return [f"{folder}/{day}" for day in files.child_names(self.spark, path)]
 
+    def write_changes(self, signed: DataFrame) -> str:
+        """Store the rows that a change puts in (``sign`` 1) and takes out (-1), and return their folder."""
+        folder = layout.new_write_folder()
+        files.note_as_own(f"{self.changes_path}/{folder}")
+        signed.write.parquet(f"{self.changes_path}/{folder}")
+        return folder
+
     def commit(self, plan: Plan, load: LoadId | None = None) -> Version | None:
         """Commit what ``plan`` makes of the latest version. Returns None if ``load`` is in the table already.
 
@@ -210,7 +202,7 @@ class Table:
                 return None
             version = self._after(base, plan(base), load)
             if self._audit:
-                self._audit(self.read(version))
+                self._audit(self.scan(version.folders, version.schema, version.retired))
             record = {**vars(version), "schema": version.schema.jsonValue()}
             if self._log.put(record.pop("number"), record):
                 self._last_seen = version
@@ -227,22 +219,25 @@ class Table:
             with _CATALOG_LOCK:
                 shown = self.latest()
                 try:
-                    catalog.point_name(
-                        self.spark, self.name, self.data_path, shown.schema, shown.partition_by, shown.folders
-                    )
+                    catalog.point_name(self.spark, self.name, self.data_path, shown, self.record_of)
                 except Exception as error:
                     raise RegistrationError(self.name, shown) from error
 
     def _after(self, base: Version, change: Change, load: LoadId | None) -> Version:
         if base.number and base.partition_by != self.partition_by:
             raise ValueError(f"{self.path} was created with the partition column {base.partition_by}")
+        kept = set(base.folders).difference(change.removed)
+        folders = kept.union(change.added)
+        retired = {file for file in base.retired if layout.folder_of(file) in kept}.union(change.retired)
         return Version(
             number=base.number + 1,
             operation=change.operation,
             committed_at=datetime.now(UTC).isoformat(),
             schema=StructType([StructField(f.name, f.dataType) for f in change.schema.toNullable()]),
             partition_by=self.partition_by,
-            folders=tuple(sorted(set(base.folders).difference(change.removed).union(change.added))),
+            folders=tuple(sorted(folders)),
+            retired=tuple(sorted(file for file in retired if layout.folder_of(file) in folders)),
+            changes=change.changes,
             progress={**base.progress, load.feed: load.number} if load else base.progress,
             counts=change.counts,
         )

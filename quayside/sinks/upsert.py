@@ -1,47 +1,59 @@
-"""Upserts by key, arranged so that their cost follows the size of the batch and not that of the table.
+"""Upserts and other exchanges of single rows, which rewrite only the files that hold such a row.
 
-A first pass reads only the stored keys to find the rows that are delivered again. A second pass rewrites only the
-folders that hold such a row. When the matched keys are few enough to broadcast, which is the usual case, the rows that
-stay are streamed from their old files into the new ones without a shuffle.
+A first pass over the table reads just the columns that tell which rows go, for a merge the key. A second pass copies
+the other rows of their files. If the places of the rows that go are few enough to broadcast, a large file is copied
+without a shuffle. Otherwise each file meets its places in a single shuffle, and is written straight from it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.operators.dedup import keep_first
 from quayside.operators.joins import broadcast_bytes, fits_broadcast, union_all
-from quayside.session import cached
+from quayside.session import cached, together
 from quayside.sinks import layout
-from quayside.sinks.table import Change, Plan, Table, Version
+from quayside.sinks.table import Table
+from quayside.sinks.versions import Change, Plan, Version
 from quayside.sinks.writes import widened
 
 # Files of this size are copied as they are. Smaller ones are regrouped by day, which keeps the table compact.
 # It lies well below the 20 to 30 MB that a full shuffle partition of the default size takes as Parquet.
 LARGE_FILE_BYTES = 8 * 2**20
 
-_FILE_BYTES = "_file_bytes"
+_FILE, _ROW, _FILE_BYTES, _GOES = "_file", "_row", "_file_bytes", "_goes"
+
+Arriving = Callable[[DataFrame, DataFrame], DataFrame]
+"""Gives the rows that come, from the keys of those that go, one per row, and from those rows themselves."""
 
 
 class Overlap(NamedTuple):
     """What the first pass found.
 
     Attributes:
-        folders: the folders that hold a matched row.
-        rows_matched: the stored rows whose key is delivered again.
+        files: the files that hold a matched row.
+        rows_matched: the stored rows that go.
         rows_moved: those among them that are delivered for another day.
-        key_bytes: the ``broadcast_bytes`` of their keys.
-        largest_file: the size of the largest file that holds one.
+        key_bytes: the ``broadcast_bytes`` of their keys and places.
+        largest_file: the size of the largest of the files.
     """
 
-    folders: Sequence[str] = ()
+    files: Sequence[str] = ()
     rows_matched: int = 0
     rows_moved: int = 0
     key_bytes: int = 0
     largest_file: int = 0
 
+    @property
+    def counts(self) -> dict[str, int]:
+        """The counters that the table's history keeps."""
+        return {"rows_matched": self.rows_matched, "rows_moved": self.rows_moved}
+
 
 def merge(table: Table, rows: DataFrame, key: str, precedence: Sequence[Column] = ()) -> Plan:
     """Upsert ``rows``, which hold each key once and should be cached, as they are read more than once.
@@ -50,69 +62,108 @@ def merge(table: Table, rows: DataFrame, key: str, precedence: Sequence[Column]
     ``precedence`` it replaces them only if it comes first in that order.
     """
 
-    def change(base: Version, written: DataFrame, overlap: Overlap) -> Change:
-        counts = {"rows_matched": overlap.rows_matched, "rows_moved": overlap.rows_moved}
-        return Change("merge", widened(base.schema, rows.schema), table.write_files(written), overlap.folders, counts)
-
     def plan(base: Version) -> Change:
+        schema = widened(base.schema, rows.schema)
         if base.folders:
-            stored = scan_with_file_sizes(table, base, rows)
-            with cached(stored_matches(table, stored, rows, key)) as matches:
-                overlap = measure_overlap(table, matches, key)
-                if overlap.folders:
-                    merged = merged_rows(table, stored, rows, matches.select(key), overlap, precedence)
-                    return change(base, merged, overlap)
-        return change(base, table.by_day(rows), Overlap())
+            with cached(stored_matches(table, placed_rows(table, base), rows, key)) as matches:
+                if (overlap := measure_overlap(matches, key)).files:
+                    arriving = partial(_arriving, rows, precedence)
+                    return _exchange("merge", table, base, schema, matches, overlap, arriving)
+        return Change("merge", schema, table.write_files(table.by_day(rows)), counts=Overlap().counts)
 
     return plan
 
 
-def scan_with_file_sizes(table: Table, version: Version, rows: DataFrame) -> DataFrame:
-    """The rows of ``version``, widened by the new columns of ``rows``, each with the size of its file."""
-    stored = table.scan(version.folders, widened(version.schema, rows.schema))
-    return stored.withColumn(_FILE_BYTES, F.col("_metadata.file_size"))
+def replace_rows(
+    operation: str, table: Table, key: str, choose: Callable[[DataFrame], DataFrame], arriving: Arriving | None = None
+) -> Plan:
+    """Take out the stored rows that ``choose`` lets through with all their columns, and put in the ``arriving``."""
+
+    def plan(base: Version) -> Change:
+        chosen = choose(placed_rows(table, base)).select(key, _FILE, _ROW, _FILE_BYTES, F.lit(False).alias("moves"))
+        with cached(chosen) as matches:
+            if not (overlap := measure_overlap(matches, key)).files:
+                return Change(operation, base.schema, counts=overlap.counts)
+            return _exchange(operation, table, base, base.schema, matches, overlap, arriving or _nothing)
+
+    return plan
+
+
+def placed_rows(table: Table, version: Version) -> DataFrame:
+    """The rows of ``version``, each with its file, its position in it and the file's size."""
+    return table.scan(version.folders, version.schema, version.retired, *_place_sql(table))
 
 
 def stored_matches(table: Table, stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The key and place of each stored row that is delivered again, and whether that ``moves`` it to another day."""
     day = F.col(table.partition_by) if table.partition_by else F.lit(0)
-    place = [key, *layout.partition_columns(table.partition_by), _FILE_BYTES]
-    pairs = stored.select(*place).join(rows.select(key, day.alias("_new_day")), key)
-    return pairs.select(*place, (~day.eqNullSafe(F.col("_new_day"))).alias("moves"))
-
-
-def measure_overlap(table: Table, matches: DataFrame, key: str) -> Overlap:
-    """Sum up ``stored_matches``. One row per folder is fetched, and a version lists all of those anyway."""
-    per_folder = matches.groupBy(table.folder_of_row()).agg(
-        F.count("*"), F.count_if("moves"), broadcast_bytes([key]), F.max(_FILE_BYTES)
-    )
-    tallies = per_folder.collect()
-    if not tallies:
+    pairs = stored.join(rows.select(key, day.alias("_new_day")), key)
+    return pairs.select(key, _FILE, _ROW, _FILE_BYTES, (~day.eqNullSafe(F.col("_new_day"))).alias("moves"))
+
+
+def measure_overlap(matches: DataFrame, key: str) -> Overlap:
+    """Sum up ``stored_matches``. One row per touched file is fetched, as Spark needs their names to read them."""
+    totals = F.count("*"), F.count_if("moves"), broadcast_bytes([key, _ROW]), F.max(_FILE_BYTES)
+    if not (tallies := matches.groupBy(_FILE).agg(*totals).collect()):
         return Overlap()
-    folders, matched, moved, key_bytes, file_bytes = zip(*tallies)
-    return Overlap(folders, sum(matched), sum(moved), sum(key_bytes), max(file_bytes))
-
-
-def merged_rows(
-    table: Table, stored: DataFrame, rows: DataFrame, keys: DataFrame, overlap: Overlap, precedence: Sequence[Column]
-) -> DataFrame:
-    """What takes the place of the overlapped folders, ready to be written. ``keys`` has one row per matched row."""
-    few_keys = fits_broadcast(overlap.key_bytes)
-    keys = F.broadcast(keys) if few_keys else keys
-    touched = stored.filter(layout.in_folders_sql(table.partition_by, overlap.folders)).drop(layout.WRITE_ID)
-    staying = touched.join(keys, keys.columns, "left_anti")
-    arriving = _arriving(rows, touched, keys, precedence)
-    if not few_keys or overlap.largest_file < LARGE_FILE_BYTES:
-        return table.by_day(union_all([staying, arriving]).drop(_FILE_BYTES))
-    in_large_file = F.col(_FILE_BYTES) >= LARGE_FILE_BYTES
-    regrouped = table.by_day(union_all([staying.filter(~in_large_file), arriving]).drop(_FILE_BYTES))
-    return regrouped.unionByName(staying.filter(in_large_file).drop(_FILE_BYTES))
-
-
-def _arriving(rows: DataFrame, touched: DataFrame, keys: DataFrame, precedence: Sequence[Column]) -> DataFrame:
+    files, matched, moved, key_bytes, file_bytes = zip(*tallies)
+    return Overlap(files, sum(matched), sum(moved), sum(key_bytes), max(file_bytes))
+
+
+def _place_sql(table: Table) -> list[str]:
+    file = layout.file_sql(table.partition_by)
+    return [f"{file} AS {_FILE}", f"_metadata.row_index AS {_ROW}", f"_metadata.file_size AS {_FILE_BYTES}"]
+
+
+def _exchange(
+    operation: str,
+    table: Table,
+    base: Version,
+    schema: StructType,
+    matches: DataFrame,
+    overlap: Overlap,
+    arriving: Arriving,
+) -> Change:
+    """Write what takes the place of the overlapped files, and the changed rows if the table keeps those."""
+    are_few = fits_broadcast(overlap.key_bytes)
+    marked = _marked(table.scan(overlap.files, schema, (), *_place_sql(table)), matches, are_few)
+    with cached(marked) if table.keeps_changes and not are_few else nullcontext():
+        staying, going = marked.filter(~F.col(_GOES)), marked.filter(_GOES).select(*schema.names)
+        keys = matches.select(matches.columns[0])
+        coming = union_all([going.limit(0), arriving(F.broadcast(keys) if are_few else keys, going)])
+
+        is_copied = F.col(_FILE_BYTES) >= LARGE_FILE_BYTES
+        if not are_few or overlap.largest_file < LARGE_FILE_BYTES:
+            is_copied = F.lit(not are_few)
+        copied, regrouped = (staying.filter(which).select(*schema.names) for which in (is_copied, ~is_copied))
+        signed = going.withColumn("sign", F.lit(-1)).unionByName(coming.withColumn("sign", F.lit(1)))
+        added, emptied, changes = together(
+            table.spark,
+            partial(table.write_files, table.by_day(regrouped.unionByName(coming)).unionByName(copied)),
+            partial(table.emptied_folders, base, overlap.files),
+            lambda: table.write_changes(signed.hint("rebalance")) if table.keeps_changes else None,
+        )
+    return Change(operation, schema, added, emptied, overlap.counts, overlap.files, changes)
+
+
+def _marked(touched: DataFrame, matches: DataFrame, are_few: bool) -> DataFrame:
+    """The rows of the touched files, each with whether it goes."""
+    touched, places = (rows.withColumn(_FILE, F.xxhash64(_FILE)) for rows in (touched, matches))
+    places = places.select(_FILE, _ROW, F.lit(True).alias("_is_mark"))
+    if are_few:
+        return touched.join(F.broadcast(places), [_FILE, _ROW], "left").withColumn(_GOES, F.isnotnull("_is_mark"))
+    # A join would scatter a file's rows by position. A window is content with each file in one partition.
+    both = union_all([touched, places]).repartition(_FILE)
+    return both.withColumn(_GOES, F.count("*").over(Window.partitionBy(_FILE, _ROW)) > 1).filter("_is_mark IS NULL")
+
+
+def _nothing(_: DataFrame, going: DataFrame) -> DataFrame:
+    return going.limit(0)
+
+
+def _arriving(rows: DataFrame, precedence: Sequence[Column], keys: DataFrame, going: DataFrame) -> DataFrame:
     """The inserted rows, and a replacement for each matched row. After appends a key may have several of those."""
     if not precedence:
         return rows.join(keys, keys.columns, "left")
-    contested = union_all([rows, touched]).join(keys, keys.columns, "left_semi")
-    winners = keep_first(contested, keys.columns, precedence)
+    winners = keep_first(union_all([rows.join(keys, keys.columns, "left_semi"), going]), keys.columns, precedence)
     return union_all([rows.join(keys, keys.columns, "left_anti"), winners.join(keys, keys.columns)])

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.operators.joins import broadcast_bytes, fits_broadcast
-from quayside.sinks.table import Change, Plan, Table, Version
+from quayside.sinks.table import Table
+from quayside.sinks.versions import Change, Plan, Version
 
 
 def widened(stored: StructType, incoming: StructType) -> StructType:
@@ -54,7 +55,7 @@ def insert_missing(table: Table, rows: DataFrame, identity: Sequence[str]) -> Pl
         schema, missing = widened(base.schema, rows.schema), rows
         if base.folders:
             sizes = dict(rows.groupBy(day).agg(broadcast_bytes(identity)).collect())
-            stored = table.scan(base.folders_of(sizes) if within_days else base.folders, schema)
+            stored = table.scan(base.folders_of(sizes) if within_days else base.folders, schema, base.retired)
             missing = _without(rows, stored.select(*identity), fits_broadcast(sum(sizes.values())))
         return Change("insert_missing", schema, table.write_files(table.by_day(missing)))
 

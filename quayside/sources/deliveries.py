@@ -1,14 +1,19 @@
 """Readers that turn CSV files into deliveries. Fields bind by position unless a reader says otherwise."""
 
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import BATCH, Dataset
-from quayside.functions.calendar import period_number
+from quayside.functions import csv_text
 from quayside.operators import records
+from quayside.operators.joins import lookup_frame, skew_join
 from quayside.sources.lines import read_lines, scanned_path
+from quayside.storage import files
+from quayside.storage.files import FileInfo
 
 Reader = Callable[[SparkSession, Sequence[str], Dataset, int], DataFrame]
 """Reads the files at some paths as a dataset's deliveries. The number is the batch of files that carry none."""
@@ -30,14 +35,36 @@ def _with_lineage(rows: DataFrame, batch_no: Column | int) -> DataFrame:
     return rows.withColumns({"source_file": scanned_path(), BATCH: F.lit(batch_no)})
 
 
-def minute_written() -> Column:
-    """The batch of a file that arrives on its own: the minute in which it was written, counted from the epoch."""
-    return period_number(F.col("_metadata.file_modification_time"), 60).cast("int")
+def read_exports(spark: SparkSession, paths: Sequence[str], dataset: Dataset, batch_no: int) -> DataFrame:
+    """Ordinary exports, whose quoted fields may hold line breaks. Doubtful quoting is read as well as it can be.
+
+    Spark splits a large file only if each line is a row, so the text is first searched for files in which one line
+    leaves a quoted field open and another closes one. Each of those is read by one task.
+    """
+    lines, line, quote = spark.read.text(list(paths)), F.col("value"), F.lit(csv_text.QUOTE)
+    opens, closes = (F.bool_or(csv_text.is_well_quoted(F.concat(*both))) for both in ((line, quote), (quote, line)))
+    by_file = lines.filter(line.contains(quote) & csv_text.has_odd_quotes(line)).groupBy(scanned_path().alias("path"))
+    verdicts = by_file.agg((opens & closes & (F.count("*") > 1)).alias("has_breaks"))
+    with_breaks = {row.path for row in verdicts.filter("has_breaks").collect()}
+
+    def read(chosen: Sequence[str], **options: bool) -> DataFrame:
+        return _with_lineage(spark.read.csv(list(chosen), dataset.file_schema, **CSV_DIALECT, **options), batch_no)
+
+    if not with_breaks:
+        return read(paths)
+    others = {unquote(path).replace(":///", ":/", 1) for path in lines.inputFiles()} - with_breaks
+    return read([*map(files.literal, others)]).union(read([*map(files.literal, with_breaks)], multiLine=True))
 
 
-def read_exports(spark: SparkSession, paths: Sequence[str], dataset: Dataset, batch_no: Column | int) -> DataFrame:
-    """Files with one row per line. Spark splits large ones, and reads doubtful quoting as best it can."""
-    return _with_lineage(spark.read.csv(list(paths), dataset.file_schema, **CSV_DIALECT), batch_no)
+def read_as_arrived(spark: SparkSession, arrived: Sequence[FileInfo], dataset: Dataset, reader: Reader) -> DataFrame:
+    """Read files so that each which carries no batch is one of its own, numbered by the time of its arrival."""
+    deliveries = reader(spark, [files.literal(file.path) for file in arrived], dataset, 0)
+    if not arrived:
+        return deliveries
+    paths, _, times = zip(*arrived, strict=True)
+    table = pa.table({"source_file": paths, "arrival": times})
+    joined = skew_join(deliveries, lookup_frame(spark, table), "source_file", "left")
+    return joined.withColumn(BATCH, F.coalesce("arrival", BATCH)).select(*deliveries.columns)
 
 
 def read_multiline_exports(spark: SparkSession, paths: Sequence[str], dataset: Dataset, batch_no: int) -> DataFrame:
@@ -61,7 +88,7 @@ def read_exports_by_header(spark: SparkSession, paths: Sequence[str], dataset: D
 def read_relayed(spark: SparkSession, paths: Sequence[str], dataset: Dataset, batch_no: int) -> DataFrame:
     """Files from a relay that repacks exports, ending each row with its original file and its batch."""
     rows = spark.read.csv(list(paths), dataset.delivery_schema, **LOSSLESS_CSV)
-    return rows.fillna({"source_file": "", BATCH: batch_no})
+    return rows.fillna({"source_file": ""}).withColumn(BATCH, F.coalesce(BATCH, F.lit(batch_no)))
 
 
 def as_deliveries(parsed: DataFrame, dataset: Dataset, batch_no: int, fields: Sequence[Column] = ()) -> DataFrame:
@@ -76,9 +103,9 @@ def as_deliveries(parsed: DataFrame, dataset: Dataset, batch_no: int, fields: Se
 
 
 def stream_exports(spark: SparkSession, folder: str, dataset: Dataset, max_bytes: int | None = None) -> DataFrame:
-    """``read_exports`` as a stream. A file's batch is its ``minute_written``."""
-    reader = spark.readStream.options(**CSV_DIALECT, **_increment_limit(max_bytes))
-    return _with_lineage(reader.csv(folder, dataset.file_schema), minute_written())
+    """Exports as a stream, each read by one task so that fields may hold line breaks. A file is a batch of its own."""
+    reader = spark.readStream.options(**CSV_DIALECT, **_increment_limit(max_bytes), multiLine=True)
+    return _with_lineage(reader.csv(folder, dataset.file_schema), F.unix_millis("_metadata.file_modification_time"))
 
 
 def stream_relayed(spark: SparkSession, folder: str, dataset: Dataset, max_bytes: int | None = None) -> DataFrame:

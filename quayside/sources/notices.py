@@ -1,13 +1,12 @@
 """Notices of the object store, the rule that says which of them start a load, and the files that they announce."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import Dataset
-from quayside.functions.paths import is_delivery_of
-from quayside.sources.deliveries import minute_written, read_exports
 from quayside.storage import files
 
 NOTICE_SCHEMA = (
@@ -50,23 +49,11 @@ class TriggerRule:
 SHOP_TRIGGER = TriggerRule(bucket="example-shop-lake")
 
 
-class AnnouncedFiles:
-    """The files of a bucket that Spark reaches at ``root``, such as ``s3a://<bucket>`` or a mounted folder."""
+Locate = Callable[[Column, Dataset], Column]
+"""Gives the path at which Spark would find a dataset's file that was announced under another."""
 
-    def __init__(self, spark: SparkSession, bucket: str, root: str):
-        self._spark = spark
-        self._announced_root = f"s3://{bucket}"
-        self._root = files.qualified(spark, root).rstrip("/")
 
-    def read(self, dataset: Dataset, announced: DataFrame) -> DataFrame:
-        """The dataset's deliveries in the ``announced`` files, under the paths that the notices gave them.
-
-        Files that are not there are skipped, and are loaded if they are announced again. Only the paths of one
-        increment are fetched, which Spark's reader needs in any case.
-        """
-        own = announced.select("source_file").filter(is_delivery_of(F.col("source_file"), dataset.name))
-        paths = [self._root + path.removeprefix(self._announced_root) for (path,) in own.collect()]
-        present = [files.literal(path) for path in paths if files.exists(self._spark, path)]
-        below_root = F.substr("source_file", F.lit(len(self._root) + 1))
-        deliveries = read_exports(self._spark, present, dataset, minute_written())
-        return deliveries.withColumn("source_file", F.concat(F.lit(self._announced_root), below_root))
+def in_bucket_at(spark: SparkSession, root: str) -> Locate:
+    """For a bucket that Spark reaches at ``root``, such as ``s3a://<bucket>`` or a mounted folder."""
+    root = files.qualified(spark, root).rstrip("/")
+    return lambda announced, _: F.concat(F.lit(root), F.regexp_replace(announced, r"\As3://[^/]*", ""))

@@ -12,6 +12,7 @@ _AUDIT = "_ingestion_timestamp_utc timestamp, _source_file string"
 SCHEMAS = {
     **{f"raw_{name}": dataset.delivery_schema for name, dataset in DATASET_TYPES.items()},
     "landed_lines": LINE_SCHEMA,
+    "landed_files": "source_file string, batch_no int",
     "landing_events": NOTICE_SCHEMA,
     "lake_orders": "order_num string, order_id string, user_id string, total_amount decimal(10,2), "
     f"order_timestamp timestamp, order_date date, {_AUDIT}",

@@ -2,14 +2,18 @@
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
+# The folders that this run has written, which are all that ``discard`` may touch.
+_own_folders: set[str] = set()
+
 
 class FileInfo(NamedTuple):
     """A file as it was listed. A file replaced under the same name has another size or time."""
@@ -97,22 +101,26 @@ def matching(spark: SparkSession, pattern: str) -> list[FileInfo]:
     return [_info(status) for status in system.globStatus(located) or ()]
 
 
-def list_files(spark: SparkSession, pattern: str) -> list[FileInfo]:
-    """The visible files that ``pattern`` names, directly or as the contents of a folder.
+def listing(spark: SparkSession, pattern: str, missing_ok: bool = False) -> DataFrame:
+    """The fields of a ``FileInfo`` for each visible file that ``pattern`` names, directly or by its folder.
 
-    A missing folder is an error, whereas a folder without matching files is not.
+    Spark lists the files without opening them, and passes over empty ones, which may not have been written yet.
+    A missing folder is an error unless ``missing_ok``, whereas a folder without matching files is not.
     """
     pattern = qualified(spark, pattern)
-    if not exists(spark, fixed_prefix(pattern)):
+    if not (missing_ok or exists(spark, fixed_prefix(pattern))):
         raise FileNotFoundError(f"{fixed_prefix(pattern)} does not exist")
-    system, located = _resolve(spark, pattern)
-    found = [
-        _info(status)
-        for match in system.globStatus(located)
-        for status in (system.listStatus(match.getPath()) if match.isDirectory() else [match])
-        if status.isFile()
-    ]
-    return sorted(file for file in found if not _is_hidden(file.path.rpartition("/")[2]))
+    reader = spark.read.format("binaryFile").option("ignoreMissingFiles", True)
+    folder, _, name = pattern.rpartition("/")
+    try:
+        # Listing one folder takes far fewer requests than looking up each file that a pattern matches.
+        by_ending = folder == fixed_prefix(pattern) and name.startswith("*.")
+        found = reader.load(folder, pathGlobFilter=name) if by_ending else reader.load(pattern)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        found = reader.load([])
+    return found.selectExpr("path", "length AS size", "unix_millis(modificationTime) AS modified")
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
@@ -170,3 +178,21 @@ def write_once(spark: SparkSession, folder: str, fill: Callable[[str], None]) ->
         raise OSError(f"cannot publish {folder}")
     system.delete(nested if renamed else staged, True)
     return False
+
+
+def note_as_own(folder: str) -> None:
+    """Remember that this run has written ``folder`` and all that is in it."""
+    _own_folders.add(folder)
+
+
+def discard(spark: SparkSession, paths: Iterable[str]) -> list[str]:
+    """Remove those of the paths that this run has written, and return the others for their owner to remove."""
+    left = []
+    for path in sorted(paths):
+        system, located = _resolve(spark, path)
+        levels = located.toString().split("/")
+        if any("/".join(levels[:depth]) in _own_folders for depth in range(len(levels), 0, -1)):
+            system.delete(located, True)
+        if system.exists(located):
+            left.append(path)
+    return left

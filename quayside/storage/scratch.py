@@ -1,6 +1,9 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,7 @@ from quayside.session import is_local
 from quayside.storage import files
 
 _step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_steps_of_block: ContextVar[list[DataFrame]] = ContextVar("steps_of_block")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -25,16 +29,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.make_temporary_folder(spark, _shared_folder(spark), f"quayside-{label}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared Parquet files and read them back.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into shared Parquet files and read them back, in their own session or in ``spark``.
 
     This cuts lineage in a way that outlives any executor, and gives the planner a true size for later joins.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(f"{folder}/rows")
     step = spark.read.schema(rows.schema).parquet(files.literal(f"{folder}/rows"))
     _step_folders[step] = folder
+    _steps_of_block.get([]).append(step)
     return step
 
 
@@ -43,3 +48,15 @@ def release(*steps: DataFrame | None) -> None:
     for step in steps:
         if step is not None and step in _step_folders:
             files.remove_temporary_folder(step.sparkSession, _step_folders.pop(step))
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """``release`` at the end of a block whatever its thread has materialized in it."""
+    steps: list[DataFrame] = []
+    outer = _steps_of_block.set(steps)
+    try:
+        yield
+    finally:
+        _steps_of_block.reset(outer)
+        release(*steps)

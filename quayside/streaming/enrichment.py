@@ -1,7 +1,7 @@
 """Streams that relate arriving items to their orders and to the catalogue.
 
-Both must recognise a row however long ago it was first seen. That memory grows with the data, so it is kept in a
-table laid out by day, of which an increment reads only its own days, and not in the executors' state stores.
+Both must recognise a row however long ago it was first seen. They do so by Spark's state store, so their input is best
+read in a ``stateful_session``.
 """
 
 from pyspark.sql import DataFrame
@@ -10,40 +10,38 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.datasets import ORDER_ITEMS, ORDERS
 from quayside.functions.calendar import DAY, HOUR, period_number, utc_day
-from quayside.operators.joins import skew_join, union_all
+from quayside.operators.joins import broadcast_bytes, fits_broadcast, union_all
 from quayside.operators.validation import valid_rows
-from quayside.plans.summaries import Summary, follow
-from quayside.session import cached
+from quayside.plans.changes import signed_rows
+from quayside.plans.maintenance import compact
+from quayside.plans.summaries import follow
 from quayside.sinks import writes
-from quayside.sinks.table import LoadId, Plan, Table, Version
-from quayside.streaming.increments import for_each_increment
+from quayside.sinks.table import Table
+from quayside.sinks.versions import LoadId, Plan, Version
+from quayside.streaming.increments import first_sightings, for_each_increment, keep_totals
 
+# Over how many tasks the items of one product are spread when the catalogue is too large to broadcast.
+PRODUCT_SALTS = 64
 
-def _remember(seen: Table, rows: DataFrame, load_id: LoadId) -> None:
-    """Add the distinct rows that ``seen`` does not hold yet."""
-    with cached(rows.distinct()) as distinct:
-        seen.commit(writes.insert_missing(seen, distinct, distinct.columns), load_id)
+INCREMENTS_PER_COMPACTION = 16
 
 
-def demand_summary(seen: Table, totals: Table) -> Summary:
-    """``item_count`` per day and department. ``seen`` should be laid out by ``order_date``."""
-    return Summary(seen, totals, {name: F.col(name) for name in ("order_date", "department")}, "item_count")
-
-
-def count_demand(items: DataFrame, products: DataFrame, demand: Summary, checkpoint: str) -> DataStreamWriter:
-    """Keep a ``demand_summary`` of the distinct items delivered for each day and department."""
+def count_demand(items: DataFrame, products: DataFrame, demand: Table, checkpoint: str) -> DataStreamWriter:
+    """Keep in ``demand`` the ``item_count`` of distinct items delivered for each day and department."""
     arriving = valid_rows(items, ORDER_ITEMS).select("order_item_id", "product_id", "order_date")
+    placed = _with_department(arriving, products.select("product_id", "department"))
+    groups = ["order_date", "department"]
+    totals = first_sightings(placed, ["order_item_id", *groups]).groupBy(*groups).agg(F.count("*").alias("item_count"))
+    return keep_totals(totals, groups, demand, checkpoint)
 
-    def with_department(rows: DataFrame) -> DataFrame:
-        return skew_join(rows, products.select("product_id", "department"), "product_id", "left").drop("product_id")
-
-    def count_increment(rows: DataFrame, load_id: LoadId) -> None:
-        _remember(demand.source, with_department(rows), load_id)
-        demand.refresh()
 
-    writes.create_if_missing(demand.source, with_department(arriving).schema)
-    demand.refresh()
-    return for_each_increment(arriving, checkpoint, count_increment)
+def _with_department(items: DataFrame, departments: DataFrame) -> DataFrame:
+    """Adaptive execution cannot split a hot product in a stream with state, so a large catalogue is salted."""
+    if fits_broadcast(departments.agg(broadcast_bytes(departments.columns)).first()[0]):
+        return items.join(F.broadcast(departments), "product_id", "left")
+    salted = items.withColumn("salt", F.pmod(F.hash("order_item_id"), F.lit(PRODUCT_SALTS)))
+    copies = departments.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_SALTS - 1))))
+    return salted.join(copies, ["product_id", "salt"], "left").drop("salt")
 
 
 def match_items_to_orders(
@@ -62,19 +60,21 @@ def match_items_to_orders(
     ).withColumn("day", utc_day(F.col("order_timestamp")))
 
     def new_matches(before: Version, after: Version) -> Plan:
-        new = seen.scan(set(after.folders) - set(before.folders), after.schema)
+        new = signed_rows(seen, before, after).drop("sign")
         nearby = before.folders_of(_days_near(new, reach=max_seconds // DAY + 1)) if before.folders else []
-        old = seen.scan(nearby, after.schema)
+        old = seen.scan(nearby, after.schema, before.retired)
         pairs = [_pairs(new, new.unionByName(old), max_seconds), _pairs(old, new, max_seconds)]
         return writes.append(matches, union_all(pairs))
 
     def match_increment(rows: DataFrame, load_id: LoadId) -> None:
-        _remember(seen, rows, load_id)
+        seen.commit(writes.append(seen, rows), load_id)
+        if (load_id.number + 1) % INCREMENTS_PER_COMPACTION == 0:
+            compact(seen)
         follow(seen, matches, new_matches)
 
     writes.create_if_missing(seen, arriving.schema)
     writes.create_if_missing(matches, _pairs(arriving, arriving, max_seconds).schema)
-    return for_each_increment(arriving, checkpoint, match_increment)
+    return for_each_increment(first_sightings(arriving, arriving.columns), checkpoint, match_increment, seen.spark)
 
 
 def _days_near(rows: DataFrame, reach: int) -> set[str]:

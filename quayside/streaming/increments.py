@@ -6,30 +6,47 @@ give it a trigger of your own and start it. Either way it resumes from its check
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.operators.dedup import keep_first
 from quayside.operators.joins import union_all
 from quayside.sinks import writes
-from quayside.sinks.table import LoadId, Table, Version
+from quayside.sinks.table import Table
+from quayside.sinks.versions import LoadId, Version
+from quayside.storage.scratch import materialize, temporary_steps
 
 
 def for_each_increment(
-    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, LoadId], object]
+    stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, LoadId], object], spark: SparkSession | None = None
 ) -> DataStreamWriter:
     """Call ``handle`` with each increment and a load id that is the same when the increment is replayed.
 
     The id holds the query's own id, so a stream that starts over with a new checkpoint is not taken for a replay.
+    With ``spark``, an increment is stored and then read in that session. A stream with state needs that: it must be
+    computed in full even when replayed, and its own session has adaptive execution turned off.
     """
 
     def on_increment(rows: DataFrame, number: int) -> None:
-        handle(rows, LoadId(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+        load_id = LoadId(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+        with temporary_steps():
+            handle(materialize(rows, spark) if spark else rows, load_id)
 
     return stream.writeStream.foreachBatch(on_increment).option("checkpointLocation", checkpoint)
 
 
+def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The first row with each combination of ``columns``, however long ago that came. Null equals only null.
+
+    Spark's state store keeps a 128-bit hash of each, so an increment costs one lookup per row and reads no history.
+    """
+    # Hashes pass over nulls, which must not let values slide from one column into the next.
+    values = [part for name in columns for part in (F.isnull(name), F.col(name))]
+    halves = {"_high": F.xxhash64(*values), "_low": F.xxhash64(F.lit(1), *values)}
+    return stream.withColumns(halves).dropDuplicates(list(halves)).drop(*halves)
+
+
 def keep_totals(totals: DataFrame, keys: Sequence[str], table: Table, checkpoint: str) -> DataStreamWriter:
     """Mirror a streaming aggregation in a table. Each increment sends only the groups that it changed."""
     writes.create_if_missing(table, totals.schema)

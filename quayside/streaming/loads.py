@@ -1,31 +1,29 @@
-"""Continuous loads, started by arriving files or by the object store's notices.
+"""Continuous loads of a stream of delivered rows. No row is ever too late for them."""
 
-No row is ever too late for a merge, so these streams keep no state of their own: what they must remember is in the
-tables that they write.
-"""
-
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from quayside.datasets import Dataset
-from quayside.operators.joins import union_all
+from quayside.datasets import BATCH, SOURCE_FILE
+from quayside.operators.validation import DELIVERED, check, is_valid
 from quayside.plans.load import Mode, Target, create_table, load
 from quayside.plans.summaries import Summary
-from quayside.session import cached
-from quayside.sinks import writes
-from quayside.sinks.table import LoadId, Table
-from quayside.sources.notices import TriggerRule
-from quayside.streaming.increments import for_each_increment
+from quayside.sinks.versions import LoadId
+from quayside.streaming.increments import first_sightings, for_each_increment
+
+# The modes in which a table's rows do not depend on how its input is ordered or cut into increments.
+STREAM_MODES = (Mode.MERGE_LATEST, Mode.APPEND_DISTINCT)
 
-Fetch = Callable[[Dataset, DataFrame], DataFrame]
-"""Gives the deliveries of a dataset that lie in the files which a frame lists as ``source_file``."""
 
-_LEDGER_SCHEMA = "dataset string, source_file string, rows_read bigint"
+def stream_mode(mode: Mode) -> Mode:
+    """The one of ``STREAM_MODES`` that does the work of ``mode``. A plain merge becomes one by precedence."""
+    mode = Mode.MERGE_LATEST if mode == Mode.MERGE else Mode(mode)
+    if mode not in STREAM_MODES:
+        raise ValueError(f"a stream cannot {mode}: the result would depend on how it is cut into increments")
+    return mode
 
 
 def load_stream(
@@ -33,47 +31,32 @@ def load_stream(
 ) -> DataStreamWriter:
     """Load each increment of a stream of deliveries, then refresh the summaries that follow the table.
 
-    With ``Mode.MERGE_LATEST`` or ``Mode.APPEND_DISTINCT`` the rows do not depend on how the stream is ordered or cut.
+    With ``Mode.APPEND_DISTINCT`` the stream itself remembers what it has appended, so the table is never read back.
+    Such a stream is best read in a ``stateful_session``, and must be the only source of its table's rows.
     """
+    target = replace(target, mode=stream_mode(target.mode), rows_are_new=target.mode == Mode.APPEND_DISTINCT)
 
     def refresh() -> None:
         for summary in summaries:
             summary.refresh()
 
     def load_increment(rows: DataFrame, load_id: LoadId) -> None:
+        latest = target.table.latest()
+        if target.rows_are_new and latest.folders and load_id.feed not in latest.progress:
+            raise ValueError(f"{target.table.path} has rows of which the checkpoint {checkpoint} knows nothing")
         load(rows, target, load_id)
         refresh()
 
     create_table(target)
     refresh()
+    if target.rows_are_new:
+        return for_each_increment(_without_repeats(deliveries, target), checkpoint, load_increment, target.table.spark)
     return for_each_increment(deliveries, checkpoint, load_increment)
 
 
-def load_on_arrival(
-    notices: DataFrame, rule: TriggerRule, fetch: Fetch, targets: Sequence[Target], ledger: Table, checkpoint: str
-) -> DataStreamWriter:
-    """Merge each file that a notice announces into its dataset's table, once however often it is announced.
-
-    ``ledger`` lists the loaded files with their row counts. It is committed last, so a replayed increment finds the
-    same new files and completes whichever loads are missing.
-    """
-    targets = [replace(target, mode=Mode.MERGE_LATEST) for target in targets]
-
-    def load_files(new_files: DataFrame, load_id: LoadId) -> None:
-        entries = []
-        for target in targets:
-            deliveries = fetch(target.dataset, new_files)
-            load(deliveries, target, load_id)
-            dataset = F.lit(target.dataset.name).alias("dataset")
-            entries.append(deliveries.groupBy(dataset, "source_file").agg(F.count("*").alias("rows_read")))
-        ledger.commit(writes.append(ledger, union_all(entries)), load_id)
-
-    def load_announced(announced: DataFrame, load_id: LoadId) -> None:
-        with cached(announced.distinct().join(ledger.read(), "source_file", "left_anti")) as new_files:
-            if new_files.count():
-                load_files(new_files, load_id)
-
-    for target in targets:
-        create_table(target)
-    writes.create_if_missing(ledger, StructType.fromDDL(_LEDGER_SCHEMA))
-    return for_each_increment(rule.matches(notices).select("source_file"), checkpoint, load_announced)
+def _without_repeats(deliveries: DataFrame, target: Target) -> DataFrame:
+    """All deliveries that will be rejected, and the first of each valid row."""
+    checked = check(deliveries, target.dataset, target.rules)
+    new = first_sightings(checked.filter(is_valid()), target.dataset.column_names)
+    both = new.unionByName(checked.filter(~is_valid()))
+    return both.select(f"{DELIVERED}.*", F.col(SOURCE_FILE).alias("source_file"), BATCH)
