@@ -70,6 +70,7 @@ def odd_tables(seed=0):
         "lake_products": [shop.stored_product(key) for key in shop.stored_keys(8)],
         "landed_lines": shop.landed_lines(),
         "landing_events": shop.notices(),
+        "landed_files": [*zip(_paths("order_items"), [2, 2, -1]), ("s3://other/raw/order_items/again.csv", 1)],
     }
 
 

@@ -1,5 +1,7 @@
 """Helpers for building small inputs and reading results."""
 
+import csv
+import os
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -64,11 +66,13 @@ def target_in(spark, folder, dataset=ORDERS, audit=None, **options):
     return Target(dataset, table, RejectStore(spark, str(folder / "rejected"), dataset), **options)
 
 
-def write_export(path, *rows, dataset=ORDERS):
-    """Write delivered rows as the shop exports them: a header, then the fields without file and batch."""
-    lines = [dataset.header, *(row[: len(dataset.fields)] for row in rows)]
+def write_export(path, *rows, dataset=ORDERS, second=None):
+    """Write delivered rows as the shop exports them, without file and batch, and optionally date the file."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text("".join(",".join(field or "" for field in line) + "\n" for line in lines), encoding="utf-8")
+    with path.open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator="\n").writerows([dataset.header, *(row[: len(dataset.fields)] for row in rows)])
+    if second is not None:
+        os.utime(path, (1_709_251_200 + second,) * 2)
 
 
 class Stopped(Exception):

@@ -6,8 +6,9 @@ import os
 import pytest
 
 from quayside.cli import main
+from quayside.datasets import ORDER_ITEMS, PRODUCTS, SHOP_NAMES
 from quayside.queries.registry import all_queries
-from tests.support import bag, lookup, order, write_export
+from tests.support import bag, item, lookup, order, write_export
 
 
 @pytest.fixture
@@ -58,22 +59,66 @@ def test_rejects_can_be_recovered(spark, tmp_path, run, job, table):
     assert lookup(spark.read.parquet(str(tmp_path / "diff")), "order_id", "change") == {"spaced": "added"}
 
 
-def test_announced_files_are_loaded_once_and_lost_ones_skipped(spark, tmp_path, run):
-    def announce(file, *names):
-        notice = {"event_source": "aws.s3", "detail_type": "Object Created"}
-        details = [{"bucket": {"name": "shop"}, "object": {"key": f"raw/orders/{name}.csv"}} for name in names]
-        (notices / file).write_text("\n".join(json.dumps({**notice, "detail": detail}) for detail in details))
-        printed = run("on-notice", tmp_path, "--notices", notices, "--bucket", "shop", "--checkpoint", tmp_path / "c")
-        return json.loads(printed)["files_loaded"]
-
-    notices = tmp_path / "notices"
-    notices.mkdir()
-    for name in ("a [1]", "b", "unannounced"):
-        write_export(tmp_path / "raw" / "orders" / f"{name}.csv", order(name), order(None))
-    assert announce("first.json", "a [1]", "lost") == 1
-    assert announce("second.json", "a [1]", "b") == 2
-    origins = lookup(spark.table("ordersdb.orders"), "order_id", "_source_file")
-    assert origins == {name: f"s3://shop/raw/orders/{name}.csv" for name in ("a [1]", "b")}
+@pytest.mark.parametrize("command", ["ingest", "run-all", "watch", "on-notice"])
+def test_every_way_to_load_keeps_line_breaks_takes_rules_and_archives(spark, tmp_path, run, command):
+    name = 'Nuts\nbig, "salted"\r\n'
+    for dataset in SHOP_NAMES:
+        (tmp_path / "raw" / dataset).mkdir(parents=True)
+    rows = [("1", "2", "snacks", name), ("2", "2", "x", "y")]
+    write_export(tmp_path / "raw/products/a [1].csv", *rows, dataset=PRODUCTS)
+    detail = {"bucket": {"name": "shop"}, "object": {"key": "raw/products/a [1].csv"}}
+    (tmp_path / "notices").mkdir()
+    notice = {"event_source": "aws.s3", "detail_type": "Object Created", "detail": detail}
+    (tmp_path / "notices/first.json").write_text(json.dumps(notice))
+
+    one = ["--job-name", "test", "--dataset-type", "products", "--source-path", tmp_path / "raw/products"]
+    one += ["--target-path", tmp_path / "table", "--rejected-path", tmp_path / "rejected"]
+    state, notices = ["--checkpoint", tmp_path / "c"], ["--notices", tmp_path / "notices", "--bucket", "shop"]
+    options = {"ingest": one, "run-all": [tmp_path], "watch": one + state, "on-notice": [tmp_path, *state, *notices]}
+    printed = run(command, *options[command], "--check-types", "--rule", "products.unplaced=department = 'x'")
+    assert lookup(spark.table("productsdb.products"), "product_id", "product_name") == {"1": name}
+    assert (tmp_path / "archive/products/a [1].csv").exists()
+    assert command == "ingest" or json.loads(printed)["status"] == "succeeded"
+
+
+def test_a_correction_seconds_later_wins_under_watch_and_under_a_following_ingest(spark, tmp_path, run, job):
+    watch, ingest = ["watch", "--checkpoint", tmp_path / "checkpoint"], ["ingest", "--mode", "merge_latest"]
+    for second, name, command in ((10, "a", watch), (20, "b", watch), (30, "c", ingest), (40, "a", watch)):
+        write_export(tmp_path / "raw" / f"{name}.csv", order("a", amount=str(second)), second=second)
+        run(*command, *job)
+        assert amounts(spark) == {"a": second}
+
+
+def test_a_file_can_be_withdrawn_by_way_of_the_archive(spark, tmp_path, run, job):
+    for second, keys in enumerate(["ab", "abc", "b"]):
+        rows = [order(key, amount=str(second)) for key in keys]
+        write_export(tmp_path / "raw" / f"{second}.csv", *rows, second=second)
+        run("ingest", *job)
+    stamps = lookup(spark.table("ordersdb.orders"), "order_id", "_ingestion_timestamp_utc")
+    for expected in (2, 0):
+        printed = run("withdraw", *job, "--archive-path", tmp_path / "archive", f"file:{tmp_path}/raw/1.csv")
+        assert (json.loads(printed)["rows_withdrawn"], amounts(spark)) == (expected, {"a": 0, "b": 2})
+    assert lookup(spark.table("ordersdb.orders"), "order_id", "_ingestion_timestamp_utc")["b"] == stamps["b"]
+
+
+def test_an_erased_user_is_in_no_file_of_the_tables_or_rejects(spark, tmp_path, run):
+    (tmp_path / "raw/products").mkdir(parents=True)
+    items, buyers = [item("i", "a"), item("j", "b"), item(None, "a")], {"a": "gone", "b": "u"}
+    write_export(tmp_path / "raw/order_items/a.csv", *items, dataset=ORDER_ITEMS)
+    for amount in "12":
+        rows = [order(key, amount=amount, user=user) for own, user in buyers.items() for key in (own, None)]
+        write_export(tmp_path / "raw/orders/a.csv", *rows)
+        run("run-all", tmp_path)
+    (tmp_path / "users.txt").write_text("gone\n")
+    for _ in range(2):
+        assert json.loads(run("erase", tmp_path, "--users", tmp_path / "users.txt")) == {"to_remove": []}
+
+    def everything(kind, folder):
+        return spark.read.options(header=True, recursiveFileLookup=True).format(kind).load(str(tmp_path / folder))
+
+    assert bag(everything("parquet", "processed/orders/data"), "user_id") == {("u",): 1}
+    assert bag(everything("parquet", "processed/order_items/data"), "order_item_id") == {("j",): 1}
+    assert bag(everything("csv", "rejected"), "user_id") == {("u",): 2}
 
 
 def test_looking_after_a_table(spark, tmp_path, run, job, table):
@@ -87,6 +132,9 @@ def test_looking_after_a_table(spark, tmp_path, run, job, table):
     assert "restored_version -> 1" in run("history", *table)
     run("read", *table, "--version", 2, "--output", tmp_path / "export", "--format", "json")
     assert bag(spark.read.json(str(tmp_path / "export")), "order_id") == {("a",): 1, ("b",): 1}
+    run("expire", *table, "--keep-versions", 1)
+    with pytest.raises(LookupError, match="has expired"):
+        run("read", *table, "--version", 2)
 
 
 def test_watch_then_backfill(spark, tmp_path, run, job):

@@ -1,16 +1,18 @@
 """The ingestion job, from files in a landing folder to a table and an archive."""
 
-import os
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from quayside.datasets import ORDER_ITEMS, PRODUCTS
 from quayside.plans.ingest import ingest, run_job
 from quayside.plans.load import Mode
+from quayside.plans.maintenance import restore
 from quayside.plans.run_all import lake_job, lake_jobs, recorded_steps, run_all
 from quayside.sinks import catalog
-from quayside.sources.deliveries import read_exports
+from quayside.sinks.table import Table
+from quayside.sources.deliveries import read_exports, read_strict_exports
 from tests.support import Stopped, bag, item, lookup, order, stop, target_in, write_export
 
 
@@ -60,12 +62,39 @@ def test_a_file_that_is_replaced_during_the_run_waits_for_the_next(spark, tmp_pa
     assert bag(target.table.read(), "order_id") == {("a",): 1, ("newer",): 1}
 
 
-def test_a_backlog_can_be_cut_into_loads_in_order_of_arrival(spark, landing, job):
-    for second, name in enumerate("cba"):
+def test_a_file_that_is_brought_back_after_a_restore_is_loaded_again(spark, tmp_path, landing, job):
+    write_export(landing / "first.csv", order("first"))
+    run_job(spark, job)
+    for name in ("good", "bad"):
         write_export(landing / f"{name}.csv", order(name))
-        os.utime(landing / f"{name}.csv", (second, second))
-    run_job(spark, replace(job, mode=Mode.APPEND, max_load_bytes=2 * (landing / "a.csv").stat().st_size))
-    assert lookup(spark.table("ordersdb.orders"), "order_id", "batch_no") == {"c": 1, "b": 1, "a": 2}
+    run_job(spark, job)
+    restore(job.target(spark).table, 1)
+    (tmp_path / "archive" / "orders" / "good.csv").rename(landing / "good.csv")
+    assert run_job(spark, job).counts["rows_read"] == 1
+    assert bag(spark.table("ordersdb.orders"), "order_id") == {("first",): 1, ("good",): 1}
+
+
+def test_the_gate_and_the_ledger_share_the_scan_of_the_load_and_leave_no_steps_behind(spark, tmp_path, landing, job):
+    reads, shared = spark.sparkContext.accumulator(0), Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    def reader(*arguments):
+        rows = read_strict_exports(*arguments)
+        return rows.mapInArrow(counted, rows.schema)
+
+    write_export(landing / "a.csv", order("a"), order("a"))
+    write_export(landing / "b.csv", order(None))
+    before, outputs = names_in(shared), {"quarantine_path": f"{tmp_path}/held", "ledger_path": f"{tmp_path}/ledger"}
+    run_job(spark, replace(job, reader=reader, **outputs))
+    assert lookup(Table(spark, outputs["ledger_path"]).read(), "right(source_file, 5)", "rows_read") == {
+        "a.csv": 2,
+        "b.csv": 1,
+    }
+    assert (reads.value, names_in(shared)) == (3, before)
 
 
 def test_without_an_archive_files_are_remembered_as_loaded(spark, tmp_path):
@@ -74,7 +103,7 @@ def test_without_an_archive_files_are_remembered_as_loaded(spark, tmp_path):
         write_export(inbox / f"{name}.csv", order(name))
         ingest(str(inbox), target)
     assert not ingest(str(inbox), target).counts
-    assert lookup(target.table.read(), "order_id", "batch_no") == {"a": 1, "b": 2}
+    assert bag(target.table.read(), "order_id") == {("a",): 1, ("b",): 1}
 
 
 def test_a_single_file_can_be_the_source(spark, tmp_path, landing, job):
@@ -118,7 +147,6 @@ def test_failed_side_steps_are_reported_and_made_up_for_by_the_next_run(spark, t
         {"job_name": ""},
         {"target_path": None},
         {"mode": "delete"},
-        {"mode": "overwrite", "max_load_bytes": 1},
     ],
 )
 def test_bad_parameters_are_refused(job, change):

@@ -6,9 +6,10 @@ from collections import Counter
 
 import pytest
 
-from quayside.datasets import ORDERS, PRODUCTS
+from quayside.datasets import ORDERS, PRODUCTS, SHOP_DATASETS
 from quayside.operators import records
-from quayside.quality.files import resent_files
+from quayside.quality.files import resent_files, type_drift
+from quayside.replay.text_store import TextStore
 from quayside.sources.deliveries import (
     read_exports,
     read_exports_by_header,
@@ -63,6 +64,41 @@ def test_multiline_files_survive_a_trip_through_a_standard_csv_writer(spark, tmp
         assert bag(read_multiline_exports(spark, [str(tmp_path)], PRODUCTS, 1), *PRODUCTS.fields) == Counter(rows)
 
 
+def test_a_stray_quote_costs_the_default_reader_only_its_own_line(spark, tmp_path):
+    (tmp_path / "stray [1].csv").write_text('header\n1,2,food,"open\n2,2,food,fine\n3,2,food,12" pizza x\n')
+    (tmp_path / "with breaks.csv").write_text('header\n4,2,food,"Nuts\nbig, salted"\n')
+    names = lookup(read_exports(spark, [str(tmp_path)], PRODUCTS, 1), "product_id", "product_name")
+    assert (names.keys(), names["2"], names["4"]) == (set("1234"), "fine", "Nuts\nbig, salted")
+
+
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_a_data_line_keeps_its_byte_order_mark_however_its_file_is_cut(spark, tmp_path, partitions):
+    texts = ["header", *(f'\ufeff"{number}",1,food,name' for number in range(400))]
+    lines = frame(spark, [("s3://b/raw/products/a.csv", *line) for line in enumerate(texts, start=1)], LINE_SCHEMA)
+    cut = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, cut):
+        store = TextStore(lines, str(tmp_path), chunk_length=16)
+    assert len(list(tmp_path.rglob("*.txt"))) == partitions
+    assert bag(store.read(spark, [store.pattern("products")], PRODUCTS, 1), "product_id", "product_name") == {
+        (None, text): 1 for text in texts[1:]
+    }
+
+
+def test_type_drift_is_where_the_load_loses_or_rejects_a_value(spark):
+    files = {
+        "orders/spaced and huge": "1,a,u,2024-02-05 10:00:00,123456789012,",
+        "order_items/two": "i,a,u,p,1,2,2024-02-05T10:00:00,",
+        "order_items/odd but readable": "i,a,u,p,, 1 ,2024-02-05T10:00:00Z,",
+    }
+    rows = [(f"s3://b/raw/{name}.csv", *line) for name, text in files.items() for line in ((1, "header"), (2, text))]
+    drift = type_drift(frame(spark, rows, LINE_SCHEMA), SHOP_DATASETS)
+    assert bag(drift, "substring_index(source_file, '/', -1)", "column_name", "effect", "unreadable_count").keys() == {
+        ("spaced and huge.csv", "order_timestamp", "rejected", 1),
+        ("spaced and huge.csv", "total_amount", "lost", 1),
+        ("two.csv", "reordered", "lost", 1),
+    }
+
+
 def test_broken_and_unclosed_records_are_never_put_together(spark):
     texts = ["header", '1,"two', "", 'lines"', '2,bro"ken', 'end"x', "3,fine", '4,"open', "5,swallowed"]
     lines = frame(spark, [("f", number, text) for number, text in enumerate(texts, start=1)], LINE_SCHEMA)

@@ -1,14 +1,17 @@
 """Properties of the physical plans that decide whether a job still works on a very large table."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from quayside import session
 from quayside.analytics import sales
 from quayside.datasets import ORDERS
 from quayside.operators.dedup import condense, kept_rows
+from quayside.operators.graphs import connected_components
 from quayside.operators.joins import skew_join
 from quayside.operators.validation import check
 from quayside.plans.load import load
@@ -106,7 +109,22 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert all(shared in path for path in scratch.materialize(spark.range(3)).inputFiles())
 
 
-def test_a_stateful_stream_gets_at_most_one_state_store_per_core(spark):
+def test_an_iteration_frees_the_steps_before_it(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert connected_components(spark.range(8).selectExpr("id AS a", "id + 1 AS b")).count() == 8
+    assert len(set(shared.iterdir()) - before) == 1
+
+
+def test_a_cluster_gets_neither_small_input_settings_nor_state_stores_by_its_cores(spark, monkeypatch):
+    monkeypatch.setattr(session, "is_local", lambda _: False)
+    with settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        stateful = stateful_session(spark)
+    assert shuffle_partitions(stateful) == 20_000
+    assert not any(stateful.conf.get(key, None) for key in session.LOCAL_SETTINGS)
+
+
+def test_one_machine_gets_at_most_one_state_store_per_core(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
         assert shuffle_partitions(stateful_session(spark)) == spark.sparkContext.defaultParallelism
         assert shuffle_partitions(tune(spark)) == 20_000

@@ -8,14 +8,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quayside.datasets import ORDER_ITEMS, ORDERS
-from quayside.plans.load import Mode
+from quayside.operators import joins
+from quayside.plans.load import Mode, load
+from quayside.plans.run_all import lake_jobs, recorded_steps
 from quayside.plans.summaries import revenue_summary
 from quayside.sinks.table import Table
 from quayside.sources.deliveries import stream_exports
-from quayside.sources.notices import NOTICE_SCHEMA, TriggerRule
-from quayside.streaming.enrichment import match_items_to_orders
+from quayside.sources.notices import NOTICE_SCHEMA, TriggerRule, in_bucket_at
+from quayside.streaming import enrichment
+from quayside.streaming.arrivals import NoticeRuns
+from quayside.streaming.enrichment import count_demand, match_items_to_orders
 from quayside.streaming.increments import drain
-from quayside.streaming.loads import load_on_arrival, load_stream
+from quayside.streaming.loads import load_stream
 from quayside.streaming.monitors import watch_rejects
 from tests.support import bag, deliveries, frame, item, lookup, order, stop, target_in, write_export
 
@@ -44,12 +48,12 @@ def feed(spark, folder, dataset):
 
 def test_a_replayed_load_repeats_no_row_reject_or_revenue(spark, tmp_path, crash_after_commit):
     orders, land = feed(spark, tmp_path / "orders", ORDERS)
-    target = target_in(spark, tmp_path, mode=Mode.APPEND)
+    target = target_in(spark, tmp_path, mode=Mode.APPEND_DISTINCT)
     daily = revenue_summary(target.table, Table(spark, str(tmp_path / "daily")), day=F.dayofmonth("order_date"))
     writer = load_stream(orders, target, str(tmp_path / "checkpoint"), [daily])
     land("a.csv", order("a"), order(None))
     crash_after_commit(writer, target.table)
-    land("b.csv", order("b"))
+    land("b.csv", order("a"), order("b"))
     drain(writer)
     assert bag(daily.read()) == {(1, 2, 20): 1}
     assert target.rejects.read().count() == 1
@@ -59,6 +63,40 @@ def test_a_replayed_load_repeats_no_row_reject_or_revenue(spark, tmp_path, crash
     assert target.table.latest() == version
 
 
+@pytest.mark.parametrize("max_bytes", [None, 1])
+def test_the_later_file_wins_however_the_stream_is_cut(spark, tmp_path, max_bytes):
+    for second, amount in ((0, "10"), (40, "20"), (40, "30")):
+        write_export(tmp_path / "raw" / f"{amount}.csv", order("a", amount=amount), second=second)
+    target = target_in(spark, tmp_path, mode=Mode.MERGE)
+    drain(load_stream(stream_exports(spark, str(tmp_path / "raw"), ORDERS, max_bytes), target, str(tmp_path / "c")))
+    assert lookup(target.table.read(), "order_id", "total_amount") == {"a": 20}
+
+
+@pytest.mark.parametrize("mode", [Mode.OVERWRITE, Mode.APPEND, Mode.INSERT_MISSING])
+def test_a_stream_refuses_a_mode_that_depends_on_its_cuts(spark, tmp_path, mode):
+    orders, _ = feed(spark, tmp_path / "raw", ORDERS)
+    with pytest.raises(ValueError, match="cut into increments"):
+        load_stream(orders, target_in(spark, tmp_path, mode=mode), str(tmp_path / "c"))
+
+
+def test_a_new_checkpoint_does_not_append_to_rows_that_it_has_not_seen(spark, tmp_path):
+    orders, land = feed(spark, tmp_path / "raw", ORDERS)
+    target = target_in(spark, tmp_path, mode=Mode.APPEND_DISTINCT)
+    load(deliveries(spark, order("a")), target)
+    land("a.csv", order("a"))
+    with pytest.raises(StreamingQueryException, match="knows nothing"):
+        drain(load_stream(orders, target, str(tmp_path / "checkpoint")))
+
+
+def test_demand_is_counted_with_a_catalogue_that_is_too_large_to_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    (items, land), demand = feed(spark, tmp_path / "items", ORDER_ITEMS), Table(spark, str(tmp_path / "demand"))
+    land("a.csv", item("a"), item("a", product="q"), item("b"), item("c", product="unknown"))
+    products = frame(spark, [("p", "dairy"), ("q", "dairy")], "product_id string, department string")
+    drain(count_demand(items, products, demand, str(tmp_path / "checkpoint")))
+    assert lookup(demand.read(), "department", "item_count") == {"dairy": 2, None: 1}
+
+
 def test_a_replayed_increment_is_counted_once(spark, tmp_path, crash_after_commit):
     items, land = feed(spark, tmp_path / "items", ORDER_ITEMS)
     alerts = Table(spark, str(tmp_path / "alerts"))
@@ -75,7 +113,8 @@ def test_a_replayed_increment_is_counted_once(spark, tmp_path, crash_after_commi
     }
 
 
-def test_matches_across_midnight_are_written_once_whichever_side_comes_first(spark, tmp_path, crash_after_commit):
+def test_matches_across_midnight_are_written_once_in_either_order(spark, tmp_path, crash_after_commit, monkeypatch):
+    monkeypatch.setattr(enrichment, "INCREMENTS_PER_COMPACTION", 2)
     orders, land_orders = feed(spark, tmp_path / "orders", ORDERS)
     items, land_items = feed(spark, tmp_path / "items", ORDER_ITEMS)
     seen, matches = Table(spark, str(tmp_path / "seen"), "day"), Table(spark, str(tmp_path / "matches"))
@@ -90,24 +129,32 @@ def test_matches_across_midnight_are_written_once_whichever_side_comes_first(spa
     assert lookup(matches.read(), "order_item_id", "order_id") == {"of a": "a", "of b": "b"}
 
 
-def test_a_file_announced_again_is_loaded_once(spark, tmp_path, crash_after_commit):
-    def announce(event_id, name):
-        detail = {"bucket": {"name": "shop"}, "object": {"key": f"raw/orders/{name}", "size": 1}}
-        notice = (event_id, datetime(2024, 3, 1, tzinfo=UTC), "aws.s3", "Object Created", detail)
-        frame(spark, [notice], NOTICE_SCHEMA).write.parquet(str(tmp_path / "notices"), mode="append")
-
-    def fetch(_, announced):
-        rows = [order(key, file=f"s3://shop/raw/orders/{name}") for name in "abc" for key in (name, None)]
-        return deliveries(spark, *rows).join(announced, "source_file", "left_semi")
+def test_announced_files_are_loaded_once_and_archived_through_a_failure_and_a_late_arrival(spark, tmp_path):
+    def announce(*keys):
+        details = [{"bucket": {"name": "shop"}, "object": {"key": f"raw/{key}", "size": 1}} for key in keys]
+        notices = [(1, datetime(2024, 3, 1, tzinfo=UTC), "aws.s3", "Object Created", detail) for detail in details]
+        frame(spark, notices, NOTICE_SCHEMA).write.parquet(str(tmp_path / "notices"), mode="append")
 
-    announce(1, "a")
+    jobs, outcomes, pending = lake_jobs(str(tmp_path))[:2], f"{tmp_path}/outcomes", Table(spark, f"{tmp_path}/pending")
+    runs = NoticeRuns(jobs, outcomes, pending, in_bucket_at(spark, str(tmp_path)))
+    for name in ("a", "unannounced"):
+        write_export(tmp_path / "raw" / "orders" / f"{name}.csv", order(name), order(None))
+    announce("orders/a.csv", "orders/a.csv", "orders/late.csv")
     notices = spark.readStream.schema(NOTICE_SCHEMA).parquet(str(tmp_path / "notices"))
-    target, ledger = target_in(spark, tmp_path), Table(spark, str(tmp_path / "ledger"))
-    writer = load_on_arrival(notices, TriggerRule("shop"), fetch, [target], ledger, str(tmp_path / "checkpoint"))
-    crash_after_commit(writer, target.table)
-    announce(2, "a")
-    announce(3, "b")
+    writer = runs.on_notices(notices, TriggerRule("shop"), str(tmp_path / "checkpoint"))
+    with pytest.raises(StreamingQueryException, match="could not load order_items"):
+        drain(writer)
+
+    (tmp_path / "raw" / "order_items").mkdir()
     drain(writer)
-    assert bag(target.table.read(), "order_id") == {("a",): 1, ("b",): 1}
-    assert target.rejects.read().count() == 2
-    assert lookup(ledger.read(), "right(source_file, 1)", "rows_read") == {"a": 2, "b": 2}
+    assert bag(pending.read()) == {("s3://shop/raw/orders/late.csv",): 1}
+    write_export(tmp_path / "raw" / "orders" / "late.csv", order("late"))
+    for _ in range(2):
+        runs.catch_up()
+
+    target = jobs[0].target(spark)
+    assert (bag(target.table.read(), "order_id"), target.rejects.read().count()) == ({("a",): 1, ("late",): 1}, 1)
+    assert sorted(path.name for path in (tmp_path / "archive" / "orders").iterdir()) == ["a.csv", "late.csv"]
+    of_items = recorded_steps(spark, outcomes).filter("dataset = 'order_items'")
+    assert lookup(of_items, "attempt", "status") == {1: "failed", 2: "succeeded", 3: "succeeded"}
+    assert pending.read().isEmpty()

@@ -8,8 +8,10 @@ import pytest
 from quayside.operators import joins
 from quayside.plans import maintenance
 from quayside.session import together
-from quayside.sinks import writes
-from quayside.sinks.table import LoadId, Table
+from quayside.sinks import upsert, writes
+from quayside.sinks.table import Table
+from quayside.sinks.versions import Change, LoadId
+from quayside.storage import files
 from tests.support import Stopped, bag, frame, lookup, stop
 
 SCHEMA = "key string, day date"
@@ -29,7 +31,7 @@ def keys(rows):
     return sorted(key for (key,) in bag(rows, "key").elements())
 
 
-@pytest.mark.parametrize("use", [Table.read, maintenance.compact, partial(maintenance.unused_folders, keep_versions=1)])
+@pytest.mark.parametrize("use", [Table.read, maintenance.compact, partial(maintenance.unused_paths, keep_versions=1)])
 def test_a_mistyped_path_is_an_error_and_creates_nothing(tmp_path, table, use):
     with pytest.raises(FileNotFoundError, match="there is no table"):
         use(table)
@@ -103,11 +105,57 @@ def test_compaction_rewrites_only_crowded_days(table):
     before = append(table, ("a", MONDAY), ("d", None))
     after = maintenance.compact(table)
     assert bag(table.read()) == bag(table.read(before))
-    assert bag(maintenance.data_files(table, after), "day") == {(MONDAY,): 1, (TUESDAY,): 1, (None,): 1}
+    assert bag(table.data_files(after), "day") == {(MONDAY,): 1, (TUESDAY,): 1, (None,): 1}
     (untouched,) = set(first.folders) & set(after.folders)
     assert untouched.endswith(str(TUESDAY))
 
 
+def test_compaction_leaves_full_files_alone_and_fills_new_ones_evenly(spark, table):
+    def add(n_files, rows_per_file):
+        numbers = spark.range(0, n_files * rows_per_file, 1, n_files)
+        rows = numbers.selectExpr("uuid() AS key", "DATE '2024-03-04' AS day")
+        return table.commit(lambda _: Change("append", rows.schema, table.write_files(rows)))
+
+    full = set(table.read(add(3, 1000)).inputFiles())
+    before = add(12, 200)
+    target_bytes = max(size for (size,) in bag(table.data_files(before), "bytes"))
+    after = maintenance.compact(table, target_bytes)
+    assert after.counts == {"files_replaced": 12}
+    assert full < set(table.read().inputFiles())
+    assert bag(table.data_files(after), f"bytes <= {target_bytes}") == {(True,): 6}
+    assert bag(table.read()) == bag(table.read(before))
+
+
+def test_a_commit_tells_the_catalog_only_of_its_new_folders(spark, table, monkeypatch):
+    append(Table(spark, table.path, "day", name="testdb.growing"), ("a", MONDAY))
+    append(table, ("b", None))
+    statements, run_sql = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda statement: statements.append(statement) or run_sql(statement))
+    append(Table(spark, table.path, name="testdb.growing"), ("c", TUESDAY))
+    assert sum(statement.count("PARTITION (") for statement in statements) == 2
+    assert keys(spark.table("testdb.growing")) == ["a", "b", "c"]
+
+
+@pytest.mark.parametrize("by_this_run", [True, False])
+def test_expiry_frees_only_what_this_run_wrote_and_no_kept_version_needs(tmp_path, table, monkeypatch, by_this_run):
+    rows = table.spark.range(0, 2, 1, 2).selectExpr("string(id) AS key", "DATE '2024-03-04' AS day")
+    first = table.commit(lambda _: Change("append", rows.schema, table.write_files(rows)))
+    for key in "01":
+        table.commit(upsert.merge(table, frame(table.spark, [(key, TUESDAY)], SCHEMA), "key"))
+    uncommitted = table.write_files(rows.coalesce(1))
+    if not by_this_run:
+        monkeypatch.setattr(files, "_own_folders", set())
+
+    for _ in range(2):
+        assert len(maintenance.expire_versions(table, keep_versions=2)) == (0 if by_this_run else 1)
+        assert len(list(tmp_path.rglob("*.parquet"))) == (4 if by_this_run else 5)
+    assert lookup(table.read(table.version(2)), "key", "day") == {"0": TUESDAY, "1": MONDAY}
+    assert keys(table.scan(uncommitted, rows.schema)) == ["0", "1"]
+    for use in (partial(table.read, first), partial(maintenance.restore, table, 1)):
+        with pytest.raises(LookupError, match="has expired"):
+            use()
+
+
 def test_old_versions_and_dead_runs_leave_unused_folders(table):
     append(table, ("a", MONDAY))
     with pytest.raises(Stopped):
@@ -115,7 +163,7 @@ def test_old_versions_and_dead_runs_leave_unused_folders(table):
     writes.publish(table, frame(table.spark, [("c", None)], SCHEMA))
 
     def unused_days(**options):
-        return sorted(path.rpartition("=")[2] for path in maintenance.unused_folders(table, **options))
+        return sorted(path.rpartition("=")[2] for path in maintenance.unused_paths(table, **options))
 
     assert unused_days(keep_versions=1, grace_days=0) == [str(MONDAY), str(TUESDAY)]
     assert unused_days(keep_versions=5, grace_days=0) == [str(TUESDAY)]

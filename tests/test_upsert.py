@@ -1,13 +1,19 @@
 """Upserts give the same table whether keys are broadcast or shuffled, and whether files are copied or regrouped."""
 
+import re
+from contextlib import nullcontext
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators import joins
+from quayside.plans.changes import signed_rows
+from quayside.plans.maintenance import compact, restore
 from quayside.sinks import upsert, writes
 from quayside.sinks.table import Table
+from quayside.sinks.versions import Change
+from quayside.storage.scratch import materialize
 from tests.support import bag, frame, physical_plan, settings
 
 SCHEMA = "key string, day date, value int"
@@ -58,6 +64,57 @@ def test_with_precedence_the_better_row_stays(spark, tmp_path):
     assert sorted(table.read().collect()) == [("a", MONDAY, 5), ("b", FRIDAY, 6), ("c", MONDAY, 5), ("d", FRIDAY, 1)]
 
 
+def day_of_many_files(spark, folder, **options):
+    table = Table(spark, str(folder), "day", **options)
+    rows = spark.range(0, 600, 1, 6).selectExpr("string(id) AS key", "DATE '2024-03-04' AS day", "1 AS value")
+    table.commit(lambda _: Change("append", rows.schema, table.write_files(rows)))
+    return table
+
+
+@pytest.mark.usefixtures("any_strategy")
+def test_one_corrected_key_rewrites_one_file(spark, tmp_path):
+    table = day_of_many_files(spark, tmp_path, name="testdb.corrected")
+    before, merged = set(table.read().inputFiles()), merge(table, ("250", MONDAY, 2))
+    assert (len(merged.retired), table.added_rows(merged).count()) == (1, 100)
+    assert bag(spark.table(table.name), "value") == bag(table.read(), "value") == {(1,): 599, (2,): 1}
+
+    restore(table, 1)
+    assert set(table.read().inputFiles()) == before
+    assert bag(signed_rows(table, merged, table.latest()).groupBy("value").sum("sign")) == {(1, 1): 1, (2, -1): 1}
+    restore(table, merged.number)
+    (tmp_path / "data" / merged.retired[0]).write_text("corrupted on purpose, so that opening it fails")
+    assert bag(spark.table(table.name), "value") == bag(table.read(), "value") == {(1,): 599, (2,): 1}
+
+
+@pytest.mark.parametrize("precedence", [(), ("value",)])
+def test_without_a_broadcast_the_rows_that_stay_are_shuffled_once(spark, tmp_path, monkeypatch, precedence):
+    table, plans = day_of_many_files(spark, tmp_path), []
+
+    def only_run(rows):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0])
+        return []
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(upsert, "cached", lambda rows: nullcontext(materialize(rows)))
+    monkeypatch.setattr(table, "write_files", only_run)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merge(table, ("250", MONDAY, 0), precedence=list(map(F.col, precedence)))
+    _, staying = re.split(r"\n {6}\+- ", plans[0])
+    assert re.findall(r"(?:Exchange|\],) (\w+partitioning\(\w+)", staying) == ["hashpartitioning(_file"]
+    assert len(re.findall(r"FileScan.*value", plans[0])) == 1
+
+
+@pytest.mark.usefixtures("any_strategy")
+def test_kept_changes_are_just_the_matched_and_the_arriving_rows(spark, tmp_path):
+    table = day_of_many_files(spark, tmp_path, keeps_changes=True)
+    before = table.latest()
+    merge(table, ("250", TUESDAY, 2), ("new", MONDAY, 3))
+    assert bag(signed_rows(table, before, compact(table))) == dict.fromkeys(
+        [("250", MONDAY, 1, -1), ("250", TUESDAY, 2, 1), ("new", MONDAY, 3, 1)], 1
+    )
+
+
 def test_the_first_pass_reads_only_keys_and_thins_them_out_before_a_shuffle(spark, tmp_path):
     table = table_of(spark, tmp_path / "table", ("a", MONDAY, 1))
     rows = table_of(spark, tmp_path / "batch", ("a", MONDAY, 2)).read().filter("value = 2")
@@ -66,9 +123,9 @@ def test_the_first_pass_reads_only_keys_and_thins_them_out_before_a_shuffle(spar
         "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
     }
     with settings(spark, as_if_large):
-        stored = upsert.scan_with_file_sizes(table, table.latest(), rows)
+        stored = upsert.placed_rows(table, table.latest())
         plan = physical_plan(upsert.stored_matches(table, stored, rows, "key"))
-    assert "ReadSchema: struct<key:string>" in plan and "might_contain" in plan
+    assert re.search(r"ReadSchema: struct<key:string,\w*row_index:bigint>", plan) and "might_contain" in plan
 
 
 def test_large_files_are_copied_without_a_shuffle(spark, tmp_path, monkeypatch):
