@@ -32,7 +32,9 @@ MARKED_TURNS = r"""
 
 _MARKED_TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
 
-_PART_SCHEMA = "conv_id long, turns_before long, n_turns long, text string, loss_spans array<struct<start int, end int>>"
+_PART_SCHEMA = (
+    "conv_id long, turns_before long, n_turns long, text string, loss_spans array<struct<start: int, end: int>>"
+)
 _DIGEST_SCHEMA = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
@@ -50,8 +52,8 @@ def unescape(text: str) -> str:
 
 def chat_template(source: str = MARKED_TURNS, **constants: str | int | bool) -> Template:
     """Compile a template with the escaping functions and the constants of ``MARKED_TURNS``, which may be overridden."""
-    usual = {"turn_start": TURN_START, "turn_end": TURN_END, "trained_role": "assistant", "add_generation_prompt": False}
-    return compile_template(source, {**usual, "escape": escape, "escape_role": quote, **constants})
+    marks = {"turn_start": TURN_START, "turn_end": TURN_END, "escape": escape, "escape_role": quote}
+    return compile_template(source, {**marks, "trained_role": "assistant", "add_generation_prompt": False, **constants})
 
 
 def format_conversations(turns: DataFrame, template: Template, part_turns: int = 256) -> DataFrame:
@@ -66,7 +68,8 @@ def format_conversations(turns: DataFrame, template: Template, part_turns: int =
     """
     filled = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
     range_no = F.expr(f"coalesce(turn DIV {part_turns}, {2**63 - 1})").alias("range_no")
-    rows = turns.select(F.struct(F.col("conv_id").cast("long").alias("conv_id"), range_no).alias("key"), "turn", *filled)
+    key = F.struct(F.col("conv_id").cast("long").alias("conv_id"), range_no)
+    rows = turns.select(key.alias("key"), "turn", *filled)
 
     conversation = Window.partitionBy("key.conv_id")
     ranges = rows.groupBy("key").count()

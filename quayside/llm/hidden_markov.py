@@ -7,21 +7,21 @@ import numpy as np
 
 
 class HiddenMarkovModel(NamedTuple):
-    """Probabilities or expected counts, with a column per state: to start in it, go to it, and emit each symbol in it."""
+    """Probabilities or expected counts, with a column per state: of starts, transitions and emissions."""
 
     initial: np.ndarray
     transitions: np.ndarray
     emissions: np.ndarray
 
     def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The exact probability of each sequence, summed over all paths. The sequences lie end to end in ``symbols``."""
+        """The exact probability of each sequence, summed over all paths. The sequences lie end to end."""
         scales = np.ones(len(symbols))
         for at, _, _, scale in self._forward(symbols, lengths):
             scales[at] = scale
         return np.bincount(np.repeat(np.arange(len(lengths)), lengths), np.log10(scales), len(lengths))
 
     def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> "HiddenMarkovModel":
-        """How often each start, transition and emission is expected to have been used: Baum-Welch's expectation step."""
+        """How often each start, transition and emission is expected to have been used in the sequences."""
         n_symbols, n_states = self.emissions.shape
         steps = list(self._forward(symbols, lengths))
         flow, emitted, posteriors = np.zeros((n_states, n_states)), [], []

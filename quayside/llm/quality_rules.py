@@ -78,8 +78,8 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     # Thinning first keeps the final choice from gathering ``max_examples`` rows from every partition.
     one_in = max(usable.count() // (2 * max_examples), 1)
     thinned = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
-    verdicts = thinned.selectExpr("doc_id", "quality <=> 0 AS low", "toxic <=> 1 AS toxic").groupBy("doc_id").agg(*worst)
-    chosen = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    verdicts = thinned.selectExpr("doc_id", "quality <=> 0 AS low", "toxic <=> 1 AS toxic")
+    chosen = verdicts.groupBy("doc_id").agg(*worst).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     return keyed(documents).join(F.broadcast(chosen), "doc_id").groupBy("text").agg(*worst)
 
 

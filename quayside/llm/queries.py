@@ -58,9 +58,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
     model = train_language_model(documents.filter(~held_out))
-    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    scores = model.score(documents)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = model.score(documents).withColumn("train_tokens", F.lit(model.n_tokens).cast("long"))
+    figures = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return scores.select("doc_id", held_out.alias("held_out"), *figures)
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:

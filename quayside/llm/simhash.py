@@ -53,7 +53,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """
     radius = (max_distance + 1) // 2
     masks = [sum(1 << bit for bit in bits) for flips in range(radius + 1) for bits in combinations(range(64), flips)]
-    spread = fingerprints.select("fingerprint").repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
+    n_tasks = shuffle_partitions(fingerprints.sparkSession)
+    spread = fingerprints.select("fingerprint").repartition(n_tasks, "fingerprint")
     flipped = spread.withColumn("mask", F.explode(F.lit(np.array(masks, np.uint64).view(np.int64))))
     variants = flipped.select(F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"), "mask")
     nearest = F.first("mask").over(

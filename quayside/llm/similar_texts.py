@@ -37,7 +37,9 @@ class Similarity:
         return set(map(b" ".join, zip(*(words[start:] for start in range(self.shingle_words)), strict=False)))
 
 
-def similar_components(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_texts: int = 128) -> DataFrame:
+def similar_components(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, tile_texts: int = 128
+) -> DataFrame:
     """The ``connected_components`` of all similar pairs of nodes that share a bucket.
 
     ``members`` holds distinct (``bucket``, ``node``), and ``texts`` each binary ``node`` with its ``text`` as bytes and
@@ -67,7 +69,7 @@ def similar_components(members: DataFrame, texts: DataFrame, similarity: Similar
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components, with ``n_members`` and the ``largest`` component and its count."""
+    """The members of buckets with several components, with ``n_members`` and the ``largest`` component."""
     sizes = members.groupBy("bucket", "component").count().groupBy("bucket")
     buckets = sizes.agg(F.sum("count").alias("n_members"), F.max(F.struct("count", "component")).alias("largest"))
     return skew_join(members, buckets.filter("n_members > largest.count"), "bucket")

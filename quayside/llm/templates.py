@@ -2,8 +2,8 @@
 
 A template is text with ``{{ expression }}``, ``{% if %}``, ``{% elif %}``, ``{% else %}``, ``{% endif %}`` and
 ``{# comments #}``. What lies between ``{% generation %}`` and ``{% endgeneration %}`` comes under the loss mask.
-A ``-`` just inside a tag strips the white space on that side. The one ``{% for message in messages %}`` loop divides the
-template into an opening, a turn and a closing, so that the turns of a long conversation can be rendered apart.
+A ``-`` just inside a tag strips the white space on that side. The one ``{% for message in messages %}`` loop divides
+the template into an opening, a turn and a closing, so that the turns of a long conversation can be rendered apart.
 
 Expressions are a small subset of Python. They are never passed to ``eval``, and can reach only literals, the listed
 variables and the listed functions, so a template cannot touch an object, a file or the interpreter.

@@ -15,7 +15,9 @@ from quayside.session import shuffle_partitions
 _BLOCK_SCHEMA = "path string, first long, stop long, file_tokens long, separators array<int>, found long, last_end long"
 
 
-def count_tokens(token_files: DataFrame, separator: int, token_type: str = "<u2", block_tokens: int = 2**22) -> DataFrame:
+def count_tokens(
+    token_files: DataFrame, separator: int, token_type: str = "<u2", block_tokens: int = 2**22
+) -> DataFrame:
     """One row per document of the ``token_files`` (``path``, ``size`` in bytes), which hold ids of ``token_type``.
 
     Columns: ``path``, the document's ``position`` in its file from 0, its ``start`` in tokens, ``n_tokens`` without the
@@ -27,9 +29,10 @@ def count_tokens(token_files: DataFrame, separator: int, token_type: str = "<u2"
     summary per block then tells each block how many documents came before it, and where its first one began.
     """
     sizes = token_files.select("path", "size").dropna().groupBy("path").agg(F.max("size").alias("size"))
-    filled = sizes.selectExpr("path", f"size DIV {np.dtype(token_type).itemsize} AS file_tokens").filter("file_tokens > 0")
     blocks = (
-        filled.withColumn("first", F.expr(f"explode(sequence(0L, file_tokens - 1, {block_tokens}L))"))
+        sizes.selectExpr("path", f"size DIV {np.dtype(token_type).itemsize} AS file_tokens")
+        .filter("file_tokens > 0")
+        .withColumn("first", F.expr(f"explode(sequence(0L, file_tokens - 1, {block_tokens}L))"))
         .withColumn("stop", F.least(F.col("first") + block_tokens, "file_tokens"))
         .repartition(shuffle_partitions(token_files.sparkSession))
     )

@@ -24,7 +24,9 @@ from quayside.storage.scratch import release
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _READ_AHEAD_BYTES = 2**22
 
-_RECORD_SCHEMA = "path string, offset long, fields map<string, string>, payload_bytes long, payload binary, problem string"
+_RECORD_SCHEMA = (
+    "path string, offset long, fields map<string, string>, payload_bytes long, payload binary, problem string"
+)
 
 
 def write_archives(
@@ -35,7 +37,7 @@ def write_archives(
     max_file_bytes: int = 2**30,
     compression_level: int = 4,
 ) -> DataFrame:
-    """Add a record per page (``page_id``, ``url``, ``html``) to ``folder``; return the new files' ``path`` and ``size``.
+    """Add a record per page (``page_id``, ``url``, ``html``) to ``folder``; return each file's ``path`` and ``size``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is a response and the
     others revisit it. A null id ranks lowest, and rows that tie are all responses under one record id. Null html is an

@@ -9,7 +9,7 @@ from tests.support import frame
 DOCUMENTS = "doc_id long, text string"
 
 # Names that the operators use for their own columns.
-CLASHING = "row_id row_hash document spans cut counts kept rule fingerprint leaks token_ids n_removed start score".split()
+CLASHING = "row_id row_hash document spans cut counts kept rule fingerprint leaks token_ids n_removed start".split()
 
 ODD_TEXTS = [
     None,

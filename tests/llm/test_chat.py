@@ -40,8 +40,8 @@ def test_the_language_has_branches_loop_variables_comments_and_trimming():
 
 
 def test_constants_are_folded_into_fixed_text():
-    source = in_loop("a{{ upper(name) + 'c' }}{% if level > 1 %}d{% else %}{{ message.role }}{% endif %}{{ loop.index }}")
-    _, turn, _ = parse(source, {"name": "b", "level": 2})
+    body = "a{{ upper(name) + 'c' }}{% if level > 1 %}d{% else %}{{ message.role }}{% endif %}{{ loop.index }}"
+    _, turn, _ = parse(in_loop(body), {"name": "b", "level": 2})
     assert fold(turn) == Block((Write(Constant("aBcd")), Write(Variable("loop.index"))))
 
 
@@ -49,8 +49,8 @@ def test_constants_are_folded_into_fixed_text():
     "source",
     [
         *map(in_loop, ["{{ message.__class__ }}", "{{ ''.join }}", "{{ open('x') }}", "{{ upper }}", "{{ 9 ** 9 }}"]),
-        *map(in_loop, ["{{ (lambda: 1)() }}", "{{ '%9d' % 1 }}", "{{ 1 +", "{{ }}", "{% if true %}", "{% include x %}"]),
-        in_loop(in_loop("")),
+        *map(in_loop, ["{{ (lambda: 1)() }}", "{{ '%9d' % 1 }}", "{{ 1 +", "{{ }}"]),
+        *map(in_loop, ["{% if true %}", "{% include x %}", in_loop("")]),
         "{{ message.role }}" + in_loop(""),
         "no loop",
     ],

@@ -87,7 +87,8 @@ def test_the_query_flags_the_sample_documents_that_quote_an_item(spark, samples)
     folder = samples / "sf0.01"
     items = [words_of(text) for text in pq.read_table(folder / "benchmark.parquet")["text"].to_pylist()]
     halves = [" ".join(half) for words in items for half in (words[: len(words) // 2], words[len(words) // 2 :])]
-    texts = {row["doc_id"]: " ".join(words_of(row["text"])) for row in pq.read_table(folder / "documents.parquet").to_pylist()}
+    rows = pq.read_table(folder / "documents.parquet").to_pylist()
+    texts = {row["doc_id"]: " ".join(words_of(row["text"])) for row in rows}
     expected = {doc_id: any(half in text for half in halves) for doc_id, text in texts.items()}
     assert any(expected.values())
     assert lookup(benchmark_leaks(spark, str(folder)), "doc_id", "contaminated") == expected

@@ -36,7 +36,8 @@ def paths(chain, sequence):
 
 def plain_score(model, counts, text):
     """The forward recursion one token at a time, with emissions worked out from the corpus counts."""
-    frequent = {word: END + 1 + rank for rank, word in enumerate(model.lookup.words[: model.lookup.n_frequent].tolist())}
+    with_symbols = model.lookup.words[: model.lookup.n_frequent].tolist()
+    frequent = {word: symbol for symbol, word in enumerate(with_symbols, start=END + 1)}
     words = words_of(lower_ascii(text))
     classed = [word for word in {*counts, *words} if word not in frequent]
     class_of = dict(zip(classed, word_classes(pa.array(classed, pa.string())), strict=True))

@@ -61,7 +61,8 @@ def test_odd_rows_and_labels_are_judged_once_each_in_one_pass(spark):
     texts = [prose(seed, 80).replace(" ", "### " if seed % 2 else " ") for seed in range(30)]
     rows = with_odd_rows(texts)
     marks = [(seed, 1 - seed % 2, None) for seed in range(24)]
-    labels = frame(spark, [*marks, *marks[:4], (1, 1, 0), (None, 0, 1), (26, None, None), (999, 0, 0)], SCHEMAS["labels"])
+    odd_marks = [*marks[:4], (1, 1, 0), (None, 0, 1), (26, None, None), (999, 0, 0)]
+    labels = frame(spark, marks + odd_marks, SCHEMAS["labels"])
     verdicts = learn_quality_rules(documents(spark, rows), labels).judge(documents(spark, rows))
     assert bag(verdicts, "doc_id", "document.text") == Counter(rows)
     assert bag(verdicts.filter("kept"), "doc_id") == Counter(zip([*range(0, 30, 2), None, -7, -7, -7]))

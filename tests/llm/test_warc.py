@@ -38,7 +38,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
     rows += [(4, "http://a.test/?q=%20", "twice")] * 2
     folder = tmp_path / "odd [name] 100%"
     records = read_archives(write_archives(pages(spark, rows), str(folder), max_file_bytes=1))
-    assert bag(records, "page_id", "payload", "problem") == Counter((row[0], (row[2] or "").encode(), None) for row in rows)
+    expected = Counter((page_id, (html or "").encode(), None) for page_id, _, html in rows)
+    assert bag(records, "page_id", "payload", "problem") == expected
     assert {url for (url,) in bag(records, "url")} == {
         "http://a.test/%C3%A9%20x%0D%0AWARC-Type:%20y",
         "about:blank",
