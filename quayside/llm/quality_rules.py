@@ -18,9 +18,9 @@ MAX_REPEAT_PERCENT = 50
 
 _BASE_FAILED = f"counts.n_words < {MIN_WORDS} OR 100 * counts.n_repeat_words > {MAX_REPEAT_PERCENT} * counts.n_words"
 
-_MAX_FLAGGED_WORDS = 200
-# A word is flagged if it is in this many toxic examples, and in this share of them, and most of its examples are toxic.
-_MIN_TOXIC_EXAMPLES, _MIN_TOXIC_SHARE, _MIN_PRECISION = 5, 0.05, 0.75
+_MAX_FLAGGED_WORDS = 5000
+# A word is flagged if this share of its examples would be toxic even with a few more harmless ones.
+_MIN_TOXIC_SHARE, _ASSUMED_HARMLESS = 0.8, 2
 
 
 @dataclass(frozen=True)
@@ -84,10 +84,9 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 
 
 def _flagged_words(examples: DataFrame) -> tuple[str, ...]:
-    needed = max(_MIN_TOXIC_EXAMPLES, _MIN_TOXIC_SHARE * examples.filter("toxic").count())
     words = map_chunks(examples, "text", _examples_per_word, "word string, examples long, toxic long")
     totals = words.groupBy("word").agg(F.sum("examples").alias("examples"), F.sum("toxic").alias("toxic"))
-    typical = totals.filter((F.col("toxic") >= needed) & (F.col("toxic") >= _MIN_PRECISION * F.col("examples")))
+    typical = totals.filter(F.col("toxic") >= _MIN_TOXIC_SHARE * (F.col("examples") + _ASSUMED_HARMLESS))
     return tuple(row.word for row in typical.orderBy(F.desc("toxic"), "word").limit(_MAX_FLAGGED_WORDS).collect())
 
 
