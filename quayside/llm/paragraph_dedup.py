@@ -1,8 +1,9 @@
 """Removal of repeated and nearly repeated paragraphs, by MinHash banding and exact verification.
 
 A paragraph is a line. A passage that was pasted into the middle of other text would not make two lines similar, so a
-long paragraph also takes part through *excerpts*, which start where its own words say. Paragraphs and excerpts, the
-*units*, are then treated alike.
+long paragraph also takes part through *excerpts*, which start where its own words say. Paragraphs and excerpts are
+the *units*. Excerpts are not banded and match only equal units: they are so short that one changed word would take
+most of them below the threshold, while two that overlap within one clean paragraph could be above it.
 """
 
 from functools import partial
@@ -43,7 +44,7 @@ def remove_repeated_paragraphs(
 
     Paragraphs under ``min_words`` stay. Excerpts have that length and are so placed that equal passages of twice as
     many words always have some in common, wherever they stand in their paragraphs. Equal units are always found, and
-    a pair at the threshold with chance ``recall``. Clusters are chains of pairs whose exact similarity was verified.
+    paragraphs at the threshold with chance ``recall``. Clusters are chains of exactly verified pairs.
 
     Returns one row per input row, with the columns of ``remove_spans``. Null and empty texts lose nothing, and long
     ones are searched whole. Null ids come last, and between texts under one id their hash decides. Rows with the same
@@ -86,12 +87,12 @@ def _texts(nodes: DataFrame, rows: DataFrame) -> DataFrame:
     wanted = F.collect_list(F.struct("node", "copies", "start", "end")).alias("wanted")
     requests = nodes.select("node", "copies", "first.*").groupBy(*ROW_KEY).agg(wanted)
     contents = rows.select(*ROW_KEY, F.col("text").cast("binary").alias("content"))
-    cut = "transform(wanted, at -> struct(at.node, at.copies, substr(content, at.start + 1, at.end - at.start) AS text))"
+    cut = "transform(wanted, w -> struct(w.node, w.copies, substr(content, w.start + 1, w.end - w.start) AS text))"
     return skew_join(contents, requests, ROW_KEY).selectExpr(f"inline({cut})").distinct()
 
 
 def _signed_units(rows: pa.RecordBatch, shingle_words: int, min_words: int, bands: tuple[int, int]) -> dict:
-    """Each unit's place, its ``buckets``, one per band, and as ``node`` a 128-bit digest of its shingles."""
+    """Each unit's place, a 128-bit digest of its shingles as ``node``, and a paragraph's ``buckets``."""
     data, offsets = flat_bytes(pc.ascii_lower(rows["text"]))
     words = find_words(data, offsets, is_visible(data))
     shingles = mix(window_hashes(np.append(words.hashes, np.zeros(shingle_words, np.uint64)), shingle_words))
@@ -111,18 +112,11 @@ def _signed_units(rows: pa.RecordBatch, shingle_words: int, min_words: int, band
     first, stop = np.concatenate([line_words[lines], excerpts]), np.concatenate([line_words[lines + 1], after])
     starts = np.concatenate([line_bytes[lines], words.starts[excerpts]])
     ends = np.concatenate([line_bytes[lines + 1], excerpt_ends])
-    order = np.argsort(starts)
-    ranges = np.column_stack([first, stop - shingle_words + 1])[order].ravel()
-    starts, ends = starts[order], ends[order]
-
-    def per_unit(reduction: np.ufunc, values: np.ndarray) -> np.ndarray:
-        return reduction.reduceat(values, ranges)[::2]
-
-    buckets = np.zeros((len(starts), bands[0]), np.uint64)
-    for number, multiplier in enumerate(mix(np.arange(1, np.prod(bands) + 1, dtype=np.uint64)) | 1):
-        band = number // bands[1]
-        buckets[:, band] = mix(buckets[:, band] + per_unit(np.minimum, shingles * multiplier))
-    digests = np.column_stack([per_unit(np.add, shingles), per_unit(np.add, mix(shingles))])
+    last = stop - shingle_words + 1
+    sums = (np.append(np.uint64(0), np.cumsum(values)) for values in (shingles, mix(shingles)))
+    digests = np.column_stack([running[last] - running[first] for running in sums])
+    buckets = _band_keys(shingles, np.column_stack([first, last])[: len(lines)].ravel(), *bands)
+    bucket_offsets = np.minimum(np.arange(len(starts) + 1), len(lines)) * bands[0]
 
     owner = np.searchsorted(offsets, starts, "right") - 1
     return {
@@ -130,5 +124,14 @@ def _signed_units(rows: pa.RecordBatch, shingle_words: int, min_words: int, band
         "start": starts - offsets[owner],
         "end": ends - offsets[owner],
         "node": pa.Array.from_buffers(pa.binary(16), len(starts), [None, pa.py_buffer(digests.ravel())]),
-        "buckets": pa.ListArray.from_arrays(np.arange(len(starts) + 1) * bands[0], buckets.view(np.int64).ravel()),
+        "buckets": pa.ListArray.from_arrays(bucket_offsets, buckets.view(np.int64).ravel()),
     }
+
+
+def _band_keys(shingles: np.ndarray, ranges: np.ndarray, n_bands: int, n_hashes: int) -> np.ndarray:
+    """For each range of shingles, given as a start and a stop in turn, one key per band of its MinHash signature."""
+    keys = np.zeros((len(ranges) // 2, n_bands), np.uint64)
+    for number, multiplier in enumerate(mix(np.arange(1, n_bands * n_hashes + 1, dtype=np.uint64)) | 1):
+        band = number // n_hashes
+        keys[:, band] = mix(keys[:, band] + np.minimum.reduceat(shingles * multiplier, ranges)[::2])
+    return keys
