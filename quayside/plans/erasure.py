@@ -1,5 +1,6 @@
 """Erasing users from the order and item tables, from their history and from their reject stores."""
 
+from copy import copy
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -40,7 +41,9 @@ def _erase_from(target: Target, *id_lists: DataFrame) -> list[str]:
         return rows
 
     def from_table() -> list[str]:
-        table = target.table
+        # Kept changes would hold the very rows that are erased.
+        table = copy(target.table)
+        table.keeps_changes = False
         table.commit(replace_rows("erase", table, target.dataset.key, lambda rows: mark(rows).filter("is_marked")))
         return expire_versions(table, keep_versions=1, grace_days=0)
 

@@ -31,7 +31,7 @@ def follow(
     goal = up_to or source.latest()
 
     def plan(base: Version) -> Change:
-        reflected = source.version(base.progress.get(_SOURCE_FEED, 0))
+        reflected = source.record_of(base.progress.get(_SOURCE_FEED, 0))
         return catch_up(reflected, goal)(base)
 
     return follower.commit(plan, LoadId(_SOURCE_FEED, goal.number))
@@ -65,16 +65,21 @@ class Summary:
         return self.totals.read().filter(F.col(self.count) > 0).select(*self.groups, self.count, *self.amounts)
 
     def _fold_in(self, before: Version, after: Version) -> Plan:
-        """Add each changed row to its group's totals and to their changes, and the earlier totals to the totals."""
+        """Add each changed row to its group's totals and to their changes, and the earlier totals to the totals.
+
+        If the version that the totals reflect has expired, all rows are counted afresh instead.
+        """
+        afresh = before.number < self.source.first_kept()
         signed = {self.count: F.col("sign"), **{name: F.col("sign") * F.col(of) for name, of in self.amounts.items()}}
         movements = {f"{name}{suffix}": value for suffix in ("", "_change") for name, value in signed.items()}
-        changes = signed_rows(self.source, before, after).select(
+        changes = signed_rows(self.source, Version() if afresh else before, after).select(
             *[value.alias(name) for name, value in {**self.groups, **movements}.items()]
         )
         count, count_change = counts = (self.count, f"{self.count}_change")
 
         def totals(base: Version) -> DataFrame:
-            earlier = [self.totals.read(base).select(*self.groups, *signed)] if base.number else []
+            carried = [(-F.col(name)).alias(f"{name}_change") if afresh else name for name in signed]
+            earlier = [self.totals.read(base).select(*self.groups, *carried)] if base.number else []
             return (
                 union_all([changes, *earlier])
                 .groupBy(*self.groups)

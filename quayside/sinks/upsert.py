@@ -130,7 +130,8 @@ def _exchange(
     with cached(marked) if table.keeps_changes and not are_few else nullcontext():
         staying, going = marked.filter(~F.col(_GOES)), marked.filter(_GOES).select(*schema.names)
         keys = matches.select(matches.columns[0])
-        coming = union_all([going.limit(0), arriving(F.broadcast(keys) if are_few else keys, going)])
+        coming = arriving(F.broadcast(keys) if are_few else keys, going)
+        coming = union_all([going.limit(0), coming]).select(*schema.names)
 
         is_copied = F.col(_FILE_BYTES) >= LARGE_FILE_BYTES
         if not are_few or overlap.largest_file < LARGE_FILE_BYTES:

@@ -110,17 +110,19 @@ def listing(spark: SparkSession, pattern: str, missing_ok: bool = False) -> Data
     pattern = qualified(spark, pattern)
     if not (missing_ok or exists(spark, fixed_prefix(pattern))):
         raise FileNotFoundError(f"{fixed_prefix(pattern)} does not exist")
-    reader = spark.read.format("binaryFile").option("ignoreMissingFiles", True)
+    reader = spark.read.format("binaryFile").options(ignoreMissingFiles=True, recursiveFileLookup=True)
     folder, _, name = pattern.rpartition("/")
+    # Listing one folder takes far fewer requests than looking up each file that a pattern matches.
+    by_ending = folder == fixed_prefix(pattern) and name.startswith("*.")
     try:
-        # Listing one folder takes far fewer requests than looking up each file that a pattern matches.
-        by_ending = folder == fixed_prefix(pattern) and name.startswith("*.")
         found = reader.load(folder, pathGlobFilter=name) if by_ending else reader.load(pattern)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         found = reader.load([])
-    return found.selectExpr("path", "length AS size", "unix_millis(modificationTime) AS modified")
+    # Without the recursion, a subfolder named like a partition would hide the files beside it.
+    own = found.filter(f"regexp_count(path, '/') <= {pattern.count('/') + (not by_ending)}")
+    return own.selectExpr("path", "length AS size", "unix_millis(modificationTime) AS modified")
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:

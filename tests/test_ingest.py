@@ -106,6 +106,14 @@ def test_without_an_archive_files_are_remembered_as_loaded(spark, tmp_path):
     assert bag(target.table.read(), "order_id") == {("a",): 1, ("b",): 1}
 
 
+@pytest.mark.parametrize("pattern", ["", "/*.csv"])
+def test_a_subfolder_neither_hides_files_nor_is_loaded(spark, landing, job, pattern):
+    write_export(landing / "a.csv", order("a"))
+    write_export(landing / "day=1" / "b.csv", order("b"))
+    run_job(spark, replace(job, source_path=f"{landing}{pattern}"))
+    assert (bag(spark.table("ordersdb.orders"), "order_id"), names_in(landing)) == ({("a",): 1}, ["day=1"])
+
+
 def test_a_single_file_can_be_the_source(spark, tmp_path, landing, job):
     write_export(landing / "a.csv", order("a"))
     run_job(spark, replace(job, source_path=str(landing / "a.csv"), archive_path=str(tmp_path / "kept")))

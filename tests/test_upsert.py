@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from quayside.operators import joins
 from quayside.plans.changes import signed_rows
-from quayside.plans.maintenance import compact, restore
+from quayside.plans.maintenance import compact, expire_versions, restore
+from quayside.plans.summaries import Summary
 from quayside.sinks import upsert, writes
 from quayside.sinks.table import Table
 from quayside.sinks.versions import Change
@@ -115,6 +116,21 @@ def test_kept_changes_are_just_the_matched_and_the_arriving_rows(spark, tmp_path
     )
 
 
+def test_a_summary_opens_no_data_file_unless_its_version_has_expired(spark, tmp_path):
+    table = day_of_many_files(spark, tmp_path / "table", keeps_changes=True)
+    summary = Summary(table, Table(spark, str(tmp_path / "totals")), {"day": F.col("day")}, "rows")
+    summary.refresh()
+    merge(table, ("250", FRIDAY, 2))
+    expire_versions(table, keep_versions=1)
+    assert bag(summary.totals.read(summary.refresh())) == {(MONDAY, 599, -1): 1, (FRIDAY, 1, 1): 1}
+
+    merge(table, ("250", TUESDAY, 2), ("7", TUESDAY, 2))
+    for path in (tmp_path / "table" / "data").rglob("*.parquet"):
+        path.write_text("corrupted on purpose, so that opening it fails")
+    summary.refresh()
+    assert bag(summary.read()) == {(MONDAY, 598): 1, (TUESDAY, 2): 1}
+
+
 def test_the_first_pass_reads_only_keys_and_thins_them_out_before_a_shuffle(spark, tmp_path):
     table = table_of(spark, tmp_path / "table", ("a", MONDAY, 1))
     rows = table_of(spark, tmp_path / "batch", ("a", MONDAY, 2)).read().filter("value = 2")
