@@ -124,7 +124,8 @@ def _ingest(spark: SparkSession, options: Namespace) -> dict:
 
 def _run_all(spark: SparkSession, options: Namespace) -> dict:
     """Load orders, order items and products in turn, stopping at the first failure."""
-    return run_all(spark, _lake_jobs(options, MIXED_MODES if options.mixed_modes else None), f"{options.lake}/outcomes")
+    jobs = _lake_jobs(options, MIXED_MODES if options.mixed_modes else None)
+    return run_all(spark, jobs, f"{options.lake}/outcomes", options.work_ahead)
 
 
 def _watch(spark: SparkSession, options: Namespace) -> dict:
@@ -137,7 +138,7 @@ def _watch(spark: SparkSession, options: Namespace) -> dict:
 def _on_notice(spark: SparkSession, options: Namespace) -> dict:
     """Load and archive the files of all three datasets as the object store announces them."""
     pending, locate = Table(spark, f"{options.lake}/processed/pending_files"), in_bucket_at(spark, options.lake)
-    runs = NoticeRuns(_lake_jobs(options), f"{options.lake}/outcomes", pending, locate)
+    runs = NoticeRuns(_lake_jobs(options), f"{options.lake}/outcomes", pending, locate, options.work_ahead)
     notices = spark.readStream.json(options.notices, NOTICE_SCHEMA)
     return _run_stream(spark, runs, runs.on_notices(notices, TriggerRule(options.bucket), options.checkpoint), options)
 
@@ -271,6 +272,12 @@ def _lake_options(parser: ArgumentParser) -> None:
     parser.add_argument("lake", help="the folder that holds raw/, processed/ and rejected/")
 
 
+def _full_run_options(parser: ArgumentParser) -> None:
+    _lake_options(parser)
+    _load_options(parser)
+    parser.add_argument("--work-ahead", action="store_true", help="read all datasets at once, and commit them in turn")
+
+
 def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="where the stream remembers what it has read")
     parser.add_argument("--every", type=int, metavar="SECONDS", help="without it, stop when nothing is waiting")
@@ -299,13 +306,13 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("--quarantine-path", help="hold back files with too many rejects, and keep their rows here")
     ingest.add_argument("--max-rejected-share", type=Fraction, default=IngestJob.max_rejected_share)
 
-    all_three = add("run-all", _run_all, _lake_options, _load_options)
+    all_three = add("run-all", _run_all, _full_run_options)
     all_three.add_argument("--mixed-modes", action="store_true", help="merge orders, append items, overwrite products")
 
     watch = add("watch", _watch, _job_options, _archive_options, _stream_options)
     watch.add_argument("--mode", type=Mode, choices=STREAM_MODES, default=Mode.MERGE_LATEST)
 
-    on_notice = add("on-notice", _on_notice, _lake_options, _load_options, _stream_options)
+    on_notice = add("on-notice", _on_notice, _full_run_options, _stream_options)
     on_notice.add_argument("--notices", required=True, help="the folder in which notices arrive as JSON lines")
     on_notice.add_argument("--bucket", required=True, help="the name under which the notices know the lake")
 

@@ -27,10 +27,11 @@ def signed_rows(table: Table, before: Version, after: Version) -> DataFrame:
     If every commit between them only added files, only compacted them or kept its changes, just the changed rows are
     read. Otherwise the files in which the versions differ are, and a row that was copied along has both signs.
     """
-    schema = writes.widened(before.schema, after.schema)
-    between = map(table.record_of, range(before.number + 1, after.number))
-    steps = [(old, new) for old, new in pairwise([before, *between, after]) if new.operation != "compact"]
-    if before.number >= after.number or any(old.parts_beyond(new) and not new.changes for old, new in steps):
+    before, after = table.version(before.number), table.version(after.number)
+    schema, goes_forward = writes.widened(before.schema, after.schema), 0 < before.number < after.number
+    versions = map(table.record_of, range(before.number, after.number + 1) if goes_forward else ())
+    steps = [(old, new) for old, new in pairwise(versions) if new.operation != "compact"]
+    if not goes_forward or any(old.parts_beyond(new) and not new.changes for old, new in steps):
         sides = ((after, before, 1), (before, after, -1))
         return union_all(
             table.scan(one.parts_beyond(other), schema, one.retired, f"{sign} AS sign") for one, other, sign in sides

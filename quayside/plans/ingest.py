@@ -111,11 +111,11 @@ def open_table(spark: SparkSession, path: str, dataset: Dataset) -> Table:
     return Table(spark, path, dataset.partition_by, dataset.table_name)
 
 
-def run_job(spark: SparkSession, job: IngestJob) -> RunReport:
-    """Run the ingestion job."""
+def run_job(spark: SparkSession, job: IngestJob, before_commit: Sequence[Callable[[], object]] = ()) -> RunReport:
+    """Run the ingestion job. The steps ``before_commit`` may hold a load up, or stop it by raising."""
     logger.info("%s: loading %s from %s", job.job_name, job.dataset_type, job.source_path)
     # Lost rejects can be rebuilt from the archive, so they are no reason to hold up the table.
-    target = replace(job.target(spark), rejects_may_fail=True)
+    target = replace(job.target(spark), rejects_may_fail=True, before_commit=before_commit)
     loader = job.loader(spark)
     return ingest(job.source_path, target, job.reader, job.archive_path, loader, job.batch_per_file, job.selection)
 
@@ -171,8 +171,8 @@ def _read_as_one_batch(spark: SparkSession, batch: Sequence[FileInfo], dataset:
 def _load_counted(loader: Loader, ledger: Table, deliveries: DataFrame, target: Target, load_id: LoadId) -> LoadReport:
     """Count each file's rows from the load's own scan. The ledger goes first, as a committed load is not repeated."""
     with cached(deliveries):
-        ledger.commit(writes.append(ledger, rows_by_file(deliveries, "rows_read")), load_id)
-        return loader(deliveries, target, load_id)
+        enter = partial(ledger.commit, writes.append(ledger, rows_by_file(deliveries, "rows_read")), load_id)
+        return loader(deliveries, replace(target, before_commit=[enter, *target.before_commit]), load_id)
 
 
 def _load_files(read: Callable[[], DataFrame], loader: Loader, target: Target, load_id: LoadId) -> LoadReport:

@@ -4,7 +4,7 @@ Batch runs and streams both come through here. The deliveries are scanned once.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
@@ -59,6 +59,7 @@ class Target:
         refine: a last step on the kept rows, such as a filter or further columns.
         rejects_may_fail: whether a failure to store the rejects is only reported, and the load goes on.
         rows_are_new: whether it is known that no valid row is stored yet, so that the table need not be searched.
+        before_commit: steps that run while the table's files are written, before any reject or row becomes visible.
     """
 
     dataset: Dataset
@@ -69,6 +70,7 @@ class Target:
     refine: Callable[[DataFrame], DataFrame] | None = None
     rejects_may_fail: bool = False
     rows_are_new: bool = False
+    before_commit: Sequence[Callable[[], object]] = ()
 
 
 @dataclass(frozen=True)
@@ -133,13 +135,15 @@ def _store(condensed: DataFrame, target: Target, load_id: LoadId | None) -> Load
     write = _write_plan(target, rows_to_store(condensed.filter(is_kept), target))
 
     @cache
-    def store_rejects() -> None:
+    def prepare_commit() -> None:
+        for step in target.before_commit:
+            step()
         if target.rejects and counts["rows_rejected"]:
             with tolerated("writing rejects", warnings) if target.rejects_may_fail else nullcontext():
                 target.rejects.add(with_all_copies(condensed.filter(~is_valid())), load_id)
 
     def plan(base: Version) -> Change:
-        change, _ = together(target.table.spark, partial(write, base), store_rejects)
+        change, _ = together(target.table.spark, partial(write, base), prepare_commit)
         return replace(change, operation=target.mode.value, counts={**counts, **change.counts})
 
     try:

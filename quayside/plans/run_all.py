@@ -1,8 +1,10 @@
 """The full run: orders, order items and products in turn, stopping at the first failure."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future
 from datetime import UTC, datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from quayside.datasets import SHOP_NAMES
 from quayside.operators.validation import Bounds
 from quayside.plans.ingest import IngestJob, run_job
 from quayside.plans.load import Mode, summary_of
+from quayside.session import together
 from quayside.storage.log import Record, RecordLog
 
 logger = logging.getLogger(__name__)
@@ -31,6 +34,10 @@ class RunFailed(RuntimeError):
     """A dataset could not be loaded."""
 
 
+class _NotItsTurn(Exception):
+    """Stops a job that was working ahead of one that has failed."""
+
+
 def lake_job(lake: str, dataset_type: str, **options: Any) -> IngestJob:
     """The job that loads ``<lake>/raw/<dataset>/*.csv`` into ``<lake>/processed/<dataset>``."""
     parameters = {
@@ -55,19 +62,35 @@ def lake_jobs(
     ]
 
 
-def run_all(spark: SparkSession, jobs: Sequence[IngestJob], outcomes_path: str) -> Record:
+def run_all(spark: SparkSession, jobs: Sequence[IngestJob], outcomes_path: str, work_ahead: bool = False) -> Record:
     """Run each job once the one before has succeeded, then record and return a single outcome.
 
     The outcome's ``status`` is ``succeeded`` or ``failed``, and ``failed_dataset`` names the culprit. Whatever was
     committed before a failure stays, and running again finishes the rest.
+
+    With ``work_ahead`` all jobs read their files at once, and only wait their turn to store rejects and commit. That
+    shortens a run, at the price of work in vain when one fails.
     """
-    steps, failed_dataset = [], None
-    for number, job in enumerate(jobs, start=1):
-        step = {"step": number, "job_name": job.job_name, "dataset": job.dataset_type, "mode": job.mode}
-        step |= {"status": "not_run"} if failed_dataset else _attempt(spark, job)
-        steps.append(step)
-        if step["status"] == "failed":
-            failed_dataset = job.dataset_type
+    ends = [Future() for _ in jobs]
+
+    def run(index: int) -> None:
+        def may_run() -> bool:
+            return not index or ends[index - 1].result()["status"] == "succeeded"
+
+        end = _attempt(spark, jobs[index], may_run) if work_ahead or may_run() else None
+        ends[index].set_result(end if may_run() else {"status": "not_run"})
+
+    if work_ahead:
+        together(spark, *[partial(run, index) for index in range(len(jobs))])
+    else:
+        for index in range(len(jobs)):
+            run(index)
+
+    steps = [
+        {"step": number, "job_name": job.job_name, "dataset": job.dataset_type, "mode": job.mode, **end.result()}
+        for number, (job, end) in enumerate(zip(jobs, ends, strict=True), start=1)
+    ]
+    failed_dataset = next((step["dataset"] for step in steps if step["status"] == "failed"), None)
     outcome = {
         "status": "failed" if failed_dataset else "succeeded",
         "failed_dataset": failed_dataset,
@@ -84,9 +107,15 @@ def raise_if_failed(outcome: Record) -> None:
             raise RunFailed(f"run {outcome['attempt']} could not load {step['dataset']}: {step['error']}")
 
 
-def _attempt(spark: SparkSession, job: IngestJob) -> Record:
+def _attempt(spark: SparkSession, job: IngestJob, may_run: Callable[[], bool]) -> Record | None:
+    def await_turn() -> None:
+        if not may_run():
+            raise _NotItsTurn
+
     try:
-        report = run_job(spark, job)
+        report = run_job(spark, job, [await_turn])
+    except _NotItsTurn:
+        return None
     except Exception as error:
         logger.exception("loading %s failed", job.dataset_type)
         return {"status": "failed", "error": summary_of(error)}

@@ -72,7 +72,7 @@ def ingest_on_file_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     exports, notices = together(spark, partial(Exports, lake, plain=False), feed.notices)
     exports.land()
     jobs = [lake.job(name, ledger_path=lake.ledger(name).path) for name in SHOP_NAMES]
-    runs = NoticeRuns(jobs, f"{lake.root}/outcomes", lake.table("pending_files"), exports.locate)
+    runs = NoticeRuns(jobs, f"{lake.root}/outcomes", lake.table("pending_files"), exports.locate, work_ahead=True)
     feed.play(partial(runs.on_notices, notices, SHOP_TRIGGER))
     return lake.file_counts()
 

@@ -3,9 +3,11 @@
 import re
 import uuid
 from collections.abc import Callable, Iterable
+from functools import cache
 from typing import NamedTuple
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,9 +25,15 @@ class FileInfo(NamedTuple):
     modified: int
 
 
+@cache
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+    path_class, configuration = _hadoop(spark.sparkContext)
+    located = path_class(path)
+    return located.getFileSystem(configuration), located
 
 
 def _info(status: JavaObject) -> FileInfo:

@@ -29,11 +29,12 @@ class ArrivalRuns:
     """Runs the jobs in turn whenever files land, archives the files, and records an outcome for each run.
 
     Each file is a batch of its own, so the tables do not depend on which files fall into which run. A failed run stops
-    the stream. What it committed stays, and the next run does the rest.
+    the stream. What it committed stays, and the next run does the rest. ``work_ahead`` is that of ``run_all``.
     """
 
-    def __init__(self, spark: SparkSession, jobs: Sequence[IngestJob], outcomes_path: str):
+    def __init__(self, spark: SparkSession, jobs: Sequence[IngestJob], outcomes_path: str, work_ahead: bool = False):
         self._spark, self.outcomes_path, self._one_at_a_time = spark, outcomes_path, RLock()
+        self._work_ahead = work_ahead
         self._jobs = [replace(job, mode=stream_mode(job.mode), batch_per_file=True) for job in jobs]
 
     def on_files(self, checkpoint: str) -> DataStreamWriter:
@@ -52,7 +53,7 @@ class ArrivalRuns:
 
     def _run(self) -> None:
         with self._one_at_a_time:
-            raise_if_failed(run_all(self._spark, self._jobs, self.outcomes_path))
+            raise_if_failed(run_all(self._spark, self._jobs, self.outcomes_path, self._work_ahead))
 
 
 class NoticeRuns(ArrivalRuns):
@@ -62,9 +63,11 @@ class NoticeRuns(ArrivalRuns):
     after its notice is therefore taken by the next run, or by ``catch_up``. A repeated notice finds nothing to load.
     """
 
-    def __init__(self, jobs: Sequence[IngestJob], outcomes_path: str, pending: Table, locate: Locate):
+    def __init__(
+        self, jobs: Sequence[IngestJob], outcomes_path: str, pending: Table, locate: Locate, work_ahead: bool = False
+    ):
         selective = [replace(job, selection=partial(self._with_notice, job)) for job in jobs]
-        super().__init__(pending.spark, selective, outcomes_path)
+        super().__init__(pending.spark, selective, outcomes_path, work_ahead)
         self._pending, self._locate = pending, locate
         writes.create_if_missing(pending, StructType.fromDDL("source_file string"))
 

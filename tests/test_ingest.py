@@ -170,20 +170,22 @@ def test_outputs_must_lie_outside_the_source(spark, landing, job, output):
     assert names_in(landing) == ["a.csv"]
 
 
-def test_a_full_run_stops_at_the_first_failure_and_can_be_finished(spark, tmp_path, landing):
+@pytest.mark.parametrize("work_ahead", [False, True])
+def test_a_full_run_stops_at_the_first_failure_and_can_be_finished(spark, tmp_path, landing, work_ahead):
     jobs, outcomes = lake_jobs(str(tmp_path)), str(tmp_path / "outcomes")
     write_export(landing / "a.csv", order("a"))
-    write_export(tmp_path / "raw" / "products" / "a.csv", ("p", "1", "dairy", "milk"), dataset=PRODUCTS)
-    assert run_all(spark, jobs, outcomes)["failed_dataset"] == "order_items"
+    write_export(tmp_path / "raw" / "products" / "a.csv", ("p", "1", "dairy", "milk"), ("", "2"), dataset=PRODUCTS)
+    assert run_all(spark, jobs, outcomes, work_ahead)["failed_dataset"] == "order_items"
     assert names_in(tmp_path / "raw" / "products") == ["a.csv"]
+    assert not jobs[2].target(spark).table.latest().number and not (tmp_path / "rejected" / "products").exists()
 
     write_export(tmp_path / "raw" / "order_items" / "a.csv", item("i"), dataset=ORDER_ITEMS)
-    assert run_all(spark, jobs, outcomes)["status"] == "succeeded"
+    assert run_all(spark, jobs, outcomes, work_ahead)["status"] == "succeeded"
     assert lookup(recorded_steps(spark, outcomes), "struct(attempt, dataset)", "struct(status, rows_read)") == {
         (1, "orders"): ("succeeded", 1),
         (1, "order_items"): ("failed", 0),
         (1, "products"): ("not_run", 0),
         (2, "orders"): ("succeeded", 0),
         (2, "order_items"): ("succeeded", 1),
-        (2, "products"): ("succeeded", 1),
+        (2, "products"): ("succeeded", 2),
     }
