@@ -24,7 +24,8 @@ def _basket_count(baskets: DataFrame) -> int:
 def _pairs_with_counts(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """Frequent pairs with ``a_count`` and ``b_count``, the baskets of each product."""
     counts = baskets.groupBy("member").count()
-    pairs = cooccurrence.frequent_pairs(baskets, min_baskets)
+    pairable = skew_join(baskets, counts.filter(F.col("count") < min_baskets), "member", "left_anti")
+    pairs = cooccurrence.frequent_pairs(materialize(pairable), min_baskets)
     for side in ("a", "b"):
         pairs = skew_join(pairs, counts.toDF(side, f"{side}_count"), side)
     return pairs
