@@ -48,12 +48,12 @@ def test_covering_finds_planted_conjunctions_despite_wrong_labels(spark):
 
 def test_rules_are_accurate_on_held_out_labels(spark, samples):
     docs, labels = (read_corpus_table(spark, str(samples / "sf0.1"), name) for name in ("documents", "labels"))
-    rules = learn_quality_rules(docs, labels.filter("doc_id % 2 = 0"), max_examples=1000)
+    rules = learn_quality_rules(docs, labels.filter("doc_id % 2 = 0"), max_examples=1900)
     verdicts = rules.judge(docs.join(labels.filter("doc_id % 2 = 1"), "doc_id")).filter("NOT base_failed")
     is_clean = F.expr("document.quality = 1 AND document.toxic = 0")
     kept_share = dict(verdicts.groupBy(is_clean).agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept_share[True] > 0.98
-    assert kept_share[False] < 0.35
+    assert kept_share[False] < 0.2
 
 
 def test_odd_rows_and_labels_are_judged_once_each_in_one_pass(spark):
