@@ -108,9 +108,9 @@ def detect_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each file's inferred types against the declared ones, to see where a load would lose or reject values.
+    """Apply the load's own conversions to the landed files, to see where it would lose or reject values.
 
-    One row per file and typed column that does not fit. A single bad value is enough for that.
+    One row per file and typed column with an unreadable value: how many those are, and their ``effect`` on a load.
     """
     return files.type_drift(_lines(spark, data_dir), SHOP_DATASETS)
 
