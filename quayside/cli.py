@@ -9,10 +9,10 @@ from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.datasets import DATASET_TYPES, SHOP_NAMES, dataset_named
+from quayside.functions.paths import rerooted
 from quayside.plans import maintenance, repair
 from quayside.plans.changes import changed_rows
 from quayside.plans.erasure import erase
@@ -25,7 +25,7 @@ from quayside.session import build_session
 from quayside.sinks import writes
 from quayside.sinks.table import Table
 from quayside.sources.deliveries import READERS, read_as_arrived
-from quayside.sources.notices import NOTICE_SCHEMA, TriggerRule, in_bucket_at
+from quayside.sources.notices import NOTICE_SCHEMA, AnnouncedFiles, TriggerRule
 from quayside.storage import files
 from quayside.storage.log import RecordLog
 from quayside.streaming.arrivals import ArrivalRuns, NoticeRuns
@@ -137,8 +137,13 @@ def _watch(spark: SparkSession, options: Namespace) -> dict:
 
 def _on_notice(spark: SparkSession, options: Namespace) -> dict:
     """Load and archive the files of all three datasets as the object store announces them."""
-    pending, locate = Table(spark, f"{options.lake}/processed/pending_files"), in_bucket_at(spark, options.lake)
-    runs = NoticeRuns(_lake_jobs(options), f"{options.lake}/outcomes", pending, locate, options.work_ahead)
+    bucket = AnnouncedFiles(spark, options.bucket, options.lake)
+    jobs = [replace(job, known_as=bucket.announced_path) for job in _lake_jobs(options)]
+    for job in jobs:
+        # An object store has no folder for a dataset until its first file lands.
+        files.make_folder(spark, files.fixed_prefix(job.source_path))
+    pending = Table(spark, f"{options.lake}/processed/pending_files")
+    runs = NoticeRuns(jobs, f"{options.lake}/outcomes", pending, bucket.locate, options.work_ahead)
     notices = spark.readStream.json(options.notices, NOTICE_SCHEMA)
     return _run_stream(spark, runs, runs.on_notices(notices, TriggerRule(options.bucket), options.checkpoint), options)
 
@@ -157,10 +162,8 @@ def _withdraw(spark: SparkSession, options: Namespace) -> dict:
     job = _job(options)
     landing = files.base_folder(spark, job.source_path)
     archive = files.qualified(spark, options.archive_path)
-    as_landed = F.concat(F.lit(landing), F.substr("source_file", F.lit(len(archive) + 1)))
-    was_moved = F.col("source_file").startswith(archive)
-    deliveries = _deliveries(spark, replace(job, source_path=archive))
-    deliveries = deliveries.withColumn("source_file", F.when(was_moved, as_landed).otherwise(F.col("source_file")))
+    archived = _deliveries(spark, replace(job, source_path=archive))
+    deliveries = archived.withColumn("source_file", rerooted(archived["source_file"], archive, landing))
     target = job.target(spark)
     version = repair.withdraw(target, options.source_file, deliveries, target.table.version(options.origin))
     return {"version": version.number, "rows_withdrawn": version.counts["rows_matched"]}

@@ -28,6 +28,12 @@ def dataset_of(path: Column, names: Iterable[str]) -> Column:
     return F.coalesce(*[F.when(is_delivery_of(path, name), name) for name in names])
 
 
+def rerooted(path: Column, old_root: str, new_root: str) -> Column:
+    """A path below one folder as the same below another. Any other path stays as it is."""
+    moved = F.concat(F.lit(new_root), F.substr(path, F.lit(len(old_root) + 1)))
+    return F.when(path.startswith(f"{old_root}/"), moved).otherwise(path)
+
+
 def archived(path: Column) -> Column:
     """The place of a delivered file once it has been archived."""
     return F.regexp_replace(path, r"/raw/([^/]*/[^/]*)\z", "/archive/$1")

@@ -7,7 +7,8 @@ from dataclasses import dataclass, field, replace
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.datasets import Dataset, dataset_named
 from quayside.operators.validation import Bounds, Rules, range_rules, type_rules
@@ -50,6 +51,7 @@ class IngestJob:
         ledger_path: if given, a table here gets the number of rows read from each file.
         batch_per_file: whether a later file beats an earlier one within a run too. Otherwise a run is one batch.
         selection: if given, the files that it does not want stay waiting.
+        known_as: if given, turns the path that a file was read from into the one that its rows are to name.
     """
 
     job_name: str
@@ -69,6 +71,7 @@ class IngestJob:
     ledger_path: str | None = None
     batch_per_file: bool = False
     selection: Selection | None = None
+    known_as: Callable[[Column], Column] | None = None
 
     def __post_init__(self) -> None:
         if missing := [name for name in _MANDATORY_PARAMETERS if not getattr(self, name)]:
@@ -95,7 +98,11 @@ class IngestJob:
         loader = load
         if self.quarantine_path:
             loader = FileGate(RejectStore(spark, self.quarantine_path, self.dataset), self.max_rejected_share).load
-        return partial(_load_counted, loader, Table(spark, self.ledger_path)) if self.ledger_path else loader
+        if self.ledger_path:
+            loader = partial(_load_counted, loader, Table(spark, self.ledger_path))
+        if not self.known_as:
+            return loader
+        return lambda rows, *rest: loader(rows.withColumn("source_file", self.known_as(F.col("source_file"))), *rest)
 
 
 @dataclass(frozen=True)

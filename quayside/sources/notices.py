@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.datasets import Dataset
+from quayside.functions.paths import rerooted
 from quayside.storage import files
 
 NOTICE_SCHEMA = (
@@ -53,7 +54,17 @@ Locate = Callable[[Column, Dataset], Column]
 """Gives the path at which Spark would find a dataset's file that was announced under another."""
 
 
-def in_bucket_at(spark: SparkSession, root: str) -> Locate:
-    """For a bucket that Spark reaches at ``root``, such as ``s3a://<bucket>`` or a mounted folder."""
-    root = files.qualified(spark, root).rstrip("/")
-    return lambda announced, _: F.concat(F.lit(root), F.regexp_replace(announced, r"\As3://[^/]*", ""))
+class AnnouncedFiles:
+    """The files of a bucket that Spark reaches at ``root``, such as ``s3a://<bucket>`` or a mounted folder."""
+
+    def __init__(self, spark: SparkSession, bucket: str, root: str):
+        self._announced_root = f"s3://{bucket}"
+        self._root = files.qualified(spark, root).rstrip("/")
+
+    def locate(self, announced: Column, _: Dataset) -> Column:
+        """A ``Locate`` for this bucket."""
+        return rerooted(announced, self._announced_root, self._root)
+
+    def announced_path(self, path: Column) -> Column:
+        """The path that the notices give a file which Spark has read."""
+        return rerooted(path, self._root, self._announced_root)

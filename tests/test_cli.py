@@ -81,6 +81,24 @@ def test_every_way_to_load_keeps_line_breaks_takes_rules_and_archives(spark, tmp
     assert command == "ingest" or json.loads(printed)["status"] == "succeeded"
 
 
+def test_announced_files_are_loaded_once_under_their_announced_paths(spark, tmp_path, run):
+    def announce(file, *names):
+        notice = {"event_source": "aws.s3", "detail_type": "Object Created"}
+        details = [{"bucket": {"name": "shop"}, "object": {"key": f"raw/orders/{name}.csv"}} for name in names]
+        (notices / file).write_text("\n".join(json.dumps({**notice, "detail": detail}) for detail in details))
+        printed = run("on-notice", tmp_path, "--notices", notices, "--bucket", "shop", "--checkpoint", tmp_path / "c")
+        return json.loads(printed)["steps"][0]["counts"]["rows_read"]
+
+    notices = tmp_path / "notices"
+    notices.mkdir()
+    for name in ("a [1]", "b", "unannounced"):
+        write_export(tmp_path / "raw" / "orders" / f"{name}.csv", order(name), order(None))
+    assert announce("first.json", "a [1]", "lost") == 2
+    assert announce("second.json", "a [1]", "b") == 2
+    origins = lookup(spark.table("ordersdb.orders"), "order_id", "_source_file")
+    assert origins == {name: f"s3://shop/raw/orders/{name}.csv" for name in ("a [1]", "b")}
+
+
 def test_a_correction_seconds_later_wins_under_watch_and_under_a_following_ingest(spark, tmp_path, run, job):
     watch, ingest = ["watch", "--checkpoint", tmp_path / "checkpoint"], ["ingest", "--mode", "merge_latest"]
     for second, name, command in ((10, "a", watch), (20, "b", watch), (30, "c", ingest), (40, "a", watch)):

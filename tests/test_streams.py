@@ -14,7 +14,7 @@ from quayside.plans.run_all import lake_jobs, recorded_steps
 from quayside.plans.summaries import revenue_summary
 from quayside.sinks.table import Table
 from quayside.sources.deliveries import stream_exports
-from quayside.sources.notices import NOTICE_SCHEMA, TriggerRule, in_bucket_at
+from quayside.sources.notices import NOTICE_SCHEMA, AnnouncedFiles, TriggerRule
 from quayside.streaming import enrichment
 from quayside.streaming.arrivals import NoticeRuns
 from quayside.streaming.enrichment import count_demand, match_items_to_orders
@@ -136,7 +136,7 @@ def test_announced_files_are_loaded_once_and_archived_through_a_failure_and_a_la
         frame(spark, notices, NOTICE_SCHEMA).write.parquet(str(tmp_path / "notices"), mode="append")
 
     jobs, outcomes, pending = lake_jobs(str(tmp_path))[:2], f"{tmp_path}/outcomes", Table(spark, f"{tmp_path}/pending")
-    runs = NoticeRuns(jobs, outcomes, pending, in_bucket_at(spark, str(tmp_path)))
+    runs = NoticeRuns(jobs, outcomes, pending, AnnouncedFiles(spark, "shop", str(tmp_path)).locate)
     for name in ("a", "unannounced"):
         write_export(tmp_path / "raw" / "orders" / f"{name}.csv", order(name), order(None))
     announce("orders/a.csv", "orders/a.csv", "orders/late.csv")
