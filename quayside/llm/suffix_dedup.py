@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -58,7 +58,7 @@ def _repeated_spans(pieces: DataFrame, window: int, anchor_lengths: Sequence[int
     crowded = segments.filter(is_crowded).select(*_SEGMENT_KEY, "content", "copies").toDF(*pieces.columns)
     deeper = None if crowded.isEmpty() else _repeated_spans(crowded, window, longer, block_bytes)
     if deeper is not None:
-        found = found.union(deeper)
+        found = found.union(_merged(deeper))
 
     start, end = (F.col("start") + F.col(name) for name in ("first", "last"))
     spans = step(skew_join(places, found, _SEGMENT_KEY).select(*ROW_KEY, start.alias("start"), end.alias("end")))
@@ -66,6 +66,14 @@ def _repeated_spans(pieces: DataFrame, window: int, anchor_lengths: Sequence[int
     return spans
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """Join each piece's overlapping spans. A segment then has but a few to hand on to each of its many places."""
+    in_order = Window.partitionBy(*ROW_KEY).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = spans.withColumn("is_new", F.col("start") > reached).withColumn("run", F.count_if("is_new").over(in_order))
+    return runs.groupBy(*ROW_KEY, "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
+
+
 def _places_of_recurring_anchors(pieces: DataFrame, window: int, anchor_length: int) -> DataFrame:
     locate = partial(_locate_segments, window=window, anchor_length=anchor_length)
     places = step(map_chunks(pieces, "content", locate, _PLACE_SCHEMA))
