@@ -61,7 +61,9 @@ def _repeated_spans(pieces: DataFrame, window: int, anchor_lengths: Sequence[int
         found = found.union(_merged(deeper))
 
     start, end = (F.col("start") + F.col(name) for name in ("first", "last"))
-    spans = step(skew_join(places, found, _SEGMENT_KEY).select(*ROW_KEY, start.alias("start"), end.alias("end")))
+    # The places of periodic text compress so well that their size on disk would pass for that of a broadcast.
+    placed = skew_join(places.hint("merge"), found, _SEGMENT_KEY)
+    spans = step(placed.select(*ROW_KEY, start.alias("start"), end.alias("end")))
     release(places, segments, deeper)
     return spans
 
