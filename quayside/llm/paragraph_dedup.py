@@ -73,21 +73,22 @@ def remove_repeated_paragraphs(
 
 
 def _members_of_shared_buckets(units: DataFrame) -> DataFrame:
-    """(``bucket``, ``node``) wherever different nodes share a band."""
+    """(``bucket``, ``node``, ``copies``) wherever different nodes share a band."""
     placed = units.select(F.explode("buckets").alias("bucket"), "node")
     differ = (F.min(F.hash("node")) != F.max(F.hash("node"))).alias("differ")
     shared = step(placed.groupBy("bucket").agg(differ).filter("differ"))
-    members = step(skew_join(placed, shared, "bucket", "left_semi").distinct())
+    colliding = skew_join(placed, shared, "bucket", "left_semi")
+    members = step(colliding.groupBy("bucket", "node").agg(F.count("*").alias("copies")))
     release(shared)
     return members
 
 
 def _texts(nodes: DataFrame, rows: DataFrame) -> DataFrame:
     """The text of each node, cut from its first place."""
-    wanted = F.collect_list(F.struct("node", "copies", "start", "end")).alias("wanted")
-    requests = nodes.select("node", "copies", "first.*").groupBy(*ROW_KEY).agg(wanted)
+    wanted = F.collect_list(F.struct("node", "start", "end")).alias("wanted")
+    requests = nodes.select("node", "first.*").groupBy(*ROW_KEY).agg(wanted)
     contents = rows.select(*ROW_KEY, F.col("text").cast("binary").alias("content"))
-    cut = "transform(wanted, w -> struct(w.node, w.copies, substr(content, w.start + 1, w.end - w.start) AS text))"
+    cut = "transform(wanted, w -> struct(w.node, substr(content, w.start + 1, w.end - w.start) AS text))"
     return skew_join(contents, requests, ROW_KEY).selectExpr(f"inline({cut})").distinct()
 
 

@@ -6,22 +6,27 @@
 3. What remains is compared in tiles of bounded size, across components only.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, combinations
+from itertools import batched, chain, combinations, groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from quayside.llm.tasks import chunk_udf, each_row, in_batches, map_partitions, step
+from quayside.llm.tasks import each_row, in_batches, map_partitions, step
 from quayside.operators.graphs import connected_components
 from quayside.operators.joins import skew_join
 from quayside.storage.scratch import release
 
-_ROUNDING = 1e-9
+_ROUNDING = 1e-6
+_EXAMPLES_PER_CROWD = 4
+_LINKS_AT_ONCE = 2**17
+_LINK_SCHEMA = "a binary, b binary"
 
 
 @dataclass(frozen=True)
@@ -42,29 +47,32 @@ def similar_components(
 ) -> DataFrame:
     """The ``connected_components`` of all similar pairs of nodes that share a bucket.
 
-    ``members`` holds distinct (``bucket``, ``node``), and ``texts`` each binary ``node`` with its ``text`` as bytes and
-    its number of ``copies``. The most copied member of a bucket leads it, as the likeliest original.
+    ``members`` holds each binary ``node`` once per ``bucket``, with its number of ``copies``, and ``texts`` each node's
+    ``text`` as bytes. The most copied member of a bucket leads it, as the likeliest original.
     """
-    ranked = members.join(texts.select("node", "copies"), "node")
-    leaders = ranked.groupBy("bucket").agg(F.max(F.struct("copies", "node"))["node"].alias("leader"))
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("copies", "node"))["node"].alias("leader"))
     followers = step(skew_join(members, leaders, "bucket").filter("node != leader"))
     with_leader = followers.select("node", "leader").distinct()
     for side in ("node", "leader"):
         entry = F.struct(F.lit(0).alias("tile"), F.col("node").alias("component"), "text")
         with_leader = skew_join(with_leader, texts.select("node", entry).toDF(side, f"{side}_entry"), side)
     pairs = with_leader.select(F.array("node_entry", "leader_entry").alias("entries"))
-    settled = connected_components(_verified_links(pairs, similarity))
+    settled = _components(_verified_links(pairs, similarity))
 
-    labelled = followers.join(settled, "node", "left").selectExpr("bucket", "node", "coalesce(root, node) AS component")
-    mixed = step(_in_mixed_buckets(labelled))
+    labelled = followers.join(settled, "node", "left").withColumn("component", F.coalesce("root", "node"))
+    mixed = step(_in_mixed_buckets(labelled.select("bucket", "leader", "node", "component")))
     crowded, undecided = mixed.filter(F.col("n_members") > tile_texts), mixed.filter(F.col("n_members") <= tile_texts)
     divided = None
     if not crowded.isEmpty():
-        divided = _by_rare_shingles(crowded.select("node", "component").distinct().join(texts, "node"), similarity)
-        undecided = undecided.unionByName(_in_mixed_buckets(divided))
+        crowds = crowded.select("leader", "node", "component").distinct()
+        divided = _by_rare_shingles(crowds.join(texts, "node"), similarity)
+        undecided = undecided.drop("leader").unionByName(_in_mixed_buckets(divided))
+
     further = _verified_links(_tile_pairs(undecided.join(texts, "node"), tile_texts), similarity)
-    components = connected_components(further.union(settled).distinct())
-    release(followers, settled, mixed, divided)
+    joined = _components(further)
+    moved = skew_join(settled, joined.toDF("root", "new_root"), "root", "left")
+    components = step(joined.union(moved.select("node", F.coalesce("new_root", "root"))))
+    release(followers, settled, mixed, divided, joined)
     return components
 
 
@@ -76,28 +84,37 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
 
 
 def _by_rare_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """New buckets, one per shingle, such that any two similar members meet at the rarest shingle that they share.
+    """New buckets, one per ``leader`` and shingle, such that two similar members meet at the rarest that they share.
 
     With its shingles in order of rarity, a text can share no more than those that remain from there on. That limits
     the size of a partner, its ``reach``. Texts that differ too much from a crowd so drop out of its common shingles.
+    Any order would lose no link, so a few ``examples`` of a crowd are enough to tell which shingles are common in it.
     """
-
-    def hashes(contents: pa.Array) -> Iterator[list[int]]:
-        return ([xxh3_64_intdigest(one) >> 1 for one in similarity.shingles(text)] for text in contents.to_pylist())
-
-    hashed = members.withColumn("shingles", chunk_udf(members.sparkSession, hashes, "array<long>")("text"))
-    uses = step(hashed.selectExpr("node", "component", "size(shingles) AS size", "explode(shingles) AS bucket"))
-    shared = skew_join(uses, uses.groupBy("bucket").count().filter("count > 1"), "bucket")
-    remaining = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
-    reach = remaining * (1 + 1 / similarity.threshold) - F.col("size") + _ROUNDING
-    prefixes = shared.withColumn("reach", reach).filter(F.col("reach") >= similarity.threshold * F.col("size"))
+    examples = F.array(*[F.min_by("text", F.xxhash64("node", F.lit(draw))) for draw in range(_EXAMPLES_PER_CROWD)])
+    guided = skew_join(members, members.groupBy("leader").agg(examples.alias("examples")), "leader")
+    schema = "bucket long, node binary, component binary, size int, reach double"
+    prefixes = step(map_partitions(guided, lambda batches: in_batches(_prefixes(batches, similarity)), schema))
     limits = prefixes.groupBy("bucket").agg(F.min("size").alias("least_size"), F.max("reach").alias("most_reach"))
     matchable = skew_join(prefixes, limits, "bucket").filter("least_size <= reach AND size <= most_reach")
     divided = step(matchable.select("bucket", "node", "component"))
-    release(uses)
+    release(prefixes)
     return divided
 
 
+def _prefixes(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[dict]:
+    """Each member's shingles from the rarest on, for as long as a partner could still be large enough."""
+    for (leader, examples), members in groupby(each_row(batches, 32), itemgetter("leader", "examples")):
+        uses = Counter(chain.from_iterable(map(similarity.shingles, examples)))
+        for member in members:
+            shingles = sorted(similarity.shingles(member["text"]), key=lambda shingle: (uses[shingle], shingle))
+            own = {"node": member["node"], "component": member["component"], "size": len(shingles)}
+            for position, shingle in enumerate(shingles):
+                reach = (len(shingles) - position) * (1 + 1 / similarity.threshold) - len(shingles) + _ROUNDING
+                if reach < similarity.threshold * len(shingles):
+                    break
+                yield {"bucket": xxh3_64_intdigest(leader + shingle) >> 1, "reach": reach, **own}
+
+
 def _tile_pairs(members: DataFrame, tile_texts: int) -> DataFrame:
     """The ``entries`` of each pair of a bucket's tiles, but for pairs within its largest component."""
     n_apart = F.when(F.col("n_members") > tile_texts, F.col("largest.count")).otherwise(0)
@@ -120,7 +137,7 @@ def _verified_links(groups: DataFrame, similarity: Similarity) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         return in_batches(chain.from_iterable(links(row["entries"]) for row in each_row(batches, 32)))
 
-    return map_partitions(groups.select("entries"), run, "a binary, b binary")
+    return map_partitions(groups.select("entries"), run, _LINK_SCHEMA)
 
 
 def _links_within(entries: list[dict], similarity: Similarity) -> Iterator[dict]:
@@ -135,3 +152,30 @@ def _links_within(entries: list[dict], similarity: Similarity) -> Iterator[dict]
             if shared + _ROUNDING >= similarity.threshold * (len(sets[left]) + len(sets[right]) - shared):
                 components = [a if component == b else component for component in components]
                 yield {"a": a, "b": b}
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """``connected_components``, after contracting each bounded share of the links, which spares it iterations."""
+    stored = step(links)
+    shares = stored.coalesce(stored.count() // _LINKS_AT_ONCE + 1)
+    stars = map_partitions(shares, lambda parts: map(_stars, batched(each_row(parts), _LINKS_AT_ONCE)), _LINK_SCHEMA)
+    components = connected_components(stars)
+    release(stored)
+    return components
+
+
+def _stars(links: Sequence[dict]) -> list[dict]:
+    """Links from each node straight to the smallest that these links connect it with."""
+    parent: dict[bytes, bytes] = {}
+
+    def root(node: bytes) -> bytes:
+        while node in parent:
+            parent[node] = parent.get(parent[node], parent[node])
+            node = parent[node]
+        return node
+
+    for link in links:
+        low, high = sorted(map(root, link.values()))
+        if low != high:
+            parent[high] = low
+    return [{"a": node, "b": root(node)} for node in parent]

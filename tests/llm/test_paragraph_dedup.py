@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from quayside.llm import similar_texts
 from quayside.llm.paragraph_dedup import remove_repeated_paragraphs, tune_bands
 from quayside.llm.queries import repeated_paragraphs
 from quayside.llm.similar_texts import Similarity, similar_components
@@ -28,7 +29,8 @@ def test_bands_are_the_fewest_that_reach_the_recall(threshold, recall):
 
 
 @pytest.mark.parametrize("tile_texts", [8, 1000])
-def test_a_crowded_bucket_loses_no_link(spark, tile_texts):
+def test_a_crowded_bucket_loses_no_link(spark, monkeypatch, tile_texts):
+    monkeypatch.setattr(similar_texts, "_LINKS_AT_ONCE", 10 * tile_texts)
     chance, texts = random.Random(0), [prose(seed, 50) for seed in range(3)]
     for number in range(200):
         variant = edited(chance.choice(texts), *chance.sample(range(50), chance.choice([1, 1, 2])), mark=number % 7)
@@ -36,7 +38,7 @@ def test_a_crowded_bucket_loses_no_link(spark, tile_texts):
     texts = sorted(set(texts))
     rows = [(0, bytes([node]), text.encode(), 1) for node, text in enumerate(texts)]
     members = frame(spark, rows, "bucket long, node binary, text binary, copies long")
-    found = similar_components(members["bucket", "node"], members.drop("bucket"), Similarity(), tile_texts)
+    found = similar_components(members.drop("text"), members["node", "text"], Similarity(), tile_texts)
 
     groups = groups_of(list(map(shingles, texts)), are_similar)
     expected = {bytes([node]): bytes([min(group)]) for node, group in enumerate(groups) if min(group) != node}
