@@ -1,9 +1,9 @@
 """Removal of repeated and nearly repeated paragraphs, by MinHash banding and exact verification.
 
-A paragraph is a line. A passage that was pasted into the middle of other text would not make two lines similar, so a
-long paragraph also takes part through *excerpts*, which start where its own words say. Paragraphs and excerpts are
-the *units*. Excerpts are not banded and match only equal units: they are so short that one changed word would take
-most of them below the threshold, while two that overlap within one clean paragraph could be above it.
+A paragraph is a line. A passage that was pasted into the middle of other text, or that runs over several short lines,
+makes no two paragraphs similar. So a text also takes part through *excerpts*, which start where its own words say.
+Paragraphs and excerpts are the *units*. Excerpts are not banded and match only equal units: one changed word would take
+most of them below the threshold, while two that overlap within one clean text could be above it.
 """
 
 from functools import partial
@@ -43,7 +43,7 @@ def remove_repeated_paragraphs(
     """Of each cluster of similar units keep the first, by document id and then position, and remove the others.
 
     Paragraphs under ``min_words`` stay. Excerpts have that length and are so placed that equal passages of twice as
-    many words always have some in common, wherever they stand in their paragraphs. Equal units are always found, and
+    many words always have some in common, whatever lines and text surround them. Equal units are always found, and
     paragraphs at the threshold with chance ``recall``. Clusters are chains of exactly verified pairs.
 
     Returns one row per input row, with the columns of ``remove_spans``. Null and empty texts lose nothing, and long
@@ -103,12 +103,13 @@ def _signed_units(rows: pa.RecordBatch, shingle_words: int, min_words: int, band
     lines = np.flatnonzero(np.diff(line_words) >= min_words)
 
     # Of every ``min_words`` places in a row at which an excerpt fits, that with the least shingle hash starts one.
-    line_end = np.repeat(line_words[1:], np.diff(line_words))
-    has_room = np.flatnonzero(np.arange(len(line_end)) + 2 * min_words - 1 <= line_end)
+    text_words = np.searchsorted(words.starts, offsets)
+    text_end, line_end = (np.repeat(bounds[1:], np.diff(bounds)) for bounds in (text_words, line_words))
+    has_room = np.flatnonzero(np.arange(len(text_end)) + 2 * min_words - 1 <= text_end)
     excerpts = window_minimizers(shingles, min_words)[has_room]
     excerpts = excerpts[run_starts(excerpts)]
     after = excerpts + min_words
-    excerpt_ends = np.where(after < line_end[excerpts], np.append(words.starts, 0)[after], words.ends[after - 1])
+    excerpt_ends = np.where(after < line_end[after - 1], np.append(words.starts, 0)[after], words.ends[after - 1])
 
     first, stop = np.concatenate([line_words[lines], excerpts]), np.concatenate([line_words[lines + 1], after])
     starts = np.concatenate([line_bytes[lines], words.starts[excerpts]])

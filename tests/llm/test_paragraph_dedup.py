@@ -1,6 +1,7 @@
 """Paragraph clusters against a comparison of all pairs, and planted passages."""
 
 import random
+import textwrap
 from collections import Counter
 
 import pytest
@@ -50,7 +51,7 @@ def test_a_crowded_bucket_loses_no_link(spark, monkeypatch, tile_texts):
 def corpus():
     boiler, passage = prose("boiler", 30), prose("passage", 51)
     rows = {
-        1: f"short line\n{boiler}\n{prose(1, 30)}",
+        1: f"short line\n{prose(1, 30)}\n{boiler}",
         2: f"short line\n{boiler.upper().replace('É', 'é')}\n{prose(2, 30)}\n{prose(2, 30)}",
         3: edited(boiler, 15),
         4: None,
@@ -58,6 +59,7 @@ def corpus():
         6: f"{prose('long', 200_000)}\n{boiler}",
     }
     rows |= {100 + seed: f"{prose(100 + seed, 90 + seed)} {passage} {prose(-100.5 - seed, 200)}" for seed in range(40)}
+    rows[200] = textwrap.fill(f"{prose(200, 40)} {passage} {prose(201, 40)}")
     for seed in range(1000, 1400, 2):
         rows |= {seed: prose(seed, 49), seed + 1: edited(prose(seed, 49), 24)}
     return rows | {copy: boiler for copy in range(2000, 3000)}
@@ -88,6 +90,12 @@ def test_a_passage_inside_unlike_paragraphs_is_cut_from_all_but_the_first(corpus
         assert len(words_of(cleaned[doc_id])) <= len(words_of(corpus[doc_id])) - 25
 
 
+def test_a_passage_is_cut_even_if_it_runs_over_many_short_lines(corpus, cleaned):
+    left = words_of(cleaned[200])
+    assert len(left) <= len(words_of(corpus[200])) - 25
+    assert (left[:40], left[-40:]) == (words_of(prose(200, 40)), words_of(prose(201, 40)))
+
+
 def test_null_ids_come_last_and_repeated_rows_share_their_result(spark):
     one, two = prose(1, 30), prose(2, 30)
     result = remove_repeated_paragraphs(documents(spark, [(None, one), (7, one), (7, one), (7, two), (None, None)]))
