@@ -5,6 +5,7 @@ import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
 
@@ -13,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import expand, flat_bytes
@@ -32,7 +33,7 @@ _ROWS_PER_QUERY = 2**19
 _ENCODED_AT_ONCE = 2**24
 _DECODED_AT_ONCE = 2**22
 
-# A row is a token of a word, with its byte range and the token after it. Each round packs a word's least pair by rank
+# A row is a token of a word, with its byte range and the token after it. Each step packs a word's least pair by rank
 # and position into one number, drops the pair's left row and gives the right row the merged token.
 _MERGE_WORDS = """
 WITH RECURSIVE parts(word, start, stop, token, next_token, is_final) AS (
@@ -103,12 +104,12 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Special tokens are not recognised. Null and empty texts have no tokens, and texts and words of any length are
     encoded whole. Every input row, also one with a null or repeated id, gives one row; other columns are ignored.
+    The pattern's character classes follow the Unicode version of the installed ``regex`` package.
     """
     spark = documents.sparkSession
     token_ids = chunk_udf(spark, _Encoder(spark, vocabulary), "binary", _ENCODED_AT_ONCE)("text")
     encoded = keyed(documents).select("doc_id", token_ids.alias("token_ids"))
-    n_tokens = (F.octet_length("token_ids") / TOKEN_TYPE.itemsize).cast("long")
-    return encoded.select("doc_id", n_tokens.alias("n_tokens"), "token_ids")
+    return encoded.select("doc_id", _n_tokens(), "token_ids")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -122,9 +123,25 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``encode`` with SHA-256 digests of the ids and of the bytes that they ``decode`` to, as proof of no loss."""
-    digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    return decode(encode(documents, vocabulary), vocabulary).select("doc_id", "n_tokens", *digests, "token_ids")
+    """``encode`` with SHA-256 digests of the ids and of the bytes that they ``decode`` to, as proof of no loss.
+
+    Both directions share one Python worker, which takes half the memory of calling them in turn.
+    """
+    spark = documents.sparkSession
+    encoder, decoder = _Encoder(spark, vocabulary), _Decoder(spark, vocabulary)
+
+    def there_and_back(texts: pa.Array) -> dict:
+        ids = pa.array(encoder(texts), pa.binary())
+        decoded = (content for chunk in chunk_slices(ids, _DECODED_AT_ONCE) for content in decoder(ids[chunk]))
+        return {"decoded_sha256": [sha256(content).hexdigest() for content in decoded], "token_ids": ids}
+
+    both = chunk_udf(spark, there_and_back, "struct<decoded_sha256: string, token_ids: binary>", _ENCODED_AT_ONCE)
+    coded = keyed(documents).select("doc_id", both("text").alias("both")).select("doc_id", "both.*")
+    return coded.select("doc_id", _n_tokens(), F.sha2("token_ids", 256).alias("ids_sha256"), *coded.columns[1:])
+
+
+def _n_tokens() -> Column:
+    return (F.octet_length("token_ids") / TOKEN_TYPE.itemsize).cast("long").alias("n_tokens")
 
 
 class _Encoder:
@@ -145,6 +162,7 @@ class _Encoder:
         bounds = np.cumsum([0, *map(len, word_lists)]).tolist()
         words = pa.concat_arrays(word_lists).dictionary_encode()
         del word_lists
+        pa.default_memory_pool().release_unused()
         tokens = self._tokens_of(words.dictionary.cast(pa.binary()))
         return [_packed(tokens.take(words.indices[start:stop]).flatten()) for start, stop in pairwise(bounds)]
 
