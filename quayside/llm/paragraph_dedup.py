@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 from quayside.llm.arrays import find_words, flat_bytes, is_visible, mix, run_starts, window_hashes, window_minimizers
 from quayside.llm.documents import ROW_KEY, ROW_KEY_SCHEMA, keyed, remove_spans
+from quayside.llm.passage_ends import RANGE, repeated_margins, run_ends
 from quayside.llm.similar_texts import Similarity, similar_components
 from quayside.llm.tasks import map_chunks, step
 from quayside.operators.joins import skew_join
 from quayside.storage.scratch import release
 
-_UNIT_SCHEMA = f"nameless boolean, {ROW_KEY_SCHEMA}, start int, end int, node binary, buckets array<long>"
-_PLACE = ["nameless", *ROW_KEY, "start", "end"]
+_UNIT_SCHEMA = (
+    f"nameless boolean, {ROW_KEY_SCHEMA}, start int, end int, lead int, trail int, node binary, buckets array<long>"
+)
+_PLACE = ["nameless", *RANGE, "lead", "trail"]
 
 
 def tune_bands(threshold: float, recall: float, max_bands: int = 8) -> tuple[int, int]:
@@ -44,7 +47,8 @@ def remove_repeated_paragraphs(
 
     Paragraphs under ``min_words`` stay. Excerpts have that length and are so placed that equal passages of twice as
     many words always have some in common, whatever lines and text surround them. Equal units are always found, and
-    paragraphs at the threshold with chance ``recall``. Clusters are chains of exactly verified pairs.
+    paragraphs at the threshold with chance ``recall``. Clusters are chains of exactly verified pairs. The words around
+    a repeated unit go with it as far as they equal those around its first occurrence, so a passage is cut out whole.
 
     Returns one row per input row, with the columns of ``remove_spans``. Null and empty texts lose nothing, and long
     ones are searched whole. Null ids come last, and between texts under one id their hash decides. Rows with the same
@@ -61,14 +65,22 @@ def remove_repeated_paragraphs(
     nodes = units.groupBy("node").agg(F.count("*").alias("copies"), F.min(F.struct(*_PLACE)).alias("first"))
     candidates = members.select("node", F.lit(True).alias("collides")).distinct()
     nodes = step(nodes.join(candidates, "node", "left").filter("collides OR copies > 1"))
-    texts = step(_texts(nodes.filter("collides"), rows))
-    components = similar_components(members, texts, similarity)
+    places = units.select("node", F.struct(*_PLACE).alias("place"), (F.size("buckets") > 0).alias("is_paragraph"))
+    suspects = step(skew_join(places, nodes.select("node", "first"), "node"))
+    release(units)
+
+    ends = step(run_ends(suspects.filter("place != first").drop("node")))
+    margins = ends.select(F.inline(F.array("own", "other")))
+    wanted = nodes.filter("collides").select("node", "first.*").unionByName(margins, allowMissingColumns=True)
+    texts = step(_texts(wanted, rows))
+    components = similar_components(members, texts.dropna(subset="node").select("node", "text"), similarity)
 
     clustered = nodes.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
     keepers = skew_join(clustered, clustered.groupBy("root").agg(F.min("first").alias("keeper")), "root")
-    later = skew_join(units, keepers.select("node", "keeper"), "node").filter(F.struct(*_PLACE) != F.col("keeper"))
-    spans = step(later.select(*ROW_KEY, "start", "end"))
-    release(units, members, nodes, texts, components)
+    later = skew_join(suspects, keepers.select("node", "keeper"), "node").filter("place != keeper").select("place.*")
+    beyond = repeated_margins(ends, texts.filter("node IS NULL"), similarity.shingle_words)
+    spans = step(later.select(*RANGE).union(beyond))
+    release(suspects, ends, members, nodes, texts, components)
     return remove_spans(documents, spans)
 
 
@@ -83,13 +95,12 @@ def _members_of_shared_buckets(units: DataFrame) -> DataFrame:
     return members
 
 
-def _texts(nodes: DataFrame, rows: DataFrame) -> DataFrame:
-    """The text of each node, cut from its first place."""
-    wanted = F.collect_list(F.struct("node", "start", "end")).alias("wanted")
-    requests = nodes.select("node", "first.*").groupBy(*ROW_KEY).agg(wanted)
+def _texts(ranges: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each distinct ``RANGE`` and ``node``, which is null for a margin, with its ``text``, all in one pass."""
+    requests = ranges.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("node", "start", "end")).alias("wanted"))
     contents = rows.select(*ROW_KEY, F.col("text").cast("binary").alias("content"))
-    cut = "transform(wanted, w -> struct(w.node, substr(content, w.start + 1, w.end - w.start) AS text))"
-    return skew_join(contents, requests, ROW_KEY).selectExpr(f"inline({cut})").distinct()
+    cut = F.transform("wanted", lambda at: at.withField("text", F.substr("content", at.start + 1, at.end - at.start)))
+    return skew_join(contents, requests, ROW_KEY).select(*ROW_KEY, F.inline(cut)).distinct()
 
 
 def _signed_units(rows: pa.RecordBatch, shingle_words: int, min_words: int, bands: tuple[int, int]) -> dict:
@@ -121,10 +132,14 @@ def _signed_units(rows: pa.RecordBatch, shingle_words: int, min_words: int, band
     bucket_offsets = np.minimum(np.arange(len(starts) + 1), len(lines)) * bands[0]
 
     owner = np.searchsorted(offsets, starts, "right") - 1
+    margin_starts = words.starts[np.maximum(first - min_words, text_words[owner])]
+    margin_ends = words.ends[np.minimum(stop + min_words, text_words[owner + 1]) - 1]
     return {
         **{name: rows[name].take(owner) for name in ("nameless", *ROW_KEY)},
         "start": starts - offsets[owner],
         "end": ends - offsets[owner],
+        "lead": np.maximum(starts - margin_starts, 0),
+        "trail": np.maximum(margin_ends - ends, 0),
         "node": pa.Array.from_buffers(pa.binary(16), len(starts), [None, pa.py_buffer(digests.ravel())]),
         "buckets": pa.ListArray.from_arrays(bucket_offsets, buckets.view(np.int64).ravel()),
     }

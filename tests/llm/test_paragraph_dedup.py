@@ -60,6 +60,14 @@ def corpus():
     }
     rows |= {100 + seed: f"{prose(100 + seed, 90 + seed)} {passage} {prose(-100.5 - seed, 200)}" for seed in range(40)}
     rows[200] = textwrap.fill(f"{prose(200, 40)} {passage} {prose(201, 40)}")
+    rows |= {210: f"{passage} {prose(210, 90)}", 211: f"{prose(211, 90)} {passage}"}
+    rows[212] = "\t\r\n".join(words_of(passage.upper().replace("É", "é")))
+    for doc_id, (above, below) in enumerate([("a b c d e f", "u v w x y z"), ("one d e f", "u v two")], 300):
+        rows[doc_id] = f"{above}\n{prose(300, 26)}\n{below}"
+    rows[302] = f"three b c d e f\n{prose(300, 26)}\nu v w x y four"
+    for doc_id in (*range(3049, 3110), *range(4049, 4110)):
+        pasted = prose(f"pasted {doc_id % 1000}", doc_id % 1000)
+        rows[doc_id] = f"{prose(doc_id, 60)} {pasted} {prose(doc_id + 0.5, 60)}"
     for seed in range(1000, 1400, 2):
         rows |= {seed: prose(seed, 49), seed + 1: edited(prose(seed, 49), 24)}
     return rows | {copy: boiler for copy in range(2000, 3000)}
@@ -86,14 +94,26 @@ def test_a_passage_inside_unlike_paragraphs_is_cut_from_all_but_the_first(corpus
     assert cleaned[100] == corpus[100]
     for doc_id in range(101, 140):
         before, after = corpus[doc_id].split(prose("passage", 51))
-        assert cleaned[doc_id].startswith(before) and cleaned[doc_id].endswith(after)
-        assert len(words_of(cleaned[doc_id])) <= len(words_of(corpus[doc_id])) - 25
+        assert cleaned[doc_id] == before + after.lstrip()
 
 
 def test_a_passage_is_cut_even_if_it_runs_over_many_short_lines(corpus, cleaned):
-    left = words_of(cleaned[200])
-    assert len(left) <= len(words_of(corpus[200])) - 25
-    assert (left[:40], left[-40:]) == (words_of(prose(200, 40)), words_of(prose(201, 40)))
+    assert words_of(cleaned[200]) == words_of(f"{prose(200, 40)} {prose(201, 40)}")
+
+
+def test_a_passage_is_cut_whole_at_either_end_of_a_text_and_in_any_case_or_spacing(cleaned):
+    assert [cleaned[doc_id] for doc_id in (210, 211, 212)] == [prose(210, 90), f"{prose(211, 90)} ", ""]
+
+
+def test_passages_of_any_length_from_two_excerpts_up_leave_no_word_behind(corpus, cleaned):
+    for n_words in range(49, 110):
+        assert cleaned[3000 + n_words] == corpus[3000 + n_words]
+        assert cleaned[4000 + n_words] == corpus[4000 + n_words].replace(f"{prose(f'pasted {n_words}', n_words)} ", "")
+
+
+def test_lines_beside_a_repeated_paragraph_lose_a_whole_shingle_or_nothing(cleaned):
+    assert cleaned[301] == "one d e f\nu v two"
+    assert cleaned[302] == "three \nfour"
 
 
 def test_null_ids_come_last_and_repeated_rows_share_their_result(spark):
