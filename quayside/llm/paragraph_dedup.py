@@ -66,21 +66,21 @@ def remove_repeated_paragraphs(
     candidates = members.select("node", F.lit(True).alias("collides")).distinct()
     nodes = step(nodes.join(candidates, "node", "left").filter("collides OR copies > 1"))
     places = units.select("node", F.struct(*_PLACE).alias("place"), (F.size("buckets") > 0).alias("is_paragraph"))
-    suspects = step(skew_join(places, nodes.select("node", "first"), "node"))
+    repeats = step(skew_join(places, nodes.select("node", "first"), "node").filter("place != first").drop("node"))
     release(units)
 
-    ends = step(run_ends(suspects.filter("place != first").drop("node")))
+    ends, colliding = step(run_ends(repeats)), nodes.filter("collides")
     margins = ends.select(F.inline(F.array("own", "other")))
-    wanted = nodes.filter("collides").select("node", "first.*").unionByName(margins, allowMissingColumns=True)
+    wanted = colliding.select("node", "first.*").unionByName(margins, allowMissingColumns=True)
     texts = step(_texts(wanted, rows))
     components = similar_components(members, texts.dropna(subset="node").select("node", "text"), similarity)
 
-    clustered = nodes.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    clustered = colliding.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
     keepers = skew_join(clustered, clustered.groupBy("root").agg(F.min("first").alias("keeper")), "root")
-    later = skew_join(suspects, keepers.select("node", "keeper"), "node").filter("place != keeper").select("place.*")
+    later = repeats.select("place.*").union(keepers.filter("first != keeper").select("first.*"))
     beyond = repeated_margins(ends, texts.filter("node IS NULL"), similarity.shingle_words)
     spans = step(later.select(*RANGE).union(beyond))
-    release(suspects, ends, members, nodes, texts, components)
+    release(repeats, ends, members, nodes, texts, components)
     return remove_spans(documents, spans)
 
 

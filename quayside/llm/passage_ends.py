@@ -45,8 +45,10 @@ def repeated_margins(ends: DataFrame, margins: DataFrame, least_beyond_paragraph
     The lines next to two equal paragraphs may well begin or end alike by chance, so there a repeat must go on for
     ``least_beyond_paragraph`` words.
     """
+    # The margins of near copies compress so well that their size on disk would pass for that of a broadcast.
+    texts = margins.select(F.struct(*RANGE), "text").hint("merge")
     for side in ("own", "other"):
-        ends = skew_join(ends, margins.select(F.struct(*RANGE), "text").toDF(side, f"{side}_text"), side)
+        ends = skew_join(ends, texts.toDF(side, f"{side}_text"), side)
     compare = partial(_compare_margins, least_beyond_paragraph=least_beyond_paragraph)
     schema = f"{ROW_KEY_SCHEMA}, start int, end int"
     return map_partitions(ends.drop("other"), lambda batches: in_batches(compare(batches)), schema)
