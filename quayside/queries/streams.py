@@ -136,9 +136,9 @@ def stream_match_items_to_orders(spark: SparkSession, data_dir: str) -> DataFram
     One row per distinct pairing. Superseded deliveries of either side take part too.
     """
     lake = Sandbox(spark, data_dir)
-    feed, seen, matches = StreamReplay(lake, stateful=True), lake.table("seen_rows", "day"), lake.table("matches")
+    feed, matches = StreamReplay(lake, stateful=True), lake.table("matches")
     orders, items = together(spark, partial(feed.deliveries, "orders"), partial(feed.deliveries, "order_items"))
-    feed.play(partial(match_items_to_orders, orders, items, seen, matches))
+    feed.play(partial(match_items_to_orders, orders, items, matches))
     return matches.read()
 
 

@@ -42,6 +42,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows costs a further lookup for each one written.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join of two streams then opens and commits one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # Settings that must be in place before the session starts.
@@ -86,7 +88,7 @@ def tune(spark: SparkSession) -> SparkSession:
 
 
 def stateful_session(spark: SparkSession) -> SparkSession:
-    """A session of its own in which to read a stream that aggregates or drops duplicates.
+    """A session of its own in which to read a stream that aggregates, joins or drops duplicates.
 
     Spark opens and commits a state store per shuffle partition in every increment, and a checkpoint fixes their number
     for good. One machine gets at most one per core. A cluster gets as many as its batch jobs, however small it starts.

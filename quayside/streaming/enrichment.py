@@ -9,22 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.datasets import ORDER_ITEMS, ORDERS
-from quayside.functions.calendar import DAY, HOUR, period_number, utc_day
-from quayside.operators.joins import broadcast_bytes, fits_broadcast, union_all
+from quayside.functions.calendar import HOUR, period_number
+from quayside.operators.joins import broadcast_bytes, fits_broadcast
 from quayside.operators.validation import valid_rows
-from quayside.plans.changes import signed_rows
-from quayside.plans.maintenance import compact
-from quayside.plans.summaries import follow
 from quayside.sinks import writes
 from quayside.sinks.table import Table
-from quayside.sinks.versions import LoadId, Plan, Version
+from quayside.sinks.versions import LoadId
 from quayside.streaming.increments import first_sightings, for_each_increment, keep_totals
 
 # Over how many tasks the items of one product are spread when the catalogue is too large to broadcast.
 PRODUCT_SALTS = 64
 
-INCREMENTS_PER_COMPACTION = 16
-
 
 def count_demand(items: DataFrame, products: DataFrame, demand: Table, checkpoint: str) -> DataStreamWriter:
     """Keep in ``demand`` the ``item_count`` of distinct items delivered for each day and department."""
@@ -45,60 +40,36 @@ def _with_department(items: DataFrame, departments: DataFrame) -> DataFrame:
 
 
 def match_items_to_orders(
-    orders: DataFrame, items: DataFrame, seen: Table, matches: Table, checkpoint: str, max_seconds: int = HOUR
+    orders: DataFrame, items: DataFrame, matches: Table, checkpoint: str, max_seconds: int = HOUR, salts: int = 2
 ) -> DataStreamWriter:
     """Append to ``matches`` each pairing of an item with a row of its order at most ``max_seconds`` away, once.
 
-    Either side may come first by any distance. ``seen`` remembers the distinct rows of both and must be laid out by
-    ``day``. A pair is written by the increment that brings the later of its two rows.
+    Either side may come first by any distance, so the join has no watermark. The later of two rows looks the other up
+    in the state store, and an increment reads no other history. The items of a much-used order id are divided by
+    period of time, and each period into ``salts`` parts. A checkpoint fixes that number and ``max_seconds``.
     """
-    arriving = union_all(
-        [
-            valid_rows(items, ORDER_ITEMS).select("order_item_id", "order_id", "product_id", "order_timestamp"),
-            valid_rows(orders, ORDERS).select("order_id", "user_id", "order_timestamp"),
-        ]
-    ).withColumn("day", utc_day(F.col("order_timestamp")))
-
-    def new_matches(before: Version, after: Version) -> Plan:
-        new = signed_rows(seen, before, after).drop("sign")
-        nearby = before.folders_of(_days_near(new, reach=max_seconds // DAY + 1)) if before.folders else []
-        old = seen.scan(nearby, after.schema, before.retired)
-        pairs = [_pairs(new, new.unionByName(old), max_seconds), _pairs(old, new, max_seconds)]
-        return writes.append(matches, union_all(pairs))
-
-    def match_increment(rows: DataFrame, load_id: LoadId) -> None:
-        seen.commit(writes.append(seen, rows), load_id)
-        if (load_id.number + 1) % INCREMENTS_PER_COMPACTION == 0:
-            compact(seen)
-        follow(seen, matches, new_matches)
-
-    writes.create_if_missing(seen, arriving.schema)
-    writes.create_if_missing(matches, _pairs(arriving, arriving, max_seconds).schema)
-    return for_each_increment(first_sightings(arriving, arriving.columns), checkpoint, match_increment, seen.spark)
-
-
-def _days_near(rows: DataFrame, reach: int) -> set[str]:
-    """The days at most ``reach`` days from that of any row. The calendar bounds their number."""
-    near = rows.select("day").distinct().withColumn("step", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
-    return {day for (day,) in near.select(F.date_add("day", "step").cast("string")).collect()}
-
-
-def _pairs(item_side: DataFrame, order_side: DataFrame, max_seconds: int) -> DataFrame:
-    """Join on the order and a period of time, so that the rows of one much-used order id do not all meet."""
-    period = period_number(F.col("order_timestamp"), max_seconds)
-    items = item_side.filter(F.isnotnull("order_item_id")).select(
-        "order_item_id",
-        "order_id",
-        "product_id",
-        F.col("order_timestamp").alias("item_timestamp"),
-        period.alias("period"),
+    span = 2 * max_seconds + 1
+    item_time, order_time = F.col("item_timestamp"), F.col("order_timestamp")
+    items = valid_rows(items, ORDER_ITEMS).selectExpr(
+        "order_item_id", "order_id", "product_id", "order_timestamp AS item_timestamp"
+    )
+    placed_items = first_sightings(items, items.columns).withColumns(
+        {"period": period_number(item_time, span), "salt": F.pmod(F.hash("order_item_id"), F.lit(salts))}
     )
-    orders = order_side.filter(F.isnull("order_item_id")).select(
-        "order_id", "user_id", "order_timestamp", F.explode(F.array(period - 1, period, period + 1)).alias("period")
+    orders = valid_rows(orders, ORDERS).select("order_id", "user_id", "order_timestamp")
+    reach = F.make_dt_interval(secs=F.lit(max_seconds))
+    periods = F.sequence(period_number(order_time - reach, span), period_number(order_time + reach, span))
+    placed_orders = first_sightings(orders, orders.columns).withColumns(
+        {"period": F.explode(periods), "salt": F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))}
     )
-    apart = F.abs(F.unix_micros("item_timestamp") - F.unix_micros("order_timestamp"))
-    return (
-        items.join(orders, ["order_id", "period"])
-        .filter(apart <= max_seconds * 1_000_000)
-        .select("order_item_id", "order_id", "product_id", "item_timestamp", "user_id", "order_timestamp")
+    pairs = (
+        placed_items.join(placed_orders, ["order_id", "period", "salt"])
+        .filter(F.abs(F.unix_micros(item_time) - F.unix_micros(order_time)) <= max_seconds * 1_000_000)
+        .select(*items.columns, "user_id", "order_timestamp")
     )
+
+    def append(rows: DataFrame, load_id: LoadId) -> None:
+        matches.commit(writes.append(matches, rows), load_id)
+
+    writes.create_if_missing(matches, pairs.schema)
+    return for_each_increment(pairs, checkpoint, append, matches.spark)

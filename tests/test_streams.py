@@ -12,10 +12,10 @@ from quayside.operators import joins
 from quayside.plans.load import Mode, load
 from quayside.plans.run_all import lake_jobs, recorded_steps
 from quayside.plans.summaries import revenue_summary
+from quayside.session import stateful_session
 from quayside.sinks.table import Table
 from quayside.sources.deliveries import stream_exports
 from quayside.sources.notices import NOTICE_SCHEMA, AnnouncedFiles, TriggerRule
-from quayside.streaming import enrichment
 from quayside.streaming.arrivals import NoticeRuns
 from quayside.streaming.enrichment import count_demand, match_items_to_orders
 from quayside.streaming.increments import drain
@@ -113,20 +113,21 @@ def test_a_replayed_increment_is_counted_once(spark, tmp_path, crash_after_commi
     }
 
 
-def test_matches_across_midnight_are_written_once_in_either_order(spark, tmp_path, crash_after_commit, monkeypatch):
-    monkeypatch.setattr(enrichment, "INCREMENTS_PER_COMPACTION", 2)
-    orders, land_orders = feed(spark, tmp_path / "orders", ORDERS)
-    items, land_items = feed(spark, tmp_path / "items", ORDER_ITEMS)
-    seen, matches = Table(spark, str(tmp_path / "seen"), "day"), Table(spark, str(tmp_path / "matches"))
-    writer = match_items_to_orders(orders, items, seen, matches, str(tmp_path / "checkpoint"))
+def test_matches_across_midnight_are_written_once_in_either_order(spark, tmp_path, crash_after_commit):
+    session = stateful_session(spark)
+    orders, land_orders = feed(session, tmp_path / "orders", ORDERS)
+    items, land_items = feed(session, tmp_path / "items", ORDER_ITEMS)
+    matches = Table(spark, str(tmp_path / "matches"))
+    writer = match_items_to_orders(orders, items, matches, str(tmp_path / "checkpoint"))
     late_order, early_item = partial(order, time="2024-03-01T23:30:00"), partial(item, time="2024-03-02T00:30:00")
+    before, too_early = item("before", "a", time="2024-03-01T22:30:00"), item("early", "a", time="2024-03-01T22:29:59")
     land_orders("a.csv", late_order("a"))
-    land_items("a.csv", early_item("of b", "b"))
-    crash_after_commit(writer, seen)
+    land_items("a.csv", early_item("of b", "b"), before, too_early)
+    crash_after_commit(writer, matches)
     land_orders("b.csv", late_order("a"), late_order("b"))
-    land_items("b.csv", early_item("of a", "a"), item("too late", "a", time="2024-03-02T00:30:01"))
+    land_items("b.csv", early_item("of a", "a"), item("too late", "a", time="2024-03-02T00:30:01"), before)
     drain(writer)
-    assert lookup(matches.read(), "order_item_id", "order_id") == {"of a": "a", "of b": "b"}
+    assert bag(matches.read(), "order_item_id", "order_id") == {("of a", "a"): 1, ("of b", "b"): 1, ("before", "a"): 1}
 
 
 def test_announced_files_are_loaded_once_and_archived_through_a_failure_and_a_late_arrival(spark, tmp_path):
