@@ -17,9 +17,12 @@ from quayside.sinks.table import Table
 from quayside.sinks.versions import LoadId
 from quayside.streaming.increments import first_sightings, for_each_increment, keep_totals
 
-# Over how many tasks the items of one product are spread when the catalogue is too large to broadcast.
+# Over how many tasks at most the items of one product are spread when the catalogue is too large to broadcast.
 PRODUCT_SALTS = 64
 
+# Each salt costs a copy of the catalogue in every increment, which pays only if there are cores to take the parts.
+CORES_PER_SALT = 4
+
 
 def count_demand(items: DataFrame, products: DataFrame, demand: Table, checkpoint: str) -> DataStreamWriter:
     """Keep in ``demand`` the ``item_count`` of distinct items delivered for each day and department."""
@@ -34,9 +37,11 @@ def _with_department(items: DataFrame, departments: DataFrame) -> DataFrame:
     """Adaptive execution cannot split a hot product in a stream with state, so a large catalogue is salted."""
     if fits_broadcast(departments.agg(broadcast_bytes(departments.columns)).first()[0]):
         return items.join(F.broadcast(departments), "product_id", "left")
-    salted = items.withColumn("salt", F.pmod(F.hash("order_item_id"), F.lit(PRODUCT_SALTS)))
-    copies = departments.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_SALTS - 1))))
-    return salted.join(copies, ["product_id", "salt"], "left").drop("salt")
+    salts = min(max(items.sparkSession.sparkContext.defaultParallelism // CORES_PER_SALT, 2), PRODUCT_SALTS)
+    salted = items.withColumn("salt", F.pmod(F.hash("order_item_id"), F.lit(salts)))
+    copies = departments.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    # Spark sizes the copies by the catalogue's compressed files, and would broadcast them all without the hint.
+    return salted.join(copies.hint("merge"), ["product_id", "salt"], "left").drop("salt")
 
 
 def match_items_to_orders(

@@ -97,6 +97,20 @@ def test_demand_is_counted_with_a_catalogue_that_is_too_large_to_broadcast(spark
     assert lookup(demand.read(), "department", "item_count") == {"dairy": 2, None: 1}
 
 
+def test_a_catalogue_measured_as_too_large_is_not_broadcast_for_its_small_files(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    (items, land), demand = feed(spark, tmp_path / "items", ORDER_ITEMS), Table(spark, str(tmp_path / "demand"))
+    land("a.csv", item("a"))
+    frame(spark, [("p", "dairy")], "product_id string, department string").write.parquet(f"{tmp_path}/products")
+    writer = count_demand(items, spark.read.parquet(f"{tmp_path}/products"), demand, str(tmp_path / "checkpoint"))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+    assert lookup(demand.read(), "department", "item_count") == {"dairy": 1}
+
+
 def test_a_replayed_increment_is_counted_once(spark, tmp_path, crash_after_commit):
     items, land = feed(spark, tmp_path / "items", ORDER_ITEMS)
     alerts = Table(spark, str(tmp_path / "alerts"))
