@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 from quayside import session
 from quayside.analytics import sales
 from quayside.datasets import ORDERS
+from quayside.operators import bitsets, dedup
 from quayside.operators.dedup import condense, kept_rows
 from quayside.operators.graphs import connected_components
 from quayside.operators.joins import skew_join
 from quayside.operators.validation import check
 from quayside.plans.load import load
+from quayside.replay.outbox import relay_writer
 from quayside.session import shuffle_partitions, stateful_session, tune
 from quayside.sinks import writes
 from quayside.sinks.table import Table
+from quayside.sources.deliveries import read_relayed
 from quayside.sources.tables import read_table
 from quayside.storage import scratch
-from tests.support import deliveries, lookup, order, physical_plan, settings, target_in
+from tests.support import bag, deliveries, frame, lookup, order, physical_plan, settings, target_in
 
 # Thresholds under which a few thousand rows are treated as a cluster would treat billions.
 AS_IF_LARGE = {
@@ -78,6 +81,43 @@ def test_repeats_of_a_key_collapse_before_the_only_shuffle(spark, samples):
     assert re.search(r"row_number\(\), 1, Partial", physical_plan(kept_rows(orders, ORDERS)))
 
 
+def test_a_load_condenses_only_rejects_and_the_rows_of_repeated_keys(spark, tmp_path, monkeypatch):
+    shuffled = []
+
+    def watched(rows, *rest):
+        shuffled.append(bag(rows, "order_id"))
+        return condense(rows, *rest)
+
+    monkeypatch.setattr(dedup, "condense", watched)
+    target = target_in(spark, tmp_path)
+    load(deliveries(spark, order("a", amount="1"), order("a", amount="2", batch=2), order("b"), order(None)), target)
+    assert shuffled == [{("a",): 2, (None,): 1}]
+    assert lookup(target.table.read(), "order_id", "total_amount") == {"a": 2, "b": 10}
+
+
+def test_single_keys_that_are_taken_for_repeated_ones_give_the_same_rows(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "REPEAT_HASH_BITS", 1)
+    rows = [*[order(str(key)) for key in range(20)], order("7", batch=2), order(None), order(None)]
+    checked = check(deliveries(spark, *rows).coalesce(1), ORDERS)
+    condensed = dedup.condense_repeats(checked, ORDERS, [ORDERS.key], dedup.repeated_keys(checked, [ORDERS.key]))
+    assert bag(condensed) == bag(condense(checked, ORDERS, [ORDERS.key]))
+
+
+def test_a_packed_set_holds_exactly_its_numbers_at_the_edges_of_words_and_blocks(spark):
+    members = {("a", number) for number in (0, 63, 64, 4095, 4096, 2**40)} | {("b", 1)}
+    asked = {(group, number + step) for _, number in members for group in "abc" for step in (0, 1, 32, 64, 4096)}
+    packed = bitsets.pack(frame(spark, members, "file string, n bigint"), F.col("n"), "file")
+    found = bitsets.with_membership(frame(spark, asked, "file string, n bigint"), "is_in", packed, F.col("n"), "file")
+    assert bag(found) == {(*pair, pair in members): 1 for pair in asked}
+
+
+def test_relayed_files_are_far_smaller_than_their_text_and_give_the_same_rows(spark, tmp_path):
+    rows = deliveries(spark, *[order(str(key), user=' "a",\r\nb') for key in range(1000)]).coalesce(1)
+    relay_writer(rows).save(str(tmp_path / "landing"))
+    assert sum(path.stat().st_size for path in tmp_path.glob("landing/part-*")) < 10 * 1000
+    assert bag(read_relayed(spark, [str(tmp_path / "landing")], ORDERS, 0)) == bag(rows)
+
+
 def test_a_hot_key_is_split_even_between_groupings_on_that_key(skewed):
     joined = skew_join(skewed, skewed.groupBy("key").count(), "key").groupBy("key").agg(F.max("text"), F.max("count"))
     joined.collect()

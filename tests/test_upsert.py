@@ -106,6 +106,23 @@ def test_without_a_broadcast_the_rows_that_stay_are_shuffled_once(spark, tmp_pat
     assert len(re.findall(r"FileScan.*value", plans[0])) == 1
 
 
+def test_keys_too_many_to_broadcast_shuffle_neither_the_table_nor_the_batch_by_key(spark, tmp_path, monkeypatch):
+    table, plans = day_of_many_files(spark, tmp_path), []
+
+    def write_files(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return Table.write_files(table, rows)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 2_000)
+    monkeypatch.setattr(upsert, "LARGE_FILE_BYTES", 0)
+    monkeypatch.setattr(upsert, "cached", lambda rows: nullcontext(materialize(rows)))
+    monkeypatch.setattr(table, "write_files", write_files)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merge(table, *[(str(key), MONDAY, 2) for key in range(0, 600, 2)])
+    assert "Window" not in plans[0] and "hashpartitioning(key" not in plans[0]
+    assert bag(table.read()) == {(str(key), MONDAY, 2 - key % 2): 1 for key in range(600)}
+
+
 @pytest.mark.usefixtures("any_strategy")
 def test_kept_changes_are_just_the_matched_and_the_arriving_rows(spark, tmp_path):
     table = day_of_many_files(spark, tmp_path, keeps_changes=True)
