@@ -84,7 +84,9 @@ class NoticeRuns(ArrivalRuns):
     def _with_notice(self, job: IngestJob, listed: DataFrame) -> DataFrame:
         path = self._locate(F.col("source_file"), job.dataset)
         announced = self._pending.read().select("source_file", path.alias("path"))
-        return listed.join(announced, "path", "left").withColumn("is_wanted", F.isnotnull("source_file"))
+        # The listing comes from the driver anyway, whereas the paths whose files never came grow without bound.
+        here = announced.join(F.broadcast(listed.select("path")), "path", "left_semi")
+        return listed.join(F.broadcast(here), "path", "left").withColumn("is_wanted", F.isnotnull("source_file"))
 
     def _waiting(self, job: IngestJob) -> DataFrame:
         return self._with_notice(job, super()._waiting(job)).filter("is_wanted")

@@ -46,6 +46,19 @@ def physical_plan(rows):
     return printed.getvalue()
 
 
+def broadcast_rows(rows):
+    """The number of rows in each broadcast that an action on a DataFrame has made."""
+    counts, nodes = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "BroadcastExchange":
+            counts.append(node.metrics().apply("numOutputRows").value())
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return counts
+
+
 def order(order_id, day=1, amount="10", user="u", batch=1, file="a.csv", time=None):
     """A delivered order row on a day of March 2024."""
     return ("1", order_id, user, time or f"2024-03-{day:02}T10:00:00", amount, None, file, batch)

@@ -13,6 +13,7 @@ from quayside.plans.load import Mode, load
 from quayside.plans.run_all import lake_jobs, recorded_steps
 from quayside.plans.summaries import revenue_summary
 from quayside.session import stateful_session
+from quayside.sinks import writes
 from quayside.sinks.table import Table
 from quayside.sources.deliveries import stream_exports
 from quayside.sources.notices import NOTICE_SCHEMA, AnnouncedFiles, TriggerRule
@@ -21,7 +22,7 @@ from quayside.streaming.enrichment import count_demand, match_items_to_orders
 from quayside.streaming.increments import drain
 from quayside.streaming.loads import load_stream
 from quayside.streaming.monitors import watch_rejects
-from tests.support import bag, deliveries, frame, item, lookup, order, stop, target_in, write_export
+from tests.support import bag, broadcast_rows, deliveries, frame, item, lookup, order, stop, target_in, write_export
 
 
 @pytest.fixture
@@ -173,3 +174,14 @@ def test_announced_files_are_loaded_once_and_archived_through_a_failure_and_a_la
     of_items = recorded_steps(spark, outcomes).filter("dataset = 'order_items'")
     assert lookup(of_items, "attempt", "status") == {1: "failed", 2: "succeeded", 3: "succeeded"}
     assert pending.read().isEmpty()
+
+
+def test_announced_paths_without_a_file_are_not_sent_through_the_driver(spark, tmp_path):
+    pending, job = Table(spark, f"{tmp_path}/pending"), lake_jobs(str(tmp_path))[0]
+    writes.publish(pending, spark.range(1000).selectExpr("concat('s3://shop/raw/orders/', id, '.csv') AS source_file"))
+    for name in ("7", "unannounced"):
+        write_export(tmp_path / "raw" / "orders" / f"{name}.csv", order(name))
+    runs = NoticeRuns([job], f"{tmp_path}/outcomes", pending, AnnouncedFiles(spark, "shop", str(tmp_path)).locate)
+    waiting = runs._waiting(job).select("source_file")
+    assert bag(waiting) == {("s3://shop/raw/orders/7.csv",): 1}
+    assert max(broadcast_rows(waiting)) == 2

@@ -15,7 +15,7 @@ from quayside.sinks import upsert, writes
 from quayside.sinks.table import Table
 from quayside.sinks.versions import Change
 from quayside.storage.scratch import materialize
-from tests.support import bag, frame, physical_plan, settings
+from tests.support import bag, broadcast_rows, frame, physical_plan, settings
 
 SCHEMA = "key string, day date, value int"
 MONDAY, TUESDAY, FRIDAY = date(2024, 3, 4), date(2024, 3, 5), date(2024, 3, 8)
@@ -167,3 +167,18 @@ def test_large_files_are_copied_without_a_shuffle(spark, tmp_path, monkeypatch):
     merge(table, ("a", MONDAY, 2))
     # A shuffle by day would have brought the row that stays and the one that arrives into the same file.
     assert len(table.read().inputFiles()) == 2
+
+
+def test_a_merge_never_broadcasts_the_stored_keys_however_small_their_files_are(spark, tmp_path, monkeypatch):
+    table, sent = day_of_many_files(spark, tmp_path), []
+
+    def watched(matches):
+        matches.collect()
+        sent.extend(broadcast_rows(matches))
+        return nullcontext(matches)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 2_000)
+    monkeypatch.setattr(upsert, "cached", watched)
+    rows = spark.range(590, 20_000).selectExpr("string(id) AS key", "DATE '2024-03-04' AS day", "2 AS value")
+    assert table.commit(upsert.merge(table, rows, "key")).counts["rows_matched"] == 10
+    assert sent == [6]
