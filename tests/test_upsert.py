@@ -182,3 +182,10 @@ def test_a_merge_never_broadcasts_the_stored_keys_however_small_their_files_are(
     rows = spark.range(590, 20_000).selectExpr("string(id) AS key", "DATE '2024-03-04' AS day", "2 AS value")
     assert table.commit(upsert.merge(table, rows, "key")).counts["rows_matched"] == 10
     assert sent == [6]
+
+
+def test_the_files_that_a_removal_writes_again_are_tightly_compressed(spark, tmp_path):
+    table = day_of_many_files(spark, tmp_path)
+    table.commit(upsert.replace_rows("erase", table, "key", lambda rows: rows.filter("int(key) % 3 = 0")))
+    assert all(path.endswith(".zstd.parquet") for path in table.read().inputFiles())
+    assert bag(table.read(), "key") == {(str(key),): 1 for key in range(600) if key % 3}
