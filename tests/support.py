@@ -48,11 +48,20 @@ def physical_plan(rows):
 
 def broadcast_rows(rows):
     """The number of rows in each broadcast that an action on a DataFrame has made."""
+    return _metrics(rows, "BroadcastExchange", "numOutputRows")
+
+
+def shuffled_bytes(rows):
+    """The bytes that an action on a DataFrame has written in all its shuffles."""
+    return sum(_metrics(rows, "Exchange", "shuffleBytesWritten"))
+
+
+def _metrics(rows, operator, name):
     counts, nodes = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
     while nodes:
         node = nodes.pop()
-        if node.nodeName() == "BroadcastExchange":
-            counts.append(node.metrics().apply("numOutputRows").value())
+        if node.nodeName() == operator:
+            counts.append(node.metrics().apply(name).value())
         if node.nodeName().endswith("QueryStage"):
             nodes.append(node.plan())
         nodes += [node.children().apply(index) for index in range(node.children().size())]

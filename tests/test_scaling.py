@@ -23,7 +23,7 @@ from quayside.sinks.table import Table
 from quayside.sources.deliveries import read_relayed
 from quayside.sources.tables import read_table
 from quayside.storage import scratch
-from tests.support import bag, deliveries, frame, lookup, order, physical_plan, settings, target_in
+from tests.support import bag, deliveries, frame, lookup, order, physical_plan, settings, shuffled_bytes, target_in
 
 # Thresholds under which a few thousand rows are treated as a cluster would treat billions.
 AS_IF_LARGE = {
@@ -124,6 +124,14 @@ def test_a_hot_key_is_split_even_between_groupings_on_that_key(skewed):
     assert "skew=true" in physical_plan(joined)
 
 
+def test_a_join_that_can_be_split_shuffles_little_more_than_a_plain_one(spark):
+    keys = spark.range(0, 30_000, 1, 2).selectExpr("string(id) AS key")
+    plain, splittable = keys.join(keys, "key"), skew_join(keys, keys, "key")
+    with settings(spark, AS_IF_LARGE):
+        assert bag(splittable) == bag(plain)
+    assert shuffled_bytes(splittable) < 1.5 * shuffled_bytes(plain)
+
+
 def test_a_hot_day_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path, skewed):
     day = F.date_from_unix_date(F.when(F.col("key") == 0, 0).otherwise(1 + F.col("key") % 100).cast("int"))
     paths = writes.publish(Table(spark, str(tmp_path), "day"), skewed.withColumn("day", day)).inputFiles()
