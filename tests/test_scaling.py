@@ -176,3 +176,10 @@ def test_one_machine_gets_at_most_one_state_store_per_core(spark):
     with settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
         assert shuffle_partitions(stateful_session(spark)) == spark.sparkContext.defaultParallelism
         assert shuffle_partitions(tune(spark)) == 20_000
+
+
+def test_a_scan_is_cut_into_small_tasks_even_where_cores_are_few(spark, tmp_path):
+    noise = [F.xxhash64("id", F.lit(seed)).alias(f"value_{seed}") for seed in range(5)]
+    spark.range(0, 1_000_000, 1, 8).select(*noise).write.parquet(str(tmp_path / "forty_megabytes"))
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        assert spark.read.parquet(str(tmp_path / "forty_megabytes")).rdd.getNumPartitions() >= 3
