@@ -183,3 +183,8 @@ def test_a_scan_is_cut_into_small_tasks_even_where_cores_are_few(spark, tmp_path
     spark.range(0, 1_000_000, 1, 8).select(*noise).write.parquet(str(tmp_path / "forty_megabytes"))
     with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
         assert spark.read.parquet(str(tmp_path / "forty_megabytes")).rdd.getNumPartitions() >= 3
+
+
+def test_the_stored_increments_of_a_stream_with_state_are_tightly_compressed(spark):
+    stored = scratch.materialize(stateful_session(spark).range(3), spark)
+    assert stored.count() == 3 and all(path.endswith(".zstd.parquet") for path in stored.inputFiles())
