@@ -16,6 +16,7 @@ from quayside.operators.graphs import connected_components
 from quayside.operators.joins import skew_join
 from quayside.operators.validation import check
 from quayside.plans.load import load
+from quayside.quality.values import column_profile
 from quayside.replay.outbox import relay_writer
 from quayside.session import shuffle_partitions, stateful_session, tune
 from quayside.sinks import writes
@@ -188,3 +189,9 @@ def test_a_scan_is_cut_into_small_tasks_even_where_cores_are_few(spark, tmp_path
 def test_the_stored_increments_of_a_stream_with_state_are_tightly_compressed(spark):
     stored = scratch.materialize(stateful_session(spark).range(3), spark)
     assert stored.count() == 3 and all(path.endswith(".zstd.parquet") for path in stored.inputFiles())
+
+
+def test_a_profile_does_not_sort_the_distinct_values(spark):
+    profile = column_profile(deliveries(spark, order("b"), order("b"), order("a"), order(None)), ORDERS)
+    assert "Sort" not in physical_plan(profile)
+    assert lookup(profile, "column_name", "struct(distinct_count, top_value, top_count)")["order_id"] == (2, "b", 2)
