@@ -5,13 +5,9 @@ U+FFFD. Ids may be null or repeated: every row is a document, and rows with the
 other. Other columns are never looked at. They travel inside the struct ``document``, so no name can clash.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.tasks import chunk_udf
 from quayside.operators.joins import skew_join
 
 # Two numbers, never null, that are equal just for rows with the same id and text.
@@ -37,38 +33,55 @@ def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     Returns per document ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed runs as ``spans``, the remaining
     ``kept_bytes``, the remaining ``text`` (without any character that lost a byte) and ``document``.
     """
-    gathered = spans.groupBy(*ROW_KEY).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    kind = "struct<spans: array<struct<start: int, end: int>>, kept_bytes: binary, text: string>"
-    content = F.col("text").cast("binary")
-    cut = chunk_udf(documents.sparkSession, _cut, kind)(F.when(F.isnotnull("spans"), content), "spans")
-    kept_bytes = F.coalesce("cut.kept_bytes", content)
+    content, runs = F.col("text").cast("binary"), F.col("spans")
+    kept_bytes, kept_text = (
+        F.when(runs.isNull(), content).otherwise(_outside(content, runs, whole_characters))
+        for whole_characters in (False, True)
+    )
     return (
-        skew_join(keyed(documents), gathered, ROW_KEY, "left")
-        .withColumn("cut", cut)
+        skew_join(keyed(documents), _maximal_runs(spans), ROW_KEY, "left")
+        .withColumn("kept_bytes", kept_bytes)
         .select(
             "doc_id",
             F.octet_length("text").cast("long").alias("n_bytes"),
-            (F.octet_length("text") - F.octet_length(kept_bytes)).cast("long").alias("n_removed"),
-            F.coalesce("cut.spans", F.array()).alias("spans"),
-            kept_bytes.alias("kept_bytes"),
-            F.coalesce("cut.text", "text").alias("text"),
+            (F.octet_length("text") - F.octet_length("kept_bytes")).cast("long").alias("n_removed"),
+            F.coalesce(runs, F.array()).alias("spans"),
+            "kept_bytes",
+            kept_text.cast("string").alias("text"),
             "document",
         )
     )
 
 
-def _cut(contents: pa.Array, span_lists: pa.Array) -> Iterator[dict | None]:
-    for content, spans in zip(contents.to_pylist(), span_lists.to_pylist(), strict=True):
-        if spans is None:
-            yield None
-            continue
-        runs = spans[:1]
-        for span in spans[1:]:
-            if span["start"] <= runs[-1]["end"]:
-                runs[-1]["end"] = max(runs[-1]["end"], span["end"])
-            else:
-                runs.append(span)
-        starts, ends = [0, *(run["end"] for run in runs)], [*(run["start"] for run in runs), len(content)]
-        kept = [content[start:end] for start, end in zip(starts, ends, strict=True)]
-        text = "".join(piece.decode(errors="ignore") for piece in kept)
-        yield {"spans": runs, "kept_bytes": b"".join(kept), "text": text}
+def _maximal_runs(spans: DataFrame) -> DataFrame:
+    """Per ``ROW_KEY`` its ``spans`` in order, with those that overlap or touch joined.
+
+    With starts and ends sorted apart, a gap lies just where a start comes after the end in the place before it.
+    """
+    gathered = spans.groupBy(*ROW_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    edges = gathered.withColumns({"starts": F.sort_array("spans.start"), "ends": F.sort_array("spans.end")})
+    starts = F.filter("starts", lambda start, place: F.coalesce(start > F.get("ends", place - 1), F.lit(True)))
+    ends = F.filter("ends", lambda end, place: F.coalesce(end < F.get("starts", place + 1), F.lit(True)))
+    return edges.select(*ROW_KEY, F.arrays_zip(starts, ends).cast("array<struct<start: int, end: int>>").alias("spans"))
+
+
+def _outside(content: Column, runs: Column, whole_characters: bool) -> Column:
+    """The bytes of ``content`` outside its ordered ``runs``, or just those of the characters that lose none."""
+
+    def cut(held: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            if whole_characters:
+                start, end = _character_edge(held, start, 1), _character_edge(held, end, -1)
+            return F.substr(held, start + 1, end - start).cast("string")
+
+        starts, ends = F.array_prepend(runs["end"], 0), F.array_append(runs["start"], F.octet_length(held))
+        return F.array_join(F.zip_with(starts, ends, piece), "")
+
+    # As the argument of a lambda the bytes are fetched once, and not copied whole for every piece.
+    return F.transform(F.array(content), cut)[0].cast("binary")
+
+
+def _character_edge(content: Column, offset: Column, direction: int) -> Column:
+    """The nearest offset in that direction which is not inside a UTF-8 character."""
+    near = [offset + direction * distance for distance in range(4)]
+    return F.coalesce(*[F.when(~F.substr(content, at + 1, F.lit(1)).between(b"\x80", b"\xbf"), at) for at in near])
