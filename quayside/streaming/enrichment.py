@@ -1,20 +1,22 @@
 """Streams that relate arriving items to their orders and to the catalogue.
 
-Both must recognise a row however long ago it was first seen. They do so by Spark's state store, so their input is best
-read in a ``stateful_session``.
+Both must recognise a row however long ago it was first seen. Counting does so by Spark's state store, so its input is
+best read in a ``stateful_session``. Matching keeps the rows in a table by day.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.datasets import ORDER_ITEMS, ORDERS
-from quayside.functions.calendar import HOUR, period_number
-from quayside.operators.joins import broadcast_bytes, fits_broadcast
+from quayside.functions.calendar import HOUR, period_number, utc_day
+from quayside.operators.joins import broadcast_bytes, fits_broadcast, skew_join, union_all
 from quayside.operators.validation import valid_rows
 from quayside.sinks import writes
 from quayside.sinks.table import Table
-from quayside.sinks.versions import LoadId
+from quayside.sinks.versions import LoadId, Version
 from quayside.streaming.increments import first_sightings, for_each_increment, keep_totals
 
 # Over how many tasks at most the items of one product are spread when the catalogue is too large to broadcast.
@@ -45,36 +47,70 @@ def _with_department(items: DataFrame, departments: DataFrame) -> DataFrame:
 
 
 def match_items_to_orders(
-    orders: DataFrame, items: DataFrame, matches: Table, checkpoint: str, max_seconds: int = HOUR, salts: int = 2
+    orders: DataFrame, items: DataFrame, matches: Table, checkpoint: str, max_seconds: int = HOUR
 ) -> DataStreamWriter:
     """Append to ``matches`` each pairing of an item with a row of its order at most ``max_seconds`` away, once.
 
-    Either side may come first by any distance, so the join has no watermark. The later of two rows looks the other up
-    in the state store, and an increment reads no other history. The items of a much-used order id are divided by
-    period of time, and each period into ``salts`` parts. A checkpoint fixes that number and ``max_seconds``.
+    Either side may come first by any distance, so the distinct rows of both are kept for good, in a table within the
+    checkpoint. An increment reads only the days within reach of its own rows and joins them in bulk, where a state
+    store would take several lookups for every row. A checkpoint fixes ``max_seconds``.
     """
-    span = 2 * max_seconds + 1
+    items = valid_rows(items, ORDER_ITEMS).select("order_item_id", "order_id", "product_id", "order_timestamp")
+    orders = valid_rows(orders, ORDERS).select("order_id", "user_id", "order_timestamp")
+    # An offset can move a time out of the years 1 to 9999, which a folder name cannot hold.
+    first, last = F.expr("DATE '0001-01-01'"), F.expr("DATE '9999-12-31'")
+    day = F.least(F.greatest(utc_day(F.col("order_timestamp")), first), last)
+    arrivals = union_all([items, orders]).withColumn("day", day)
+    seen = Table(matches.spark, f"{checkpoint}/seen", "day")
+
+    def match(rows: DataFrame, load_id: LoadId) -> None:
+        # Only the last increment is ever replayed, and then its rows may be in the latest version already.
+        latest = seen.latest()
+        earlier = _within_reach(seen, seen.version(latest.number - latest.holds(load_id)), rows, max_seconds)
+        sightings = _flagged(rows, earlier).groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new"))
+        seen.commit(writes.append(seen, sightings.filter("is_new").drop("is_new")), load_id)
+        pairs = _new_pairs(_flagged(seen.added_rows(seen.latest()), earlier), max_seconds)
+        matches.commit(writes.append(matches, pairs), load_id)
+
+    writes.create_if_missing(seen, arrivals.schema)
+    nothing = seen.scan((), arrivals.schema)
+    writes.create_if_missing(matches, _new_pairs(_flagged(nothing, nothing), max_seconds).schema)
+    return for_each_increment(arrivals, checkpoint, match, matches.spark)
+
+
+def _within_reach(seen: Table, version: Version, rows: DataFrame, max_seconds: int) -> DataFrame:
+    """The rows of ``version`` that may equal or match one of ``rows``. Few rows pick theirs out before any shuffle."""
+    reach = ceil(max_seconds / (24 * HOUR))
+    around = F.transform(F.sequence(F.lit(-reach), F.lit(reach)), lambda days: F.date_add("day", days).cast("string"))
+    sizes = rows.groupBy("day").agg(broadcast_bytes(["order_id"]).alias("size"))
+    days = sizes.select(around.alias("around"), "size").collect()
+    stored = seen.scan(version.folders_of({near for day in days for near in day.around}), version.schema)
+    if fits_broadcast(sum(day.size for day in days)):
+        return stored.join(F.broadcast(rows.select("order_id")), "order_id", "left_semi")
+    return stored
+
+
+def _flagged(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    return union_all([new.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False))])
+
+
+def _new_pairs(rows: DataFrame, max_seconds: int) -> DataFrame:
+    """The pairings among distinct item and order rows in which either ``is_new``.
+
+    The items of a much-used order id meet its rows period by period, and adaptive execution splits a crowded period.
+    """
+    span, reach = 2 * max_seconds + 1, F.make_dt_interval(secs=F.lit(max_seconds))
     item_time, order_time = F.col("item_timestamp"), F.col("order_timestamp")
-    items = valid_rows(items, ORDER_ITEMS).selectExpr(
-        "order_item_id", "order_id", "product_id", "order_timestamp AS item_timestamp"
-    )
-    placed_items = first_sightings(items, items.columns).withColumns(
-        {"period": period_number(item_time, span), "salt": F.pmod(F.hash("order_item_id"), F.lit(salts))}
+    items = rows.filter("order_item_id IS NOT NULL").selectExpr(
+        "order_item_id", "order_id", "product_id", "order_timestamp AS item_timestamp", "is_new AS is_new_item"
     )
-    orders = valid_rows(orders, ORDERS).select("order_id", "user_id", "order_timestamp")
-    reach = F.make_dt_interval(secs=F.lit(max_seconds))
+    orders = rows.filter("order_item_id IS NULL").select("order_id", "user_id", "order_timestamp", "is_new")
     periods = F.sequence(period_number(order_time - reach, span), period_number(order_time + reach, span))
-    placed_orders = first_sightings(orders, orders.columns).withColumns(
-        {"period": F.explode(periods), "salt": F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))}
-    )
-    pairs = (
-        placed_items.join(placed_orders, ["order_id", "period", "salt"])
+    # Spark sizes the orders by their compressed files, and might broadcast far too many without the hint.
+    placed_orders = orders.withColumn("period", F.explode(periods)).hint("merge")
+    return (
+        skew_join(items.withColumn("period", period_number(item_time, span)), placed_orders, ["order_id", "period"])
+        .filter("is_new_item OR is_new")
         .filter(F.abs(F.unix_micros(item_time) - F.unix_micros(order_time)) <= max_seconds * 1_000_000)
-        .select(*items.columns, "user_id", "order_timestamp")
+        .select("order_item_id", "order_id", "product_id", item_time, "user_id", order_time)
     )
-
-    def append(rows: DataFrame, load_id: LoadId) -> None:
-        matches.commit(writes.append(matches, rows), load_id)
-
-    writes.create_if_missing(matches, pairs.schema)
-    return for_each_increment(pairs, checkpoint, append, matches.spark)

@@ -145,6 +145,32 @@ def test_matches_across_midnight_are_written_once_in_either_order(spark, tmp_pat
     assert bag(matches.read(), "order_item_id", "order_id") == {("of a", "a"): 1, ("of b", "b"): 1, ("before", "a"): 1}
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 2**20])
+def test_matching_needs_no_state_store_and_opens_only_days_within_reach(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("quayside.operators.joins.MAX_BROADCAST_BYTES", broadcast_limit)
+    orders, land_orders = feed(spark, tmp_path / "orders", ORDERS)
+    items, land_items = feed(spark, tmp_path / "items", ORDER_ITEMS)
+    matches = Table(spark, str(tmp_path / "matches"))
+    writer = match_items_to_orders(orders, items, matches, str(tmp_path / "checkpoint"))
+    land_orders("a.csv", order("a"), order("far", day=20))
+    land_items("a.csv", item("first", "a", product=None), item("last", "z", time="9999-12-31T23:30:00-01:00"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(matches, "write_files", stop)
+        drain(writer)
+    drain(writer)
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+    (far_day,) = tmp_path.glob("checkpoint/seen/data/*/day=2024-03-20/*.parquet")
+    far_day.write_text("corrupted on purpose, so that opening it fails")
+    land_orders("b.csv", order("a"), order("a", user="v"), order("z", time="9999-12-31T23:45:00"))
+    land_items("b.csv", item("first", "a", product=None), item("second", "a"), item("second", "a"))
+    drain(writer)
+    land_orders("c.csv", order("a"))
+    drain(writer)
+    expected = [("first", "u"), ("first", "v"), ("second", "u"), ("second", "v"), ("last", "u")]
+    assert bag(matches.read(), "order_item_id", "user_id") == dict.fromkeys(expected, 1)
+
+
 def test_announced_files_are_loaded_once_and_archived_through_a_failure_and_a_late_arrival(spark, tmp_path):
     def announce(*keys):
         details = [{"bucket": {"name": "shop"}, "object": {"key": f"raw/{key}", "size": 1}} for key in keys]
