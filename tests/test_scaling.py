@@ -104,6 +104,21 @@ def test_single_keys_that_are_taken_for_repeated_ones_give_the_same_rows(spark,
     assert bag(condensed) == bag(condense(checked, ORDERS, [ORDERS.key]))
 
 
+def test_a_load_that_outgrows_the_short_hash_still_shuffles_few_single_rows(spark, tmp_path, monkeypatch):
+    shuffled = []
+
+    def watched(rows, *rest):
+        shuffled.append(rows.count())
+        return condense(rows, *rest)
+
+    monkeypatch.setattr(dedup, "REPEAT_HASH_BITS", 5)
+    monkeypatch.setattr(dedup, "condense", watched)
+    rows = deliveries(spark, *[order(str(key % 1900)) for key in range(2000)])
+    counts = load(rows, target_in(spark, tmp_path)).counts
+    assert (counts["rows_kept"], counts["duplicates_removed"]) == (1900, 100)
+    assert 200 <= shuffled[0] < 250
+
+
 def test_a_packed_set_holds_exactly_its_numbers_at_the_edges_of_words_and_blocks(spark):
     members = {("a", number) for number in (0, 63, 64, 4095, 4096, 2**40)} | {("b", 1)}
     asked = {(group, number + step) for _, number in members for group in "abc" for step in (0, 1, 32, 64, 4096)}
