@@ -35,3 +35,12 @@ def test_files_are_written_whole_without_sorting_their_rows(spark, lake):
     assert ") Sort" not in plan
     landed = read_relayed(spark, [lake.outbox("orders").landing], ORDERS, 0)
     assert len(landed.inputFiles()) == 10 and bag(landed) == bag(lake.raw("orders"))
+
+
+def test_rows_get_their_original_paths_back_without_a_shuffle(spark, lake):
+    exports = Exports(lake, plain=True)
+    exports.land(1)
+    landed = read_exports(spark, [lake.outbox("orders").landing], ORDERS, 1).withColumn("dataset", F.lit("orders"))
+    restored = exports.with_original_paths(landed, "source_file").drop("dataset")
+    assert bag(restored) == bag(lake.raw("orders"))
+    assert shuffled_bytes(restored) == 0
