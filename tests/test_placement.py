@@ -6,7 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.datasets import ORDERS
+from quayside.operators.validation import valid_rows
 from quayside.plans.load import load
+from quayside.replay.sandbox import Sandbox
 from quayside.sinks import placement
 from quayside.sinks.table import Table
 from tests.support import bag, deliveries, order, shuffled_bytes, target_in
@@ -66,3 +69,12 @@ def test_scattered_rows_are_regrouped_and_a_stale_choice_loses_none(spark, tmp_p
     assert placement.in_place(scattered, "day", 4000) is None
     assert (stale := placement.in_place(rows.filter("id < 2000"), "day", 2000)) is not None
     assert bag(Table(spark, str(tmp_path), "day").by_day(scattered, stale)) == bag(rows)
+
+
+def test_a_table_is_started_from_stored_rows_without_shuffling_whole_days(spark, tmp_path, shuffled):
+    stored = valid_rows(daily_files(spark), ORDERS).select(*ORDERS.published_names)
+    stored.write.parquet(str(tmp_path / "lake_orders.parquet"))
+    table = Sandbox(spark, str(tmp_path)).seed("orders")
+    assert bag(table.read(), *stored.columns) == bag(stored)
+    assert set(files_by_day(table).values()) == {1}
+    assert shuffled[-1] < 20_000
