@@ -10,6 +10,7 @@ from quayside.functions.paths import archived, dataset_of
 from quayside.operators import records
 from quayside.operators.joins import skew_join, union_all
 from quayside.operators.sequences import CHUNK_LENGTH
+from quayside.session import keeping_order
 from quayside.sources.deliveries import as_deliveries
 from quayside.sources.lines import read_lines
 from quayside.storage import files
@@ -36,7 +37,8 @@ class TextStore:
         padded = union_all([chunked, later.select("source_file", "chunk", F.lit("").alias("line_text"))])
         in_ranges = padded.repartitionByRange("source_file", "chunk").withColumns(place)
         in_order = in_ranges.sortWithinPartitions(*place, "chunk", "line_no").select(*place, "line_text")
-        in_order.write.partitionBy(*place).text(f"{root}/raw")
+        with keeping_order(in_order) as ordered:
+            ordered.write.partitionBy(*place).text(f"{root}/raw")
         for name in SHOP_NAMES:
             files.make_folder(self._spark, f"{root}/raw/dataset={name}")
 

@@ -10,9 +10,10 @@ from quayside.datasets import ORDERS
 from quayside.operators.validation import valid_rows
 from quayside.plans.load import load
 from quayside.replay.sandbox import Sandbox
+from quayside.session import keeping_order
 from quayside.sinks import placement
 from quayside.sinks.table import Table
-from tests.support import bag, deliveries, order, shuffled_bytes, target_in
+from tests.support import bag, deliveries, order, settings, shuffled_bytes, target_in
 
 
 @pytest.fixture(autouse=True)
@@ -78,3 +79,26 @@ def test_a_table_is_started_from_stored_rows_without_shuffling_whole_days(spark,
     assert bag(table.read(), *stored.columns) == bag(stored)
     assert set(files_by_day(table).values()) == {1}
     assert shuffled[-1] < 20_000
+
+
+@pytest.mark.parametrize("days", [3, 40])
+def test_table_files_are_written_without_a_sort_of_all_rows_however_the_days_alternate(spark, tmp_path, days):
+    rows = spark.range(0, 400, 1, 1).select("id", F.date_from_unix_date((F.col("id") % days).cast("int")).alias("day"))
+    table = Table(spark, str(tmp_path / "table"), "day")
+    written = table.scan(table.write_files(rows), rows.schema)
+    assert bag(written) == bag(rows) and len(written.inputFiles()) == days
+
+    name = f"written_by_{days}_days"
+    rows.limit(0).write.partitionBy("day").saveAsTable(name, path=str(tmp_path / name))
+    (plan,) = spark.sql(f"EXPLAIN INSERT INTO {name} SELECT * FROM {{rows}}", rows=rows).first()
+    assert "WriteFiles" in plan and "Sort [" not in plan
+
+
+def test_a_write_that_keeps_order_opens_one_file_at_a_time_and_leaves_the_session_alone(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 1).selectExpr("id % 40 AS folder", "id").sortWithinPartitions("folder", F.desc("id"))
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    with settings(spark, {open_files: "2"}), keeping_order(rows) as ordered:
+        assert [session.conf.get(open_files) for session in (spark, ordered.sparkSession)] == ["2", "0"]
+        ordered.write.partitionBy("folder").csv(str(tmp_path / "lines"))
+    (last,) = tmp_path.glob("lines/folder=39/*.csv")
+    assert last.read_text().split() == [str(number) for number in range(399, 0, -40)]
