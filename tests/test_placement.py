@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quayside.datasets import ORDERS
 from quayside.operators.validation import valid_rows
-from quayside.plans.load import load
+from quayside.plans.load import Mode, load
 from quayside.replay.sandbox import Sandbox
 from quayside.session import keeping_order
 from quayside.sinks import placement
@@ -102,3 +102,12 @@ def test_a_write_that_keeps_order_opens_one_file_at_a_time_and_leaves_the_sessio
         ordered.write.partitionBy("folder").csv(str(tmp_path / "lines"))
     (last,) = tmp_path.glob("lines/folder=39/*.csv")
     assert last.read_text().split() == [str(number) for number in range(399, 0, -40)]
+
+
+@pytest.mark.parametrize("mode", [Mode.APPEND, Mode.OVERWRITE])
+def test_appends_and_overwrites_shuffle_only_stray_rows(spark, tmp_path, shuffled, mode):
+    target = target_in(spark, tmp_path, mode=mode)
+    load(daily_files(spark), target)
+    assert bag(target.table.read(), "order_id") == {(str(key),): 1 for key in range(4000)}
+    assert set(files_by_day(target.table).values()) == {1}
+    assert shuffled[-1] < 20_000
