@@ -56,11 +56,16 @@ def shuffled_bytes(rows):
     return sum(_metrics(rows, "Exchange", "shuffleBytesWritten"))
 
 
+def scanned_rows(rows):
+    """The number of rows in each scan of Parquet files that an action on a DataFrame has made."""
+    return _metrics(rows, "Scan parquet", "numOutputRows")
+
+
 def _metrics(rows, operator, name):
     counts, nodes = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
     while nodes:
         node = nodes.pop()
-        if node.nodeName() == operator:
+        if node.nodeName().strip() == operator:
             counts.append(node.metrics().apply(name).value())
         if node.nodeName().endswith("QueryStage"):
             nodes.append(node.plan())

@@ -15,7 +15,7 @@ from quayside.sinks import upsert, writes
 from quayside.sinks.table import Table
 from quayside.sinks.versions import Change
 from quayside.storage.scratch import materialize
-from tests.support import bag, broadcast_rows, frame, physical_plan, settings
+from tests.support import bag, broadcast_rows, frame, physical_plan, scanned_rows, settings
 
 SCHEMA = "key string, day date, value int"
 MONDAY, TUESDAY, FRIDAY = date(2024, 3, 4), date(2024, 3, 5), date(2024, 3, 8)
@@ -189,3 +189,32 @@ def test_the_files_that_a_removal_writes_again_are_tightly_compressed(spark, tmp
     table.commit(upsert.replace_rows("erase", table, "key", lambda rows: rows.filter("int(key) % 3 = 0")))
     assert all(path.endswith(".zstd.parquet") for path in table.read().inputFiles())
     assert bag(table.read(), "key") == {(str(key),): 1 for key in range(600) if key % 3}
+
+
+@pytest.mark.usefixtures("any_strategy")
+def test_the_first_pass_reads_each_stored_row_once(spark, tmp_path, monkeypatch):
+    table, scans, sizes = day_of_many_files(spark, tmp_path), [], {}
+
+    def watched(matches):
+        sizes.update((row["_file"], row["_file_bytes"]) for row in matches.collect())
+        scans.extend(scanned_rows(matches))
+        return nullcontext(matches)
+
+    monkeypatch.setattr(upsert, "cached", watched)
+    (retired,) = merge(table, ("250", MONDAY, 2)).retired
+    assert sizes == {retired: (tmp_path / "data" / retired).stat().st_size}
+    assert scans == [600]
+
+
+@pytest.mark.parametrize("partition_by", ["day", None])
+@pytest.mark.parametrize("max_broadcast", [0, joins.MAX_BROADCAST_BYTES])
+def test_the_first_pass_copes_with_nulls_and_with_empty_and_replaced_files(
+    spark, tmp_path, monkeypatch, partition_by, max_broadcast
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast)
+    table = Table(spark, str(tmp_path / "odd name 100%"), partition_by)
+    for rows in ([], [("a", None, 1), ("a", None, 1), ("", None, 1), (None, None, 1)]):
+        table.commit(writes.append(table, frame(spark, rows, SCHEMA)))
+    assert merge(table, ("a", None, 2), (None, None, 2)).counts == {"rows_matched": 2, "rows_moved": 0}
+    assert merge(table, ("a", None, 3), ("", None, 3)).counts == {"rows_matched": 3, "rows_moved": 0}
+    assert bag(table.read(), "key", "value") == {("a", 3): 2, ("", 3): 1, (None, 1): 1, (None, 2): 1}
