@@ -4,11 +4,14 @@ import random
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from quayside.datasets import INGESTED_AT, ORDERS, PRODUCTS
+from quayside.operators import dedup
+from quayside.operators.joins import broadcast_bytes, fits_broadcast
 from quayside.operators.validation import Bounds, convert, range_rules, type_rules
 from quayside.plans.batches import append_batches
 from quayside.plans.changes import changed_rows, extend_product_history
@@ -17,10 +20,11 @@ from quayside.plans.load import Mode, load
 from quayside.plans.repair import backfill, recover_rejects
 from quayside.plans.summaries import revenue_summary
 from quayside.quality.values import rule_outcomes
+from quayside.sinks import upsert
 from quayside.sinks.rejects import RejectStore
 from quayside.sinks.table import Table
 from quayside.sinks.versions import LoadId
-from tests.support import Stopped, bag, deliveries, lookup, order, stop, target_in
+from tests.support import Stopped, bag, broadcast_rows, deliveries, lookup, order, stop, target_in
 
 
 @pytest.fixture
@@ -178,3 +182,51 @@ def test_later_batches_extend_the_product_history(spark, tmp_path):
         extend_product_history(history, deliveries(spark, *part, dataset=PRODUCTS))
     versions = lookup(history.read(), "version_no", "struct(product_name, from_batch, to_batch, is_current)")
     assert versions == {1: ("tea", 1, 2, False), 2: ("Tea", 2, 4, False), 3: ("tea", 4, None, True)}
+
+
+@pytest.mark.parametrize("mode", [Mode.MERGE, Mode.MERGE_LATEST])
+def test_one_pass_over_a_batch_gives_its_counters_and_its_size(spark, target, monkeypatch, mode):
+    target, rows, passes = replace(target, mode=mode), deliveries(spark, order("b"), order("b"), order(None)), []
+    load(deliveries(spark, order("a")), target)
+
+    def watched(action):
+        def run(self):
+            plan = self._jdf.queryExecution().analyzed().toString()
+            passes.append(f"{dedup.COPIES}#" in plan and "moves#" not in plan)
+            return action(self)
+
+        return run
+
+    for name in ("collect", "count"):
+        monkeypatch.setattr(type(rows), name, watched(getattr(type(rows), name)))
+    assert load(rows, target).counts["rows_kept"] == 1
+    assert sum(passes) == 1
+
+
+@pytest.mark.parametrize("refine", [None, lambda kept: kept.filter("order_id != 'left out'")])
+def test_a_batch_is_sized_by_just_the_keys_that_are_merged(spark, target, monkeypatch, refine):
+    load(deliveries(spark, order("a")), target)
+    sizes = []
+    monkeypatch.setattr(upsert, "fits_broadcast", lambda size: sizes.append(size) or fits_broadcast(size))
+    rows = [order("a"), order("a"), order("left out"), order(None), order(""), order("rejected", user=None)]
+    counts = load(deliveries(spark, *rows), replace(target, refine=refine)).counts
+    assert sizes[0] == target.table.read().agg(broadcast_bytes(["order_id"])).first()[0]
+    expected = {"rows_read": 6, "rows_rejected": 3, "rows_valid": 3, "rows_kept": 2, "duplicates_removed": 1}
+    assert counts == {**expected, "rows_matched": 1, "rows_moved": 0}
+    assert load(deliveries(spark), target).counts == dict.fromkeys(counts, 0)
+
+
+def test_repeated_keys_are_broadcast_once_and_a_stopped_load_leaves_no_steps_behind(spark, tmp_path, monkeypatch):
+    condense_repeats, sent, shared = dedup.condense_repeats, [], Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def watched(*arguments):
+        trial = condense_repeats(*arguments)
+        trial.collect()
+        sent.extend(broadcast_rows(trial))
+        return condense_repeats(*arguments)
+
+    monkeypatch.setattr(dedup, "condense_repeats", watched)
+    before = set(shared.iterdir())
+    with pytest.raises(Stopped):
+        load(deliveries(spark, order("a"), order("a"), order("b")), target_in(spark, tmp_path, audit=stop))
+    assert (sent, set(shared.iterdir())) == ([1], before)
