Share intermediate results within a run started by notices

Symptom: ingest_on_file_arrival worked out the same intermediate results several times in each run, and passed 1,500 MB of Spark driver memory before finishing sf0.01.
Evidence: By then it had run 230 stages and scanned the pending paths 13 times. Each join of a merge by precedence built its own broadcast of the matches, and the ledger cached the deliveries a second time.
Fix: A run looks up its announced files once for all jobs, so a file that appears during it waits for the next. Matches few enough to broadcast are stored once for all joins, and the ledger counts from the load's own cache.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2502 -> 2450 s, shuffle 5.46 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 83.70 -> 64.94 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 12791 -> 11166 s, shuffle 40.09 -> 40.06 GB, spill 0.00 -> 0.00 GB, read 466.76 -> 326.96 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 2714 -> 2568 s, shuffle 5.46 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 83.24 -> 64.59 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -87,11 +87,16 @@ def condense_repeats(
 
 @contextmanager
 def cached_condensed(
-    checked: DataFrame, dataset: Dataset, identity: Sequence[str], tally: Callable[[DataFrame], T]
+    checked: DataFrame,
+    dataset: Dataset,
+    identity: Sequence[str],
+    tally: Callable[[DataFrame], T],
+    on_scan: Callable[[DataFrame], object] | None = None,
 ) -> Iterator[tuple[DataFrame, T]]:
     """``condense_repeats`` from a single scan of ``checked``, cached for the length of a block, and their ``tally``.
 
-    ``tally`` should read all the condensed rows, since that is what fills the cache.
+    ``tally`` should read all the condensed rows, since that is what fills the cache. ``on_scan`` sees all rows of
+    ``checked`` while they are cached too.
     """
     with ExitStack() as block:
         with cached(_without_valid_text(checked)) as scanned:
@@ -102,6 +107,8 @@ def cached_condensed(
             condensed = block.enter_context(cached(condense_repeats(scanned, dataset, identity, repeated, n_rows)))
             # Filling this cache now lets the other one go before the load needs the memory.
             totals = tally(condensed)
+            if on_scan:
+                on_scan(scanned)
         yield condensed, totals
 
 

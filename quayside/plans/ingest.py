@@ -177,9 +177,16 @@ def _read_as_one_batch(spark: SparkSession, batch: Sequence[FileInfo], dataset:
 
 def _load_counted(loader: Loader, ledger: Table, deliveries: DataFrame, target: Target, load_id: LoadId) -> LoadReport:
     """Count each file's rows from the load's own scan. The ledger goes first, as a committed load is not repeated."""
+
+    def enter(rows: DataFrame) -> None:
+        ledger.commit(writes.append(ledger, rows_by_file(rows, "rows_read")), load_id)
+
+    if loader is load:
+        return load(deliveries, replace(target, on_scan=enter), load_id)
+    # Rows that are screened out never reach the load, but count as read.
     with cached(deliveries):
-        enter = partial(ledger.commit, writes.append(ledger, rows_by_file(deliveries, "rows_read")), load_id)
-        return loader(deliveries, replace(target, before_commit=[enter, *target.before_commit]), load_id)
+        steps = [partial(enter, deliveries), *target.before_commit]
+        return loader(deliveries, replace(target, before_commit=steps), load_id)
 
 
 def _load_files(read: Callable[[], DataFrame], loader: Loader, target: Target, load_id: LoadId) -> LoadReport:

@@ -62,6 +62,7 @@ class Target:
         rejects_may_fail: whether a failure to store the rejects is only reported, and the load goes on.
         rows_are_new: whether it is known that no valid row is stored yet, so that the table need not be searched.
         before_commit: steps that run while the table's files are written, before any reject or row becomes visible.
+        on_scan: a step that sees every checked row, rejects and repeats included, before anything is stored.
     """
 
     dataset: Dataset
@@ -73,6 +74,7 @@ class Target:
     rejects_may_fail: bool = False
     rows_are_new: bool = False
     before_commit: Sequence[Callable[[], object]] = ()
+    on_scan: Callable[[DataFrame], object] | None = None
 
 
 @dataclass(frozen=True)
@@ -130,7 +132,8 @@ def load(deliveries: DataFrame, target: Target, load_id: LoadId | None = None) -
     if target.table.latest().holds(load_id):
         return LoadReport(None)
     checked = check(deliveries, target.dataset, target.rules)
-    with cached_condensed(checked, target.dataset, _identity(target), partial(_tally, target)) as (condensed, tally):
+    batch = cached_condensed(checked, target.dataset, _identity(target), partial(_tally, target), target.on_scan)
+    with batch as (condensed, tally):
         report = _store(condensed, tally, target, load_id)
     logger.info("loaded %s into %s: %s", target.dataset.name, target.table.path, report.counts)
     return report

@@ -23,6 +23,7 @@ from quayside.sinks import layout
 from quayside.sinks.table import Table
 from quayside.sinks.versions import Change, Plan, Version
 from quayside.sinks.writes import widened
+from quayside.storage.scratch import materialize, temporary_steps
 
 # Files of this size are copied as they are. Smaller ones are regrouped by day, which keeps the table compact.
 # It is a little below the size of ``placement.MIN_FILE_ROWS`` rows, so that what was written in place stays there.
@@ -86,7 +87,11 @@ def merge(
                         # No row has to compete or be repeated, so no join moves the batch.
                         return _exchange("merge", table, base, schema, matches, overlap, lambda *_: rows, in_place)
                     arriving = partial(_arriving, rows, precedence, overlap)
-                    return _exchange("merge", table, base, schema, matches, overlap, arriving)
+                    with temporary_steps():
+                        if precedence and fits_broadcast(overlap.key_bytes):
+                            # Up to six joins need the keys or places. From a cache, each would build its own broadcast.
+                            matches = materialize(matches)
+                        return _exchange("merge", table, base, schema, matches, overlap, arriving)
         return Change("merge", schema, table.write_files(table.by_day(rows, in_place)), counts=Overlap().counts)
 
     return plan

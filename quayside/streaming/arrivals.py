@@ -52,8 +52,11 @@ class ArrivalRuns:
         return files.listing(self._spark, job.source_path, missing_ok=True)
 
     def _run(self) -> None:
+        self._run_jobs(self._jobs)
+
+    def _run_jobs(self, jobs: Sequence[IngestJob]) -> None:
         with self._one_at_a_time:
-            raise_if_failed(run_all(self._spark, self._jobs, self.outcomes_path, self._work_ahead))
+            raise_if_failed(run_all(self._spark, jobs, self.outcomes_path, self._work_ahead))
 
 
 class NoticeRuns(ArrivalRuns):
@@ -66,8 +69,7 @@ class NoticeRuns(ArrivalRuns):
     def __init__(
         self, jobs: Sequence[IngestJob], outcomes_path: str, pending: Table, locate: Locate, work_ahead: bool = False
     ):
-        selective = [replace(job, selection=partial(self._with_notice, job)) for job in jobs]
-        super().__init__(pending.spark, selective, outcomes_path, work_ahead)
+        super().__init__(pending.spark, jobs, outcomes_path, work_ahead)
         self._pending, self._locate = pending, locate
         writes.create_if_missing(pending, StructType.fromDDL("source_file string"))
 
@@ -81,28 +83,33 @@ class NoticeRuns(ArrivalRuns):
 
         return for_each_increment(rule.matches(notices).select("source_file"), checkpoint, take)
 
-    def _with_notice(self, job: IngestJob, listed: DataFrame) -> DataFrame:
-        path = self._locate(F.col("source_file"), job.dataset)
-        announced = self._pending.read().select("source_file", path.alias("path"))
-        # The listing comes from the driver anyway, whereas the paths whose files never came grow without bound.
-        here = announced.join(F.broadcast(listed.select("path")), "path", "left_semi")
-        return listed.join(F.broadcast(here), "path", "left").withColumn("is_wanted", F.isnotnull("source_file"))
+    @staticmethod
+    def _with_notice(here: DataFrame, job: IngestJob, listed: DataFrame) -> DataFrame:
+        wanted = here.filter(F.col("dataset") == job.dataset_type).select("source_file", "path")
+        return listed.join(F.broadcast(wanted), "path", "left").withColumn("is_wanted", F.isnotnull("source_file"))
 
     def _waiting(self, job: IngestJob) -> DataFrame:
-        return self._with_notice(job, super()._waiting(job)).filter("is_wanted")
+        return self._announced_and_here([job])
 
     def _run(self) -> None:
         with self._one_at_a_time, temporary_steps():
-            taken = materialize(self._announced_and_here())
+            here = materialize(self._announced_and_here(self._jobs))
+            taken = here.select("source_file")
             try:
-                super()._run()
+                self._run_jobs([replace(job, selection=partial(self._with_notice, here, job)) for job in self._jobs])
             except RunFailed:
-                self._settle(taken.subtract(self._announced_and_here()))
+                self._settle(taken.subtract(self._announced_and_here(self._jobs).select("source_file")))
                 raise
             self._settle(taken)
 
-    def _announced_and_here(self) -> DataFrame:
-        return union_all(self._waiting(job).select("source_file") for job in self._jobs)
+    def _announced_and_here(self, jobs: Sequence[IngestJob]) -> DataFrame:
+        """The ``dataset``, ``path`` and ``source_file`` of each pending file that lies in a job's landing folder."""
+        landed = super()._waiting
+        listed = union_all(landed(job).select(F.lit(job.dataset_type).alias("dataset"), "path") for job in jobs)
+        paths = {job.dataset_type: self._locate(F.col("source_file"), job.dataset) for job in jobs}
+        announced = self._pending.read().withColumns(paths).unpivot("source_file", list(paths), "dataset", "path")
+        # The listing comes from the driver anyway, whereas the paths whose files never came grow without bound.
+        return announced.join(F.broadcast(listed), ["dataset", "path"], "left_semi")
 
     def _settle(self, loaded: DataFrame) -> None:
         self._pending.commit(writes.rewrite(self._pending, lambda base: self._pending.read(base).subtract(loaded)))

@@ -189,3 +189,16 @@ def test_a_full_run_stops_at_the_first_failure_and_can_be_finished(spark, tmp_pa
         (2, "order_items"): ("succeeded", 1),
         (2, "products"): ("succeeded", 2),
     }
+
+
+def test_the_ledger_counts_rejects_and_repeats_without_a_cache_of_its_own(spark, tmp_path, landing, job, monkeypatch):
+    frame_type, caches = type(spark.range(0)), []
+    persist = frame_type.persist
+    monkeypatch.setattr(frame_type, "persist", lambda rows: caches.append(rows.columns) or persist(rows))
+    write_export(landing / "a.csv", order("a"), order("a"), order(None), order(None))
+    write_export(landing / "b.csv", order("a"))
+    write_export(landing / "c.csv")
+    run_job(spark, replace(job, ledger_path=f"{tmp_path}/ledger"))
+    ledger = Table(spark, f"{tmp_path}/ledger").read()
+    assert lookup(ledger, "right(source_file, 5)", "rows_read") == {"a.csv": 4, "b.csv": 1}
+    assert caches and job.dataset.delivery_schema.names not in caches

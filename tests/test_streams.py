@@ -1,5 +1,6 @@
 """Streams survive a crash between a table's commit and the checkpoint's, which makes Spark replay the increment."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
@@ -15,7 +16,7 @@ from quayside.plans.summaries import revenue_summary
 from quayside.session import stateful_session
 from quayside.sinks import writes
 from quayside.sinks.table import Table
-from quayside.sources.deliveries import stream_exports
+from quayside.sources.deliveries import read_exports, stream_exports
 from quayside.sources.notices import NOTICE_SCHEMA, AnnouncedFiles, TriggerRule
 from quayside.streaming.arrivals import NoticeRuns
 from quayside.streaming.enrichment import count_demand, match_items_to_orders
@@ -211,3 +212,38 @@ def test_announced_paths_without_a_file_are_not_sent_through_the_driver(spark, t
     waiting = runs._waiting(job).select("source_file")
     assert bag(waiting) == {("s3://shop/raw/orders/7.csv",): 1}
     assert max(broadcast_rows(waiting)) == 2
+
+
+def test_a_run_looks_up_its_announced_files_once_for_all_jobs(spark, tmp_path, monkeypatch):
+    pending, jobs = Table(spark, f"{tmp_path}/pending"), lake_jobs(str(tmp_path))
+    paths = [f"s3://shop/raw/{key}.csv" for key in ("orders/a", "orders/a", "order_items/b")]
+    writes.publish(pending, frame(spark, [(path,) for path in (*paths, "", None)], "source_file string"))
+    for name in ("a", "b"):
+        write_export(tmp_path / "raw" / "orders" / f"{name}.csv", order(name))
+        write_export(tmp_path / "raw" / "order_items" / f"{name}.csv", item(name), dataset=ORDER_ITEMS)
+    (tmp_path / "raw" / "products").mkdir()
+    runs = NoticeRuns(jobs, f"{tmp_path}/outcomes", pending, AnnouncedFiles(spark, "shop", str(tmp_path)).locate)
+    reads = []
+    monkeypatch.setattr(pending, "read", lambda *version: reads.append(version) or Table.read(pending, *version))
+    runs._run()
+    # The second read takes the loaded files out.
+    assert len(reads) == 2
+    assert bag(pending.read()) == {("",): 1, (None,): 1}
+    assert [bag(job.target(spark).table.read(), job.dataset.key) for job in jobs[:2]] == [{("a",): 1}, {("b",): 1}]
+
+
+def test_an_announced_file_that_appears_during_a_run_is_loaded_once_and_settled(spark, tmp_path):
+    def reader(*arguments):
+        write_export(tmp_path / "raw" / "order_items" / "a.csv", item("a"), dataset=ORDER_ITEMS)
+        return read_exports(*arguments)
+
+    pending, (orders, items, _) = Table(spark, f"{tmp_path}/pending"), lake_jobs(str(tmp_path))
+    paths = [(f"s3://shop/raw/{name}/a.csv",) for name in ("orders", "order_items")]
+    writes.publish(pending, frame(spark, paths, "source_file string"))
+    write_export(tmp_path / "raw" / "orders" / "a.csv", order("a"))
+    jobs = [replace(orders, reader=reader), items]
+    runs = NoticeRuns(jobs, f"{tmp_path}/outcomes", pending, AnnouncedFiles(spark, "shop", str(tmp_path)).locate)
+    for _ in range(2):
+        runs.catch_up()
+    assert bag(items.target(spark).table.read(), "order_item_id") == {("a",): 1}
+    assert pending.read().isEmpty()

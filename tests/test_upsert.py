@@ -218,3 +218,17 @@ def test_the_first_pass_copes_with_nulls_and_with_empty_and_replaced_files(
     assert merge(table, ("a", None, 2), (None, None, 2)).counts == {"rows_matched": 2, "rows_moved": 0}
     assert merge(table, ("a", None, 3), ("", None, 3)).counts == {"rows_matched": 3, "rows_moved": 0}
     assert bag(table.read(), "key", "value") == {("a", 3): 2, ("", 3): 1, (None, 1): 1, (None, 2): 1}
+
+
+def test_competing_rows_share_one_broadcast_of_their_keys_and_one_of_their_places(spark, tmp_path, monkeypatch):
+    table, sent = day_of_many_files(spark, tmp_path), []
+
+    def write_files(rows):
+        rows.collect()
+        sent.extend(broadcast_rows(rows))
+        return Table.write_files(table, rows)
+
+    monkeypatch.setattr(table, "write_files", write_files)
+    merge(table, ("250", MONDAY, 0), ("251", MONDAY, 2), (None, MONDAY, 3), precedence=[F.col("value")])
+    assert bag(table.read(), "value") == {(0,): 1, (1,): 599, (3,): 1}
+    assert sorted(sent) == [1, 2]
